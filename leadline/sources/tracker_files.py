@@ -1,0 +1,81 @@
+"""Loading tracker sheets that were exported from a spreadsheet program as CSV files.
+
+The files lie in ``<folder>/sheet=<name>/sheet_date=<yyyy-MM-dd or undated>/``. Such exports start
+with a byte-order mark, may carry title lines above the header, and have cells that span lines.
+People also add and move columns, so each file's own header says where its columns are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leadline.functions.text import empty_as_null
+from leadline.operators.lookups import Lookup, attach
+from leadline.sources.csv_files import csv_reader
+from leadline.sources.scratch import materialize
+from leadline.sources.tables import SourceError
+
+CELL_COLUMNS = ("key_cell", "main_cell", "side_cell", "note")
+REQUIRED_COLUMNS = ("row_id", *CELL_COLUMNS)
+UNDATED = "undated"
+
+
+def load_tracker_files(spark: SparkSession, folder: str, max_columns: int = 26) -> DataFrame:
+    """All exported sheets as one table with the schema of ``tracker_rows``.
+
+    Empty cells become null and all others stay exactly as they are. Raises ``SourceError`` if a
+    file has no header that names the required columns within its first ``max_columns``.
+    """
+    records = materialize(_records(spark, folder, max_columns), "tracker-files")
+    headers = _headers(records)
+    _require_header_in_every_file(spark, folder, headers)
+
+    located = attach(records, Lookup(["file"], headers), spread_by=["record_no"])
+    body = located.where(F.col("record_no") > F.col("header.record_no"))
+    cells = [empty_as_null(F.get("cells", F.col(f"header.{name}"))).alias(name) for name in REQUIRED_COLUMNS]
+    rows = body.select("file", "sheet", "sheet_date", *cells).dropna(how="all", subset=REQUIRED_COLUMNS)
+    return rows.select(
+        _cast_or_fail(F.col("row_id"), "bigint", "row_id").alias("row_id"),
+        F.coalesce("sheet", F.lit("")).alias("sheet"),
+        F.when(F.col("sheet_date") != UNDATED, _cast_or_fail(F.col("sheet_date"), "date", "date")).alias("sheet_date"),
+        *CELL_COLUMNS,
+    )
+
+
+def _records(spark: SparkSession, folder: str, max_columns: int) -> DataFrame:
+    """Every record of every file as an array of cells. A file with multi-line cells is read by one
+    task from start to end, so ``record_no`` rises through it."""
+    places = [f"cell_{n}" for n in range(max_columns)]
+    schema = ", ".join(f"{name} string" for name in (*places, "sheet", "sheet_date"))
+    files = csv_reader(spark, header=False, line_end="\r\n").schema(schema).load(folder)
+    return files.select(
+        F.col("_metadata.file_path").alias("file"),
+        "sheet",
+        "sheet_date",
+        F.monotonically_increasing_id().alias("record_no"),
+        F.array(*places).alias("cells"),
+    )
+
+
+def _headers(records: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Per file, the first record that names all required columns, with the place of each."""
+    names = F.transform("cells", lambda cell: F.btrim(cell, F.lit('\N{BYTE ORDER MARK}" ')))
+    places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in required]
+    candidates = records.where(F.array_join("cells", ",").contains(required[0])).withColumn("names", names)
+    headers = candidates.select("file", "record_no", *places).where(F.least(*required) >= 0)
+    return headers.groupBy("file").agg(F.min(F.struct("record_no", *required)).alias("header"))
+
+
+def _require_header_in_every_file(spark: SparkSession, folder: str, headers: DataFrame) -> None:
+    files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("file"))
+    faulty = files.join(headers, "file", "left_anti").first()
+    if faulty:
+        raise SourceError(f"{faulty.file} has no header that names all of {', '.join(REQUIRED_COLUMNS)}")
+
+
+def _cast_or_fail(text: Column, sql_type: str, meaning: str) -> Column:
+    fault = F.format_string(f"%s: '%s' is not a readable {meaning}", "file", text)
+    return F.coalesce(text.try_cast(sql_type), F.raise_error(fault))
