@@ -8,6 +8,7 @@ People also add and move columns, so each file's own header says where its colum
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ def load_tracker_files(spark: SparkSession, folder: str, max_columns: int = 26)
     Empty cells become null and all others stay exactly as they are. Raises ``SourceError`` if a
     file has no header that names the required columns within its first ``max_columns``.
     """
-    records = materialize(_records(spark, folder, max_columns), "tracker-files")
-    headers = _headers(records)
-    _require_header_in_every_file(spark, folder, headers)
+    parsed = _records(spark, folder, max_columns)
+    records = materialize(parsed, "tracker-files")
+    headers = materialize(_headers(records), "tracker-headers")
+    _require_header_in_every_file(parsed.inputFiles(), headers)
 
     located = attach(records, Lookup(["file"], headers), spread_by=["record_no"])
     body = located.where(F.col("record_no") > F.col("header.record_no"))
@@ -69,11 +71,13 @@ def _headers(records: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) ->
     return headers.groupBy("file").agg(F.min(F.struct("record_no", *required)).alias("header"))
 
 
-def _require_header_in_every_file(spark: SparkSession, folder: str, headers: DataFrame) -> None:
-    files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("file"))
-    faulty = files.join(headers, "file", "left_anti").first()
-    if faulty:
-        raise SourceError(f"{faulty.file} has no header that names all of {', '.join(REQUIRED_COLUMNS)}")
+def _require_header_in_every_file(files: Sequence[str], headers: DataFrame) -> None:
+    """Checked against the listing, since a file that was left empty has no records to speak for it."""
+    if headers.count() == len(files):
+        return
+    with_header = {urlparse(row.file).path for row in headers.select("file").collect()}
+    faulty = next(file for file in sorted(files) if urlparse(file).path not in with_header)
+    raise SourceError(f"{faulty} has no header that names all of {', '.join(REQUIRED_COLUMNS)}")
 
 
 def _cast_or_fail(text: Column, sql_type: str, meaning: str) -> Column:
