@@ -11,16 +11,14 @@ from leadline.report.logistics import SHIPMENT
 from leadline.report.topics import BY_ORDER, ReportInputs, Topic
 from leadline.trackers.gates import sheet_verdicts
 from leadline.trackers.mappings import first_entries
-from leadline.warehouse.portal import INVOICE_NOT_UPLOADED
+from leadline.warehouse.portal import INVOICE_NOT_UPLOADED, invoice_uploads
 
 
 def _deposit(inputs: ReportInputs) -> list[Lookup]:
     extracts = inputs.extracts
     paid_orders = first_entries(inputs.sheets, "paid_orders", listed_status="coalesce(main_cell, 'Not Submitted')")
     bills = first_per_key(extracts.prepayment_bill_status, ["po_number"], "status_rank", F.asc_nulls_last("status"))
-    uploads = first_per_key(
-        extracts.latest_invoice_uploads, ["po_number"], F.desc("approximate_ts"), F.desc("sequence_number")
-    )
+    uploads = invoice_uploads(inputs.tables["portal_log"], per=["po_number"])
     pay_run = first_entries(inputs.sheets, "payrun", "side_cell", payrun_status="trim(main_cell)")
     return [
         Lookup(BY_ORDER, paid_orders),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from leadline.functions.sql import array_of, first_match, literal, translated
+from leadline.functions.sql import array_of
 from leadline.report.clearances import BATCH_COMPLIANCE, COMPLIANCE, INSPECTION, ITEM_DATA, LABELS, PACKING_LIST
 from leadline.report.logistics import BATCH, MOVEMENT
 from leadline.report.payments import BATCH_PAYMENT, DEPOSIT, LINE_PAYMENT, SHIPMENT_PAYMENT
@@ -123,14 +123,16 @@ PRODUCTION_FLAGS = Topic(
 PICKUP_FLAGS = Topic(needs=[MOVEMENT, BATCH_PAYMENT, INSPECTION], rules=_flags_until_pickup(PICKUP_STEPS))
 TRANSIT_FLAGS = Topic(needs=[BATCH, SHIPMENT_PAYMENT, CARGO_RELEASE], rules=_flags(TRANSIT_STEPS))
 
-# A line that was received and is still open is in dispute, whatever else is pending.
-_BY_URGENCY = (STEPS[-1], *STEPS[:-1])
+_CODES_IF_PENDING = array_of(f"IF({step.flag}, '{step.code}', NULL)" for step in STEPS)
+_NAMES_BY_CODE = ", ".join(f"'{step.code}', '{step.code}. {step.name}'" for step in STEPS)
 
+# A line stands at its first pending step. One that was received and is still open is in dispute,
+# whatever else is pending.
 CURRENT_STATUS = Topic(
     needs=[ORDERING_FLAGS, PRODUCTION_FLAGS, PICKUP_FLAGS, TRANSIT_FLAGS],
     rules={
-        "status_code": first_match(((step.flag, literal(step.code)) for step in _BY_URGENCY), "NULL"),
-        "current_status": translated("status_code", {step.code: literal(f"{step.code}. {step.name}") for step in STEPS}),
-        "pending_codes": f"array_compact({array_of(f'IF({step.flag}, {literal(step.code)}, NULL)' for step in STEPS)})",
+        "pending_codes": f"array_compact({_CODES_IF_PENDING})",
+        "status_code": "IF(f_31, '31', pending_codes[0])",
+        "current_status": f"map({_NAMES_BY_CODE})[status_code]",
     },
 )

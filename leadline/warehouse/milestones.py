@@ -41,16 +41,15 @@ def as_stage_inputs(deciding_rows: DataFrame, open_lines: DataFrame) -> DataFram
     lines = open_lines.select(*MILESTONE_KEY, "line_ref", null_as_empty("incoterms").alias("inco"))
     planned_days = "datediff(CAST(planned_prd AS DATE), CAST(po_created_date AS DATE))"
     production_days = f"coalesce({planned_days} - {ORDERING_DAYS}, {ASSUMED_PRODUCTION_DAYS})"
-    joined = deciding_rows.join(lines, list(MILESTONE_KEY))
-    return joined.withColumns({name: typed_date(name) for name in HAND_TYPED_DATES}).selectExpr(
-        *LINE,
-        "line_ref",
-        *COPIED_TEXTS,
-        *DATE_COLUMNS,
-        f"IF({share_sql('supplier_payment_terms', 'PI')} > 0, 1, 0) AS pi_applicable",
-        f"IF({share_sql('supplier_payment_terms', 'CI')} > 0, 1, 0) AS ci_applicable",
-        f"greatest({production_days}, {MIN_PRODUCTION_DAYS}) AS plt",
-        "inco",
+    derived = {
+        **{name: typed_date(name) for name in HAND_TYPED_DATES},
+        "pi_applicable": F.expr(f"IF({share_sql('supplier_payment_terms', 'PI')} > 0, 1, 0)"),
+        "ci_applicable": F.expr(f"IF({share_sql('supplier_payment_terms', 'CI')} > 0, 1, 0)"),
+        "plt": F.expr(f"greatest({production_days}, {MIN_PRODUCTION_DAYS})"),
+    }
+    joined = deciding_rows.withColumns(derived).join(lines, list(MILESTONE_KEY))
+    return joined.selectExpr(
+        *LINE, "line_ref", *COPIED_TEXTS, *DATE_COLUMNS, "pi_applicable", "ci_applicable", "plt", "inco"
     )
 
 

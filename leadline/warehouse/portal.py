@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,18 +61,11 @@ def supplier_releases(log: DataFrame) -> DataFrame:
     return uploads.groupBy("batch_id").agg(F.max("version_created").cast("date").alias("supplier_date"))
 
 
-def invoice_uploads(log: DataFrame) -> DataFrame:
-    """The newest event of each order's invoice of each type, with its workflow state."""
-    events = log.where((F.col("log_name") == "invoice") & F.col("vendor_id_po_number").isNotNull())
-    newest = first_per_key(
-        events.withColumn("invoice_type", before("invoice_type_invoice_id", "#")),
-        ["vendor_id_po_number", "invoice_type"],
-        F.desc("approximate_ts"),
-        F.desc("sequence_number"),
-    )
-    return newest.select(
+def invoice_events(log: DataFrame) -> DataFrame:
+    """Invoice events with their order, their invoice type and the workflow state they stand for."""
+    return log.where((F.col("log_name") == "invoice") & F.col("vendor_id_po_number").isNotNull()).select(
         "vendor_id_po_number",
-        "invoice_type",
+        before("invoice_type_invoice_id", "#").alias("invoice_type"),
         null_as_empty(F.substring(after("vendor_id_po_number", "#"), 1, ORDER_NUMBER_LENGTH)).alias("po_number"),
         "sequence_number",
         "approximate_ts",
@@ -79,6 +74,11 @@ def invoice_uploads(log: DataFrame) -> DataFrame:
     )
 
 
+def invoice_uploads(log: DataFrame, per: Sequence[str] = ("vendor_id_po_number", "invoice_type")) -> DataFrame:
+    """The newest invoice event, by default of each order's invoice of each type."""
+    return first_per_key(invoice_events(log), per, F.desc("approximate_ts"), F.desc("sequence_number"))
+
+
 def order_events(log: DataFrame) -> DataFrame:
     return log.where((F.col("log_name") == "order") & F.col("po_number").isNotNull())
 
