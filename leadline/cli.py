@@ -14,9 +14,10 @@ from leadline.sources.tables import SourceError
 from leadline.sources.versions import replace_table
 from leadline.timeline.formulas import FormulaError
 from leadline.timeline.graph import StageGraphError
+from leadline.timeline.rules import RULE_SETS
 
 # Options that only some jobs take. They are passed on under the same name.
-_JOB_OPTIONS = ("stage_file", "inbox", "resume")
+_JOB_OPTIONS = ("stage_file", "rules", "inbox", "resume")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -57,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", dest="output_dir", help="folder for the results; without it nothing is kept")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="yyyy-MM-dd; default: today")
     run.add_argument("--stage-file", help="TOML or JSON workflow to use in place of the stage_config table")
+    run.add_argument("--rules", choices=RULE_SETS, help="the rule set for stage_timeline_from_formulas")
     run.add_argument("--inbox", help="for stream_ jobs: the folder in which new Parquet files arrive")
     run.add_argument("--resume", action="store_true", help="reuse the finished steps of a stopped daily run")
     run.add_argument("--master", help="Spark master, if not started through spark-submit")

@@ -27,9 +27,8 @@ def document_numbers(issued_on: Column) -> dict[str, Column]:
     """``pl_key`` and ``ci_key`` for the column ``batch_id``."""
     day = F.replace(issued_on.cast("string"), F.lit("-"), F.lit(""))
     suffix = F.right("batch_id", F.lit(BATCH_SUFFIX_LENGTH))
-    return {
-        f"{kind.lower()}_key": F.concat(day, F.lit(f"-{kind}-"), suffix, F.lit(f"-{FORM_VERSION}")) for kind in ("PL", "CI")
-    }
+    kinds = {"pl_key": "PL", "ci_key": "CI"}
+    return {name: F.concat(day, F.lit(f"-{kind}-"), suffix, F.lit(f"-{FORM_VERSION}")) for name, kind in kinds.items()}
 
 
 def worklist(tracker_rows: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ class Register:
 
         issued = self._read(self._parts.labelled(label))
         total, succeeded = tracker_rows.where(F.col("sheet") == "doc_worklist").count(), issued.count()
-        logger.info("batches: %d listed, %d succeeded, %d failed for want of an id", total, succeeded, total - succeeded)
+        logger.info("batches: %d listed, %d succeeded, %d failed (blank id)", total, succeeded, total - succeeded)
         return issued
 
     def _last_serial(self) -> int:

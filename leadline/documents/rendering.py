@@ -8,7 +8,6 @@ volumes, each with its own totals, which also keeps it from landing in a single
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from leadline.documents.register import document_numbers
 from leadline.domain import LINE
 from leadline.functions.sql import array_of, literal
 from leadline.operators.lookups import Lookup, keep_matches
+from leadline.operators.stacking import stacked
 from leadline.session import shuffle_tasks
 from leadline.sources.csv_files import csv_writer
 from leadline.sources.scratch import materialize, write_and_read
@@ -68,7 +68,9 @@ def write_documents(
 
 def _index(batches: DataFrame, lines: DataFrame, run_date: date) -> DataFrame:
     totals = lines.groupBy("batch_id", "volume").agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("total_quantity"), F.sum("amount_eur").alias("total_eur")
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("amount_eur").alias("total_eur"),
     )
     volumes = batches.join(totals, "batch_id", "left").fillna(
         {"volume": 1, "line_count": 0, "total_quantity": 0, "total_eur": 0}
@@ -94,18 +96,16 @@ def _printed_rows(index: DataFrame, lines: DataFrame, run_date: date) -> DataFra
         (lines, _INVOICE_CELLS),
         (by_currency, (*_TOTAL_LABEL, "quantity", "NULL", "amount", "currency")),
     )
-    rows = reduce(
-        lambda upper, lower: upper.unionByName(lower),
-        (
-            source.selectExpr(
-                f"{_DOCUMENT_NAME} AS document",
-                f"{place} AS section",
-                "line_no",
-                f"{array_of(f'CAST({cell} AS STRING)' for cell in cells)} AS cells",
-            )
-            for place, (source, cells) in enumerate(sections)
-        ),
+    rows = stacked(
+        source.selectExpr(
+            f"{_DOCUMENT_NAME} AS document",
+            f"{place} AS section",
+            "line_no",
+            f"{array_of(f'CAST({cell} AS STRING)' for cell in cells)} AS cells",
+        )
+        for place, (source, cells) in enumerate(sections)
     )
     # Creating the files costs more than filling them, so the tasks are not left to be merged by size.
-    ordered = rows.repartition(shuffle_tasks(rows.sparkSession), "document").sortWithinPartitions("document", "section", "line_no")
+    by_document = rows.repartition(shuffle_tasks(rows.sparkSession), "document")
+    ordered = by_document.sortWithinPartitions("document", "section", "line_no")
     return ordered.selectExpr("document", *(f"get(cells, {n}) AS cell_{n}" for n in range(len(_INVOICE_HEADINGS))))

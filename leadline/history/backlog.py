@@ -61,6 +61,5 @@ def weekly_backlog(snapshots: DataFrame, run_date: date, first_week: date = FIRS
         .agg(F.count("*").alias("open_lines"), *sums)
     )
     weeks = spans.withColumn("week", F.explode(F.sequence("from_week", "to_week")))
-    return weeks.groupBy(F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start"), "marketplace_header").agg(
-        F.sum("open_lines").alias("open_lines"), *sums
-    )
+    week_start = F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start")
+    return weeks.groupBy(week_start, "marketplace_header").agg(F.sum("open_lines").alias("open_lines"), *sums)

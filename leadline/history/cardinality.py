@@ -27,8 +27,12 @@ def distinct_counts(snapshots: DataFrame) -> DataFrame:
         "item_count": empty_as_null("item"),
         "batch_count": empty_as_null("batch_id"),
     }
-    rows = with_order_number(snapshots).withColumn("month_start", F.trunc(F.col("snapshot_datetime").cast("date"), "month"))
-    sketches = rows.groupBy(*_LEVELS).agg(*(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()))
+    sketches = (
+        with_order_number(snapshots)
+        .withColumn("month_start", F.trunc(F.col("snapshot_datetime").cast("date"), "month"))
+        .groupBy(*_LEVELS)
+        .agg(*(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()))
+    )
     totals = sketches.rollup(*_LEVELS).agg(
         (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),

@@ -8,7 +8,8 @@ WITH books AS (
     QUALIFY row_number() OVER (PARTITION BY run_date, document_number, line_id ORDER BY row_id DESC) = 1
 )
 SELECT document_number, line_id,
-       CASE WHEN a.run_date IS NULL THEN 'opened' WHEN b.run_date IS NULL THEN 'closed' ELSE 'changed' END AS change_kind,
+       CASE WHEN a.run_date IS NULL THEN 'opened' WHEN b.run_date IS NULL THEN 'closed'
+            ELSE 'changed' END AS change_kind,
        if(change_kind = 'changed', list_where(
            ['batch_id', 'final_status', 'prd', 'production_status', 'quantity', 'quantity_fulfilled'],
            [a.batch_id IS DISTINCT FROM b.batch_id, a.final_status IS DISTINCT FROM b.final_status,

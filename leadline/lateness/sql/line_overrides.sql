@@ -30,8 +30,8 @@ WITH dated_columns AS (
           END IS NOT TRUE
 ), matched AS (
     SELECT document_number, line_id,
-           list_reduce(list(text ORDER BY row_id), lambda so_far, more: if(so_far = more, more, so_far || ' | ' || more))
-               AS remarks
+           list_reduce(list(text ORDER BY row_id),
+                       lambda so_far, more: if(so_far = more, more, so_far || ' | ' || more)) AS remarks
     FROM delivery_report JOIN rules USING (status_code) ANTI JOIN failed USING (document_number, line_id, row_id)
     GROUP BY document_number, line_id
 )

@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 def _downward(edges: DataFrame) -> DataFrame:
     """Distinct edges, each from the larger ``node`` to the smaller ``parent``."""
     ends = edges.columns
-    return edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node > parent").distinct()
+    turned = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    return turned.where("node > parent").distinct()
 
 
 def _with_lowest_parent_of(edges: DataFrame, end: str) -> DataFrame:

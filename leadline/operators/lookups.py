@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.operators.stacking import stacked
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -56,16 +57,18 @@ def _merged(tables: list[DataFrame], keys: list[str]) -> DataFrame:
     tables = [table.toDF(*keys, *table.columns[len(keys) :]) for table in tables]
     if len(tables) == 1:
         return tables[0]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-    return stacked.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in stacked.columns[len(keys) :]))
+    rows = stacked(tables)
+    return rows.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in rows.columns[len(keys) :]))
 
 
 def _salted_left_join(
     rows: DataFrame, on: Sequence[str], table: DataFrame, keys: list[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    def salt(key_parts: Sequence[str], without_key: str) -> str:
-        return f"IF({' OR '.join(f'({part}) IS NULL' for part in key_parts)}, {without_key}, 0)"
+    # Rows with a key get its hash and not a constant, which Catalyst would fold away if the key cannot be null.
+    def hashed(key: str) -> str:
+        return f"hash(CAST({key} AS STRING))"
 
-    row_salt = salt(on, f"hash({', '.join(spread_by)})")
-    matches = [f"({part}) = {key}" for part, key in zip(on, keys)] + [f"{row_salt} = {salt(keys, '1')}"]
+    has_no_key = " OR ".join(f"({part}) IS NULL" for part in on)
+    salt = f"IF({has_no_key}, hash({', '.join(spread_by)}), {hashed(on[0])})"
+    matches = [f"({part}) = {key}" for part, key in zip(on, keys)] + [f"{salt} = {hashed(keys[0])}"]
     return rows.join(table, F.expr(" AND ".join(matches)), "left").drop(*keys)

@@ -28,7 +28,8 @@ def days_late_view(
     inputs = ReportInputs.in_folder(spark, data_dir, run_date)
     timeline = timeline_of(inputs.extracts, run_date)
     report, milestones = run_together(
-        spark, [lambda: materialize(delivery_report(inputs), "report"), lambda: materialize(timeline.lines, "stage-input")]
+        spark,
+        [lambda: materialize(delivery_report(inputs), "report"), lambda: materialize(timeline.lines, "stage-input")],
     )
     require_unique_lines(report)
     with Versions(spark, f"{output_folder(spark, output_dir, 'days_late')}/{run_date}").writing() as path:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.domain import DEFAULT_RUN_DATE
 from leadline.operators.concurrency import run_together
+from leadline.operators.stacking import stacked
 from leadline.sources.scratch import output_folder, write_and_read
 from leadline.sources.tables import SourceError, Tables, read_table
 from leadline.sources.versions import Versions, replace_table
@@ -29,7 +30,7 @@ def warehouse_extract(
     frames = {name: getattr(extracts, name) for name in EXTRACT_NAMES}
     with Versions(spark, f"{output_folder(spark, output_dir, 'extracts')}/{run_date}").writing() as path:
         counts = run_together(spark, (partial(_store_extract, name, rows, path) for name, rows in frames.items()))
-    return reduce(lambda upper, lower: upper.unionByName(lower), counts)
+    return stacked(counts)
 
 
 def tracker_ingest(

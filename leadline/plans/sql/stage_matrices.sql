@@ -9,7 +9,8 @@ SELECT document_number, line_id, measure,
        cells['28'] AS s_28, cells['29'] AS s_29, cells['30'] AS s_30, cells['31'] AS s_31, cells['cus'] AS s_cus
 FROM (SELECT document_number, line_id, measure, map_from_entries(list((stage_id, cell))) AS cells
       FROM (SELECT document_number, line_id, stage_id,
-                   unnest(['method', 'actual_ts', 'target_ts', 'final_ts', 'delay_days', 'status', 'source']) AS measure,
+                   unnest(['method', 'actual_ts', 'target_ts', 'final_ts', 'delay_days', 'status', 'source'])
+                       AS measure,
                    unnest([method, actual_ts::DATE::VARCHAR, target_ts::DATE::VARCHAR, final_ts::DATE::VARCHAR,
                            delay_days::VARCHAR, status, source]) AS cell
             FROM stage_timeline)

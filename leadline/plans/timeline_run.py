@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadline.domain import DEFAULT_RUN_DATE
 from leadline.operators.concurrency import run_together
 from leadline.sources.csv_files import csv_writer
-from leadline.sources.scratch import materialize, output_folder
+from leadline.sources.scratch import materialize, output_folder, write_and_read
 from leadline.sources.versions import Versions, replace_table
 from leadline.timeline import exports
 from leadline.timeline.graph import StageGraph
@@ -54,7 +54,6 @@ def stage_timeline_run(
     lines = materialize(timeline.lines, "stage-input")
     results = materialize(exports.line_results(replace(timeline, lines=lines)), "timeline")
     documents = exports.result_documents(results, timeline.graph).withColumn("run_date", F.lit(run_date))
-    errors = results.where("error IS NOT NULL").select(*exports.IDENTITY, "error")
 
     with Versions(spark, f"{output_folder(spark, output_dir, 'timeline')}/{run_date}").writing() as path:
         run_together(
@@ -62,7 +61,7 @@ def stage_timeline_run(
             [
                 partial(documents.write.json, f"{path}/results"),
                 partial(csv_writer(lines).save, f"{path}/input"),
-                partial(errors.write.parquet, f"{path}/errors"),
+                partial(_store_errors, results, f"{path}/errors"),
                 partial(_log_missing_milestones, lines),
                 *_matrix_writes(results, timeline.graph, f"{path}/matrices"),
             ],
@@ -88,7 +87,8 @@ def timeline_export(
     timeline = load_timeline(spark, data_dir, run_date, LegacyRules)
     graph, input_columns = timeline.graph, timeline.lines.columns
     nested = materialize(timeline.nested(input_columns, only=["final_ts"]), "timeline")
-    export = exports.matrix(nested, graph, "final_ts", exports.name_headings(graph, "_Date", input_columns), input_columns)
+    headings = exports.name_headings(graph, "_Date", taken=input_columns)
+    export = exports.matrix(nested, graph, "final_ts", headings, input_columns)
     replace_table(export, f"{output_folder(spark, output_dir, 'timeline_export')}/{run_date}")
     return exports.matrix(nested, graph, "final_ts", exports.STANDARD_HEADINGS, EXPORT_COLUMNS)
 
@@ -101,6 +101,12 @@ def _matrix_writes(nested: DataFrame, graph: StageGraph, folder: str) -> list[Ca
     ]
 
 
+def _store_errors(results: DataFrame, path: str) -> None:
+    count = write_and_read(results.where("error IS NOT NULL").select(*exports.IDENTITY, "error"), path).count()
+    if count:
+        logger.warning("%d lines could not be dated; they are listed in %s", count, path)
+
+
 def _log_missing_milestones(lines: DataFrame) -> None:
     for name, total, missing, percent in missing_milestones(lines).collect():
         logger.info("%s is missing on %d of %d lines (%.1f%%)", name, missing, total, percent or 0)

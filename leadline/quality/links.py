@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadline.functions.sql import array_of, literal
 from leadline.operators.lookups import Lookup, keep_matches
+from leadline.operators.stacking import stacked
 from leadline.sources.scratch import materialize
 from leadline.sources.tables import Tables
 from leadline.sources.versions import replace_table
@@ -59,8 +58,8 @@ def audit_links(tables: Tables, quarantine_dir: str) -> DataFrame:
 
 def _key_states(tables: Tables) -> DataFrame:
     """One row per link and key of its child. Both sides are reduced to distinct keys before they meet."""
-    children = _stacked(_keyed(tables[link.child], link, link.column, "row_id") for link in LINKS)
-    parents = _stacked(_keyed(tables[link.parent], link, link.parent_column, "true AS has_parent") for link in LINKS)
+    children = stacked(_keyed(tables[link.child], link, link.column, "row_id") for link in LINKS)
+    parents = stacked(_keyed(tables[link.parent], link, link.parent_column, "true AS has_parent") for link in LINKS)
     child_keys = children.groupBy("link_name", "key").agg(
         F.count("*").alias("delivered_rows"), F.count_distinct("row_id").alias("distinct_rows")
     )
@@ -77,12 +76,8 @@ def _orphan_rows(tables: Tables, keys: DataFrame) -> DataFrame:
         orphans = keep_matches(child, Lookup([f"CAST({link.column} AS STRING)"], orphan_keys), spread_by=["row_id"])
         return _keyed(orphans, link, link.column, "row_id", "to_json(struct(*)) AS row")
 
-    return _stacked(map(of_link, LINKS)).distinct()
+    return stacked(map(of_link, LINKS)).distinct()
 
 
 def _keyed(rows: DataFrame, link: Link, column: str, *more: str) -> DataFrame:
     return rows.selectExpr(f"'{link.name}' AS link_name", f"CAST({column} AS STRING) AS key", *more)
-
-
-def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.functions.sql import first_match, literal
+from leadline.operators.stacking import stacked
 from leadline.warehouse.bills import invoice_lines
 from leadline.warehouse.orders import newest_snapshots
 
 _KEY = "po_line_unique_key"
-# A bill may miss the ordered price by anything that rounds to less than one euro.
+# A bill may miss the ordered price by up to 99 cents.
 PRICE_TOLERANCE_EUR = 0.995
 
 # Verdicts, the most serious first. A line with none of them is 'incomplete'.
@@ -37,13 +38,11 @@ def three_way_match(snapshots: DataFrame, shipment_lines: DataFrame, bills: Data
         _KEY, "row_id", "quantity_expected AS shipped_units", "quantity_received AS received_units"
     )
     billed = invoice_lines(bills).selectExpr(_KEY, "row_id", "quantity AS billed_units", "amount_eur AS billed_eur")
-    stacked = ordered
-    for source in (shipped, billed):
-        stacked = stacked.unionByName(source.distinct(), allowMissingColumns=True)
 
     summed = ("shipped_units", "received_units", "billed_units", "billed_eur")
     lines = (
-        stacked.where(F.col(_KEY).isNotNull())
+        stacked([ordered, shipped.distinct(), billed.distinct()])
+        .where(F.col(_KEY).isNotNull())
         .groupBy(_KEY)
         .agg(
             *(F.max(name).alias(name) for name in ("is_ordered", "ordered_units", "rate")),

@@ -28,12 +28,14 @@ def _compliance_verdict(inputs: ReportInputs) -> list[Lookup]:
 
 
 def _item_data(inputs: ReportInputs) -> list[Lookup]:
-    codes = inputs.extracts.hs_code_status.groupBy("item", "market").agg(F.expr("min_by(hs_status, row_id) AS hs_status"))
+    first_status = F.min_by("hs_status", "row_id").alias("hs_status")
+    codes = inputs.extracts.hs_code_status.groupBy("item", "market").agg(first_status)
     # An open line proves by itself that its item is on order, so the snapshots need no second scan.
-    blocks = market_blocks(inputs.tables["product_master"]).selectExpr("item", "market_place", "block_action AS md_blocker")
+    blocks = market_blocks(inputs.tables["product_master"])
+    actions = blocks.selectExpr("item", "market_place", "block_action AS md_blocker")
     return [
         Lookup(BY_ITEM_AND_MARKET, codes, {"hs_status": "HS Code Missing"}),
-        Lookup(BY_ITEM_AND_MARKET, blocks, {"md_blocker": "No Blocker"}),
+        Lookup(BY_ITEM_AND_MARKET, actions, {"md_blocker": "No Blocker"}),
     ]
 
 

@@ -76,7 +76,8 @@ def with_owners(lines: DataFrame, mappings: DataFrame) -> DataFrame:
                  WHEN status_code = '25' AND batch_submission = 'Submitted' THEN 'NA'
                  ELSE responsible END AS responsibility""",
     )
-    return attach(labelled, Lookup(["responsibility"], teams, {"owner_team": FALLBACK_TEAM}), spread_by=LINE).selectExpr(
+    with_teams = attach(labelled, Lookup(["responsibility"], teams, {"owner_team": FALLBACK_TEAM}), spread_by=LINE)
+    return with_teams.selectExpr(
         "*",
         f"""CASE responsibility WHEN 'CM' THEN cm WHEN 'SM' THEN sm WHEN 'IM' THEN '{INVENTORY_CONTACT}'
                  ELSE responsibility END AS contact""",

@@ -75,4 +75,6 @@ LINE_PAYMENT = Topic(
 BATCH_PAYMENT = Topic(
     needs=[LINE_PAYMENT], reads=["batch_id"], batch_totals=_group_totals("batch"), rules=_group_rules("batch")
 )
-SHIPMENT_PAYMENT = Topic(needs=[LINE_PAYMENT, SHIPMENT], shipment_totals=_group_totals("inb"), rules=_group_rules("inb"))
+SHIPMENT_PAYMENT = Topic(
+    needs=[LINE_PAYMENT, SHIPMENT], shipment_totals=_group_totals("inb"), rules=_group_rules("inb")
+)

@@ -157,7 +157,9 @@ def line_ownership(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_
     )
 
 
-def _part(spark: SparkSession, data_dir: str, run_date: date, topics: Sequence[Topic], columns: Iterable[str]) -> DataFrame:
+def _part(
+    spark: SparkSession, data_dir: str, run_date: date, topics: Sequence[Topic], columns: Iterable[str]
+) -> DataFrame:
     return describe_lines(ReportInputs.in_folder(spark, data_dir, run_date), *topics).select(*LINE, *columns)
 
 

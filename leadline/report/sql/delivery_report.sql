@@ -1,9 +1,10 @@
--- The finished report. Its text columns, listed last here, show '' for null and for the words that mean null.
-SELECT line_id, id, date_created, quantity, quantity_fulfilled, quantity_on_shipments, item_rate_eur, first_prd, prd,
+-- The finished report. Its text columns, listed last here, show '' for the words that mean null.
+SELECT document_number, line_id,
+       id, date_created, quantity, quantity_fulfilled, quantity_on_shipments, item_rate_eur, first_prd, prd,
        planned_prd, confirmed_crd, quality_control_date, pending_units, pending_value, batch_qc_pending, fob_date,
        estimated_delivery,
-       regexp_replace(coalesce(COLUMNS([
-           'document_number', 'line_ref', 'scm_associated_brands', 'po_vendor', 'supplier_confirmation_status',
+       regexp_replace(COLUMNS([
+           'line_ref', 'scm_associated_brands', 'po_vendor', 'supplier_confirmation_status',
            'final_status', 'scm_po_scm_memo', 'marketplace_header', 'supplier_payment_terms', 'incoterms', 'item',
            'asin', 'quality_control_status', 'im_line_signoff', 'sm_line_signoff', 'production_status', 'batch_id',
            'wh_type', 'considered_for_anti_po', 'prd_reconfirmation', 'invoice_number', 'invoice_status', 'market',
@@ -12,7 +13,7 @@ SELECT line_id, id, date_created, quantity, quantity_fulfilled, quantity_on_ship
            'compliance_status', 'booking_status', 'pickup_status', 'shipping_status', 'shipment_number',
            'shipment_status', 'substatus', 'supplier_telex', 'sm_telex', 'ffw_telex', 'status_code', 'current_status',
            'sub_code', 'sub_status', 'reporting_status', 'blocker', 'contact', 'final_team'
-       ]), ''), '^(None|none|NaN|nan|Null|null)$', '')
+       ]), '^(None|none|NaN|nan|Null|null)$', '')
 FROM open_order_lines
 JOIN line_attributes USING (document_number, line_id)
 JOIN line_payment_status USING (document_number, line_id)

@@ -8,7 +8,8 @@ FROM (SELECT document_number, line_id, s.main_cell AS sub_status,
                        WHERE sheet = 'status' AND starts_with(key_cell, status_code)), '') AS phase,
              coalesce(s.accountable, 'NA') AS accountable, coalesce(s.responsible, 'NA') AS responsible,
              CASE WHEN blocker = 'No L2 Status'
-                      THEN if(status_code = '25' AND batch_submission = 'Submitted', 'NA', coalesce(s.responsible, 'NA'))
+                      THEN if(status_code = '25' AND batch_submission = 'Submitted',
+                              'NA', coalesce(s.responsible, 'NA'))
                   WHEN b.text IS NULL THEN 'Unassigned'
                   ELSE coalesce(trim(b.owner, ' '), 'NA') END AS responsibility
       FROM line_final_blocker

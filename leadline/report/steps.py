@@ -27,7 +27,8 @@ class Step(NamedTuple):
 
 _HAS_DEPOSIT = "pi_pct IS DISTINCT FROM 0"
 _DEPOSIT_UNAPPROVED = f"{_HAS_DEPOSIT} AND ledger_status = 'Not Submitted' AND portal_status NOT LIKE '05%'"
-_DEPOSIT_UNPAID = f"{_HAS_DEPOSIT} AND ledger_status <> 'Paid In Full' AND NOT (pi_pct <=> 100 AND line_payment = 'Paid')"
+_ALL_PREPAID = "pi_pct <=> 100 AND line_payment = 'Paid'"
+_DEPOSIT_UNPAID = f"{_HAS_DEPOSIT} AND ledger_status <> 'Paid In Full' AND NOT ({_ALL_PREPAID})"
 _OUR_FREIGHT = "coalesce(batch_incoterms, '') NOT IN ('DAP', 'DDP')"
 _UNDELIVERED = "substatus IS DISTINCT FROM 'Delivered'"
 _BALANCE_UNPAID = f"{_UNDELIVERED} AND inb_type = 'BL' AND inb_payment = 'Not Paid'"

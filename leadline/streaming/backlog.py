@@ -51,7 +51,8 @@ class VendorBacklog(LiveTable):
         self.totals.add(_shares(new, 1).unionByName(_shares(old, -1)), name)
 
     def result(self) -> DataFrame:
-        return self.totals.read().where("open_lines > 0").withColumn("pending_value", F.col("pending_value").cast("double"))
+        vendors = self.totals.read().where("open_lines > 0")
+        return vendors.withColumn("pending_value", F.col("pending_value").cast("double"))
 
 
 def _shares(lines: DataFrame, sign: int) -> DataFrame:

@@ -31,7 +31,9 @@ class OverdueStages(LiveTable):
     schema = """document_number string, line_id bigint,
                 alerts array<struct<stage_id string, team_owner string, target_ts timestamp_ntz, overdue_days int>>"""
 
-    def __init__(self, spark: SparkSession, folder: str, open_lines: DataFrame, graph: StageGraph, run_date: date) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, open_lines: DataFrame, graph: StageGraph, run_date: date
+    ) -> None:
         super().__init__(spark, folder)
         self._open_lines = materialize(open_lines.select(*MILESTONE_KEY, "line_ref", "incoterms"), "open-lines")
         self._graph = graph
@@ -39,7 +41,8 @@ class OverdueStages(LiveTable):
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         rows = open_milestone_rows(arrivals)
-        return rows.groupBy(*MILESTONE_KEY).agg(F.min_by(F.struct(*rows.columns), "row_id").alias("row")).select("row.*")
+        first_row = F.min_by(F.struct(*rows.columns), "row_id").alias("row")
+        return rows.groupBy(*MILESTONE_KEY).agg(first_row).select("row.*")
 
     def store(self, changes: DataFrame, name: str) -> None:
         stages = critical_rows(Timeline(as_stage_inputs(changes, self._open_lines), self._graph, self._rules))

@@ -118,7 +118,9 @@ def monthly_trend(timeline: Timeline) -> DataFrame:
     """Each stage's delays by the month it was completed in, against the two months before."""
     measured = timeline.rows(carry=()).where("delay_days IS NOT NULL")
     months = measured.groupBy("stage_id", F.expr("trunc(CAST(actual_ts AS DATE), 'month') AS month_start")).agg(
-        F.expr("count(*) AS completed"), F.expr("count_if(delay_days > 0) AS delayed"), F.expr("sum(delay_days) AS days")
+        F.expr("count(*) AS completed"),
+        F.expr("count_if(delay_days > 0) AS delayed"),
+        F.expr("sum(delay_days) AS days"),
     )
     by_month = Window.partitionBy("stage_id").orderBy(F.year("month_start") * 12 + F.month("month_start"))
     quarter, month_before = by_month.rangeBetween(-2, 0), by_month.rangeBetween(-1, -1)

@@ -85,8 +85,9 @@ def entry_outcome(graph: StageGraph, entry: str) -> dict[str, str]:
 
 def dependency_rows(timeline: Timeline) -> DataFrame:
     """One row per line, stage and predecessor or anchor that the stage waited for."""
-    entries = timeline.fact_rows(more=entry_facts).selectExpr(*LINE, "stage.stage_id", "explode(stage.waits_for) AS entry")
-    return entries.where("entry.applies").selectExpr(*LINE, "stage_id", *aliased(entry_outcome(timeline.graph, "entry")))
+    stages = timeline.fact_rows(more=entry_facts)
+    entries = stages.selectExpr(*LINE, "stage.stage_id", "explode(stage.waits_for) AS entry").where("entry.applies")
+    return entries.selectExpr(*LINE, "stage_id", *aliased(entry_outcome(timeline.graph, "entry")))
 
 
 def root_causes(timeline: Timeline) -> DataFrame:
@@ -100,13 +101,9 @@ def root_causes(timeline: Timeline) -> DataFrame:
         candidates = sorted(cell.predecessors, key=lambda pair: pair[1].stage.stage_id)
 
         def inherited(fact: str) -> str:
-            return first_match(
-                (
-                    (f"{condition} AND {other.final} = {cell.start}", only_if(f"{other.actual} IS NULL", other.fact(fact)))
-                    for condition, other in candidates
-                ),
-                "NULL",
-            )
+            sets_the_date = (f"{condition} AND {other.final} = {cell.start}" for condition, other in candidates)
+            if_unfinished = (only_if(f"{other.actual} IS NULL", other.fact(fact)) for _, other in candidates)
+            return first_match(zip(sets_the_date, if_unfinished), "NULL")
 
         return {
             "chain": f"concat(array({cell.stage_id}), coalesce({inherited('chain')}, {array_of([])}))",

@@ -13,7 +13,7 @@ from leadline.sources.tables import Tables, read_table
 from leadline.timeline import delays, dependencies
 from leadline.timeline.formulas import STANDARD_FORMULAS, formula_values
 from leadline.timeline.loading import load_timeline
-from leadline.timeline.rules import CompletedDelayRules, FallbackRules, LegacyRules
+from leadline.timeline.rules import RULE_SETS, CompletedDelayRules, FallbackRules, LegacyRules
 from leadline.timeline.stage_file import STANDARD_WORKFLOW
 from leadline.warehouse.extracts import Extracts
 
@@ -51,10 +51,17 @@ def stage_timeline_legacy(spark: SparkSession, data_dir: str, run_date: date = D
 
 
 def stage_timeline_from_formulas(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: Path | str = STANDARD_WORKFLOW
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    stage_file: Path | str = STANDARD_WORKFLOW,
+    rules: str = "fallback",
 ) -> DataFrame:
-    """The timeline along the stages of a file of free formulas."""
-    return load_timeline(spark, data_dir, run_date, stage_file=stage_file).rows()
+    """The timeline along the stages of a file of free formulas.
+
+    ``rules`` names one of the ``RULE_SETS``; the default is the one that also uses the file's fallback dates.
+    """
+    return load_timeline(spark, data_dir, run_date, RULE_SETS[rules], stage_file).rows()
 
 
 def stage_dependencies(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

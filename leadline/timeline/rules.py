@@ -13,7 +13,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from datetime import date
 
-from leadline.functions.sql import any_of, days_between, latest, midnight, plus_days
+from leadline.functions.sql import any_of, days_between, first_match, latest, midnight, plus_days
 from leadline.timeline.cells import Cell
 
 
@@ -146,11 +146,17 @@ class LegacyRules(RuleSet):
 
     def outcome(self, stage: str) -> dict[str, str]:
         own, preceding = f"{stage}.own", f"{stage}.preceding"
-
-        def decided(own_wins: str, preceding_wins: str, own_only: str, preceding_only: str, fallback: str, no_date: str):
-            return f"""CASE WHEN {own} >= {preceding} THEN {own_wins} WHEN {own} < {preceding} THEN {preceding_wins}
-                            WHEN {own} IS NOT NULL THEN {own_only} WHEN {preceding} IS NOT NULL THEN {preceding_only}
-                            WHEN {stage}.fallback IS NOT NULL THEN {fallback} ELSE {no_date} END"""
+        cases = (
+            f"{own} >= {preceding}",
+            f"{own} < {preceding}",
+            f"{own} IS NOT NULL",
+            f"{preceding} IS NOT NULL",
+            f"{stage}.fallback IS NOT NULL",
+        )
+
+        def decided(*values: str) -> str:
+            """One value for each of the cases, then one for a stage without any date."""
+            return first_match(zip(cases, values), otherwise=values[-1])
 
         own_day, preceding_day = (f"CAST(CAST({moment} AS DATE) AS STRING)" for moment in (own, preceding))
         return {
@@ -179,7 +185,12 @@ class LegacyRules(RuleSet):
         }
 
 
-RULE_SETS = {"current": CurrentRules, "fallback": FallbackRules, "completed": CompletedDelayRules, "legacy": LegacyRules}
+RULE_SETS = {
+    "current": CurrentRules,
+    "fallback": FallbackRules,
+    "completed": CompletedDelayRules,
+    "legacy": LegacyRules,
+}
 
 
 def _by_method(stage: str, projected: str, adjusted: str, actual: str) -> str:

@@ -36,6 +36,7 @@ def mark_first_and_last(rows: DataFrame) -> DataFrame:
 
 def missing_daily_sheets(tracker_rows: DataFrame, run_date: date) -> list[str]:
     """The daily sheets that nobody filled on the sheet day."""
-    filled = tracker_rows.where((F.col("sheet_date") == F.lit(sheet_day(run_date))) & F.col("sheet").isin(*DAILY_SHEETS))
+    is_of_the_day = F.col("sheet_date") == F.lit(sheet_day(run_date))
+    filled = tracker_rows.where(is_of_the_day & F.col("sheet").isin(*DAILY_SHEETS))
     present = {row.sheet for row in filled.select("sheet").distinct().collect()}
     return [sheet for sheet in DAILY_SHEETS if sheet not in present]

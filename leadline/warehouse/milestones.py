@@ -55,7 +55,8 @@ def as_stage_inputs(deciding_rows: DataFrame, open_lines: DataFrame) -> DataFram
 
 def typed_date_readings(stage_dates: DataFrame) -> DataFrame:
     """Every hand-typed date cell with the date it was read as and the form that fitted."""
-    cells = stage_dates.select("row_id", *HAND_TYPED_DATES).distinct().unpivot("row_id", None, "column_name", "raw_text")
+    rows = stage_dates.select("row_id", *HAND_TYPED_DATES).distinct()
+    cells = rows.unpivot("row_id", None, "column_name", "raw_text")
     return cells.where("raw_text IS NOT NULL").withColumns(
         {"parsed": typed_date("raw_text"), "form_no": typed_date_form("raw_text")}
     )
@@ -63,7 +64,8 @@ def typed_date_readings(stage_dates: DataFrame) -> DataFrame:
 
 def missing_milestones(inputs: DataFrame) -> DataFrame:
     """Per milestone, how many lines lack it, counted in one pass."""
-    counts = inputs.selectExpr("count(*) AS total_lines", *(f"count_if({name} IS NULL) AS {name}" for name in MILESTONES))
+    missing = (f"count_if({name} IS NULL) AS {name}" for name in MILESTONES)
+    counts = inputs.selectExpr("count(*) AS total_lines", *missing)
     return counts.unpivot("total_lines", None, "column_name", "missing_lines").selectExpr(
         "column_name", "total_lines", "missing_lines", "try_divide(100 * missing_lines, total_lines) AS missing_pct"
     )

@@ -27,7 +27,9 @@ def current_headers(headers: DataFrame) -> DataFrame:
 
 def is_receipt_note() -> Column:
     """A change of status from in transit to wholly or partly received."""
-    return F.expr("field_name = 'Status' AND old_value = 'inTransit' AND new_value IN ('partiallyReceived', 'received')")
+    return F.expr(
+        "field_name = 'Status' AND old_value = 'inTransit' AND new_value IN ('partiallyReceived', 'received')"
+    )
 
 
 def release_state(is_released: Column) -> Column:

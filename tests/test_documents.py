@@ -52,12 +52,15 @@ def test_the_register_continues_its_serials_and_takes_each_run_once(spark, tmp_p
 
 def test_an_unreadable_last_serial_starts_the_count_again(spark, tmp_path):
     rows = [sheet_row("doc_register", "A", "7"), sheet_row("doc_register", "B", "8a"), sheet_row("doc_worklist", "C")]
-    assert rows_of(Register(spark, str(tmp_path)).issue(table(spark, "tracker_rows", *rows), RUN_DATE), "serial") == [(1,)]
+    issued = Register(spark, str(tmp_path)).issue(table(spark, "tracker_rows", *rows), RUN_DATE)
+    assert rows_of(issued, "serial") == [(1,)]
 
 
 def test_a_file_holds_both_documents_and_a_large_batch_comes_in_volumes(spark, tmp_path):
     prices = [(1, 1.5, "USD"), (2, 2.0, "CNY"), (3, 3.0, "USD")]
-    lines = [snapshot(line=n, batch_id="B1", item_rate=rate, item_rate_eur=1.0, currency=code) for n, rate, code in prices]
+    lines = [
+        snapshot(line=n, batch_id="B1", item_rate=rate, item_rate_eur=1.0, currency=code) for n, rate, code in prices
+    ]
     index = write_documents(
         spark.sql("SELECT explode(array('B1', 'B1', '../empty')) AS batch_id"),
         open_lines(table(spark, "po_snapshots", *lines, snapshot(line=4, batch_id="unlisted"))),
@@ -92,9 +95,12 @@ def test_a_file_holds_both_documents_and_a_large_batch_comes_in_volumes(spark, t
 
 def test_every_listed_batch_gets_one_file_with_all_its_lines(spark, small_dir, tmp_path):
     index = shipping_document_files(spark, small_dir, str(tmp_path))
-    totals = """SELECT batch_id, pl_key, count(line_no) AS line_count, coalesce(sum(quantity), 0)::BIGINT AS total_quantity
+    totals = """SELECT batch_id, pl_key, count(line_no) AS line_count,
+                       coalesce(sum(quantity), 0)::BIGINT AS total_quantity
                 FROM (SELECT DISTINCT batch_id, pl_key FROM shipping_document_run)
                 LEFT JOIN packing_list_lines USING (batch_id) GROUP BY ALL"""
-    assert_same_rows(index.select("batch_id", "pl_key", "line_count", "total_quantity"), run_sql(expand(totals), small_dir))
+    assert_same_rows(
+        index.select("batch_id", "pl_key", "line_count", "total_quantity"), run_sql(expand(totals), small_dir)
+    )
     folders = sorted(path.parent.name for path in tmp_path.rglob("*.csv"))
     assert folders == [f"document={name}" for (name,) in rows_of(index, "document")]

@@ -23,7 +23,17 @@ def test_typed_dates_take_the_first_form_that_names_a_real_day(spark, ansi):
         "13/4/2025": (at("2025-04-13"), 4),
         "2024-02-29T00:00:01": (at("2024-02-29 00:00:01"), 5),
     }
-    junk = ["", "NA", "2025", "2025-02-29", "13/13/2025", "2025-03-04 24:00:00", "2025-03-04\n", "0000-01-01", "٢٠٢٥-1-1"]
+    junk = [
+        "",
+        "NA",
+        "2025",
+        "2025-02-29",
+        "13/13/2025",
+        "2025-03-04 24:00:00",
+        "2025-03-04\n",
+        "0000-01-01",
+        "٢٠٢٥-1-1",
+    ]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         read = evaluate(spark, [*expected, *junk], dates.typed_date("cell"), dates.typed_date_form("cell"))
     assert read == {**expected, **dict.fromkeys(junk, (None, None))}
@@ -38,14 +48,28 @@ def test_dotted_dates_must_have_exactly_their_form(spark):
 
 def test_day_arithmetic_floors_and_ignores_the_session_time_zone(spark):
     start = "TIMESTAMP_NTZ '2025-03-29 02:30:00'"
-    expected = {"2025-03-29 02:29:59": -1, "2025-03-29 02:30:00": 0, "2025-03-30 02:29:59": 0, "2025-03-27 02:30:00": -2}
+    expected = {
+        "2025-03-29 02:29:59": -1,
+        "2025-03-29 02:30:00": 0,
+        "2025-03-30 02:29:59": 0,
+        "2025-03-27 02:30:00": -2,
+    }
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         assert evaluate(spark, expected, F.expr(sql.days_between(dates.ISO_SECOND.sql("cell"), start))) == expected
         assert spark.sql(f"SELECT {sql.plus_days(start, 1)}").first()[0] == at("2025-03-30 02:30:00")
 
 
 def test_whole_numbers_are_ascii_digits_only(spark):
-    expected = {"007": 7, "9" * 18: int("9" * 18), "9" * 19: None, "+1": None, " 1": None, "1\n": None, "1.0": None, "": None}
+    expected = {
+        "007": 7,
+        "9" * 18: int("9" * 18),
+        "9" * 19: None,
+        "+1": None,
+        " 1": None,
+        "1\n": None,
+        "1.0": None,
+        "": None,
+    }
     assert evaluate(spark, expected, text.whole_number("cell")) == expected
 
 

@@ -69,7 +69,10 @@ def test_redelivered_events_count_once_and_late_ones_on_their_own_day(spark, tmp
     rejection = event("order", "2024-01-01 09:00", status="ocr-rejected", sequence_number=1)
     deliver(live, rejection, event("order", "2025-06-01", snapshot_date=at("2025-06-02"), sequence_number=2))
     late = event("order", "2024-01-01 10:00", snapshot_date=at("2025-06-03"), sequence_number=3)
-    assert rows_of(deliver(live, rejection, late)) == [("order", date(2024, 1, 1), 2, 1, 1), ("order", date(2025, 6, 1), 1, 0, 0)]
+    assert rows_of(deliver(live, rejection, late)) == [
+        ("order", date(2024, 1, 1), 2, 1, 1),
+        ("order", date(2025, 6, 1), 1, 0, 0),
+    ]
 
 
 def test_alerts_are_raised_updated_and_withdrawn(spark, tmp_path, deliver):
@@ -94,13 +97,17 @@ def test_a_late_departure_pairs_with_an_earlier_receipt(spark, tmp_path, deliver
     live = ShipmentTransits(spark, str(tmp_path / "live"), headers)
     assert deliver(live, note(4, "inTransit", "received"), note(14, "inTransit", "partiallyReceived")).isEmpty()
     assert rows_of(deliver(live, note(6, "received", "inTransit")), "transit_days") == [(8,)]
-    assert rows_of(deliver(live, note(1, None, "inTransit"))) == [("S1", at("2025-06-01"), at("2025-06-04"), 3, None, "Air")]
+    assert rows_of(deliver(live, note(1, None, "inTransit"))) == [
+        ("S1", at("2025-06-01"), at("2025-06-04"), 3, None, "Air"),
+    ]
 
 
 def test_the_deciding_milestone_row_replaces_alerts_even_if_it_lands_last(spark, tmp_path, deliver):
     stages = [stage("01", "po_created_date", actual_field="po_approval_date"), stage("02", "01", actual_field="spd_ts")]
     graph = graph_from_table(table(spark, "stage_config", *stages))
-    live = OverdueStages(spark, str(tmp_path / "live"), open_lines(table(spark, "po_snapshots", snapshot())), graph, RUN_DATE)
+    live = OverdueStages(
+        spark, str(tmp_path / "live"), open_lines(table(spark, "po_snapshots", snapshot())), graph, RUN_DATE
+    )
 
     def alerts_after(row_id, **dates):
         row = milestone_row(row_id=row_id, po_created_date=at("2025-06-10"), **dates)
@@ -124,6 +131,8 @@ def test_merging_loads_survives_repeats_late_rows_and_stops(spark, tmp_path, mon
         CurrentLines(spark, str(tmp_path)).merge(load, name)
 
     assert lines.table.applied() == ["monday", "tuesday"]
-    assert rows_of(lines.table.read(), "snapshot_datetime", "first_seen", "batch_id") == [(at("2025-06-05"), at("2025-06-01"), None)]
+    assert rows_of(lines.table.read(), "snapshot_datetime", "first_seen", "batch_id") == [
+        (at("2025-06-05"), at("2025-06-01"), None),
+    ]
     set_aside = spark.read.parquet(*(version.path for version in lines.quarantine.finished()))
     assert rows_of(set_aside, "row_id") == [(2,), (9,)]

@@ -35,8 +35,12 @@ def lloyd(points: np.ndarray, seed: int) -> np.ndarray:
 def test_late_lines_score_higher_than_punctual_ones(spark, data_root, tmp_path):
     scored = queries.late_delivery_risk(spark, str(data_root / "sf0.1"), str(tmp_path)).collect()
     assert min(row.due_date for row in scored) == date(2025, 4, 1)
-    assert all(0 <= row.late_probability <= 1 and (row.was_late is None) == (row.due_date >= RUN_DATE) for row in scored)
-    late, punctual = (np.array([row.late_probability for row in scored if row.was_late is label]) for label in (True, False))
+    assert all(
+        0 <= row.late_probability <= 1 and (row.was_late is None) == (row.due_date >= RUN_DATE) for row in scored
+    )
+    late, punctual = (
+        np.array([row.late_probability for row in scored if row.was_late is label]) for label in (True, False)
+    )
     assert (np.sign(late[:, None] - punctual).mean() + 1) / 2 >= 0.63
     assert PipelineModel.load(Versions(spark, f"{tmp_path}/late_risk_model").current()).stages
 
@@ -55,7 +59,9 @@ def test_the_fate_of_scored_lines_does_not_leak_into_their_scores(spark, small_d
 def test_without_history_every_line_has_even_odds(spark, tmp_path):
     planned = {"planned_prd": at("2025-03-01 18:00")}
     snapshots = table(spark, "po_snapshots", snapshot(line=1, **planned), snapshot(line=2, **planned), snapshot(line=3))
-    deliveries = [milestone_row(line=n, actual_delivery_date=at(day)) for n, day in ((1, "2025-04-25 23:00"), (2, "2025-04-26"))]
+    deliveries = [
+        milestone_row(line=n, actual_delivery_date=at(day)) for n, day in ((1, "2025-04-25 23:00"), (2, "2025-04-26"))
+    ]
     lines = placed_lines(snapshots, table(spark, "stage_dates", *deliveries))
     scored = score_late_risk(lines, date(2025, 4, 1), RUN_DATE, str(tmp_path))
     assert by_key(scored, "line_id", "was_late") == {1: False, 2: True}
@@ -69,11 +75,16 @@ def test_transit_predictions_beat_the_mean(spark, medium_dir):
     assert len(predicted) == shipments.where("left_on >= DATE '2025-03-01'").count()
     assert predicted.predicted_days.between(0, 365).all()
     arrived = predicted.dropna()
-    assert (arrived.predicted_days - arrived.actual_days).abs().mean() <= 0.7 * (mean - arrived.actual_days).abs().mean()
+    error = (arrived.predicted_days - arrived.actual_days).abs().mean()
+    assert error <= 0.7 * (mean - arrived.actual_days).abs().mean()
 
 
 def test_without_history_the_fixed_allowance_is_predicted(spark, tmp_path):
-    header = {"shipment_number": "S1", "actual_shipping_date": at("2025-04-02"), "actual_arrival_date": at("2025-04-01")}
+    header = {
+        "shipment_number": "S1",
+        "actual_shipping_date": at("2025-04-02"),
+        "actual_arrival_date": at("2025-04-01"),
+    }
     shipments = departed_shipments(table(spark, "shipment_headers", header))
     (row,) = predict_transit_days(shipments, date(2025, 3, 1), str(tmp_path)).collect()
     assert (row.actual_days, row.predicted_days) == (None, pytest.approx(FIXED_ALLOWANCE_DAYS))

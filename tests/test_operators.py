@@ -19,7 +19,9 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptiv
 
 
 def largest_task_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("id").alias("count")).collect()]
+    """The share of the rows in the fullest task. Their ids are read, so that they travel through every shuffle."""
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("id").alias("rows"))
+    sizes = [task.rows for task in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -47,9 +49,11 @@ def test_lookups_keep_every_row_once_and_fill_defaults(spark):
     assert rows_of(keep_matches(rows, Lookup(["key"], colours), spread_by=["id"]), "id") == [(1,), (2,), (3,)]
 
 
-@pytest.mark.parametrize("hot_key", ["NULL", "7"])
-def test_joining_group_totals_back_splits_a_hot_key(spark, hot_key):
-    rows = spark.range(0, 120_000, numPartitions=12).selectExpr("id", f"IF(id % 2 = 0, {hot_key}, id % 5000) AS key")
+@pytest.mark.parametrize(
+    "key", ["IF(id % 2 = 0, NULL, id % 5000)", "IF(id % 2 = 0, 7, id % 5000)", "IF(id % 2 = 0, 7, id & 4095)"]
+)
+def test_joining_group_totals_back_splits_a_hot_key_whether_or_not_it_can_be_null(spark, key):
+    rows = spark.range(0, 120_000, numPartitions=12).selectExpr("id", f"{key} AS key")
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32KB",

@@ -76,7 +76,9 @@ def test_a_cycle_fails_the_timeline_run_before_anything_is_written(spark, tmp_pa
 
 def test_extracts_are_counted_and_replaced_per_run_date(spark, small_dir, tmp_path):
     def counts(data_dir, run_date):
-        return by_key(ingestion.warehouse_extract(spark, data_dir, str(tmp_path), run_date), "extract_name", "row_count")
+        return by_key(
+            ingestion.warehouse_extract(spark, data_dir, str(tmp_path), run_date), "extract_name", "row_count"
+        )
 
     expected = {name: run_sql(definition(name), small_dir).num_rows for name in EXTRACT_NAMES}
     assert counts(small_dir, date(2025, 6, 14)) == expected
@@ -100,7 +102,9 @@ def test_the_timeline_run_stores_documents_input_and_matrices(spark, two_lines_d
     (document,) = [json.loads(line) for path in stored.glob("results/*.json") for line in path.read_text().splitlines()]
     assert document["summary"]["total_delay_days"] == 5
     assert document["stages"]["B"]["process_flow"]["name"] == "Stage B"
-    assert [(entry["source"], entry["method"]) for entry in document["stages"]["B"]["dependencies"]] == [("01", "Actual")]
+    assert [(entry["source"], entry["method"]) for entry in document["stages"]["B"]["dependencies"]] == [
+        ("01", "Actual"),
+    ]
     assert spark.read.csv(str(stored / "input"), header=True).first().line_ref == "PO000001ITEM1"
     assert {path.name for path in (stored / "matrices").iterdir()} == set(MEASURES)
     assert rows_of(spark.read.parquet(str(stored / "matrices/delay_days")), "Stage 01", "Stage B") == [(5, None)]
@@ -111,10 +115,15 @@ def test_the_timeline_run_stores_documents_input_and_matrices(spark, two_lines_d
 def test_the_days_late_job_stores_three_tables_of_the_same_lines(spark, two_lines_dir, tmp_path):
     days_late.days_late_view(spark, two_lines_dir, str(tmp_path))
     stored = Versions(spark, f"{tmp_path}/days_late/{RUN_DATE}").current()
-    merged, delays, buckets = (spark.read.parquet(f"{stored}/{name}") for name in ("merged", "with_delays", "day_buckets"))
+    merged, delays, buckets = (
+        spark.read.parquet(f"{stored}/{name}") for name in ("merged", "with_delays", "day_buckets")
+    )
     assert rows_of(merged, "line_id", "po_created_date") == [(1, at("2025-06-01")), (2, None)]
     assert set(merged.columns) < set(delays.columns)
-    assert rows_of(delays, "line_id", "overdue_days") == rows_of(buckets, "line_id", "overdue_days") == [(1, 7), (2, None)]
+    assert rows_of(delays, "line_id", "overdue_days") == rows_of(buckets, "line_id", "overdue_days") == [
+        (1, 7),
+        (2, None),
+    ]
 
 
 def test_an_export_is_formatted_and_replaces_the_earlier_one_whole(spark, tmp_path):
@@ -133,12 +142,19 @@ def test_the_command_line_lists_and_runs_jobs(spark, two_lines_dir, tmp_path, ca
     cli.main(["list"])
     assert "daily_delivery_run" in capsys.readouterr().out
     cli.main(["run", "stage_timeline", "--input", two_lines_dir, "--output", str(tmp_path), "--run-date", "2025-06-01"])
-    assert by_key(read_current(spark, f"{tmp_path}/stage_timeline"), "stage_id", "status") == {"01": "Historic", "B": "Active"}
+    assert by_key(read_current(spark, f"{tmp_path}/stage_timeline"), "stage_id", "status") == {
+        "01": "Historic",
+        "B": "Active",
+    }
 
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
-    [(["nothing"], "no job"), (["open_order_lines", "--resume"], "does not take"), (["open_order_lines"], "cannot be read")],
+    [
+        (["nothing"], "no job"),
+        (["open_order_lines", "--resume"], "does not take"),
+        (["open_order_lines"], "cannot be read"),
+    ],
 )
 def test_the_command_line_explains_mistakes(spark, tmp_path, capsys, arguments, message):
     with pytest.raises(SystemExit):

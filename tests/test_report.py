@@ -178,22 +178,26 @@ def test_each_line_shows_its_sub_status_at_exactly_one_step(journey):
 
 def test_words_for_nothing_are_blanked_in_text_columns_only(spark):
     rows = spark.sql("SELECT * FROM VALUES (1, 'nan'), (2, NULL), (NULL, 'NONE') AS t(id, text)")
-    assert by_key(blank_null_words(rows), "id", "text") == {1: "", 2: "", None: "NONE"}
+    assert by_key(blank_null_words(rows), "id", "text") == {1: "", 2: None, None: "NONE"}
 
 
 def test_days_are_measured_at_the_sub_status_stage_first(spark):
-    columns = "document_number, line_id"
-    lines = spark.sql(f"""SELECT * FROM VALUES ('sub', 1, '09', '09a'), ('status', 1, '09', '09b'), ('hold', 1, 'B', 'B'),
+    lines = spark.sql("""SELECT * FROM VALUES
+        ('sub', 1, '09', '09a'), ('status', 1, '09', '09b'), ('hold', 1, 'B', 'B'),
         ('null buffer', 1, '10', NULL), ('no stage', 1, 'A', 'A'), ('no dates', 1, '09', '09')
-        AS t({columns}, status_code, sub_code)""")
+        AS t(document_number, line_id, status_code, sub_code)""")
     dates = lines.where("document_number <> 'no dates'").selectExpr(
         "*", "TIMESTAMP_NTZ '2025-05-31 23:00:00' AS due", "TIMESTAMP_NTZ '2025-06-06 23:00:00' AS done"
     )
-    measured = [Stage(stage_id, stage_id, "done", dependencies=(Dependency("due", "due"),)) for stage_id in ("09", "10", "B")]
+    measured = [
+        Stage(stage_id, stage_id, "done", dependencies=(Dependency("due", "due"),)) for stage_id in ("09", "10", "B")
+    ]
     timeline = Timeline(dates, StageGraph([*measured, Stage("09a", "undated")]), CurrentRules(RUN_DATE))
     buffers = [sheet_row("buffers", code, buffer_days=days) for code, days in (("09", 9), ("09", 3), ("10", None))]
     days = with_delay_days(lines, timeline, table(spark, "mapping_rows", *buffers))
-    assert by_key(days, "document_number", "stage_id", "delay_days", "delay_bucket", "overdue_days", "overdue_bucket") == {
+    assert by_key(
+        days, "document_number", "stage_id", "delay_days", "delay_bucket", "overdue_days", "overdue_bucket"
+    ) == {
         "sub": ("09a", None, "Missing", None, "Missing"),
         "status": ("09", 3, "01-03", 15, "09-15"),
         "hold": ("B", None, "Missing", 15, "09-15"),
@@ -228,7 +232,15 @@ def test_override_conditions_compare_by_the_columns_type(spark):
 
 
 def test_override_texts_are_appended_in_sheet_order(spark):
-    texts = [(5, "09", "A"), (1, "09", "A"), (2, "09", "A"), (3, "09", ""), (4, "09", "B"), (6, "10", "C"), (7, None, "D")]
+    texts = [
+        (5, "09", "A"),
+        (1, "09", "A"),
+        (2, "09", "A"),
+        (3, "09", ""),
+        (4, "09", "B"),
+        (6, "10", "C"),
+        (7, None, "D"),
+    ]
     sheet = table(spark, "mapping_rows", *(sheet_row("overrides", code, text, row_id=n) for n, code, text in texts))
     line = spark.sql("SELECT '09' AS status_code")
     assert tuple(line.select(remarks(read_rules(sheet), {}), remarks([], {})).first()) == ("A | B | A", "")

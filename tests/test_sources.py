@@ -38,7 +38,9 @@ def test_every_faulty_table_is_named(spark, tmp_path):
 def test_catalog_tables_get_the_declared_types(spark):
     notes = table(spark, "shipment_notes", {"shipment_number": "S1"})
     notes.withColumn("row_id", notes.row_id.cast("string")).createOrReplaceGlobalTempView("shipment_notes")
-    assert rows_of(Tables.in_catalog(spark, "global_temp")["shipment_notes"], "row_id", "shipment_number") == [(1, "S1")]
+    assert rows_of(Tables.in_catalog(spark, "global_temp")["shipment_notes"], "row_id", "shipment_number") == [
+        (1, "S1"),
+    ]
 
 
 def test_oversized_configuration_is_refused_and_not_cut(spark):

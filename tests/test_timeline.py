@@ -71,7 +71,9 @@ def random_workflow_dir(spark, tmp_path_factory):
         stage_config=chance.sample(stages, len(stages)),
         po_snapshots=[snapshot(line=line, incoterms=chance.choice(["FOB", "EXW", None])) for line in range(200)],
         stage_dates=[
-            milestone_row(line=line, supplier_payment_terms=chance.choice(terms), **{name: moment() for name in columns})
+            milestone_row(
+                line=line, supplier_payment_terms=chance.choice(terms), **{name: moment() for name in columns}
+            )
             for line in range(200)
         ],
     )
@@ -138,8 +140,16 @@ def test_a_stage_file_may_use_formulas_everywhere(spark, tmp_path):
     path = stage_file(
         tmp_path,
         {"id": "b", "lead_days": "IF(plt > 40, 1.5, NULL)", "waits_for": [{"stage": "a", "if": "inco IN ('', 'EXW')"}]},
-        {"id": "a", "own_date": "least(po_approval_date, spd_ts)", "waits_for": [{"date": "add_days(po_created_date, 2)"}]},
-        {"id": "c", "fallback_date": "add_days(stage_date('b'), plt - 49)", "waits_for": [{"stage": "a", "if": "spd_ts > qi_date"}]},
+        {
+            "id": "a",
+            "own_date": "least(po_approval_date, spd_ts)",
+            "waits_for": [{"date": "add_days(po_created_date, 2)"}],
+        },
+        {
+            "id": "c",
+            "fallback_date": "add_days(stage_date('b'), plt - 49)",
+            "waits_for": [{"stage": "a", "if": "spd_ts > qi_date"}],
+        },
         {"id": "d", "lead_days": "days_between(stage_date('a'), po_created_date)", "waits_for": ["c"]},
     )
     lines = lines_with(spark, {"po_created_date": at("2025-06-01"), "po_approval_date": at("2025-06-05")})
@@ -192,7 +202,10 @@ def test_a_line_that_runs_off_the_calendar_is_an_error_of_its_own(spark):
     graph = graph_from_table(table(spark, "stage_config", stage("01", "planned_prd", lead_days=5)))
     lines = lines_with(spark, {"planned_prd": at("9999-12-31")}, {"planned_prd": at("2025-06-01")})
     results = exports.line_results(Timeline(lines, graph, CurrentRules(RUN_DATE)))
-    assert rows_of(results, "line_id", "error") == [(1, "the target of stage 01 lies outside the years 1 to 9999"), (2, None)]
+    assert rows_of(results, "line_id", "error") == [
+        (1, "the target of stage 01 lies outside the years 1 to 9999"),
+        (2, None),
+    ]
 
 
 def test_headings_stay_distinct_when_stage_names_clash():

@@ -51,7 +51,7 @@ def test_the_newest_version_signs_off_and_unknown_statuses_hide_nothing(spark):
 
 def test_a_bill_whose_newest_row_names_no_order_is_gone(spark):
     def bill(number, day, status, order="Order PO000001"):
-        return {"feed": "prepayment", "bill_number": number, "snapshot_date": at(day), "status": status, "s_c_po": order}
+        return dict(feed="prepayment", bill_number=number, snapshot_date=at(day), status=status, s_c_po=order)
 
     ledger = table(
         spark,
@@ -64,12 +64,13 @@ def test_a_bill_whose_newest_row_names_no_order_is_gone(spark):
         bill("x-cancelled", "2025-06-02", "Open"),
     )
     statuses = bills.deposit_statuses(ledger, table(spark, "po_snapshots", snapshot()))
-    assert rows_of(statuses, "bill_number", "status", "status_rank") == [("tied", None, 4), ("tied", " PAID in full ", 1)]
+    expected = [("tied", None, 4), ("tied", " PAID in full ", 1)]
+    assert rows_of(statuses, "bill_number", "status", "status_rank") == expected
 
 
 def test_bills_are_listed_in_ledger_order_across_chunks(spark):
     def share(row_id, number):
-        return {"feed": "invoice_line", "po_line_unique_key": 1, "row_id": row_id, "bill_number": number, "quantity": -1}
+        return dict(feed="invoice_line", po_line_unique_key=1, row_id=row_id, bill_number=number, quantity=-1)
 
     far = 10 * bills.ROW_IDS_PER_CHUNK
     rows = [share(far, "c"), share(2, ""), share(1, "b"), share(1, "b"), share(-far, "a"), share(far // 2, None)]
@@ -78,10 +79,11 @@ def test_bills_are_listed_in_ledger_order_across_chunks(spark):
 
 def test_a_shipment_with_an_unbatched_line_is_not_released_by_the_supplier(spark):
     upload = {"shipment_batch_id_pl_id": "B1#2", "telex_status": "uploaded", "created_date": "2025-05-01 10:00:00"}
+    snapshots = [snapshot(po_line_unique_key=1, batch_id="B1"), snapshot(po_line_unique_key=2, batch_id="")]
     dates = shipments.release_dates(
         table(spark, "shipment_lines", *({"shipment_number": "S1", "po_line_unique_key": key} for key in (1, 2, None))),
         table(spark, "shipment_headers", {"shipment_number": "S1", "telex_release_date": "tbd"}),
-        table(spark, "po_snapshots", snapshot(po_line_unique_key=1, batch_id="B1"), snapshot(po_line_unique_key=2, batch_id="")),
+        table(spark, "po_snapshots", *snapshots),
         table(spark, "portal_log", event("packing_list", "2025-05-01", **upload)),
     )
     assert rows_of(shipments.cargo_releases(dates)) == [
@@ -104,7 +106,8 @@ def test_production_lead_time_comes_from_the_first_open_milestone_row(spark):
     )
     lines = orders.open_lines(table(spark, "po_snapshots", *(snapshot(line=line) for line in (1, 2, 3, 4))))
     inputs = milestones.stage_inputs(stage_dates, lines)
-    assert by_key(inputs, "line_id", "plt", "pi_applicable", "ci_applicable") == {1: (45, 0, 1), 2: (24, 1, 0), 3: (50, 0, 0)}
+    expected = {1: (45, 0, 1), 2: (24, 1, 0), 3: (50, 0, 0)}
+    assert by_key(inputs, "line_id", "plt", "pi_applicable", "ci_applicable") == expected
 
 
 @pytest.mark.parametrize(("run_day", "expected_day"), [(12, 12), (13, 13), (14, 13), (15, 13), (16, 16)])
@@ -155,7 +158,11 @@ def test_a_streak_spans_days_without_a_sheet_but_not_a_gap(spark):
         "gap": {6: None, 12: "", 13: None},
         "gone": {10: "late", 12: "late", 16: "late"},
     }
-    rows = [sheet_row("prd", key, text, sheet_date=date(2025, 6, day)) for key in listed for day, text in listed[key].items()]
+    rows = [
+        sheet_row("prd", key, text, sheet_date=date(2025, 6, day))
+        for key, texts in listed.items()
+        for day, text in texts.items()
+    ]
     assert rows_of(blocker_ages(table(spark, "tracker_rows", *rows), RUN_DATE)) == [
         ("prd", "gap", None, date(2025, 6, 12), 2, 2),
         ("prd", "steady", "late", date(2025, 6, 6), 4, 3),
