@@ -60,7 +60,10 @@ class Versions:
         return versions[-1].path
 
     def unused(self) -> list[str]:
-        """Folders of older versions and of stopped writes, for an output that is replaced on each write."""
+        """Folders of older versions and of earlier stopped writes.
+
+        Only for an output that each write replaces: a register or a keyed table needs its older versions.
+        """
         newest = max((version.number for version in self.finished()), default=0)
         folders = filter(None, map(_DATA_FOLDER.fullmatch, sorted(self._files.names())))
         return [f"{self.folder}/{m['name']}" for m in folders if int(m["number"]) < newest]
