@@ -11,7 +11,7 @@ from leadline.domain import LINE
 from leadline.sources.schemas import SCHEMAS
 from leadline.sources.scratch import materialize
 from leadline.streaming.live_table import LiveTable
-from leadline.timeline.delays import critical_rows
+from leadline.timeline.delays import watched_rows
 from leadline.timeline.dependencies import team_of
 from leadline.timeline.graph import StageGraph
 from leadline.timeline.propagation import Timeline
@@ -45,9 +45,9 @@ class OverdueStages(LiveTable):
         return rows.groupBy(*MILESTONE_KEY).agg(first_row).select("row.*")
 
     def store(self, changes: DataFrame, name: str) -> None:
-        stages = critical_rows(Timeline(as_stage_inputs(changes, self._open_lines), self._graph, self._rules))
+        stages = watched_rows(Timeline(as_stage_inputs(changes, self._open_lines), self._graph, self._rules))
         alert = f"struct(stage_id, {team_of(self._graph, 'stage_id')} AS team_owner, target_ts, overdue_days)"
-        alerts = F.expr(f"collect_list({alert}) FILTER (WHERE overdue_days IS NOT NULL) AS alerts")
+        alerts = F.expr(f"collect_list({alert}) FILTER (WHERE is_critical AND overdue_days IS NOT NULL) AS alerts")
         self.table.upsert(stages.groupBy(*LINE).agg(alerts), name)
 
     def result(self) -> DataFrame:

@@ -6,8 +6,6 @@ most one row per stage and month, or per stage and number of days, however many
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,20 +81,26 @@ def bottlenecks(timeline: Timeline) -> DataFrame:
     )
 
 
-def critical_rows(timeline: Timeline, carry: Sequence[str] = LINE) -> DataFrame:
-    """The stages on the critical path, with ``overdue_days`` for those waiting past their target."""
+def watched_rows(timeline: Timeline) -> DataFrame:
+    """All stages, with ``is_critical`` and, for those waiting past their target, ``overdue_days``."""
     now = timeline.rules.now
     critical = [stage.stage_id for stage in timeline.graph.stages if stage.critical_path]
-    overdue_days = f"IF({IS_WAITING} AND target_ts < {now}, {days_between(now, 'target_ts')}, NULL)"
-    return timeline.rows(carry).where(F.col("stage_id").isin(critical)).withColumn("overdue_days", F.expr(overdue_days))
+    return timeline.rows().withColumns(
+        {
+            "is_critical": F.col("stage_id").isin(critical),
+            "overdue_days": F.expr(f"IF({IS_WAITING} AND target_ts < {now}, {days_between(now, 'target_ts')}, NULL)"),
+        }
+    )
 
 
 def critical_delays(timeline: Timeline) -> DataFrame:
     """Per line that is late on the critical path: how often, by how much, and where most."""
     stage_ids = sorted(timeline.graph.places)
     rank = f"array_position({array_of(map(literal, stage_ids))}, stage_id)"
-    late = critical_rows(timeline).selectExpr("*", "coalesce(delay_days, overdue_days) AS days").where("days > 0")
-    lines = late.withColumn("rank", F.expr(rank)).groupBy(*LINE).agg(
+    stages = watched_rows(timeline).selectExpr("*", "coalesce(delay_days, overdue_days) AS days", f"{rank} AS rank")
+    late = stages.where("is_critical AND days > 0")
+    # The worst stage is found by its rank among the ids, so that all aggregates are numbers and need no sort.
+    lines = late.groupBy(*LINE).agg(
         F.count("delay_days").alias("delayed_stages"),
         F.count("overdue_days").alias("overdue_stages"),
         F.sum("days").alias("total_days"),

@@ -119,6 +119,15 @@ def test_the_deciding_milestone_row_replaces_alerts_even_if_it_lands_last(spark,
     assert alerts_after(1, po_approval_date=at("2025-06-16")) == []
 
 
+@pytest.mark.parametrize(("is_critical", "status"), [(False, "Pending Receipt"), (True, "Closed")])
+def test_the_alert_stream_keeps_going_when_nothing_can_raise_an_alert(spark, tmp_path, deliver, is_critical, status):
+    graph = graph_from_table(table(spark, "stage_config", stage("01", "po_created_date", critical_path=is_critical)))
+    lines = open_lines(table(spark, "po_snapshots", snapshot(final_status=status)))
+    live = OverdueStages(spark, str(tmp_path / "live"), lines, graph, RUN_DATE)
+    for row_id in (2, 1):
+        assert deliver(live, milestone_row(row_id=row_id, po_created_date=at("2025-06-10"))).isEmpty()
+
+
 def test_merging_loads_survives_repeats_late_rows_and_stops(spark, tmp_path, monkeypatch):
     lines = CurrentLines(spark, str(tmp_path))
     newer = table(spark, "po_snapshots", snapshot(taken="2025-06-05", batch_id=None), snapshot(" "))
