@@ -23,6 +23,14 @@ class Folder:
         """Create an empty file, which is atomic on every store. Fails if the name is taken."""
         self._file_system.create(self._to_path(self._path, name), False).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file. Fails if the name is taken."""
+        stream = self._file_system.create(self._to_path(self._path, name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._file_system.exists(self._path):
