@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadline.llm.boosting import BoostedTrees, fit_boosted_trees
 from leadline.llm.pii_candidates import candidates_sql, let, running
 from leadline.llm.pii_examples import made_up_examples
-from leadline.llm.tasks import store
+from leadline.session import shuffle_tasks
 
 MAX_TRAINING_ROWS = 12_000
 
@@ -27,8 +27,9 @@ def learn_personal_data(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
     A span is a struct of ``kind``, ``start`` and ``end``; null stands for none. A candidate is right if it
     equals one. A quarter of the texts are held out, and on them the threshold must reach ``precision``.
     """
-    sample = store(labelled.select("text", "personal").orderBy(F.xxhash64("text")).limit(max_rows), "examples")
-    examples = sample.selectExpr("*", f"explode({candidates_sql('text')}) AS found").selectExpr(
+    sample = labelled.select("text", "personal").orderBy(F.xxhash64("text")).limit(max_rows)
+    spread = sample.repartition(shuffle_tasks(labelled.sparkSession))
+    examples = spread.selectExpr("*", f"explode({candidates_sql('text')}) AS found").selectExpr(
         "found.features",
         """coalesce(exists(personal, span -> span.kind = found.kind AND span.start = found.start AND span.end = found.end),
                     false) AS label""",

@@ -63,7 +63,8 @@ _FEATURES = {
     "leading_digits": "least(length(regexp_extract(value, '^[0-9]*', 0)), 64)",
     "dots": "least(regexp_count(value, '[.]'), 8)",
     "colons": "regexp_count(value, ':') + 8 * int(contains(value, '::'))",
-    "separators": "least(regexp_count(value, '[ -]'), 8)",
+    "spaces": "least(regexp_count(value, ' '), 8)",
+    "hyphens": "least(regexp_count(value, '-'), 8)",
     "brackets": "contains(value, '(')",
     "personal_cue": _ends_with_cue(_PERSONAL_CUES),
     "technical_cue": _ends_with_cue(_TECHNICAL_CUES),
