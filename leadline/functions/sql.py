@@ -43,6 +43,12 @@ def translated(text: str, translations: Mapping[str, str], otherwise: str = "CAS
     return first_match(((f"{text} = {literal(key)}", value) for key, value in translations.items()), otherwise)
 
 
+def money(amount: str, owner: str) -> str:
+    """The amount with two decimals. One that is too large for that fails the job, with the SQL text ``owner``."""
+    fault = f"concat({literal(amount)}, ' of ', {owner}, ' is ', {amount}, ', which is no printable amount')"
+    return f"IF(({amount}) IS NULL, NULL, coalesce(try_cast({amount} AS DECIMAL(22, 2)), raise_error({fault})))"
+
+
 def midnight(day: date) -> str:
     return f"TIMESTAMP_NTZ '{day:%Y-%m-%d} 00:00:00'"
 

@@ -6,11 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Leadline's own settings with their defaults. Set them like any other Spark setting.
+OWN_SETTINGS = {
+    # Stages and override rules are collected and become part of the plan. A table with more is refused.
+    "spark.leadline.maxStages": 1000,
+    "spark.leadline.maxRules": 5000,
+    # Into how many parts a new table that takes upserts is divided.
+    "spark.leadline.tableParts": 8,
+}
+
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     # Lookups rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # The report has some eighty stages. Keep their compiled code, and do not describe the whole plan after each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
@@ -28,6 +39,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def adopt(spark: SparkSession) -> None:
+    """Let a session that was started elsewhere split hot lookup keys too, unless its owner has decided otherwise."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
+def setting(spark: SparkSession, name: str) -> int:
+    """One of ``OWN_SETTINGS``, as the session has it."""
+    return int(spark.conf.get(name, str(OWN_SETTINGS[name])))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many tasks this session cuts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,6 +19,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def is_folder(self) -> bool:
+        return self._file_system.isDirectory(self._path)
+
     def touch(self, name: str) -> None:
         """Create an empty file, which is atomic on every store. Fails if the name is taken."""
         self._file_system.create(self._to_path(self._path, name), False).close()

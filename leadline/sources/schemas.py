@@ -104,6 +104,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "not_before": "struct<source:string,shift_days:int>",
         "preceded_by": "array<struct<source:string,shift_days:int,only_if:string>>",
     },
+    "stage_formulas": _typed(
+        string="stage_id stage_name team_owner actual_formula preceding_formula lead_formula fallback_formula",
+        boolean="critical_path",
+    ),
+    "item_cartons": _typed(
+        bigint="row_id units_per_carton", string="item vendor_code", double="net_kg gross_kg volume_cbm"
+    ),
 }
 
 

@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from leadline.session import adopt
 from leadline.sources.schemas import SCHEMAS, ddl
 
 
@@ -24,6 +25,7 @@ class Tables:
     """Source tables by name, each opened and checked once, on first use."""
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+        adopt(spark)
         self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
@@ -42,13 +44,11 @@ class Tables:
     @classmethod
     def in_catalog(cls, spark: SparkSession, namespace: str) -> Tables:
         """Tables registered as ``<namespace>.<name>``, in a metastore or a warehouse's JDBC catalog."""
+        return cls(spark, lambda name: conformed(name, spark.read.table(f"{namespace}.{name}")))
 
-        def open_table(name: str) -> DataFrame:
-            table = spark.read.table(f"{namespace}.{name}")
-            require_columns(name, table, SCHEMAS[name])
-            return table.selectExpr(*(f"CAST({c} AS {sql_type}) AS {c}" for c, sql_type in SCHEMAS[name].items()))
-
-        return cls(spark, open_table)
+    def replacing(self, **loaders: Callable[[], DataFrame]) -> Tables:
+        """The same tables, but the named ones come from their loaders."""
+        return Tables(self.spark, lambda name: loaders[name]() if name in loaders else self._open_table(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -75,6 +75,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Tables.in_folder(spark, folder)[name]
 
 
+def conformed(name: str, table: DataFrame) -> DataFrame:
+    """The declared columns of a source table, with their declared types."""
+    require_columns(name, table, SCHEMAS[name])
+    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()))
+
+
 def require_columns(name: str, table: DataFrame, required: Iterable[str]) -> None:
     present = {column.lower() for column in table.columns}
     missing = [column for column in required if column not in present]

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 
 from leadline.functions.sql import NO_DATE, plus_days
+from leadline.session import setting
 from leadline.sources.tables import collect_settings
 from leadline.timeline.graph import ALWAYS, NEVER, Dependency, Stage, StageGraph
 from leadline.warehouse.milestones import DATE_COLUMNS
 
-MAX_STAGES = 1000
-
 # What each ``only_if`` word asks of a line. Any other word never holds.
 CONDITIONS = {
     None: ALWAYS,
@@ -25,11 +24,15 @@ CONDITIONS = {
 
 def graph_from_table(stage_config: DataFrame) -> StageGraph:
     """Read and check the stages. The order of the table's rows does not matter."""
-    rows = collect_settings("stage_config", stage_config, MAX_STAGES)
+    rows = stage_rows("stage_config", stage_config)
     stage_ids = {row.stage_id for row in rows}
     return StageGraph(_stage(row, stage_ids) for row in rows)
 
 
+def stage_rows(name: str, stages: DataFrame) -> list[Row]:
+    return collect_settings(name, stages, setting(stages.sparkSession, "spark.leadline.maxStages"))
+
+
 def _stage(row: Row, stage_ids: set[str]) -> Stage:
     lead_days = row.lead_days or 0
     return Stage(
