@@ -12,7 +12,7 @@ from leadline.models.transit_days import departed_shipments, predict_transit_day
 from leadline.models.vendor_segments import delay_profiles, with_segments
 from leadline.sources.scratch import output_folder
 from leadline.sources.tables import Tables, read_table
-from leadline.timeline.loading import timeline_of
+from leadline.timeline.loading import StageFile, timeline_of
 from leadline.warehouse.extracts import Extracts
 
 
@@ -35,10 +35,13 @@ def transit_days_model(
     return predict_transit_days(shipments, _month_start(run_date, months_back=3), model_dir)
 
 
-def vendor_delay_segments(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def vendor_delay_segments(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """Each vendor's mean delay at the five stages that depend on it, and its segment out of four."""
     extracts = Extracts(Tables.in_folder(spark, data_dir))
-    return with_segments(delay_profiles(timeline_of(extracts, run_date), extracts.open_order_lines))
+    timeline = timeline_of(extracts, run_date, stage_file=stage_file)
+    return with_segments(delay_profiles(timeline, extracts.open_order_lines))
 
 
 def _month_start(day: date, months_back: int) -> date:

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from functools import partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from leadline.sources.scratch import materialize, output_folder, write_and_read
 from leadline.sources.versions import Versions, replace_table
 from leadline.timeline import exports
 from leadline.timeline.graph import StageGraph
-from leadline.timeline.loading import load_timeline
+from leadline.timeline.loading import StageFile, load_timeline
 from leadline.timeline.rules import LegacyRules
 from leadline.warehouse.milestones import missing_milestones
 
@@ -42,7 +41,7 @@ def stage_timeline_run(
     data_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
-    stage_file: Path | str | None = None,
+    stage_file: StageFile = None,
 ) -> DataFrame:
     """Date every stage of every open line, store the results and return each line's summary.
 
@@ -63,37 +62,45 @@ def stage_timeline_run(
                 partial(csv_writer(lines).save, f"{path}/input"),
                 partial(_store_errors, results, f"{path}/errors"),
                 partial(_log_missing_milestones, lines),
-                *_matrix_writes(results, timeline.graph, f"{path}/matrices"),
+                *matrix_writes(results, timeline.graph, f"{path}/matrices"),
             ],
         )
     return exports.line_summaries(results)
 
 
 def stage_matrices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    stage_file: StageFile = None,
 ) -> DataFrame:
     """Store one line-by-stage matrix per measure, headed by stage names, and return all seven stacked."""
-    timeline = load_timeline(spark, data_dir, run_date)
+    timeline = load_timeline(spark, data_dir, run_date, stage_file=stage_file)
     nested = materialize(timeline.nested(exports.IDENTITY), "timeline")
     with Versions(spark, f"{output_folder(spark, output_dir, 'matrices')}/{run_date}").writing() as path:
-        run_together(spark, _matrix_writes(nested, timeline.graph, path))
+        run_together(spark, matrix_writes(nested, timeline.graph, path))
     return exports.stacked_matrices(nested, timeline.graph)
 
 
 def timeline_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    stage_file: StageFile = None,
 ) -> DataFrame:
     """Store each line's input with one date per stage under the oldest rules, and return the main columns."""
-    timeline = load_timeline(spark, data_dir, run_date, LegacyRules)
+    timeline = load_timeline(spark, data_dir, run_date, LegacyRules, stage_file)
     graph, input_columns = timeline.graph, timeline.lines.columns
     nested = materialize(timeline.nested(input_columns, only=["final_ts"]), "timeline")
-    headings = exports.name_headings(graph, "_Date", taken=input_columns)
-    export = exports.matrix(nested, graph, "final_ts", headings, input_columns)
+    export = exports.input_with_final_dates(nested, graph, input_columns)
     replace_table(export, f"{output_folder(spark, output_dir, 'timeline_export')}/{run_date}")
     return exports.matrix(nested, graph, "final_ts", exports.STANDARD_HEADINGS, EXPORT_COLUMNS)
 
 
-def _matrix_writes(nested: DataFrame, graph: StageGraph, folder: str) -> list[Callable[[], None]]:
+def matrix_writes(nested: DataFrame, graph: StageGraph, folder: str) -> list[Callable[[], None]]:
+    """One job per measure, each storing its matrix under ``folder``."""
     headings = exports.name_headings(graph)
     return [
         partial(exports.matrix(nested, graph, measure, headings).write.parquet, f"{folder}/{measure}")

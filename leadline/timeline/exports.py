@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from leadline.domain import LINE
-from leadline.functions.sql import aliased, array_of, literal, quoted, struct_of
+from leadline.functions.sql import aliased, array_of, first_match, literal, quoted, struct_of
 from leadline.timeline.cells import Cell
 from leadline.timeline.dependencies import entry_facts, entry_outcome
 from leadline.timeline.graph import StageGraph
@@ -45,23 +45,30 @@ def name_headings(graph: StageGraph, suffix: str = "", taken: Sequence[str] = ID
 def line_results(timeline: Timeline) -> DataFrame:
     """Each line's full result: its stages with their lead times and dependencies, and any ``error``.
 
-    A placeholder such as 9999-12-31 pushes later stages off the calendar. Such a line gets an
-    error that names the first such stage; the other lines are not affected.
+    A formula may fail on a line, and a placeholder such as 9999-12-31 pushes later stages off the
+    calendar. Such stages get no target, final date or delay, and the line gets an error that names
+    the first of them. The other lines are not affected.
     """
 
     def details(cell: Cell) -> dict[str, str]:
-        return {"lead_time": cell.lead_days, **entry_facts(cell)}
+        faults = (
+            (timeline.layout.value_of(fails), literal(f"{key} of stage {cell.stage.stage_id} cannot be computed"))
+            for fails, key in cell.stage.faults
+        )
+        return {"lead_time": cell.lead_days, "fault": first_match(faults, literal(None)), **entry_facts(cell)}
 
+    off_calendar = "concat('the target of stage ', stage.stage_id, ' lies outside the years 1 to 9999')"
+    fault = f"coalesce(stage.fault, IF(NOT {_is_on_calendar('stage.target')}, {off_calendar}, NULL))"
     dependency = struct_of(entry_outcome(timeline.graph, "entry"))
     result = {
         **timeline.rules.outcome("stage"),
         "lead_time": "stage.lead_time",
         "dependencies": f"transform(filter(stage.waits_for, entry -> entry.applies), entry -> {dependency})",
     }
-    off_calendar = "get(filter(stages, stage -> year(stage.target) NOT BETWEEN 1 AND 9999), 0).stage_id"
+    result |= {name: f"IF({fault} IS NULL, {result[name]}, NULL)" for name in ("target_ts", "final_ts", "delay_days")}
     return timeline.facts(IDENTITY, details).selectExpr(
         *carried(IDENTITY),
-        f"concat('the target of stage ', {off_calendar}, ' lies outside the years 1 to 9999') AS error",
+        f"get(array_compact(transform(stages, stage -> {fault})), 0) AS error",
         f"transform(stages, stage -> {struct_of(result)}) AS stages",
     )
 
@@ -114,20 +121,33 @@ def matrix(
     nested: DataFrame, graph: StageGraph, measure: str, headings: Mapping[str, str], keep: Sequence[str] = IDENTITY
 ) -> DataFrame:
     """One row per line and one column per stage, holding one measure."""
-    cells = nested.selectExpr(*map(quoted, keep), f"CAST(stages.{measure} AS ARRAY<{MEASURES[measure]}>) AS cells")
+    cells = nested.selectExpr(*map(quoted, keep), f"{_cells(measure)} AS cells")
     return cells.selectExpr(*map(quoted, keep), *_stage_columns(graph, headings, MEASURES[measure]))
 
 
+def input_with_final_dates(nested: DataFrame, graph: StageGraph, input_columns: Sequence[str]) -> DataFrame:
+    """Each line's input and one date per stage."""
+    return matrix(nested, graph, "final_ts", name_headings(graph, "_Date", taken=input_columns), input_columns)
+
+
 def stacked_matrices(nested: DataFrame, graph: StageGraph) -> DataFrame:
     """All matrices in one table of text cells: one row per line and measure."""
-    rows = ", ".join(
-        f"'{measure}', CAST(CAST(stages.{measure} AS ARRAY<{cell_type}>) AS ARRAY<STRING>)"
-        for measure, cell_type in MEASURES.items()
-    )
+    rows = ", ".join(f"'{measure}', CAST({_cells(measure)} AS ARRAY<STRING>)" for measure in MEASURES)
     cells = nested.selectExpr(*LINE, f"stack({len(MEASURES)}, {rows}) AS (measure, cells)")
     return cells.selectExpr(*LINE, "measure", *_stage_columns(graph, STANDARD_HEADINGS, "STRING"))
 
 
+def _is_on_calendar(moment: str) -> str:
+    return f"({moment} >= TIMESTAMP_NTZ '0001-01-01' AND {moment} <= TIMESTAMP_NTZ '9999-12-31 23:59:59.999999')"
+
+
+def _cells(measure: str) -> str:
+    """A measure of all stages. A date that no spreadsheet could show is left out."""
+    if MEASURES[measure] == "DATE":
+        return f"transform(stages.{measure}, moment -> IF({_is_on_calendar('moment')}, CAST(moment AS DATE), NULL))"
+    return f"CAST(stages.{measure} AS ARRAY<{MEASURES[measure]}>)"
+
+
 def _stage_columns(graph: StageGraph, headings: Mapping[str, str], cell_type: str) -> list[str]:
     def cell(stage_id: str) -> str:
         return f"cells[{graph.places[stage_id]}]" if stage_id in graph else f"CAST(NULL AS {cell_type})"

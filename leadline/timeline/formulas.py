@@ -10,10 +10,11 @@ Two more make day arithmetic short:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DateType, IntegralType, NullType, TimestampNTZType
 
 from leadline.domain import LINE
@@ -29,20 +30,46 @@ STANDARD_FORMULAS = {
         days_between(greatest(prd_reconfirmed_date, add_days(final_prd_date, -21)), prd_reconfirmed_date), 0)""",
 }
 
-_DAY_FUNCTIONS = (
-    f"add_days(moment TIMESTAMP_NTZ, amount DOUBLE) RETURNS TIMESTAMP_NTZ RETURN {plus_days('moment', 'amount')}",
-    f"days_between(later TIMESTAMP_NTZ, earlier TIMESTAMP_NTZ) RETURNS INT RETURN {days_between('later', 'earlier')}",
-)
+# No lead time or shift is longer. The bound keeps the sum over a whole workflow within what a timestamp can hold.
+MAX_DAYS = 100_000
+
+_DAY_FUNCTIONS = {
+    "add_days": plus_days("CAST({} AS TIMESTAMP_NTZ)", "CAST({} AS DOUBLE)"),
+    "days_between": days_between("CAST({} AS TIMESTAMP_NTZ)", "CAST({} AS TIMESTAMP_NTZ)"),
+}
+# Quoted text, an opening parenthesis with the name before it, a word, or any other character.
+_TOKEN = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|\w+\s*\(|\w+|.""", re.DOTALL)
 
 
 class FormulaError(ValueError):
     """A formula cannot be evaluated on the lines, or gives the wrong kind of value."""
 
 
-def register_day_functions(spark: SparkSession) -> None:
-    """Define the helpers as SQL functions, which Spark inlines into the generated code."""
-    for definition in _DAY_FUNCTIONS:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+def plain_sql(formula: str) -> str:
+    """The formula with its day functions spelt out."""
+    calls = [("", [""])]
+    for token in _TOKEN.findall(formula):
+        if token.endswith("("):
+            calls.append((token, [""]))
+        elif token == ",":
+            calls[-1][1].append("")
+        elif token == ")" and len(calls) > 1:
+            opening, arguments = calls.pop()
+            template = _DAY_FUNCTIONS.get(opening[:-1].strip().lower()) if len(arguments) == 2 else None
+            calls[-1][1][-1] += template.format(*arguments) if template else f"{opening}{','.join(arguments)})"
+        else:
+            calls[-1][1][-1] += token
+    return "".join(opening + ",".join(arguments) for opening, arguments in calls)
+
+
+def false_or_failing(test: str) -> str:
+    """SQL that is true on the lines where the test is false or raises an error.
+
+    On intervals ``try_add`` gives null for any error in its arguments. The lambda and its condition
+    keep Catalyst from computing parts of the test ahead, outside that protection.
+    """
+    probe = f"transform(array(true), _now -> IF(_now, IF(({test}) <=> false, NULL, INTERVAL '0' DAY), NULL))[0]"
+    return f"(try_add({probe}, INTERVAL '0' DAY) IS NULL)"
 
 
 def result_type(lines: DataFrame, formula: str, where: str) -> DataType:
@@ -55,7 +82,7 @@ def result_type(lines: DataFrame, formula: str, where: str) -> DataType:
 
 def formula_values(lines: DataFrame, formulas: Mapping[str, str] = STANDARD_FORMULAS) -> DataFrame:
     """One row per line and named formula. Dates fill ``ts_value`` and whole numbers ``days_value``."""
-    register_day_functions(lines.sparkSession)
+    formulas = {name: plain_sql(formula) for name, formula in formulas.items()}
     cells = []
     for n, (name, formula) in enumerate(formulas.items()):
         kind = result_type(lines, formula, f"formula {name!r}")

@@ -40,7 +40,10 @@ class Dependency:
 
 @dataclass(frozen=True)
 class Stage:
-    """One step of the workflow. A stage without ``own_date`` is virtual: no system records its end."""
+    """One step of the workflow. A stage without ``own_date`` is virtual: no system records its end.
+
+    ``faults`` pairs each condition under which one of its formulas cannot be computed with that formula's name.
+    """
 
     stage_id: str
     name: str
@@ -52,6 +55,7 @@ class Stage:
     process_type: str = ""
     critical_path: bool = False
     handoff_points: tuple[str, ...] = ()
+    faults: tuple[tuple[str, str], ...] = ()
 
     def formulas(self) -> Iterator[str]:
         yield from filter(None, (self.own_date, self.lead_days, self.fallback_date))

@@ -9,27 +9,41 @@ from pyspark.sql import SparkSession
 
 from leadline.sources.tables import Tables
 from leadline.timeline.config import graph_from_table
+from leadline.timeline.graph import StageGraph
 from leadline.timeline.propagation import Timeline
-from leadline.timeline.rules import CurrentRules, RuleSet
+from leadline.timeline.rules import CurrentRules, RuleSet, StageFileRules
 from leadline.timeline.stage_file import graph_from_file
 from leadline.warehouse.extracts import Extracts
 
+# A user's own workflow, or None for that of the table ``stage_config``.
+StageFile = Path | str | None
+
+
+def workflow_of(tables: Tables, stage_file: StageFile) -> StageGraph:
+    """The checked stages. No order data is read for this."""
+    if stage_file:
+        return graph_from_file(stage_file, Extracts(tables).stage_input_extract)
+    return graph_from_table(tables["stage_config"])
+
+
+def rules_for(stage_file: StageFile) -> type[RuleSet]:
+    return StageFileRules if stage_file else CurrentRules
+
 
 def timeline_of(
-    extracts: Extracts, run_date: date, rules: type[RuleSet] = CurrentRules, stage_file: Path | str | None = None
+    extracts: Extracts, run_date: date, rules: type[RuleSet] | None = None, stage_file: StageFile = None
 ) -> Timeline:
     """The timeline of all open lines, along the stages of ``stage_file`` or else of ``stage_config``."""
-    lines = extracts.stage_input_extract
-    graph = graph_from_file(stage_file, lines) if stage_file else graph_from_table(extracts.tables["stage_config"])
-    return Timeline(lines, graph, rules(run_date))
+    graph = workflow_of(extracts.tables, stage_file)
+    return Timeline(extracts.stage_input_extract, graph, (rules or rules_for(stage_file))(run_date))
 
 
 def load_timeline(
     spark: SparkSession,
     data_dir: str,
     run_date: date,
-    rules: type[RuleSet] = CurrentRules,
-    stage_file: Path | str | None = None,
+    rules: type[RuleSet] | None = None,
+    stage_file: StageFile = None,
 ) -> Timeline:
     """``timeline_of`` a folder of source tables."""
     return timeline_of(Extracts(Tables.in_folder(spark, data_dir)), run_date, rules, stage_file)

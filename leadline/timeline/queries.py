@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.domain import DEFAULT_RUN_DATE
+from leadline.sources.files import Folder
 from leadline.sources.tables import Tables, read_table
 from leadline.timeline import delays, dependencies
 from leadline.timeline.formulas import STANDARD_FORMULAS, formula_values
-from leadline.timeline.loading import load_timeline
+from leadline.timeline.loading import StageFile, load_timeline
 from leadline.timeline.rules import RULE_SETS, CompletedDelayRules, FallbackRules, LegacyRules
-from leadline.timeline.stage_file import STANDARD_WORKFLOW
+from leadline.timeline.stage_file import EXAMPLE_WORKFLOW, FORMULA_TABLE
 from leadline.warehouse.extracts import Extracts
 
 
-def stage_rule_inputs(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stage_rule_inputs(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """Each stage's own date, lead time, predecessors and anchors on each line."""
-    return dependencies.rule_inputs(load_timeline(spark, data_dir, run_date))
+    return dependencies.rule_inputs(load_timeline(spark, data_dir, run_date, stage_file=stage_file))
 
 
 def stage_formula_values(
@@ -30,80 +32,110 @@ def stage_formula_values(
     return formula_values(Extracts(Tables.in_folder(spark, data_dir)).stage_input_extract, formulas)
 
 
-def stage_timeline(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stage_timeline(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """Target, actual and final date, delay and state of every stage of every open line."""
-    return load_timeline(spark, data_dir, run_date).rows()
+    return load_timeline(spark, data_dir, run_date, stage_file=stage_file).rows()
 
 
-def stage_timeline_fallback(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stage_timeline_fallback(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """The timeline with fallback dates, and with running delays for stages that could have started."""
-    return load_timeline(spark, data_dir, run_date, FallbackRules).rows()
+    return load_timeline(spark, data_dir, run_date, FallbackRules, stage_file).rows()
 
 
-def stage_timeline_completed_delays(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stage_timeline_completed_delays(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """The timeline with fallback dates, and with delays for finished stages only."""
-    return load_timeline(spark, data_dir, run_date, CompletedDelayRules).rows()
+    return load_timeline(spark, data_dir, run_date, CompletedDelayRules, stage_file).rows()
 
 
-def stage_timeline_legacy(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stage_timeline_legacy(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """The timeline under the oldest rules, with a sentence on how each date was chosen."""
-    return load_timeline(spark, data_dir, run_date, LegacyRules).rows()
+    return load_timeline(spark, data_dir, run_date, LegacyRules, stage_file).rows()
 
 
 def stage_timeline_from_formulas(
     spark: SparkSession,
     data_dir: str,
     run_date: date = DEFAULT_RUN_DATE,
-    stage_file: Path | str = STANDARD_WORKFLOW,
-    rules: str = "fallback",
+    stage_file: StageFile = None,
+    rules: str = "stage-file",
 ) -> DataFrame:
-    """The timeline along the stages of a file of free formulas.
+    """The timeline along the stages of a file of free formulas, under one of the ``RULE_SETS``.
 
-    ``rules`` names one of the ``RULE_SETS``; the default is the one that also uses the file's fallback dates.
+    Without a file it takes the folder's table of formulas or, if there is none, the example workflow.
     """
+    if not stage_file:
+        has_table = FORMULA_TABLE in Folder(spark, data_dir).names()
+        stage_file = f"{data_dir}/{FORMULA_TABLE}" if has_table else EXAMPLE_WORKFLOW
     return load_timeline(spark, data_dir, run_date, RULE_SETS[rules], stage_file).rows()
 
 
-def stage_dependencies(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stage_dependencies(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """The stages and dates that each stage of each line waited for."""
-    return dependencies.dependency_rows(load_timeline(spark, data_dir, run_date))
+    return dependencies.dependency_rows(load_timeline(spark, data_dir, run_date, stage_file=stage_file))
 
 
-def delay_root_cause(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def delay_root_cause(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """For each projected stage, the unfinished stage that holds it up and the chain that leads there."""
-    return dependencies.root_causes(load_timeline(spark, data_dir, run_date))
+    return dependencies.root_causes(load_timeline(spark, data_dir, run_date, stage_file=stage_file))
 
 
-def stage_slack(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stage_slack(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """The days by which each unfinished stage can slip without moving an end date."""
-    return dependencies.slack(load_timeline(spark, data_dir, run_date))
+    return dependencies.slack(load_timeline(spark, data_dir, run_date, stage_file=stage_file))
 
 
-def timeline_run_summary(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def timeline_run_summary(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """The totals of a timeline run, in one row."""
-    return delays.run_totals(load_timeline(spark, data_dir, run_date))
+    return delays.run_totals(load_timeline(spark, data_dir, run_date, stage_file=stage_file))
 
 
-def stage_delay_classes(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stage_delay_classes(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """Every stage of every line classed as delayed, early, on time, pending or overdue."""
-    return delays.delay_classes(load_timeline(spark, data_dir, run_date), read_table(spark, data_dir, "mapping_rows"))
+    timeline = load_timeline(spark, data_dir, run_date, stage_file=stage_file)
+    return delays.delay_classes(timeline, read_table(spark, data_dir, "mapping_rows"))
 
 
-def team_bottlenecks(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def team_bottlenecks(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """Each team's stages ranked by the delay they cause."""
-    return delays.bottlenecks(load_timeline(spark, data_dir, run_date))
+    return delays.bottlenecks(load_timeline(spark, data_dir, run_date, stage_file=stage_file))
 
 
-def critical_path_delays(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def critical_path_delays(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """The lines that are late on the critical path, each with its worst stage."""
-    return delays.critical_delays(load_timeline(spark, data_dir, run_date))
+    return delays.critical_delays(load_timeline(spark, data_dir, run_date, stage_file=stage_file))
 
 
-def monthly_delay_trend(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def monthly_delay_trend(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """Each stage's mean delay by month, with the three-month mean and the month before."""
-    return delays.monthly_trend(load_timeline(spark, data_dir, run_date))
+    return delays.monthly_trend(load_timeline(spark, data_dir, run_date, stage_file=stage_file))
 
 
-def stage_delay_percentiles(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stage_delay_percentiles(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """Each stage's median and tail delay, overall and per incoterm, for setting lead times."""
-    return delays.delay_percentiles(load_timeline(spark, data_dir, run_date))
+    return delays.delay_percentiles(load_timeline(spark, data_dir, run_date, stage_file=stage_file))

@@ -1,4 +1,4 @@
-"""The four rule sets by which stages have been dated over time.
+"""The rule sets by which stages are dated: the current one, its form for stage files, and three earlier ones.
 
 A rule set says two things, both as Spark SQL:
 
@@ -76,6 +76,19 @@ class CurrentRules(RuleSet):
         }
 
 
+class StageFileRules(CurrentRules):
+    """The current rules, but a stage that has no date to wait for starts at its fallback date."""
+
+    def target(self, cell: Cell) -> str:
+        return plus_days(f"coalesce({cell.start}, {cell.fallback})", cell.lead_days)
+
+    def facts(self, cell: Cell) -> dict[str, str]:
+        return {**super().facts(cell), "used_fallback": f"({cell.start} IS NULL AND {cell.fallback} IS NOT NULL)"}
+
+    def outcome(self, stage: str) -> dict[str, str]:
+        return {**super().outcome(stage), "used_fallback": f"{stage}.used_fallback"}
+
+
 class FallbackRules(RuleSet):
     """Stages with nothing to wait for start at a fallback date, anchors in the past count as done,
     and a stage that could have started runs up delay until the run date."""
@@ -187,6 +200,7 @@ class LegacyRules(RuleSet):
 
 RULE_SETS = {
     "current": CurrentRules,
+    "stage-file": StageFileRules,
     "fallback": FallbackRules,
     "completed": CompletedDelayRules,
     "legacy": LegacyRules,

@@ -1,7 +1,8 @@
 """The stage graph as a user's own TOML or JSON file, in which every value may be a formula.
 
-``standard_workflow.toml`` beside this module shows the layout, and ``formulas`` says what a
+``example_workflow.toml`` beside this module shows the layout, and ``formulas`` says what a
 formula can do. Here a formula may also use ``stage_date('08')``, the final date of another stage.
+A formula that fails on a line, say by dividing by zero, gives null there and never stops the run.
 """
 
 from __future__ import annotations
@@ -14,70 +15,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType
 
 from leadline.functions.sql import NO_DATE
-from leadline.timeline.formulas import DATE_TYPES, FormulaError, register_day_functions, result_type
+from leadline.sources.tables import Tables, conformed
+from leadline.timeline.formula_table import graph_from_formulas
+from leadline.timeline.formulas import DATE_TYPES, MAX_DAYS, FormulaError, false_or_failing, plain_sql, result_type
 from leadline.timeline.graph import ALWAYS, STAGE_DATE, Dependency, Stage, StageGraph, StageGraphError
 
-STANDARD_WORKFLOW = Path(__file__).with_name("standard_workflow.toml")
+EXAMPLE_WORKFLOW = Path(__file__).with_name("example_workflow.toml")
+# Where a folder of source tables keeps its users' own workflow.
+FORMULA_TABLE = "stage_formulas.parquet"
 
 _DESCRIPTIONS = {"team_owner", "process_type", "critical_path"}
 _STAGE_KEYS = {"id", "name", "own_date", "lead_days", "waits_for", "fallback_date", "handoff_points"} | _DESCRIPTIONS
 
 
 def graph_from_file(path: Path | str, lines: DataFrame) -> StageGraph:
-    """Read a stage file and check each formula against the columns of ``lines`` before any job runs."""
+    """Read a stage file and check each formula against the columns of ``lines`` before any job runs.
+
+    A path that ends with .parquet is a table in the notation of ``formula_table``.
+    """
+    if Path(path).suffix == ".parquet":
+        spark = lines.sparkSession
+        source = Tables(spark, lambda name: conformed(name, spark.read.parquet(str(path))))
+        return graph_from_formulas(source["stage_formulas"], lines)
     text = Path(path).read_text(encoding="utf-8-sig")
     document = json.loads(text) if Path(path).suffix == ".json" else tomllib.loads(text)
-    register_day_functions(lines.sparkSession)
-    reader = _StageReader(lines)
-    return StageGraph(map(reader.stage, document.get("stages", ())))
+    return StageGraph(_StageReader(lines, str(entry.get("id", ""))).stage(entry) for entry in document.get("stages", ()))
 
 
 class _StageReader:
-    def __init__(self, lines: DataFrame) -> None:
+    def __init__(self, lines: DataFrame, stage_id: str) -> None:
         self._lines = lines
-        self._checked: set[tuple[str, str]] = set()
+        self._stage_id = stage_id
+        self._where = f"stage {stage_id!r}"
+        self._faults: list[tuple[str, str]] = []
 
     def stage(self, entry: dict) -> Stage:
-        stage_id = str(entry.get("id", ""))
-        where = f"stage {stage_id!r}"
-        _reject_unknown_keys(entry, _STAGE_KEYS, where)
+        _reject_unknown_keys(entry, _STAGE_KEYS, self._where)
         return Stage(
-            stage_id=stage_id,
-            name=entry.get("name", stage_id),
-            own_date=self._date(entry.get("own_date"), f"{where}, own_date"),
-            lead_days=self._days(entry.get("lead_days", 0), f"{where}, lead_days"),
-            dependencies=tuple(self._dependency(item, f"{where}, waits_for") for item in entry.get("waits_for", ())),
-            fallback_date=self._date(entry.get("fallback_date"), f"{where}, fallback_date") or NO_DATE,
+            stage_id=self._stage_id,
+            name=entry.get("name", self._stage_id),
+            own_date=self._date(entry.get("own_date"), "own_date"),
+            lead_days=self._days(entry.get("lead_days", 0)),
+            dependencies=tuple(map(self._dependency, entry.get("waits_for", ()))),
+            fallback_date=self._date(entry.get("fallback_date"), "fallback_date") or NO_DATE,
             handoff_points=tuple(entry.get("handoff_points", ())),
+            faults=tuple(self._faults),
             **{key: entry[key] for key in _DESCRIPTIONS & entry.keys()},
         )
 
-    def _dependency(self, item: dict | str, where: str) -> Dependency:
+    def _dependency(self, item: dict | str) -> Dependency:
         if not isinstance(item, dict):
             return Dependency(str(item))
-        _reject_unknown_keys(item, {"stage", "date", "if"}, where)
+        _reject_unknown_keys(item, {"stage", "date", "if"}, f"{self._where}, waits_for")
         if ("stage" in item) == bool(item.get("date")):
-            raise StageGraphError(f"{where}: an entry names either a stage or a date")
-        condition = self._typed(item["if"], "a condition", BooleanType, where) if "if" in item else ALWAYS
+            raise StageGraphError(f"{self._where}, waits_for: an entry names either a stage or a date")
+        condition = ALWAYS
+        if "if" in item:
+            condition = self._guarded(self._typed(item["if"], "a condition", BooleanType, "if"), "int({}) >= 0", "if")
         if "stage" in item:
             return Dependency(str(item["stage"]), condition=condition)
-        return Dependency(item["date"], self._date(item["date"], where), condition)
-
-    def _date(self, formula: str | None, where: str) -> str | None:
-        return f"CAST({self._typed(formula, 'a date', DATE_TYPES, where)} AS TIMESTAMP_NTZ)" if formula else None
-
-    def _days(self, days: str | float, where: str) -> str:
-        if isinstance(days, str):
-            return f"coalesce({self._typed(days, 'a number', NumericType, where)}, 0)"
-        return str(days)
-
-    def _typed(self, formula: str, wanted: str, types: type | tuple[type, ...], where: str) -> str:
-        if (formula, wanted) not in self._checked:
-            kind = result_type(self._lines, STAGE_DATE.sub(NO_DATE, formula), where)
-            if not isinstance(kind, types):
-                raise FormulaError(f"{where}: {formula!r} gives {kind.simpleString()}, not {wanted}")
-            self._checked.add((formula, wanted))
-        return f"({formula})"
+        return Dependency(item["date"], self._date(item["date"], "waits_for"), condition)
+
+    def _date(self, formula: str | None, key: str) -> str | None:
+        if not formula:
+            return None
+        moment = f"CAST({self._typed(formula, 'a date', DATE_TYPES, key)} AS TIMESTAMP_NTZ)"
+        return moment if formula.isidentifier() else self._guarded(moment, "year({0}) >= 1 AND year({0}) <= 9999", key)
+
+    def _days(self, days: str | float) -> str:
+        if not isinstance(days, str):
+            return str(days)
+        number = f"coalesce({self._typed(days, 'a number', NumericType, 'lead_days')}, 0)"
+        return self._guarded(number, f"abs({{}}) <= {MAX_DAYS}", "lead_days")
+
+    def _typed(self, formula: str, wanted: str, types: type | tuple[type, ...], key: str) -> str:
+        kind = result_type(self._lines, STAGE_DATE.sub(NO_DATE, plain_sql(formula)), f"{self._where}, {key}")
+        if not isinstance(kind, types):
+            raise FormulaError(f"{self._where}, {key}: {formula!r} gives {kind.simpleString()}, not {wanted}")
+        return f"({plain_sql(formula)})"
+
+    def _guarded(self, value: str, is_sound: str, key: str) -> str:
+        """The value, or null where it fails or does not pass the test; that is noted as a fault of the stage."""
+        fails = false_or_failing(is_sound.format(value))
+        self._faults.append((fails, key))
+        return f"IF({fails}, NULL, {value})"
 
 
 def _reject_unknown_keys(entry: dict, known: set[str], where: str) -> None:

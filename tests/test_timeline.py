@@ -10,14 +10,15 @@ from leadline.catalog import JOBS
 from leadline.definitions import definition
 from leadline.timeline import exports, queries
 from leadline.timeline.config import CONDITIONS, graph_from_table
+from leadline.timeline.formula_table import Notation, graph_from_formulas
 from leadline.timeline.formulas import FormulaError, formula_values
 from leadline.timeline.graph import Stage, StageGraph, StageGraphError
 from leadline.timeline.propagation import Timeline
-from leadline.timeline.rules import CurrentRules, FallbackRules
-from leadline.timeline.stage_file import graph_from_file
+from leadline.timeline.rules import CurrentRules, FallbackRules, StageFileRules
+from leadline.timeline.stage_file import EXAMPLE_WORKFLOW, graph_from_file
 from leadline.warehouse.milestones import stage_inputs
 from leadline.warehouse.orders import open_lines
-from tests.builders import RUN_DATE, at, by_key, milestone_row, rows_of, snapshot, stage, table, write_tables
+from tests.builders import RUN_DATE, at, by_key, milestone_row, rows_of, settings, snapshot, stage, table, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -180,14 +181,82 @@ def test_a_faulty_stage_file_says_what_is_wrong(spark, tmp_path, entry, message)
         graph_from_file(stage_file(tmp_path, {"id": "a", **entry}), lines_with(spark))
 
 
-def test_the_standard_workflow_dates_every_stage_of_every_line(spark, small_dir):
-    lines = run_sql(definition("stage_input_extract"), small_dir).to_pylist()
-    rows = queries.stage_timeline_from_formulas(spark, small_dir).collect()
-    assert len(rows) == len(lines) * len(exports.STANDARD_STAGE_IDS)
-    targets = {(row.document_number, row.line_id, row.stage_id): row.target_ts for row in rows}
-    for line in lines:
-        ready = line["final_prd_date"]
-        assert targets[line["document_number"], line["line_id"], "10"] == (ready and ready - timedelta(days=21))
+def test_the_example_workflow_gives_the_dates_worked_out_by_hand(spark):
+    # Ordered on a Thursday, with a deposit, 50 days of production and a postponement of 4 days.
+    dates = {"po_created_date": at("2025-06-05"), "first_prd_date": at("2025-08-01"), "final_prd_date": at("2025-08-05")}
+    lines = lines_with(spark, {**dates, "supplier_payment_terms": "30% PI 0d 70% CI 0d 0% BL 0d"})
+    rows = Timeline(lines, graph_from_file(EXAMPLE_WORKFLOW, lines), StageFileRules(RUN_DATE)).rows()
+    assert by_key(rows, "stage_id", "target_ts", "used_fallback") == {
+        "committed": (at("2025-06-11"), False),
+        "funded": (at("2025-06-18"), False),
+        "sampled": (at("2025-06-28"), False),
+        "packed": (at("2025-08-09"), False),
+        "handed_over": (at("2025-08-11"), False),
+        "on_shelf": (at("2025-09-17 12:00"), True),
+        "claims_closed": (at("2025-10-31"), False),
+    }
+
+
+def test_a_formula_that_fails_on_one_line_is_that_lines_error(spark, tmp_path):
+    start = [{"date": "po_created_date"}]
+    path = stage_file(
+        tmp_path,
+        {"id": "a", "waits_for": start, "lead_days": "plt / pi_applicable"},
+        {"id": "b", "waits_for": [{"date": "add_days(po_created_date, CAST(batch_id AS INT))"}]},
+        {"id": "c", "waits_for": [{"stage": "a", "if": "plt / pi_applicable > 1"}]},
+        {"id": "d", "waits_for": start, "lead_days": "IF(line_id = 4, 1e300, 1)"},
+    )
+    sound = {"po_created_date": at("2025-06-01"), "batch_id": "2", "supplier_payment_terms": "30% PI"}
+    lines = lines_with(spark, sound, {**sound, "supplier_payment_terms": None}, {**sound, "batch_id": "B1"}, sound)
+    with settings(spark, {"spark.sql.ansi.enabled": "true"}):
+        graph = graph_from_file(path, lines)
+        results = exports.with_summary(exports.line_results(Timeline(lines, graph, CurrentRules(RUN_DATE))))
+        assert rows_of(results, "line_id", "error", "summary.completion_rate") == [
+            (1, None, 100),
+            (2, "lead_days of stage a cannot be computed", 50),
+            (3, "waits_for of stage b cannot be computed", 75),
+            (4, "lead_days of stage d cannot be computed", 75),
+        ]
+        targets = exports.matrix(results, graph, "target_ts", exports.name_headings(graph), keep=["line_id"])
+        assert [str(day) for day in rows_of(targets, *"abcd")[-1]] == ["2025-07-21", "2025-06-03", "2025-07-21", "2025-06-02"]
+
+
+def test_the_planners_notation(spark):
+    expected = {
+        "po_created_date + 0.5": at("2025-06-02 12:00"),
+        "14 + po_created_date - 2 * (3 - 1)": at("2025-06-12"),
+        "add_days(po_created_date, -1.9)": at("2025-06-01"),
+        "max(spd_ts, qi_date, no_such_date, po_created_date)": at("2025-06-02"),
+        "spd_ts - po_created_date": -1,
+        "max(2, plt / 16)": 3.125,
+        "cond(qi_date < spd_ts, 1, +2)": 2,
+        "iff(batch_id != 'B1', 1, 2)": 1,
+        "cond(batch_id == None, 1, 2)": 1,
+        "cond(inco not in ['FOB', 7], cond(plt in [50], 3, 4), 5)": 3,
+        "cond(plt > 45, 'long', spd_ts)": "long",
+        **dict.fromkeys(["12 / pi_applicable", "spd_ts + spd_ts", "spd_ts + 1e20", "1 + workdays(4)", "two days", None]),
+        **dict.fromkeys(["max(spd_ts, 1)", "add_days(plt, 1)", "__import__('os')", "qi_date + 1", ""]),
+    }
+    lines = lines_with(spark, {"po_created_date": at("2025-06-02"), "spd_ts": at("2025-06-01 12:00")})
+    values = (Notation(lines, ()).value(formula).values() for formula in expected)
+    row = lines.selectExpr(*(f"struct({', '.join([*kinds, 'NULL'])})" for kinds in values)).first()
+    assert dict(zip(expected, (next((v for v in kinds if v is not None), None) for kinds in row))) == expected
+
+
+def test_a_table_of_formulas_lists_stages_and_dates_to_wait_for(spark):
+    formulas = {
+        "1": (None, "3", "po_created_date"),
+        "2": ("cond(plt > 45, ['1', '99'], ['spd_ts'])", "junk text", None),
+        "3": ("['1', cond(inco == 'FOB', '2', 'spd_ts + 1')]", "0.25", None),
+        "4": ("'3'", "1", "spd_ts - 10"),
+        "5": ("['3', 'spd_ts", "1", None),
+    }
+    names = ("stage_id", "preceding_formula", "lead_formula", "fallback_formula")
+    stages = table(spark, "stage_formulas", *[dict(zip(names, (key, *row))) for key, row in formulas.items()] * 2)
+    lines = lines_with(spark, {"po_created_date": at("2025-06-01"), "spd_ts": at("2025-06-20")})
+    rows = Timeline(lines, graph_from_formulas(stages, lines), StageFileRules(RUN_DATE)).rows()
+    targets = [at("2025-06-04"), at("2025-06-04"), at("2025-06-21 06:00"), at("2025-06-11"), None]
+    assert by_key(rows, "stage_id", "target_ts") == dict(zip(formulas, targets))
 
 
 def test_a_formula_is_added_by_configuration_alone(spark):
@@ -206,6 +275,8 @@ def test_a_line_that_runs_off_the_calendar_is_an_error_of_its_own(spark):
         (1, "the target of stage 01 lies outside the years 1 to 9999"),
         (2, None),
     ]
+    nested = Timeline(lines, graph, CurrentRules(RUN_DATE)).nested(exports.IDENTITY)
+    assert rows_of(exports.matrix(nested, graph, "target_ts", {"01": "day"}), "day") == [(None,), (at("2025-06-06").date(),)]
 
 
 def test_headings_stay_distinct_when_stage_names_clash():
