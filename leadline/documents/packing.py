@@ -1,4 +1,4 @@
-"""The product lines of packing lists."""
+"""The product lines of packing lists and commercial invoices."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from leadline.functions.text import is_filled
 from leadline.operators.lookups import Lookup, attach
 from leadline.operators.sequences import in_sequence, sliced_if_long
 from leadline.sources.scratch import materialize
+from leadline.warehouse.products import customs_codes
 
 # The printed form has room for three lines of 32 characters per product name.
 LINE_WIDTH = 32
@@ -19,7 +20,9 @@ KEPT_LENGTH = LINE_WIDTH * MAX_LINES - len(ELLIPSIS)
 # A name is cut at a word break only if more than four fifths of the kept text remain.
 EARLIEST_BREAK = KEPT_LENGTH * 4 // 5 + 1
 
-PRICE_COLUMNS = ("po_vendor", "item_rate", "currency", "item_rate_eur")
+# What an invoice needs to know of a line beyond what its packing list shows.
+INVOICE_FACTS = ("po_vendor", "vendor_id", "marketplace_header", "item_rate", "currency", "item_rate_eur")
+CARTON_MEASURES = ("net_kg", "gross_kg", "volume_cbm")
 
 
 def lines_needed(name: Column) -> Column:
@@ -38,7 +41,7 @@ def printed_name(name: Column) -> Column:
 def packing_lines(open_lines: DataFrame, products: DataFrame) -> DataFrame:
     """The batched open lines, numbered within their batch, with printable names and their prices."""
     batched = open_lines.where(is_filled("batch_id") & is_filled("item"))
-    lines = materialize(batched.select(*LINE, "batch_id", "item", "quantity", *PRICE_COLUMNS), "packing-lines")
+    lines = materialize(batched.select(*LINE, "batch_id", "item", "quantity", *INVOICE_FACTS), "packing-lines")
     numbered = in_sequence(sliced_if_long(lines, ["batch_id"], LINE), ["batch_id"], LINE)
     names = products.groupBy(F.trim("item")).agg(F.min_by("product_name", "row_id").alias("name"))
     return attach(numbered, Lookup(["trim(item)"], names), spread_by=LINE).select(
@@ -49,5 +52,25 @@ def packing_lines(open_lines: DataFrame, products: DataFrame) -> DataFrame:
         "quantity",
         printed_name(F.col("name")).alias("printed_name"),
         lines_needed(F.col("name")).alias("lines_needed"),
-        *PRICE_COLUMNS,
+        *INVOICE_FACTS,
+    )
+
+
+def invoice_lines(lines: DataFrame, products: DataFrame, item_cartons: DataFrame) -> DataFrame:
+    """``packing_lines`` with amount, customs code and measures. A part-filled carton counts as a full one."""
+    first_code = F.expr("min_by(IF(hs_status = 'Available', hs_code, NULL), row_id) AS hs_code")
+    codes = customs_codes(products).groupBy("item", "market").agg(first_code)
+    first_carton = F.min_by(F.struct("units_per_carton", *CARTON_MEASURES), "row_id").alias("carton")
+    cartons = item_cartons.where("units_per_carton > 0").groupBy(F.trim("item"), "vendor_code").agg(first_carton)
+    return attach(
+        lines,
+        Lookup(["trim(item)", "marketplace_header"], codes),
+        Lookup(["trim(item)", "CAST(vendor_id AS STRING)"], cartons),
+        spread_by=LINE,
+    ).selectExpr(
+        *LINE,
+        *"batch_id line_no item printed_name hs_code quantity currency item_rate".split(),
+        "quantity * item_rate AS amount",
+        "quantity DIV carton.units_per_carton + int(quantity % carton.units_per_carton > 0) AS cartons",
+        *(f"cartons * carton.{name} AS {name}" for name in CARTON_MEASURES),
     )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.documents.packing import PRICE_COLUMNS, packing_lines
+from leadline.documents.packing import INVOICE_FACTS, invoice_lines, packing_lines
 from leadline.documents.register import Register, worklist
 from leadline.documents.rendering import write_documents
 from leadline.domain import DEFAULT_RUN_DATE
@@ -18,15 +18,26 @@ from leadline.warehouse.orders import open_lines
 def packing_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered product lines of each batch's packing list, with names cut to fit the form."""
     tables = Tables.in_folder(spark, data_dir)
-    return packing_lines(open_lines(tables["po_snapshots"]), tables["product_master"]).drop(*PRICE_COLUMNS)
+    return packing_lines(open_lines(tables["po_snapshots"]), tables["product_master"]).drop(*INVOICE_FACTS)
+
+
+def commercial_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priced lines of each batch's invoice, with customs code, cartons, weights and volume."""
+    tables = Tables.in_folder(spark, data_dir)
+    lines = packing_lines(open_lines(tables["po_snapshots"]), tables["product_master"])
+    return invoice_lines(lines, tables["product_master"], tables["item_cartons"])
 
 
 def shipping_document_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Number the documents of every batch on the work list, append them to the register and return them."""
     register = Register(spark, output_folder(spark, output_dir, "document_register"))
-    return register.issue(read_table(spark, data_dir, "tracker_rows"), run_date)
+    return register.issue(read_table(spark, data_dir, "tracker_rows"), run_date, run_id)
 
 
 def shipping_document_files(

@@ -51,21 +51,23 @@ class Register:
     def issue(self, tracker_rows: DataFrame, run_date: date, run_id: str | None = None) -> DataFrame:
         """Register the work list and return the new entries.
 
-        A run is known by ``run_id``, by default its date. Repeating a run appends nothing and
-        returns the entries it made the first time.
+        A run is known by ``run_id``, by default by its date and the content of its work list. So another
+        list on the same day is registered too, while repeating a run appends nothing and returns the
+        entries it made the first time.
         """
-        label = f"run-{run_id or run_date}"
+        batches = worklist(tracker_rows)
+        count, fingerprint = batches.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("row_id", "batch_id")))).first()
+        label = f"run-{run_id}" if run_id else f"run-{run_date}-{count}-{fingerprint or 0}"
         if not self._parts.finished():
             self._append(_sheet_entries(tracker_rows), _TAKEN_OVER)
         if not self._parts.labelled(label):
-            listed = in_sequence(sliced(worklist(tracker_rows), [], ["row_id"]), [], ["row_id"])
+            listed = in_sequence(sliced(batches, [], ["row_id"]), [], ["row_id"])
             serial = F.col("position") + self._last_serial()
             self._append(listed.withColumns({"serial": serial, "issued_on": F.lit(run_date)}), label)
 
-        issued = self._read(self._parts.labelled(label))
-        total, succeeded = tracker_rows.where(F.col("sheet") == "doc_worklist").count(), issued.count()
-        logger.info("batches: %d listed, %d succeeded, %d failed (blank id)", total, succeeded, total - succeeded)
-        return issued
+        total = tracker_rows.where(F.col("sheet") == "doc_worklist").count()
+        logger.info("batches: %d listed, %d succeeded, %d failed (blank id)", total, count, total - count)
+        return self._read(self._parts.labelled(label))
 
     def _last_serial(self) -> int:
         for part in reversed(self._parts.finished()):

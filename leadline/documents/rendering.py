@@ -1,8 +1,8 @@
-"""Writing each batch's packing list and commercial invoice into a CSV file of its own.
+"""Writing each batch's packing list and commercial invoice into one file of comma-separated text.
 
-Titles, lines and totals are all rows of one DataFrame, which Spark sorts and writes with one
-folder per document. A batch with more lines than a spreadsheet can take is issued in several
-volumes, each with its own totals, which also keeps it from landing in a single task.
+Titles, lines and totals are all rows of one DataFrame. They are printed and joined in parts of bounded
+length, so a batch of any size is rendered by many tasks. The task that writes its file only streams
+the finished parts, in order.
 """
 
 from __future__ import annotations
@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from leadline.documents.packing import packing_lines
 from leadline.documents.register import document_numbers
 from leadline.domain import LINE
-from leadline.functions.sql import array_of, literal
+from leadline.functions.sql import array_of, literal, money
 from leadline.operators.lookups import Lookup, keep_matches
 from leadline.operators.stacking import stacked
 from leadline.session import shuffle_tasks
-from leadline.sources.csv_files import csv_writer
 from leadline.sources.scratch import materialize, write_and_read
 from leadline.sources.versions import Versions
 
-LINES_PER_VOLUME = 100_000
+LINES_PER_PART = 2000
 
 _PACKING_HEADINGS = ("No.", "Order", "Line", "Item", "Description", "Quantity")
 _INVOICE_HEADINGS = (*_PACKING_HEADINGS, "Unit price", "Amount", "Currency", "Vendor")
@@ -32,7 +31,8 @@ _INVOICE_CELLS = (*_PACKING_CELLS, "item_rate", "amount", "currency", "po_vendor
 _TOTAL_LABEL = ("'Total'", "NULL", "NULL", "NULL", "NULL")
 
 # A batch id that is not safe as a folder name is replaced by its hash.
-_DOCUMENT_NAME = r"concat(IF(batch_id RLIKE '\\A[A-Za-z0-9_-]{1,60}\\z', batch_id, sha2(batch_id, 256)), '-', volume)"
+_DOCUMENT_NAME = r"IF(batch_id RLIKE '\\A[A-Za-z0-9_-]{1,60}\\z', batch_id, sha2(batch_id, 256))"
+_LINE_NAME = f"concat_ws(' ', 'line', {', '.join(LINE)})"
 
 
 def write_documents(
@@ -41,12 +41,13 @@ def write_documents(
     products: DataFrame,
     run_date: date,
     folder: str,
-    lines_per_volume: int = LINES_PER_VOLUME,
+    lines_per_part: int = LINES_PER_PART,
 ) -> DataFrame:
     """Write the documents of the listed ``batch_id``s as a new version of ``folder`` and return its index.
 
     The index has a row per file, which lies in ``files/document=<document>/``. A listed batch
-    without open lines gets an empty form, so that it is not overlooked.
+    without open lines gets an empty form, so that it is not overlooked. An amount too large to print
+    fails the run by the name of its line.
     """
     spark = batches.sparkSession
     batches = batches.select("batch_id").distinct()
@@ -54,35 +55,32 @@ def write_documents(
     lines = materialize(
         packing_lines(listed_lines, products).selectExpr(
             "*",
-            f"CAST((line_no - 1) DIV {lines_per_volume} + 1 AS INT) AS volume",
-            "try_cast(quantity * item_rate AS DECIMAL(22, 2)) AS amount",
-            "try_cast(quantity * item_rate_eur AS DECIMAL(22, 2)) AS amount_eur",
+            f"{money('quantity * item_rate', _LINE_NAME)} AS amount",
+            f"{money('quantity * item_rate_eur', _LINE_NAME)} AS amount_eur",
         ),
         "document-lines",
     )
     with Versions(spark, folder).writing() as path:
         index = write_and_read(_index(batches, lines, run_date), f"{path}/index")
-        csv_writer(_printed_rows(index, lines, run_date), header=False).partitionBy("document").save(f"{path}/files")
+        _write_files(_printed_rows(index, lines, run_date), lines_per_part, f"{path}/files")
     return index
 
 
 def _index(batches: DataFrame, lines: DataFrame, run_date: date) -> DataFrame:
-    totals = lines.groupBy("batch_id", "volume").agg(
+    totals = lines.groupBy("batch_id").agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("amount_eur").alias("total_eur"),
     )
-    volumes = batches.join(totals, "batch_id", "left").fillna(
-        {"volume": 1, "line_count": 0, "total_quantity": 0, "total_eur": 0}
-    )
-    return volumes.withColumns({**document_numbers(F.lit(run_date)), "document": F.expr(_DOCUMENT_NAME)})
+    documents = batches.join(totals, "batch_id", "left").fillna({"line_count": 0, "total_quantity": 0, "total_eur": 0})
+    return documents.withColumns({**document_numbers(F.lit(run_date)), "document": F.expr(_DOCUMENT_NAME)})
 
 
 def _printed_rows(index: DataFrame, lines: DataFrame, run_date: date) -> DataFrame:
     def title(name: str, number: str) -> tuple[str, ...]:
-        return literal(name), number, "'Batch'", "batch_id", "'Date'", f"'{run_date}'", "'Volume'", "volume"
+        return literal(name), number, "'Batch'", "batch_id", "'Date'", f"'{run_date}'"
 
-    by_currency = lines.groupBy("batch_id", "volume", "currency").agg(
+    by_currency = lines.groupBy("batch_id", "currency").agg(
         F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"), F.min("line_no").alias("line_no")
     )
     once = index.withColumn("line_no", F.lit(0))
@@ -96,7 +94,7 @@ def _printed_rows(index: DataFrame, lines: DataFrame, run_date: date) -> DataFra
         (lines, _INVOICE_CELLS),
         (by_currency, (*_TOTAL_LABEL, "quantity", "NULL", "amount", "currency")),
     )
-    rows = stacked(
+    return stacked(
         source.selectExpr(
             f"{_DOCUMENT_NAME} AS document",
             f"{place} AS section",
@@ -105,7 +103,15 @@ def _printed_rows(index: DataFrame, lines: DataFrame, run_date: date) -> DataFra
         )
         for place, (source, cells) in enumerate(sections)
     )
+
+
+def _write_files(rows: DataFrame, lines_per_part: int, path: str) -> None:
+    cell = """concat('"', replace(coalesce(get(cells, {}), ''), '"', '""'), '"')"""
+    text = F.concat_ws(",", *(F.expr(cell.format(n)) for n in range(len(_INVOICE_HEADINGS)))).alias("text")
+    parts = rows.groupBy("document", "section", F.expr(f"line_no DIV {lines_per_part} AS part")).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["text"], "\n").alias("text")
+    )
     # Creating the files costs more than filling them, so the tasks are not left to be merged by size.
-    by_document = rows.repartition(shuffle_tasks(rows.sparkSession), "document")
-    ordered = by_document.sortWithinPartitions("document", "section", "line_no")
-    return ordered.selectExpr("document", *(f"get(cells, {n}) AS cell_{n}" for n in range(len(_INVOICE_HEADINGS))))
+    by_document = parts.repartition(shuffle_tasks(rows.sparkSession), "document")
+    ordered = by_document.sortWithinPartitions("document", "section", "part").select("document", "text")
+    ordered.write.partitionBy("document").text(path)

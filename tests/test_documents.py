@@ -6,16 +6,17 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadline.definitions import expand
 from leadline.documents.packing import printed_name
-from leadline.documents.queries import shipping_document_files
+from leadline.documents.queries import commercial_invoice_lines, shipping_document_files
 from leadline.documents.register import Register
 from leadline.documents.rendering import write_documents
 from leadline.sources.versions import Versions
 from leadline.warehouse.orders import open_lines
-from tests.builders import RUN_DATE, by_key, rows_of, sheet_row, snapshot, table
+from tests.builders import RUN_DATE, by_key, rows_of, sheet_row, snapshot, table, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -50,13 +51,26 @@ def test_the_register_continues_its_serials_and_takes_each_run_once(spark, tmp_p
     assert [serial for (serial,) in rows_of(register.entries(), "serial")] == [41, 42, 43, 44, 45, 46, 47, 90]
 
 
+def test_another_work_list_on_the_same_day_continues_the_serials(spark, tmp_path):
+    register = Register(spark, str(tmp_path))
+
+    def issue(*batches, run_id=None):
+        sheets = table(spark, "tracker_rows", *(sheet_row("doc_worklist", batch) for batch in batches))
+        return rows_of(register.issue(sheets, RUN_DATE, run_id), "serial", "batch_id")
+
+    assert issue("A") == [(1, "A")]
+    assert issue("B", "C") == [(2, "B"), (3, "C")]
+    assert issue("A") == [(1, "A")]
+    assert issue("A", run_id="reissue") == issue("A", run_id="reissue") == [(4, "A")]
+
+
 def test_an_unreadable_last_serial_starts_the_count_again(spark, tmp_path):
     rows = [sheet_row("doc_register", "A", "7"), sheet_row("doc_register", "B", "8a"), sheet_row("doc_worklist", "C")]
     issued = Register(spark, str(tmp_path)).issue(table(spark, "tracker_rows", *rows), RUN_DATE)
     assert rows_of(issued, "serial") == [(1,)]
 
 
-def test_a_file_holds_both_documents_and_a_large_batch_comes_in_volumes(spark, tmp_path):
+def test_one_file_holds_both_documents_of_a_batch(spark, tmp_path):
     prices = [(1, 1.5, "USD"), (2, 2.0, "CNY"), (3, 3.0, "USD")]
     lines = [
         snapshot(line=n, batch_id="B1", item_rate=rate, item_rate_eur=1.0, currency=code) for n, rate, code in prices
@@ -67,32 +81,65 @@ def test_a_file_holds_both_documents_and_a_large_batch_comes_in_volumes(spark, t
         table(spark, "product_master", {"item": "ITEM ", "product_name": 'Lamp, "large"'}),
         RUN_DATE,
         str(tmp_path),
-        lines_per_volume=2,
+        lines_per_part=2,
     )
-    assert rows_of(index, "batch_id", "volume", "line_count", "total_eur") == [
-        ("../empty", 1, 0, Decimal(0)),
-        ("B1", 1, 2, Decimal(20)),
-        ("B1", 2, 1, Decimal(10)),
-    ]
+    assert rows_of(index, "batch_id", "line_count", "total_eur") == [("../empty", 0, 0), ("B1", 3, Decimal(30))]
     files = Path(Versions(spark, str(tmp_path)).current()) / "files"
-    assert len(list(files.glob("*/*.csv"))) == 3
-    (file,) = files.glob("document=B1-1/*.csv")
+    assert len(list(files.glob("*/part-*"))) == 2
+    (file,) = files.glob("document=B1/part-*")
     product = ["ITEM", 'Lamp, "large"', "10"]
     assert [[cell for cell in row if cell] for row in csv.reader(file.read_text().splitlines())] == [
-        ["PACKING LIST", "20250615-PL-B1-V7", "Batch", "B1", "Date", "2025-06-15", "Volume", "1"],
+        ["PACKING LIST", "20250615-PL-B1-V7", "Batch", "B1", "Date", "2025-06-15"],
         ["No.", "Order", "Line", "Item", "Description", "Quantity"],
         ["1", "PO000001", "1", *product],
         ["2", "PO000001", "2", *product],
-        ["Total", "20"],
-        ["COMMERCIAL INVOICE", "20250615-CI-B1-V7", "Batch", "B1", "Date", "2025-06-15", "Volume", "1"],
+        ["3", "PO000001", "3", *product],
+        ["Total", "30"],
+        ["COMMERCIAL INVOICE", "20250615-CI-B1-V7", "Batch", "B1", "Date", "2025-06-15"],
         ["No.", "Order", "Line", "Item", "Description", "Quantity", "Unit price", "Amount", "Currency", "Vendor"],
         ["1", "PO000001", "1", *product, "1.5", "15.00", "USD"],
         ["2", "PO000001", "2", *product, "2.0", "20.00", "CNY"],
-        ["Total", "10", "15.00", "USD"],
+        ["3", "PO000001", "3", *product, "3.0", "30.00", "USD"],
+        ["Total", "20", "45.00", "USD"],
         ["Total", "10", "20.00", "CNY"],
     ]
 
 
+def one_batch(spark, folder, count, item_rate):
+    lines = open_lines(table(spark, "po_snapshots", snapshot(batch_id="B1", item_rate=item_rate, currency="USD")))
+    many = lines.withColumn("line_id", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    write_documents(spark.sql("SELECT 'B1' AS batch_id"), many, table(spark, "product_master"), RUN_DATE, str(folder))
+    (file,) = folder.rglob("document=*/part-*")
+    return list(csv.reader(file.read_text().splitlines()))
+
+
+def test_a_batch_of_any_size_is_one_file_with_one_set_of_totals(spark, tmp_path):
+    rows = one_batch(spark, tmp_path, 120_000, item_rate=0.5)
+    assert [int(row[0]) for row in rows if row[0].isdigit()] == [*range(1, 120_001)] * 2
+    assert [row[5:9] for row in rows if row[0] == "Total"] == [["1200000", "", "", ""], ["1200000", "", "600000.00", "USD"]]
+
+
+def test_an_amount_too_large_to_print_fails_by_its_line(spark, tmp_path):
+    with pytest.raises(Exception, match="line PO000001 1 is 1.0E31"):
+        one_batch(spark, tmp_path, 1, item_rate=1e30)
+
+
+def test_invoice_lines_count_whole_cartons(spark, tmp_path):
+    terms = {"batch_id": "B1", "po_vendor": "7 Vendor", "item_rate": 2.5}
+    carton = {"item": " ITEM", "vendor_code": "7", "net_kg": 2.0, "gross_kg": 2.5}
+    data_dir = write_tables(
+        tmp_path,
+        po_snapshots=[snapshot(marketplace_header="UK", **terms), snapshot(line=2, batch_id="B1", marketplace_header="US")],
+        product_master=[{"item": "ITEM", "hs_code_uk": "9405", "hs_code_us": "Prohibited"}],
+        item_cartons=[{**carton, "units_per_carton": units} for units in (0, 4, 10)],
+    )
+    lines = commercial_invoice_lines(spark, data_dir)
+    assert rows_of(lines, "line_no", "hs_code", "amount", "cartons", "net_kg", "gross_kg", "volume_cbm") == [
+        (1, "9405", 25.0, 3, 6.0, 7.5, None),
+        (2, None, None, None, None, None, None),
+    ]
+
+
 def test_every_listed_batch_gets_one_file_with_all_its_lines(spark, small_dir, tmp_path):
     index = shipping_document_files(spark, small_dir, str(tmp_path))
     totals = """SELECT batch_id, pl_key, count(line_no) AS line_count,
@@ -102,5 +149,5 @@ def test_every_listed_batch_gets_one_file_with_all_its_lines(spark, small_dir, t
     assert_same_rows(
         index.select("batch_id", "pl_key", "line_count", "total_quantity"), run_sql(expand(totals), small_dir)
     )
-    folders = sorted(path.parent.name for path in tmp_path.rglob("*.csv"))
+    folders = sorted(path.parent.name for path in tmp_path.rglob("document=*/part-*"))
     assert folders == [f"document={name}" for (name,) in rows_of(index, "document")]
