@@ -1,28 +1,39 @@
 """A stored table with one row per key that takes upserts.
 
 Plain Parquet cannot be updated in place, and rewriting a large table for a small delivery would
-be wasteful. So each upsert stores only its own rows, readers take the newest row of each key,
-and every so often the pile is folded into one full copy.
+be wasteful. So each upsert stores only its own rows, and readers take the newest row of each key.
+
+The table is divided into parts by a hash of its first key, and files are sorted by key. Looking up a
+delivery's keys opens only their parts, and in those only the row groups within the delivery's key range.
+A part whose pile of upserts has grown is folded into one copy; the other parts are left alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.operators.lookups import Lookup, keep_matches
 from leadline.operators.picking import first_per_key
+from leadline.session import setting, shuffle_tasks
+from leadline.sources.files import Folder
+from leadline.sources.scratch import materialize
 from leadline.sources.versions import Version, Versions
 
 _UPSERT = "upsert-"
-_FULL_COPY = "full"
+_FOLDED = "folded"
+_PARTS_MARKER = "parts="
+_PART_FOLDER = "_part="
 
 
 class KeyedTable:
-    """Every upsert has a name, and the same atomic step stores its rows and records that name."""
+    """Every upsert has a name, and the same atomic step stores its rows and records that name.
+
+    The number of parts is ``spark.leadline.tableParts`` at the time of the first upsert.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str, compact_after: int = 16
@@ -32,59 +43,103 @@ class KeyedTable:
         self.schema = schema
         self.compact_after = compact_after
         self._versions = Versions(spark, folder)
+        self._parts_by_version: dict[Version, list[int]] = {}
 
     def applied(self) -> list[str]:
         """The names of all upserts so far, in order."""
         labels = (version.label for version in self._versions.finished())
-        return [label.removeprefix(_UPSERT) for label in labels if label != _FULL_COPY]
+        return [label.removeprefix(_UPSERT) for label in labels if label != _FOLDED]
 
     def upsert(self, rows: DataFrame, name: str) -> None:
         """Insert or replace rows, one per key. Does nothing if an upsert of this name is stored."""
         if name in self.applied():
             return
         self._write(rows, _UPSERT + name)
-        if len(_since_full_copy(self._versions.finished())) > self.compact_after:
-            self._write(self.read(), _FULL_COPY)
+        grown = {part: pile for part, pile in self._piles().items() if len(pile) > self.compact_after}
+        if grown:
+            self._write(self._newest(self._scan([path for pile in grown.values() for path in pile])), _FOLDED)
 
     def add(self, amounts: DataFrame, name: str) -> None:
         """For a table of totals: add the amounts, any number per key, to the stored values."""
         if name in self.applied():
             return
-        stacked = amounts.withColumn("_is_new", F.lit(True)).unionByName(self.read(), allowMissingColumns=True)
         sums = [F.sum(column).alias(column) for column in amounts.columns if column not in self.keys]
-        totals = stacked.groupBy(*self.keys).agg(*sums, F.bool_or("_is_new").alias("_is_new"))
-        self.upsert(totals.where("_is_new").drop("_is_new"), name)
+        amounts = materialize(amounts.groupBy(*self.keys).agg(*sums), "amounts")
+        stored = self.read(matching=amounts.select(*self.keys))
+        self.upsert(amounts.unionByName(stored).groupBy(*self.keys).agg(*sums), name)
 
     def rows_of(self, name: str) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self._scan([self._versions.labelled(_UPSERT + name)]).drop("_version")
+        return self._scan(self._folders(self._versions.labelled(_UPSERT + name)).values()).drop("_version")
 
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows, or those as they stood ``before`` the upsert of that name.
 
-        ``matching`` holds some of the key columns; only rows with those values are resolved and returned.
+        ``matching`` holds the first key column and any others; only rows with those values are read.
         """
-        stop = None if before is None else _UPSERT + before
-        versions = _since_full_copy(list(takewhile(lambda version: version.label != stop, self._versions.finished())))
-        rows = self._scan(versions)
-        if matching is not None and versions:
-            rows = keep_matches(rows, Lookup(matching.columns, matching.distinct()), spread_by=self.keys)
-        if len(versions) > 1:
-            rows = first_per_key(rows, self.keys, F.desc("_version"))
-        return rows.drop("_version")
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
+        piles = self._piles(before)
+        if matching is None or not piles:
+            rows = self._scan([path for pile in piles.values() for path in pile])
+        else:
+            key = F.col(self.keys[0])
+            parts, lowest, highest = matching.agg(F.collect_set(self._part()), F.min(key), F.max(key)).first()
+            rows = self._scan([path for part in parts for path in piles.get(part, ())])
+            # As a struct, a null key matches too.
+            values = f"struct({', '.join(matching.columns)})"
+            wanted = Lookup([values], matching.selectExpr(values).distinct())
+            rows = keep_matches(rows.where(key.between(lowest, highest) | key.isNull()), wanted, spread_by=self.keys)
+        return self._newest(rows) if any(len(pile) > 1 for pile in piles.values()) else rows.drop("_version")
+
+    def superseded(self) -> list[str]:
+        """Folders that a retention policy may remove: folded before the last upsert, which may still be repeated."""
+        last = self.applied()[-1] if self.applied() else None
+        needed = {path for pile in self._piles(before=last).values() for path in pile}
+        written = (path for version in self._until(last) for path in self._folders(version).values())
+        return [path for path in written if path not in needed]
+
+    def _until(self, name: str | None) -> list[Version]:
+        stop = None if name is None else _UPSERT + name
+        return list(takewhile(lambda version: version.label != stop, self._versions.finished()))
+
+    def _piles(self, before: str | None = None) -> dict[int, list[str]]:
+        """For each part, its last folded copy and the upserts since."""
+        piles: dict[int, list[str]] = {}
+        for version in self._until(before):
+            for part, path in self._folders(version).items():
+                piles[part] = [path] if version.label == _FOLDED else [*piles.get(part, ()), path]
+        return piles
+
+    def _folders(self, version: Version) -> dict[int, str]:
+        if version not in self._parts_by_version:
+            names = Folder(self.spark, version.path).names()
+            if any(name.endswith(".parquet") for name in names):
+                raise ValueError(f"{version.path} is not divided into parts; load the table anew into an empty folder")
+            parts = [int(name.removeprefix(_PART_FOLDER)) for name in names if name.startswith(_PART_FOLDER)]
+            self._parts_by_version[version] = parts
+        return {part: f"{version.path}/{_PART_FOLDER}{part}" for part in self._parts_by_version[version]}
+
+    def _part_count(self) -> int:
+        folder = Folder(self.spark, f"{self._versions.folder}/layout")
+        if not folder.names():
+            folder.touch(f"{_PARTS_MARKER}{setting(self.spark, 'spark.leadline.tableParts')}")
+        return int(folder.names()[0].removeprefix(_PARTS_MARKER))
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self._part_count()))
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         schema = f"{self.schema}, _version int"
-        if not versions:
+        if not folders:
             return self.spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, F.desc("_version")).drop("_version")
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        number = len(self._versions.finished()) + 1
+        """Each part is written by its share of the session's tasks, so that no part depends on a single one."""
+        writer = F.pmod(F.hash(*self.keys), F.lit(max(shuffle_tasks(self.spark) // self._part_count(), 1)))
+        placed = rows.withColumns({"_version": F.lit(len(self._versions.finished()) + 1), "_part": self._part()})
+        ordered = placed.repartition("_part", writer).sortWithinPartitions("_part", *self.keys)
         with self._versions.writing(label) as path:
-            rows.withColumn("_version", F.lit(number)).write.parquet(path)
-
-
-def _since_full_copy(versions: list[Version]) -> list[Version]:
-    copies = [place for place, version in enumerate(versions) if version.label == _FULL_COPY]
-    return versions[max(copies, default=0) :]
+            ordered.write.partitionBy("_part").parquet(path)

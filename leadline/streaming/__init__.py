@@ -2,5 +2,5 @@
 
 Rows land up to weeks late and none may be dropped, so no job uses a watermark. Each keeps a
 minimum, a maximum or a set per key, which makes its result independent of the order of arrival
-and of repeats. On a cluster, use the RocksDB state store so that this state lives on disk.
+and of repeats. That state grows with the number of keys, so it is kept on disk, in RocksDB.
 """

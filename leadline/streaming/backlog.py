@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.domain import LINE
+from leadline.operators.stacking import stacked
 from leadline.sources.keyed_table import KeyedTable
 from leadline.streaming.live_table import LiveTable
 from leadline.warehouse.orders import line_states
 
 # Money is summed as a decimal, so that a line which is taken out again leaves no rounding residue.
 _MONEY = "decimal(38,10)"
+# Values that would overflow such a total are only counted in it, and are summed afresh on reading.
+_IS_OUTSIZED = "(abs(pending_value) >= 1e16) <=> true"
 
 
 class VendorBacklog(LiveTable):
@@ -36,7 +39,7 @@ class VendorBacklog(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        totals = f"po_vendor string, open_lines bigint, pending_units bigint, pending_value {_MONEY}"
+        totals = f"po_vendor string, open_lines bigint, pending_units bigint, pending_value {_MONEY}, outsized bigint"
         self.totals = KeyedTable(spark, f"{folder}/totals", ["po_vendor"], totals)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
@@ -52,7 +55,12 @@ class VendorBacklog(LiveTable):
 
     def result(self) -> DataFrame:
         vendors = self.totals.read().where("open_lines > 0")
-        return vendors.withColumn("pending_value", F.col("pending_value").cast("double"))
+        totals = vendors.drop("outsized").withColumn("pending_value", F.col("pending_value").cast("double"))
+        if vendors.where("outsized > 0").isEmpty():
+            return totals
+        outsized = self.table.read().where(f"is_open AND {_IS_OUTSIZED}").select("po_vendor", "pending_value")
+        sums = (F.sum(name).alias(name) for name in totals.columns[1:])
+        return stacked([totals, outsized]).groupBy("po_vendor").agg(*sums)
 
 
 def _shares(lines: DataFrame, sign: int) -> DataFrame:
@@ -60,5 +68,6 @@ def _shares(lines: DataFrame, sign: int) -> DataFrame:
         "po_vendor",
         f"{sign}L AS open_lines",
         f"{sign} * pending_units AS pending_units",
-        f"coalesce(try_cast({sign} * pending_value AS {_MONEY}), 0) AS pending_value",
+        f"CAST(IF({_IS_OUTSIZED}, 0, coalesce({sign} * pending_value, 0)) AS {_MONEY}) AS pending_value",
+        f"{sign}L * int({_IS_OUTSIZED}) AS outsized",
     )

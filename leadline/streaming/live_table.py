@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,14 @@ from leadline.sources.keyed_table import KeyedTable
 from leadline.sources.schemas import SCHEMAS, ddl
 from leadline.sources.scratch import scratch_folder
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 class LiveTable(ABC):
     """A keyed table under ``folder`` that follows one source table.
@@ -52,7 +63,8 @@ class LiveTable(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.changes(reader.parquet(inbox, recursiveFileLookup=True)).writeStream.outputMode("update")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._store_once).start()
+        with _state_on_disk(self.spark):
+            return writer.foreachBatch(self._store_once).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """Take in whatever has arrived since the last time, and return the result."""
@@ -73,3 +85,17 @@ class LiveTable(ABC):
             # Spark commits a batch's state only when all its rows are consumed.
             changes.write.format("noop").mode("append").save()
         self.store(changes, name)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Select RocksDB, unless the session has made its own choice. A stream keeps the settings that it starts with."""
+    with _STARTING:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

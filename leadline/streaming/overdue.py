@@ -2,42 +2,61 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.domain import LINE
-from leadline.sources.schemas import SCHEMAS
+from leadline.functions.sql import array_of, days_between, literal
+from leadline.sources.schemas import SCHEMAS, ddl
 from leadline.sources.scratch import materialize
 from leadline.streaming.live_table import LiveTable
-from leadline.timeline.delays import watched_rows
 from leadline.timeline.dependencies import team_of
 from leadline.timeline.graph import StageGraph
 from leadline.timeline.propagation import Timeline
-from leadline.timeline.rules import CurrentRules
-from leadline.warehouse.milestones import MILESTONE_KEY, as_stage_inputs, open_milestone_rows
+from leadline.timeline.rules import CurrentRules, RuleSet
+from leadline.warehouse.milestones import (
+    COPIED_TEXTS,
+    DATE_COLUMNS,
+    MILESTONE_KEY,
+    as_stage_inputs,
+    open_milestone_rows,
+)
+
+_MILESTONES = ("line_id", "item", "row_id", *COPIED_TEXTS, *DATE_COLUMNS)
 
 
 class OverdueStages(LiveTable):
-    """The stream keeps each line's deciding milestone row, and only lines that a delivery touches are dated.
+    """The stream keeps each line's deciding milestone row, and dates only the lines that a delivery touches.
 
-    A line's alerts, at most one per stage, are stored as one list, so a new row replaces them all.
+    With the row it stores the critical stages whose turn has come, overdue or not, so a new row replaces
+    them all. Whether they are overdue is judged on reading, at the run date and for the lines open then.
     """
 
     source = "stage_dates"
     reads = tuple(SCHEMAS["stage_dates"])
-    keys = LINE
-    schema = """document_number string, line_id bigint,
-                alerts array<struct<stage_id string, team_owner string, target_ts timestamp_ntz, overdue_days int>>"""
+    keys = MILESTONE_KEY
+    schema = f"""document_number string, {ddl({name: SCHEMAS["stage_dates"][name] for name in _MILESTONES})},
+                 basis string, waiting array<struct<stage_id string, target_ts timestamp_ntz>>"""
 
     def __init__(
-        self, spark: SparkSession, folder: str, open_lines: DataFrame, graph: StageGraph, run_date: date
+        self,
+        spark: SparkSession,
+        folder: str,
+        open_lines: DataFrame,
+        graph: StageGraph,
+        run_date: date,
+        rules: type[RuleSet] = CurrentRules,
     ) -> None:
         super().__init__(spark, folder)
-        self._open_lines = materialize(open_lines.select(*MILESTONE_KEY, "line_ref", "incoterms"), "open-lines")
+        # Apart from its milestone row, a line's targets rest on the workflow and on its incoterm.
+        workflow = hashlib.sha256(repr((rules, graph.stages)).encode()).hexdigest()[:16]
+        basis = F.concat_ws(":", F.lit(workflow), "incoterms").alias("current_basis")
+        self._open_lines = materialize(open_lines.select(*MILESTONE_KEY, "line_ref", "incoterms", basis), "open-lines")
         self._graph = graph
-        self._rules = CurrentRules(run_date)
+        self._rules = rules(run_date)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         rows = open_milestone_rows(arrivals)
@@ -45,10 +64,30 @@ class OverdueStages(LiveTable):
         return rows.groupBy(*MILESTONE_KEY).agg(first_row).select("row.*")
 
     def store(self, changes: DataFrame, name: str) -> None:
-        stages = watched_rows(Timeline(as_stage_inputs(changes, self._open_lines), self._graph, self._rules))
-        alert = f"struct(stage_id, {team_of(self._graph, 'stage_id')} AS team_owner, target_ts, overdue_days)"
-        alerts = F.expr(f"collect_list({alert}) FILTER (WHERE is_critical AND overdue_days IS NOT NULL) AS alerts")
-        self.table.upsert(stages.groupBy(*LINE).agg(alerts), name)
+        rows = materialize(changes, "milestones")
+        dated = self._waiting(rows).join(self._open_lines, list(LINE))
+        dated = dated.selectExpr(*MILESTONE_KEY, "current_basis AS basis", "waiting")
+        self.table.upsert(rows.join(dated, list(MILESTONE_KEY), "left"), name)
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*LINE, F.inline("alerts"))
+        """The open alerts. A line whose basis has changed since its row arrived, or that has opened, is dated anew."""
+        lines = self.table.read().join(self._open_lines.select(*MILESTONE_KEY, "current_basis"), list(MILESTONE_KEY))
+        is_current = F.expr("basis <=> current_basis")
+        waiting = lines.where(is_current).select(*LINE, "waiting").union(self._waiting(lines.where(~is_current)))
+        overdue = waiting.select(*LINE, F.inline_outer("waiting")).where(f"target_ts < {self._rules.now}")
+        return overdue.selectExpr(
+            *LINE,
+            "stage_id",
+            f"{team_of(self._graph, 'stage_id')} AS team_owner",
+            "target_ts",
+            f"{days_between(self._rules.now, 'target_ts')} AS overdue_days",
+        )
+
+    def _waiting(self, milestone_rows: DataFrame) -> DataFrame:
+        """For each open line among the rows, its critical stages that could start but are not done."""
+        timeline = Timeline(as_stage_inputs(milestone_rows, self._open_lines), self._graph, self._rules)
+        critical = array_of(literal(stage.stage_id) for stage in self._graph.stages if stage.critical_path)
+        is_waiting = f"s.method = 'Projected' AND s.status = 'Active' AND array_contains({critical}, s.stage_id)"
+        entry = "named_struct('stage_id', s.stage_id, 'target_ts', s.target_ts)"
+        nested = timeline.nested(only=["stage_id", "method", "status", "target_ts"])
+        return nested.selectExpr(*LINE, f"transform(filter(stages, s -> {is_waiting}), s -> {entry}) AS waiting")

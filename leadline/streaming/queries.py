@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.domain import DEFAULT_RUN_DATE
 from leadline.sources.scratch import output_folder
-from leadline.sources.tables import read_table
+from leadline.sources.tables import Tables, read_table
 from leadline.streaming.backlog import VendorBacklog
 from leadline.streaming.live_table import LiveTable
 from leadline.streaming.overdue import OverdueStages
 from leadline.streaming.portal import BatchSignoffs, ConfirmationAlerts, PortalActivity
 from leadline.streaming.transit import ShipmentTransits
-from leadline.timeline.config import graph_from_table
+from leadline.timeline.loading import StageFile, rules_for, workflow_of
 from leadline.warehouse.orders import open_lines
 
 
@@ -66,12 +66,13 @@ def stream_overdue_stage_alerts(
     output_dir: str | None = None,
     inbox: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    stage_file: StageFile = None,
 ) -> DataFrame:
     """The critical stages whose turn has come and whose target has passed, with their teams."""
-    graph = graph_from_table(read_table(spark, data_dir, "stage_config"))
+    graph = workflow_of(Tables.in_folder(spark, data_dir), stage_file)
     lines = open_lines(read_table(spark, data_dir, "po_snapshots"))
     folder = output_folder(spark, output_dir, "overdue_stages")
-    return _fed(OverdueStages(spark, folder, lines, graph, run_date), data_dir, inbox)
+    return _fed(OverdueStages(spark, folder, lines, graph, run_date, rules_for(stage_file)), data_dir, inbox)
 
 
 def _fed(live: LiveTable, data_dir: str, inbox: str | None) -> DataFrame:

@@ -53,6 +53,13 @@ def test_lines_leave_their_old_vendor_total_once_even_after_a_stop(spark, tmp_pa
     assert rows_of(deliver(live, late, moved, *first)) == expected
 
 
+def test_an_outsized_amount_is_summed_and_leaves_no_residue(spark, tmp_path, deliver):
+    live = VendorBacklog(spark, str(tmp_path / "live"))
+    lines = [snapshot(line=1, item_rate_eur=0.25), snapshot(line=2, item_rate_eur=1e30)]
+    assert rows_of(deliver(live, *lines)) == [(None, 2, 20, pytest.approx(1e31))]
+    assert rows_of(deliver(live, snapshot(line=2, taken="2025-06-02", item_rate_eur=1.0))) == [(None, 2, 20, 12.5)]
+
+
 def test_a_late_signoff_event_only_moves_the_first_signoff(spark, tmp_path, deliver):
     def upload(day, status):
         batch = {"shipment_batch_id_pl_id": "BATCH0000001#1", "sequence_number": day}
@@ -73,6 +80,8 @@ def test_redelivered_events_count_once_and_late_ones_on_their_own_day(spark, tmp
         ("order", date(2024, 1, 1), 2, 1, 1),
         ("order", date(2025, 6, 1), 1, 0, 0),
     ]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "live/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_alerts_are_raised_updated_and_withdrawn(spark, tmp_path, deliver):
@@ -119,6 +128,20 @@ def test_the_deciding_milestone_row_replaces_alerts_even_if_it_lands_last(spark,
     assert alerts_after(1, po_approval_date=at("2025-06-16")) == []
 
 
+def test_alerts_follow_the_run_date_and_the_order_book_without_any_new_file(spark, tmp_path, deliver):
+    graph = graph_from_table(table(spark, "stage_config", stage("01", "po_created_date", actual_field="spd_ts")))
+
+    def alerts(run_date, open_line_ids, *arrivals):
+        book = open_lines(table(spark, "po_snapshots", *(snapshot(line=line) for line in open_line_ids)))
+        live = OverdueStages(spark, str(tmp_path / "live"), book, graph, run_date)
+        return rows_of(deliver(live, *arrivals), "line_id", "overdue_days")
+
+    rows = [milestone_row(line=line, po_created_date=at(f"2025-06-{day}")) for line, day in ((1, 10), (2, 20), (3, 12))]
+    assert alerts(RUN_DATE, [1, 2], *rows) == [(1, 5)]
+    assert alerts(date(2025, 7, 15), [1, 2]) == [(1, 35), (2, 25)]
+    assert alerts(date(2025, 7, 15), [2, 3]) == [(2, 25), (3, 33)]
+
+
 @pytest.mark.parametrize(("is_critical", "status"), [(False, "Pending Receipt"), (True, "Closed")])
 def test_the_alert_stream_keeps_going_when_nothing_can_raise_an_alert(spark, tmp_path, deliver, is_critical, status):
     graph = graph_from_table(table(spark, "stage_config", stage("01", "po_created_date", critical_path=is_critical)))
