@@ -1,28 +1,30 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import product
+from itertools import cycle, product
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
 
+from leadline.lateness.overrides import read_rules
 from leadline.sources.csv_files import csv_reader, csv_writer
 from leadline.sources.deliveries import cut_into_deliveries
 from leadline.sources.keyed_table import KeyedTable
 from leadline.sources.scratch import materialize
+from leadline.sources.sheet_files import load_mapping_files, load_tracker_files
 from leadline.sources.tables import SourceError, Tables, collect_settings
-from leadline.sources.tracker_files import load_tracker_files
 from leadline.sources.versions import Versions, read_current, replace_table
-from tests.builders import arrow_table, by_key, rows_of, table
+from leadline.timeline.config import graph_from_table
+from tests.builders import arrow_table, by_key, rows_of, settings, sheet_row, stage, table
 
 HEADER = "row_id,key_cell,main_cell,side_cell,note"
 
 
-def export(folder, sheet, day, *lines, name="export.csv"):
+def export(folder, sheet, day, *lines, name="export.csv", line_ends=("\r\n",)):
     path = folder / f"sheet={sheet}" / f"sheet_date={day}" / name
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("".join(f"{line}\r\n" for line in lines).encode("utf-8-sig") if lines else b"")
+    text = "".join(line + end for line, end in zip(lines, cycle(line_ends)))
+    path.write_bytes(text.encode("utf-8-sig") if lines else b"")
 
 
 def test_every_faulty_table_is_named(spark, tmp_path):
@@ -49,6 +51,16 @@ def test_oversized_configuration_is_refused_and_not_cut(spark):
         collect_settings("rules", spark.range(5), max_rows=4)
 
 
+def test_the_limits_on_stages_and_rules_are_settings(spark):
+    stages = table(spark, "stage_config", *(stage(str(n)) for n in range(1001)))
+    rules = table(spark, "mapping_rows", *[sheet_row("overrides", "01", "text")] * 5001)
+    for read, rows in ((graph_from_table, stages), (read_rules, rules)):
+        with pytest.raises(SourceError, match="too many for configuration"):
+            read(rows)
+    with settings(spark, {"spark.leadline.maxStages": "1001", "spark.leadline.maxRules": "5001"}):
+        assert (len(graph_from_table(stages).stages), len(read_rules(rules))) == (1001, 5001)
+
+
 def test_working_tables_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -84,6 +96,20 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
     assert by_key(stored.rows_of("load 2"), "id", "value") == {2: 2, 3: 2}
 
 
+def test_a_small_delivery_reads_and_compacts_only_its_own_part(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value int", compact_after=2)
+    stored.upsert(spark.range(8000).selectExpr("id", "0 AS value"), "first load")
+    one_key = spark.range(7, 8)
+    assert spark.read.parquet(*stored.read(matching=one_key).inputFiles()).count() < 1200
+
+    for value in (1, 2, 3):
+        stored.upsert(one_key.selectExpr("id", f"{value} AS value"), f"change {value}")
+    assert spark.read.parquet(Versions(spark, str(tmp_path)).labelled("folded").path).count() < 1200
+    assert len(stored.superseded()) == 3
+    assert not any(folder in file for folder in stored.superseded() for file in stored.read().inputFiles())
+    assert rows_of(stored.read().groupBy("value").count()) == [(0, 7999), (3, 1)]
+
+
 def test_deliveries_hold_every_row_whatever_the_ids(spark, tmp_path):
     ids = [(-(2**63),), (-1,), (5,), (5,), (2**63 - 1,)]
     deliveries = cut_into_deliveries(spark.createDataFrame(ids, "id bigint"), "id", 4, str(tmp_path / "inbox"))
@@ -118,7 +144,45 @@ def test_an_export_without_a_full_header_fails_the_load(spark, tmp_path, lines):
         load_tracker_files(spark, str(tmp_path))
 
 
-def test_an_unreadable_row_id_is_not_dropped_silently(spark, tmp_path):
-    export(tmp_path, "qc", "undated", HEADER, "one,k,m,s,n")
-    with pytest.raises(SparkRuntimeException, match="'one' is not a readable row_id"):
-        load_tracker_files(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        ("one,k,m,s,n", "has the unreadable row_id one"),
+        ("2,k,m,s,n,surplus", "is wider than the header"),
+        ('2,k,"never closed,s,n', "has a stray quote"),
+        ("2,k,m,s\r4,k", "has a stray quote or line break"),
+    ],
+)
+def test_a_malformed_record_fails_the_load_by_its_file(spark, tmp_path, record, fault):
+    export(tmp_path, "qc", "undated", HEADER, "1,k,m,s,n", record, "3,k,m,s,n")
+    with pytest.raises(SourceError, match=f"sheet=qc.*export.csv: record 3 {fault}"):
+        load_tracker_files(spark, str(tmp_path))
+
+
+def test_any_line_ends_and_any_width_load_whole(spark, tmp_path):
+    records = [HEADER + ",extra", '1,k,m,s,"a\r\nb\r",x', "2,k,m,s,n", '3,k,m,s,"\n"']
+    for sheet, line_ends in {"lf": ["\n"], "mixed": ["\r\n", "\n", "\r\n", ""]}.items():
+        export(tmp_path, sheet, "undated", *records, line_ends=line_ends)
+    export(tmp_path, "wide", "undated", *("x," * 400 + record for record in records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        loaded = rows_of(load_tracker_files(spark, str(tmp_path)), "sheet", "row_id", "note")
+    assert loaded == [(sheet, *row) for sheet in ("lf", "mixed", "wide") for row in enumerate(["a\r\nb\r", "n", "\n"], 1)]
+
+
+def test_mapping_sheets_and_rules_load_from_their_files(spark, tmp_path):
+    def load(buffers, rules):
+        (tmp_path / "mappings/sheet=buffers").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "mappings/sheet=buffers/export.csv").write_text(buffers)
+        (tmp_path / "rules.json").write_text(rules)
+        return load_mapping_files(spark, str(tmp_path / "mappings"), str(tmp_path / "rules.json"))
+
+    buffers = "row_id,key_cell,main_cell,buffer_days,keep_future\n1,01,,-2,\n"
+    rules = '[\n {"row_id": 2, "key_cell": "08",\n  "conditions": [{"col": "plt", "op": ">", "val": 30}]}\n]'
+    assert rows_of(load(buffers, rules), "sheet", "key_cell", "buffer_days", "conditions") == [
+        ("buffers", "01", -2, None),
+        ("overrides", "08", None, [("plt", ">", "30")]),
+    ]
+    with pytest.raises(SourceError, match="sheet=buffers.*no header"):
+        load(buffers.replace("keep_future", "other"), rules)
+    with pytest.raises(SourceError, match="rules.json is not a list of rules"):
+        load(buffers, rules[:30])
