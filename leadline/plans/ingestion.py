@@ -27,6 +27,7 @@ def warehouse_extract(
     tables = Tables.in_folder(spark, data_dir)
     tables.require(*SOURCE_TABLES)
     extracts = Extracts(tables)
+    extracts.store_shared()
     frames = {name: getattr(extracts, name) for name in EXTRACT_NAMES}
     with Versions(spark, f"{output_folder(spark, output_dir, 'extracts')}/{run_date}").writing() as path:
         counts = run_together(spark, (partial(_store_extract, name, rows, path) for name, rows in frames.items()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,15 +152,19 @@ def line_final_blocker(spark: SparkSession, data_dir: str, run_date: date = DEFA
 
 def line_ownership(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The role, the contact and the team that must act on the line."""
-    return owned_lines(ReportInputs.in_folder(spark, data_dir, run_date)).select(
+    return owned_lines(ReportInputs.in_folder(spark, data_dir, run_date).store_shared()).select(
         *LINE, "sub_status", "reporting_status", "accountable", "responsible", "responsibility", "contact", "final_team"
     )
 
 
 def _part(
-    spark: SparkSession, data_dir: str, run_date: date, topics: Sequence[Topic], columns: Iterable[str]
+    spark: SparkSession, data_dir: str, run_date: date, topics: Sequence[Topic], columns: Collection[str]
 ) -> DataFrame:
-    return describe_lines(ReportInputs.in_folder(spark, data_dir, run_date), *topics).select(*LINE, *columns)
+    inputs = ReportInputs.in_folder(spark, data_dir, run_date)
+    # A status rests on nearly every sheet and extract.
+    if "status_code" in columns:
+        inputs.store_shared()
+    return describe_lines(inputs, *topics).select(*LINE, *columns)
 
 
 def _sub_statuses(spark: SparkSession, data_dir: str, run_date: date, first: str, last: str) -> DataFrame:

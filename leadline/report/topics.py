@@ -9,18 +9,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.domain import LINE
 from leadline.functions.sql import aliased, midnight
+from leadline.operators.concurrency import run_together
 from leadline.operators.lookups import Lookup, attach
-from leadline.sources.scratch import materialize
+from leadline.sources.scratch import materialize, scratch_folder
 from leadline.sources.tables import Tables
 from leadline.trackers.sheets import current_rows
-from leadline.warehouse.extracts import Extracts
+from leadline.warehouse.extracts import Extracts, Store
 
 # The keys by which several topics find their facts.
 BY_ORDER = ("document_number",)
@@ -37,11 +38,25 @@ class ReportInputs:
         self.tables = tables
         self.run_date = run_date
         self.extracts = Extracts(tables)
+        self._is_stored = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, run_date: date) -> ReportInputs:
         return cls(Tables.in_folder(spark, data_dir), run_date)
 
+    def store_shared(self, store: Store = materialize) -> ReportInputs:
+        """Read the histories once, for a job that needs most of the report. A second call does nothing."""
+        if not self._is_stored:
+            run_together(self.tables.spark, [partial(self.extracts.store_shared, store), self._store_sheets])
+            self._is_stored = True
+        return self
+
+    def _store_sheets(self) -> None:
+        """The day's rows with a folder per sheet, so that each lookup reads only its own."""
+        path = f"{scratch_folder(self.tables.spark, 'sheets')}/rows"
+        self.sheets.write.partitionBy("sheet").parquet(path)
+        self.sheets = self.tables.spark.read.schema(self.sheets.schema).parquet(path)
+
     @cached_property
     def sheets(self) -> DataFrame:
         return current_rows(self.tables["tracker_rows"], self.run_date)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
+from leadline.operators.concurrency import run_together
+from leadline.sources.scratch import materialize
 from leadline.sources.tables import Tables
 from leadline.warehouse import batches, bills, milestones, orders, portal, products, shipments
 
@@ -35,6 +38,9 @@ EXTRACT_NAMES = (
     "hs_code_status",
 )
 
+# Stores rows under a name and returns them read back.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 class Extracts:
     """Lazy DataFrames, built on first use, so a job opens only the tables it needs."""
@@ -42,6 +48,20 @@ class Extracts:
     def __init__(self, tables: Tables) -> None:
         self.tables = tables
 
+    def store_shared(self, store: Store = materialize) -> None:
+        """Compute once what several extracts build on. Extracts that are first used afterwards read the stored rows."""
+
+        def store_in_turn(*names: str) -> None:
+            for name in names:
+                setattr(self, name, store(getattr(self, name), name))
+
+        chains = (["open_order_lines"], ["line_keys", "release_dates"])
+        run_together(self.tables.spark, (partial(store_in_turn, *names) for names in chains))
+
+    @cached_property
+    def line_keys(self) -> DataFrame:
+        return orders.line_keys(self.tables["po_snapshots"])
+
     @cached_property
     def open_order_lines(self) -> DataFrame:
         return orders.open_lines(self.tables["po_snapshots"])
@@ -57,13 +77,13 @@ class Extracts:
     @cached_property
     def inbound_shipment_lines(self) -> DataFrame:
         tables = self.tables
-        return shipments.inbound_lines(tables["shipment_lines"], tables["shipment_headers"], tables["po_snapshots"])
+        return shipments.inbound_lines(tables["shipment_lines"], tables["shipment_headers"], self.line_keys)
 
     @cached_property
     def release_dates(self) -> DataFrame:
         tables = self.tables
         return shipments.release_dates(
-            tables["shipment_lines"], tables["shipment_headers"], tables["po_snapshots"], tables["portal_log"]
+            tables["shipment_lines"], tables["shipment_headers"], self.line_keys, tables["portal_log"]
         )
 
     @cached_property

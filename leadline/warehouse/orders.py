@@ -66,6 +66,20 @@ def newest_snapshots(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(snapshots, keys, F.desc("snapshot_datetime"), F.desc("row_id"))
 
 
+def line_keys(snapshots: DataFrame) -> DataFrame:
+    """What shipments need to know of each ``po_line_unique_key``, open or not.
+
+    ``batch_id`` is that of its newest snapshot, and ``line_id`` that of the newest that had units to come.
+    """
+    recency = F.struct("snapshot_datetime", "row_id")
+    keyed = snapshots.where("po_line_unique_key IS NOT NULL").groupBy("po_line_unique_key")
+    return keyed.agg(
+        F.max_by("batch_id", recency).alias("batch_id"),
+        F.max_by("line_id", F.when(has_units_to_come(), recency)).alias("line_id"),
+        F.bool_or(has_units_to_come()).alias("was_awaited"),
+    )
+
+
 def open_lines(snapshots: DataFrame) -> DataFrame:
     """One row per line that still has units to come. An older open snapshot never revives a line."""
     derived = {

@@ -9,7 +9,6 @@ from leadline.functions.dates import DOTTED_DAY
 from leadline.functions.text import after, empty_as_null, is_filled
 from leadline.operators.lookups import Lookup, attach, keep_matches
 from leadline.operators.picking import first_per_key
-from leadline.warehouse.orders import has_units_to_come, newest_snapshots
 from leadline.warehouse.portal import supplier_releases
 
 LINE_QUANTITIES = ("quantity_expected", "quantity_received", "quantity_remaining_to_be_received")
@@ -36,10 +35,9 @@ def release_state(is_released: Column) -> Column:
     return F.when(is_released, "Released").otherwise("Not Released")
 
 
-def inbound_lines(shipment_lines: DataFrame, headers: DataFrame, snapshots: DataFrame) -> DataFrame:
+def inbound_lines(shipment_lines: DataFrame, headers: DataFrame, line_keys: DataFrame) -> DataFrame:
     """Shipment lines with their header's state, tied to an order line that once had units to come."""
-    awaited = snapshots.where(has_units_to_come())
-    order_lines = newest_snapshots(awaited, ["po_line_unique_key"]).select("po_line_unique_key", "line_id")
+    order_lines = line_keys.where("was_awaited").select("po_line_unique_key", "line_id")
     shipments = current_headers(headers).select("shipment_number", *HEADER_DETAILS)
 
     identity = ("row_id", "shipment_number", "po", "item")
@@ -77,12 +75,9 @@ def milestones(headers: DataFrame, notes: DataFrame) -> DataFrame:
     )
 
 
-def release_dates(shipment_lines: DataFrame, headers: DataFrame, snapshots: DataFrame, log: DataFrame) -> DataFrame:
+def release_dates(shipment_lines: DataFrame, headers: DataFrame, line_keys: DataFrame, log: DataFrame) -> DataFrame:
     """Per batch on a shipment, the days on which the supplier and the forwarder released the cargo."""
-    keyed = snapshots.where("po_line_unique_key IS NOT NULL")
-    batch_of_line = newest_snapshots(keyed, ["po_line_unique_key"]).select(
-        "po_line_unique_key", empty_as_null("batch_id").alias("batch_id")
-    )
+    batch_of_line = line_keys.select("po_line_unique_key", empty_as_null("batch_id").alias("batch_id"))
     forwarder_releases = headers.groupBy("shipment_number").agg(
         F.max(DOTTED_DAY.date("telex_release_date")).alias("forwarder_date")
     )

@@ -129,6 +129,7 @@ def source_rows(number: int, records: dict[str, dict]):
         "telex_supplier": ("tracker_rows", sheet_row("telex_supplier", shipment, side=batch)),
     }
     yield "shipment_lines", {"shipment_number": shipment, "po": order, "item": item, "po_line_unique_key": number}
+    yield "tracker_rows", sheet_row("ffw_blockers", batch, "No container")
     for record in templates.keys() & records.keys():
         name, row = templates[record]
         yield name, {**row, **records[record]}
@@ -170,6 +171,17 @@ def test_the_blockers_owner_comes_before_the_statuss(journey):
     assert {row.reporting_status for row in journey if row.status_code == "19"} == {"Pickup"}
 
 
+def test_an_unresolved_pickup_blocker_is_shown_only_while_pickup_is_the_next_step(journey):
+    assert [row.pickup_blocked for row in journey] == ["19" <= row.status_code <= "22" for row in journey]
+    assert "No container" not in {row.blocker for row in journey}
+
+
+def test_the_release_note_is_the_suppliers_until_it_is_the_forwarders_turn(journey):
+    notes = {row.sub_code: row.l2_telex for row in journey if row.status_code == "28"}
+    assert [notes[code] for code in ("28d", "28e")] == ["Not in Telex Sheet", SUPPLIER_RELEASED]
+    assert {note for code, note in notes.items() if code in ("28c", "28f", "28g")} == {"Not in FFW Telex Sheet"}
+
+
 def test_each_line_shows_its_sub_status_at_exactly_one_step(journey):
     for row in journey:
         assert [step.code for step in STEPS if row[f"sub_{step.code.lower()}"] != "NA"] == [row.status_code]

@@ -83,7 +83,7 @@ def test_a_shipment_with_an_unbatched_line_is_not_released_by_the_supplier(spark
     dates = shipments.release_dates(
         table(spark, "shipment_lines", *({"shipment_number": "S1", "po_line_unique_key": key} for key in (1, 2, None))),
         table(spark, "shipment_headers", {"shipment_number": "S1", "telex_release_date": "tbd"}),
-        table(spark, "po_snapshots", *snapshots),
+        orders.line_keys(table(spark, "po_snapshots", *snapshots)),
         table(spark, "portal_log", event("packing_list", "2025-05-01", **upload)),
     )
     assert rows_of(shipments.cargo_releases(dates)) == [
