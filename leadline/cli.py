@@ -16,8 +16,19 @@ from leadline.timeline.formulas import FormulaError
 from leadline.timeline.graph import StageGraphError
 from leadline.timeline.rules import RULE_SETS
 
-# Options that only some jobs take. They are passed on under the same name.
-_JOB_OPTIONS = ("stage_file", "rules", "inbox", "resume")
+# Options that only some jobs take, by the name under which they are passed on.
+_JOB_OPTIONS = {
+    "data_dir": "--input",
+    "catalog": "--catalog",
+    "sheet_dir": "--sheets",
+    "stage_file": "--stage-file",
+    "edits_file": "--edits-file",
+    "rules": "--rules",
+    "inbox": "--inbox",
+    "run_id": "--run-id",
+    "resume": "--resume",
+    "export": "--export",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,9 +42,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.job not in JOBS:
         parser.error(f"there is no job {arguments.job!r}; 'list' shows them all")
     accepted = inspect.signature(JOBS[arguments.job]).parameters
-    for option in _JOB_OPTIONS:
-        if getattr(arguments, option) and option not in accepted:
-            parser.error(f"{arguments.job} does not take --{option.replace('_', '-')}")
+    for name, flag in _JOB_OPTIONS.items():
+        if getattr(arguments, name) and name not in accepted:
+            parser.error(f"{arguments.job} does not take {flag}")
+        if not getattr(arguments, name) and name in accepted and accepted[name].default is inspect.Parameter.empty:
+            parser.error(f"{arguments.job} needs {flag}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("leadline").setLevel(logging.INFO)
@@ -54,10 +67,15 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("--input", dest="data_dir", required=True, help="folder of source tables")
+    run.add_argument("--input", dest="data_dir", help="folder of source tables")
+    run.add_argument("--catalog", help="catalog namespace of the source tables, such as warehouse.purchasing")
+    run.add_argument("--sheets", dest="sheet_dir", help="folder of exported tracker and mapping sheets")
     run.add_argument("--output", dest="output_dir", help="folder for the results; without it nothing is kept")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="yyyy-MM-dd; default: today")
-    run.add_argument("--stage-file", help="TOML or JSON workflow to use in place of the stage_config table")
+    run.add_argument("--stage-file", help="TOML, JSON or Parquet workflow to use in place of the stage_config table")
+    run.add_argument("--edits-file", help="TOML rules that write to columns of the report")
+    run.add_argument("--run-id", help="what names a document run, in place of its date and work list")
+    run.add_argument("--export", action="store_true", help="let the daily run also write the whole report as CSV")
     run.add_argument("--rules", choices=RULE_SETS, help="the rule set for stage_timeline_from_formulas")
     run.add_argument("--inbox", help="for stream_ jobs: the folder in which new Parquet files arrive")
     run.add_argument("--resume", action="store_true", help="reuse the finished steps of a stopped daily run")

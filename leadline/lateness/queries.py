@@ -2,44 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.domain import DEFAULT_RUN_DATE, LINE
+from leadline.functions.sql import quoted
 from leadline.lateness.days import with_delay_days
 from leadline.lateness.management import ageing_summary, worklists
+from leadline.lateness.overrides import EXAMPLE_EDITS, Rule, rules_from_file
 from leadline.lateness.view import with_days_late
 from leadline.report.layout import delivery_report
 from leadline.report.sub_status import SUB_STATUS
 from leadline.report.topics import ReportInputs, describe_lines
-from leadline.timeline.loading import timeline_of
+from leadline.timeline.loading import StageFile, timeline_of
 
 
-def line_delay_days(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def line_delay_days(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """Each open line's delay and days overdue at its current stage, with their buckets."""
-    inputs = ReportInputs.in_folder(spark, data_dir, run_date)
-    timeline = timeline_of(inputs.extracts, run_date)
+    inputs = ReportInputs.in_folder(spark, data_dir, run_date).store_shared()
+    timeline = timeline_of(inputs.extracts, run_date, stage_file=stage_file)
     statuses = describe_lines(inputs, SUB_STATUS).select(*LINE, "status_code", "sub_code")
     return with_delay_days(statuses, timeline, inputs.mappings)
 
 
-def line_overrides(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def line_overrides(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """The remark that the override rules give each open line; punctual lines without one are on track."""
-    return _view(spark, data_dir, run_date).select(*LINE, "status_code", "override_text")
+    return _view(spark, data_dir, run_date, stage_file).select(*LINE, "status_code", "override_text")
 
 
-def backlog_ageing_summary(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def backlog_ageing_summary(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """The open backlog by phase, team and days-late bucket, with subtotals."""
-    return ageing_summary(_view(spark, data_dir, run_date))
+    return ageing_summary(_view(spark, data_dir, run_date, stage_file))
 
 
-def owner_worklists(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def owner_worklists(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
     """The twenty lines that each contact should chase first."""
-    return worklists(_view(spark, data_dir, run_date))
+    return worklists(_view(spark, data_dir, run_date, stage_file))
 
 
-def _view(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    inputs = ReportInputs.in_folder(spark, data_dir, run_date)
-    timeline = timeline_of(inputs.extracts, run_date)
-    return with_days_late(delivery_report(inputs), timeline, inputs.mappings)
+def report_rule_edits(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    stage_file: StageFile = None,
+    edits_file: Path | str = EXAMPLE_EDITS,
+) -> DataFrame:
+    """The columns of the report that a file of ordered rules writes to, after those rules."""
+    edits = rules_from_file(edits_file)
+    shown = dict.fromkeys([*LINE, "status_code", "override_text", *(rule.target for rule in edits)])
+    return _view(spark, data_dir, run_date, stage_file, edits).select(*map(quoted, shown))
+
+
+def _view(
+    spark: SparkSession, data_dir: str, run_date: date, stage_file: StageFile, edits: Sequence[Rule] = ()
+) -> DataFrame:
+    inputs = ReportInputs.in_folder(spark, data_dir, run_date).store_shared()
+    timeline = timeline_of(inputs.extracts, run_date, stage_file=stage_file)
+    return with_days_late(delivery_report(inputs), timeline, inputs.mappings, edits)

@@ -5,21 +5,21 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.domain import DEFAULT_RUN_DATE
 from leadline.lateness.view import with_days_late
 from leadline.operators.concurrency import run_together
+from leadline.plans import publishing
 from leadline.report.layout import SOURCE_TABLES, delivery_report
 from leadline.report.topics import ReportInputs
 from leadline.sources.scratch import output_folder
+from leadline.sources.sheet_files import with_exported_sheets
 from leadline.sources.tables import Tables
 from leadline.sources.versions import Versions, replace_table
-from leadline.timeline.loading import timeline_of
+from leadline.timeline.loading import StageFile, rules_for, workflow_of
 from leadline.timeline.propagation import Timeline
 
 logger = logging.getLogger(__name__)
@@ -35,30 +35,57 @@ def daily_delivery_run(
     data_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
-    stage_file: Path | str | None = None,
+    stage_file: StageFile = None,
     resume: bool = False,
+    sheet_dir: str | None = None,
+    export: bool = False,
 ) -> DataFrame:
-    """Publish each open line's status, blocker, owner and days late, and return the published table."""
-    folder = output_folder(spark, output_dir, "daily")
-    return run_day(Tables.in_folder(spark, data_dir), folder, run_date, stage_file, resume)
+    """Publish each open line's status, blocker, owner and days late, and return the published table.
+
+    With ``sheet_dir`` the hand-kept sheets come from exported files. With ``export`` the whole
+    report is also written as CSV, and that is returned.
+    """
+    tables = Tables.in_folder(spark, data_dir)
+    tables = with_exported_sheets(tables, sheet_dir) if sheet_dir else tables
+    return run_day(tables, output_folder(spark, output_dir, "daily"), run_date, stage_file, resume, export)
+
+
+def daily_run_from_exports(
+    spark: SparkSession,
+    catalog: str,
+    sheet_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    stage_file: StageFile = None,
+    resume: bool = False,
+) -> DataFrame:
+    """The daily run as deployed: from a catalog's tables and exported sheets to the full CSV export."""
+    tables = with_exported_sheets(Tables.in_catalog(spark, catalog), sheet_dir)
+    return run_day(tables, output_folder(spark, output_dir, "daily"), run_date, stage_file, resume, export=True)
 
 
 def run_day(
-    tables: Tables, folder: str, run_date: date, stage_file: Path | str | None = None, resume: bool = False
+    tables: Tables,
+    folder: str,
+    run_date: date,
+    stage_file: StageFile = None,
+    resume: bool = False,
+    export: bool = False,
 ) -> DataFrame:
-    """Store ``stage_input``, ``timeline``, ``report`` and ``days_late`` under ``<folder>/<run date>``,
-    and only then replace ``<folder>/published``.
+    """Store the shared extracts, ``stage_input``, ``timeline``, ``report`` and ``days_late`` under
+    ``<folder>/<run date>``, and only then replace ``<folder>/export``, if wanted, and ``<folder>/published``.
 
     After a stop, simply run it again. With ``resume`` the steps that the stopped attempt
     finished are not computed again; use it only if the sources have not changed since.
     """
     tables.require(*SOURCE_TABLES, "stage_dates")
-    inputs = ReportInputs(tables, run_date)
-    planned = timeline_of(inputs.extracts, run_date, stage_file=stage_file)
+    graph = workflow_of(tables, stage_file)
     attempt = _Attempt(tables.spark, folder, run_date, resume)
+    inputs = ReportInputs(tables, run_date).store_shared(lambda rows, name: attempt.step(name, lambda: rows))
 
     def date_stages() -> Timeline:
-        dated = replace(planned, lines=attempt.step("stage_input", lambda: planned.lines))
+        lines = attempt.step("stage_input", lambda: inputs.extracts.stage_input_extract)
+        dated = Timeline(lines, graph, rules_for(stage_file)(run_date))
         attempt.step("timeline", dated.rows)
         return dated
 
@@ -66,7 +93,9 @@ def run_day(
         tables.spark, [lambda: attempt.step("report", lambda: delivery_report(inputs)), date_stages]
     )
     view = attempt.step("days_late", lambda: with_days_late(report, timeline, inputs.mappings))
-    return attempt.publish(view.select(*PUBLISHED_COLUMNS))
+    exported = publishing.publish(view, f"{folder}/export") if export else None
+    published = attempt.publish(view.select(*PUBLISHED_COLUMNS))
+    return exported if export else published
 
 
 class _Attempt:

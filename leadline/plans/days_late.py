@@ -14,25 +14,31 @@ from leadline.report.layout import delivery_report
 from leadline.report.topics import ReportInputs
 from leadline.sources.scratch import materialize, output_folder, write_and_read
 from leadline.sources.versions import Versions
-from leadline.timeline.loading import timeline_of
+from leadline.timeline.loading import StageFile, timeline_of
 
 
 def days_late_view(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    stage_file: StageFile = None,
 ) -> DataFrame:
     """Work out how late each open line is at its status, after override rules.
 
     Stored together are ``merged`` (the report with the milestone dates), ``with_delays`` (that
     with the delay columns) and ``day_buckets`` (the narrow table, which is returned).
     """
-    inputs = ReportInputs.in_folder(spark, data_dir, run_date)
-    timeline = timeline_of(inputs.extracts, run_date)
+    inputs = ReportInputs.in_folder(spark, data_dir, run_date).store_shared()
+    timeline = timeline_of(inputs.extracts, run_date, stage_file=stage_file)
     report, milestones = run_together(
         spark,
         [lambda: materialize(delivery_report(inputs), "report"), lambda: materialize(timeline.lines, "stage-input")],
     )
     require_unique_lines(report)
     with Versions(spark, f"{output_folder(spark, output_dir, 'days_late')}/{run_date}").writing() as path:
-        merged = write_and_read(merge_milestones(report, milestones), f"{path}/merged")
-        view = with_days_late(merged, replace(timeline, lines=milestones), inputs.mappings)
-        return write_and_read(day_buckets(write_and_read(view, f"{path}/with_delays")), f"{path}/day_buckets")
+        merge_milestones(report, milestones).write.parquet(f"{path}/merged")
+        # The rules get the report itself, so that they see the same columns here as in every other job.
+        view = with_days_late(report, replace(timeline, lines=milestones), inputs.mappings)
+        with_delays = write_and_read(merge_milestones(view, milestones), f"{path}/with_delays")
+        return write_and_read(day_buckets(with_delays), f"{path}/day_buckets")

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.domain import DEFAULT_RUN_DATE, LINE
-from leadline.functions.sql import aliased
+from leadline.functions.sql import aliased, money, quoted
 from leadline.lateness.view import with_days_late
 from leadline.report.layout import delivery_report
 from leadline.report.topics import ReportInputs
 from leadline.sources.csv_files import csv_reader, csv_writer
 from leadline.sources.scratch import output_folder
 from leadline.sources.versions import Versions
-from leadline.timeline.loading import timeline_of
+from leadline.timeline.loading import StageFile, timeline_of
 
 # Columns shown as dd.MM.yyyy, and columns shown with two decimals.
 DAY_COLUMNS = ("date_created", "first_prd", "prd", "planned_prd", "confirmed_crd", "quality_control_date")
@@ -35,10 +35,14 @@ HEADLINE_COLUMNS = (
 
 
 def publish(report: DataFrame, folder: str) -> DataFrame:
-    """Make the report the folder's current export and return it read back. Empty text comes back as null."""
-    cells = {name: name for name in report.columns}
+    """Make the report the folder's current export and return it read back. Empty text comes back as null.
+
+    An amount that cannot be printed fails the export by name, and the earlier export stays current.
+    """
+    cells = {name: quoted(name) for name in report.columns}
     cells.update({name: f"date_format(CAST({name} AS DATE), 'dd.MM.yyyy')" for name in cells.keys() & DAY_COLUMNS})
-    cells.update({name: f"try_cast({name} AS DECIMAL(22, 2))" for name in cells.keys() & AMOUNT_COLUMNS})
+    line = f"concat_ws(' ', {', '.join(["'line'", *(name for name in LINE if name in cells)])})"
+    cells.update({name: money(name, line) for name in cells.keys() & AMOUNT_COLUMNS})
     export = report.selectExpr(*aliased(cells))
     with Versions(report.sparkSession, folder).writing() as path:
         csv_writer(export).save(path)
@@ -46,11 +50,15 @@ def publish(report: DataFrame, folder: str) -> DataFrame:
 
 
 def report_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    stage_file: StageFile = None,
 ) -> DataFrame:
     """Replace the export with the whole report and its days-late bucket; return its headline columns."""
-    inputs = ReportInputs.in_folder(spark, data_dir, run_date)
-    timeline = timeline_of(inputs.extracts, run_date)
+    inputs = ReportInputs.in_folder(spark, data_dir, run_date).store_shared()
+    timeline = timeline_of(inputs.extracts, run_date, stage_file=stage_file)
     report = delivery_report(inputs)
     finished = with_days_late(report, timeline, inputs.mappings).select(*report.columns, "days_bucket")
     return publish(finished, output_folder(spark, output_dir, "export")).select(*HEADLINE_COLUMNS)

@@ -12,8 +12,9 @@ import pytest
 
 from leadline import cli
 from leadline.definitions import definition
-from leadline.plans import daily_run, days_late, ingestion, timeline_run
-from leadline.plans.publishing import publish
+from leadline.lateness.queries import report_rule_edits
+from leadline.plans import daily_run, days_late, ingestion, timeline_run, workflow_trial
+from leadline.plans.publishing import publish, report_publish
 from leadline.sources.tables import SourceError
 from leadline.sources.versions import Versions, read_current
 from leadline.timeline.exports import MEASURES
@@ -25,12 +26,14 @@ from tests.comparison import run_sql
 
 @pytest.fixture(scope="module")
 def two_lines_dir(spark, tmp_path_factory):
-    """Two lines on compliance hold, of which only the first has milestone dates."""
+    """Two lines on compliance hold, of which only the first has milestone dates, and a rule on no real column."""
     return write_tables(
         tmp_path_factory.mktemp("two-lines"),
         po_snapshots=[snapshot(line=1), snapshot(line=2)],
         stage_dates=[milestone_row(line=1, po_created_date=at("2025-06-01"), po_approval_date=at("2025-06-08"))],
         stage_config=[stage("01", "po_created_date", lead_days=2, actual_field="po_approval_date"), stage("B", "01")],
+        stage_formulas=[{"stage_id": "B", "stage_name": "Cleared", "fallback_formula": "po_created_date + 2"}],
+        mapping_rows=[sheet_row("overrides", "B", "Unseen", conditions=[{"col": "milestone_batch_id", "op": "=="}])],
         tracker_rows=[sheet_row("prd", "K", "late", sheet_date=date(2025, 6, 13)), sheet_row("qc", "K")],
     )
 
@@ -126,6 +129,41 @@ def test_the_days_late_job_stores_three_tables_of_the_same_lines(spark, two_line
     ]
 
 
+def test_all_jobs_show_the_same_buckets_under_a_users_workflow(spark, two_lines_dir, tmp_path):
+    options = {"output_dir": str(tmp_path), "stage_file": f"{two_lines_dir}/stage_formulas.parquet"}
+    trial = workflow_trial.custom_workflow_run(spark, two_lines_dir, str(tmp_path))
+    stored = Versions(spark, f"{tmp_path}/custom_workflow/{RUN_DATE}").current()
+    results = [
+        daily_run.daily_delivery_run(spark, two_lines_dir, export=True, **options),
+        read_current(spark, f"{tmp_path}/daily/published"),
+        days_late.days_late_view(spark, two_lines_dir, **options),
+        report_publish(spark, two_lines_dir, **options),
+        spark.read.parquet(f"{stored}/days_late"),
+        spark.read.csv(Versions(spark, f"{stored}/export").current(), header=True, inferSchema=True),
+    ]
+    assert [rows_of(rows, "line_id", "days_bucket") for rows in results] == [[(1, "09-15"), (2, "NA")]] * len(results)
+    assert rows_of(trial, "line_id", "overdue_days", "standard_bucket", "overdue_shift", "bucket_changed") == [
+        (1, 12, "04-08", 5, True),
+        (2, None, "NA", None, False),
+    ]
+    assert rows_of(spark.read.parquet(f"{stored}/input_with_dates"), "Cleared_Date") == [(date(2025, 6, 3),)]
+    assert rows_of(spark.read.parquet(f"{stored}/matrices/method"), "Cleared") == [("Projected",)]
+
+
+def test_rules_write_to_their_own_columns_and_see_earlier_edits(spark, two_lines_dir, tmp_path):
+    (tmp_path / "edits.toml").write_text("""rules = [
+        { status = "B", where = [["line_id", "==", 1], ["next step", "==", ""]], target = "next step", text = "Call" },
+        { status = "B", where = [["next step", "==", "Call"]], target = "contact", text = "Buyer" },
+        { status = "B", target = "next step", text = "Call" },
+        { status = "01", target = "next step", text = "Never" },
+    ]""")
+    edited = report_rule_edits(spark, two_lines_dir, edits_file=tmp_path / "edits.toml")
+    assert rows_of(edited, "line_id", "override_text", "next step", "contact") == [
+        (1, "", "Call", "Unassigned | Buyer"),
+        (2, "", "Call", "Unassigned"),
+    ]
+
+
 def test_an_export_is_formatted_and_replaces_the_earlier_one_whole(spark, tmp_path):
     folder = str(tmp_path / "export")
     publish(spark.range(50).selectExpr("CAST(id AS STRING) AS status_code"), folder)
@@ -135,6 +173,8 @@ def test_an_export_is_formatted_and_replaces_the_earlier_one_whole(spark, tmp_pa
 
     with pytest.raises(Exception, match="stopped"):
         publish(spark.range(9).selectExpr("IF(id = 5, raise_error('stopped'), 'x') AS status_code"), folder)
+    with pytest.raises(Exception, match="pending_value of line PO1 is 1.0E30"):
+        publish(spark.sql("SELECT 'PO1' AS document_number, 1e30 AS pending_value"), folder)
     assert rows_of(spark.read.csv(Versions(spark, folder).current(), header=True), "status_code") == [("01",)]
 
 
@@ -153,6 +193,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, two_lines_dir, tmp_path, ca
     [
         (["nothing"], "no job"),
         (["open_order_lines", "--resume"], "does not take"),
+        (["daily_run_from_exports"], "does not take --input"),
+        (["daily_delivery_run", "--sheets", "nowhere"], "nowhere/trackers"),
         (["open_order_lines"], "cannot be read"),
     ],
 )

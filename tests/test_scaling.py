@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadline.catalog import JOBS
 from leadline.sources.scratch import materialize
@@ -32,6 +34,20 @@ def test_a_small_query_reads_only_its_columns_and_sheets(spark, small_dir):
     assert not re.findall("ReadSchema: .*(?:po_vendor|note)", plan)
 
 
+def test_the_daily_run_reads_each_history_once_per_purpose(spark, small_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        JOBS["daily_delivery_run"](spark, small_dir)
+    scans = Counter(re.findall(r"/(\w+)\.parquet\]", "".join(plans)))
+    assert (scans["tracker_rows"], scans["po_snapshots"]) == (1, 4)
+
+
 @pytest.mark.parametrize("rules", RULE_SETS.values())
 def test_the_timeline_needs_no_shuffle_and_compiles_to_small_methods(spark, small_dir, rules):
     loaded = load_timeline(spark, small_dir, RUN_DATE)
