@@ -125,7 +125,8 @@ class Notation:
             case ast.Constant(int(number) | float(number)) if abs(number) < 1e300:
                 return {"number": f"{float(number)!r}D"}
             case ast.UnaryOp(ast.UAdd() | ast.USub() as sign, operand):
-                return _computed({"number": "0D"}, ast.Sub if isinstance(sign, ast.USub) else ast.Add, self._value(operand))
+                operator = ast.Sub if isinstance(sign, ast.USub) else ast.Add
+                return _computed({"number": "0D"}, operator, self._value(operand))
             case ast.BinOp(left, operator, right):
                 return _computed(self._value(left), type(operator), self._value(right))
             case ast.Call(ast.Name("cond" | "iff"), [test, then, otherwise]):

@@ -39,7 +39,8 @@ def graph_from_file(path: Path | str, lines: DataFrame) -> StageGraph:
         return graph_from_formulas(source["stage_formulas"], lines)
     text = Path(path).read_text(encoding="utf-8-sig")
     document = json.loads(text) if Path(path).suffix == ".json" else tomllib.loads(text)
-    return StageGraph(_StageReader(lines, str(entry.get("id", ""))).stage(entry) for entry in document.get("stages", ()))
+    entries = document.get("stages", ())
+    return StageGraph(_StageReader(lines, str(entry.get("id", ""))).stage(entry) for entry in entries)
 
 
 class _StageReader:

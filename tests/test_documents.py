@@ -116,7 +116,10 @@ def one_batch(spark, folder, count, item_rate):
 def test_a_batch_of_any_size_is_one_file_with_one_set_of_totals(spark, tmp_path):
     rows = one_batch(spark, tmp_path, 120_000, item_rate=0.5)
     assert [int(row[0]) for row in rows if row[0].isdigit()] == [*range(1, 120_001)] * 2
-    assert [row[5:9] for row in rows if row[0] == "Total"] == [["1200000", "", "", ""], ["1200000", "", "600000.00", "USD"]]
+    assert [row[5:9] for row in rows if row[0] == "Total"] == [
+        ["1200000", "", "", ""],
+        ["1200000", "", "600000.00", "USD"],
+    ]
 
 
 def test_an_amount_too_large_to_print_fails_by_its_line(spark, tmp_path):
@@ -129,7 +132,9 @@ def test_invoice_lines_count_whole_cartons(spark, tmp_path):
     carton = {"item": " ITEM", "vendor_code": "7", "net_kg": 2.0, "gross_kg": 2.5}
     data_dir = write_tables(
         tmp_path,
-        po_snapshots=[snapshot(marketplace_header="UK", **terms), snapshot(line=2, batch_id="B1", marketplace_header="US")],
+        po_snapshots=[
+            snapshot(marketplace_header="UK", **terms), snapshot(line=2, batch_id="B1", marketplace_header="US")
+        ],
         product_master=[{"item": "ITEM", "hs_code_uk": "9405", "hs_code_us": "Prohibited"}],
         item_cartons=[{**carton, "units_per_carton": units} for units in (0, 4, 10)],
     )

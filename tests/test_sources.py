@@ -166,7 +166,9 @@ def test_any_line_ends_and_any_width_load_whole(spark, tmp_path):
     export(tmp_path, "wide", "undated", *("x," * 400 + record for record in records))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         loaded = rows_of(load_tracker_files(spark, str(tmp_path)), "sheet", "row_id", "note")
-    assert loaded == [(sheet, *row) for sheet in ("lf", "mixed", "wide") for row in enumerate(["a\r\nb\r", "n", "\n"], 1)]
+    assert loaded == [
+        (sheet, *row) for sheet in ("lf", "mixed", "wide") for row in enumerate(["a\r\nb\r", "n", "\n"], 1)
+    ]
 
 
 def test_mapping_sheets_and_rules_load_from_their_files(spark, tmp_path):

@@ -183,7 +183,11 @@ def test_a_faulty_stage_file_says_what_is_wrong(spark, tmp_path, entry, message)
 
 def test_the_example_workflow_gives_the_dates_worked_out_by_hand(spark):
     # Ordered on a Thursday, with a deposit, 50 days of production and a postponement of 4 days.
-    dates = {"po_created_date": at("2025-06-05"), "first_prd_date": at("2025-08-01"), "final_prd_date": at("2025-08-05")}
+    dates = {
+        "po_created_date": at("2025-06-05"),
+        "first_prd_date": at("2025-08-01"),
+        "final_prd_date": at("2025-08-05"),
+    }
     lines = lines_with(spark, {**dates, "supplier_payment_terms": "30% PI 0d 70% CI 0d 0% BL 0d"})
     rows = Timeline(lines, graph_from_file(EXAMPLE_WORKFLOW, lines), StageFileRules(RUN_DATE)).rows()
     assert by_key(rows, "stage_id", "target_ts", "used_fallback") == {
@@ -218,7 +222,12 @@ def test_a_formula_that_fails_on_one_line_is_that_lines_error(spark, tmp_path):
             (4, "lead_days of stage d cannot be computed", 75),
         ]
         targets = exports.matrix(results, graph, "target_ts", exports.name_headings(graph), keep=["line_id"])
-        assert [str(day) for day in rows_of(targets, *"abcd")[-1]] == ["2025-07-21", "2025-06-03", "2025-07-21", "2025-06-02"]
+        assert [str(day) for day in rows_of(targets, *"abcd")[-1]] == [
+            "2025-07-21",
+            "2025-06-03",
+            "2025-07-21",
+            "2025-06-02",
+        ]
 
 
 def test_the_planners_notation(spark):
@@ -234,7 +243,9 @@ def test_the_planners_notation(spark):
         "cond(batch_id == None, 1, 2)": 1,
         "cond(inco not in ['FOB', 7], cond(plt in [50], 3, 4), 5)": 3,
         "cond(plt > 45, 'long', spd_ts)": "long",
-        **dict.fromkeys(["12 / pi_applicable", "spd_ts + spd_ts", "spd_ts + 1e20", "1 + workdays(4)", "two days", None]),
+        **dict.fromkeys(
+            ["12 / pi_applicable", "spd_ts + spd_ts", "spd_ts + 1e20", "1 + workdays(4)", "two days", None]
+        ),
         **dict.fromkeys(["max(spd_ts, 1)", "add_days(plt, 1)", "__import__('os')", "qi_date + 1", ""]),
     }
     lines = lines_with(spark, {"po_created_date": at("2025-06-02"), "spd_ts": at("2025-06-01 12:00")})
@@ -276,7 +287,10 @@ def test_a_line_that_runs_off_the_calendar_is_an_error_of_its_own(spark):
         (2, None),
     ]
     nested = Timeline(lines, graph, CurrentRules(RUN_DATE)).nested(exports.IDENTITY)
-    assert rows_of(exports.matrix(nested, graph, "target_ts", {"01": "day"}), "day") == [(None,), (at("2025-06-06").date(),)]
+    assert rows_of(exports.matrix(nested, graph, "target_ts", {"01": "day"}), "day") == [
+        (None,),
+        (at("2025-06-06").date(),),
+    ]
 
 
 def test_headings_stay_distinct_when_stage_names_clash():

@@ -182,7 +182,9 @@ def test_a_worklist_has_the_twenty_most_overdue_lines_without_a_remark(spark):
     lines = [("Ann", n, n, 1.0, "") for n in range(1, 23)]
     lines += [("Bo", 30, 5, None, ""), ("Bo", 31, 5, 2.0, ""), ("Bo", 32, 9, 2.0, "On hold"), ("Bo", 33, 0, 2.0, "")]
     schema = "contact string, line_id bigint, overdue_days int, pending_value double, override_text string"
-    view = spark.createDataFrame(lines, schema).selectExpr("*", "'P' AS document_number", "'08' AS status_code", "'' AS blocker")
+    view = spark.createDataFrame(lines, schema).selectExpr(
+        "*", "'P' AS document_number", "'08' AS status_code", "'' AS blocker"
+    )
     expected = [*(("Ann", place, 23 - place, 22) for place in range(1, 21)), ("Bo", 1, 31, 2), ("Bo", 2, 30, 2)]
     assert rows_of(worklists(view), "contact", "place", "line_id", "overdue_lines") == expected
 
