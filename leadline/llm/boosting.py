@@ -70,7 +70,8 @@ def fit_boosted_trees(examples: DataFrame, precision: float, rounds: int = 24, d
         scores += _values(trees[-1], features)
     scores, labels, weights = scores[held_out], labels[held_out], weights[held_out]
     slope, intercept = _calibration(scores, labels, weights)
-    return BoostedTrees(trees, slope, intercept, _threshold(_logistic(slope * scores + intercept), labels, weights, precision))
+    threshold = _threshold(_logistic(slope * scores + intercept), labels, weights, precision)
+    return BoostedTrees(trees, slope, intercept, threshold)
 
 
 def _logistic(scores: np.ndarray) -> np.ndarray:
@@ -92,7 +93,8 @@ def _grow(
     if best is None:
         return float(_LEARNING_RATE * total_gradient / (total_curvature + _PENALTY))
     is_low = features[best[0]][rows] <= best[1]
-    return Split(*best, *(_grow(features, gradient, curvature, part, depth - 1) for part in (rows[is_low], rows[~is_low])))
+    low, high = (_grow(features, gradient, curvature, part, depth - 1) for part in (rows[is_low], rows[~is_low]))
+    return Split(*best, low, high)
 
 
 def _values(tree: Split | float, features: dict[str, np.ndarray]) -> np.ndarray | float:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import accumulate, batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -26,6 +27,7 @@ from leadline.operators.sequences import in_sequence, sliced_if_long
 # No window crosses a multiple of this many turns, so that many tasks can share a very long conversation.
 SECTION_TURNS = 256
 
+_WINDOW = f"first_turn bigint, text string, n_tokens bigint, n_repeated int, loss_spans {SPANS_TYPE}"
 _WINDOWS_PER_BATCH = 256
 
 
@@ -58,16 +60,15 @@ def chat_windows(
     path = vocabulary_file(tokenizer_file)
 
     def format_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        overhead = _token_counts([BEGINNING], path)[0]
+        cut = partial(_windows, budget, _token_counts([BEGINNING], path)[0], history_turns)
         windows = (
             (conv_id, *window)
             for (conv_id, section), written in groupby(_written_turns(batches, path), itemgetter(0))
-            for window in _windows([turn for _, turn in written], section * section_turns, budget, overhead, history_turns)
+            for window in cut([turn for _, turn in written], section * section_turns)
         )
         return map(columns_of, batched(windows, _WINDOWS_PER_BATCH))
 
-    id_type = turns.schema["conv_id"].dataType.simpleString()
-    schema = f"conv_id {id_type}, first_turn bigint, text string, n_tokens bigint, n_repeated int, loss_spans {SPANS_TYPE}"
+    schema = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {_WINDOW}"
     return map_partitions(_sections(turns, history_turns, section_turns), format_sections, schema)
 
 
@@ -103,7 +104,7 @@ def _written_turns(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tup
             yield (conv_id, section), _Turn(index, role, *line, count)
 
 
-def _windows(turns: list[_Turn], first_new: int, budget: int, overhead: int, history_turns: int) -> Iterator[tuple]:
+def _windows(budget: int, overhead: int, history_turns: int, turns: list[_Turn], first_new: int) -> Iterator[tuple]:
     system = turns[:1] if (turns[0].index, turns[0].role) == (0, "system") else []
     sums = list(accumulate((turn.tokens for turn in turns), initial=0))
     start = bisect_left(turns, first_new, key=itemgetter(0))

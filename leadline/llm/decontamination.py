@@ -52,7 +52,8 @@ def find_overlap(
         if number:
             rows = store(rows, "overlap")
         automaton = spark.sparkContext.broadcast(SuffixAutomaton(items, window_words))
-        rows = rows.withColumn("overlap", struct_function(spark, partial(_scan, automaton), _OVERLAP)("text", "overlap"))
+        scan = struct_function(spark, partial(_scan, automaton), _OVERLAP)
+        rows = rows.withColumn("overlap", scan("text", "overlap"))
     return rows
 
 

@@ -54,7 +54,9 @@ class LanguageProfiles:
                     yield UNDETERMINED, 0.0
 
 
-def learn_languages(docs: DataFrame, dimensions: int = 2048, seed: int = 0, max_languages: int = 2000) -> LanguageProfiles:
+def learn_languages(
+    docs: DataFrame, dimensions: int = 2048, seed: int = 0, max_languages: int = 2000
+) -> LanguageProfiles:
     """Bundle every whole ``text`` into the prototype of its ``lang``.
 
     Rows without a language or without letters teach nothing; repeated rows count as often as they occur.
@@ -79,7 +81,8 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048, seed: int = 0, max_
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"].alias("profile"))
     )
-    learned = sorted(row for row in collect_settings("the list of languages", totals, max_languages) if any(row.profile))
+    collected = collect_settings("the list of languages", totals, max_languages)
+    learned = sorted(row for row in collected if any(row.profile))
     prototypes = np.array([row.profile for row in learned], np.float64).reshape(-1, dimensions)
     prototypes /= np.linalg.norm(prototypes, axis=1, keepdims=True)
     return LanguageProfiles([row.lang for row in learned], prototypes, seed)

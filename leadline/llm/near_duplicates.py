@@ -179,14 +179,12 @@ def _contested_postings(groups: DataFrame, percent: int) -> DataFrame:
     ``largest`` is the size of the largest set that the text can be similar to if this shingle is the
     first that they share. Of two similar texts, the smaller has ``size <= largest`` there.
     """
+    texts = "inline(arrays_zip(matrix.ids, matrix.sizes, shared, prefixes)) AS (text_id, size, shared, prefix)"
+    largest = f"{100 + percent} * (shared - passed) DIV {percent} - size AS largest"
     postings = (
-        groups.selectExpr(
-            "group_id", "inline(arrays_zip(matrix.ids, matrix.sizes, shared, prefixes)) AS (text_id, size, shared, prefix)"
-        )
+        groups.selectExpr("group_id", texts)
         .selectExpr("*", "posexplode(prefix) AS (passed, shingle)")
-        .selectExpr(
-            "shingle", "group_id", "text_id", "size", f"{100 + percent} * (shared - passed) DIV {percent} - size AS largest"
-        )
+        .selectExpr("shingle", "group_id", "text_id", "size", largest)
     )
     hubs = postings.groupBy("shingle").agg(
         F.expr("min(IF(size <= largest, struct(size, group_id, largest), NULL)) AS hub"),
@@ -203,10 +201,11 @@ def _pairs_across_components(postings: DataFrame, roots: DataFrame) -> DataFrame
     bounds = (F.min("size").alias("size"), F.max("largest").alias("largest"))
     cells = store(_with_root(postings, roots).groupBy("shingle", "root", "group_id").agg(*bounds), "cells")
     smaller = cells.where("size <= largest")
-    components = smaller.groupBy("shingle", "root").agg(*bounds).toDF("shingle", "other_root", "other_size", "other_largest")
-    meetings = cells.join(components, "shingle").where(f"root != other_root AND {_SIZES_FIT}")
-    members = smaller.toDF("shingle", "other_root", "other_group", "other_size", "other_largest")
-    return _pairs(meetings.drop("other_size", "other_largest").join(members, ["shingle", "other_root"]).where(_SIZES_FIT))
+    other = ("shingle", "other_root", "other_size", "other_largest")
+    components = smaller.groupBy("shingle", "root").agg(*bounds).toDF(*other)
+    meetings = cells.join(components, "shingle").where(f"root != other_root AND {_SIZES_FIT}").drop(*other[2:])
+    members = smaller.toDF(*other[:2], "other_group", *other[2:])
+    return _pairs(meetings.join(members, list(other[:2])).where(_SIZES_FIT))
 
 
 def _pairs(meetings: DataFrame) -> DataFrame:
@@ -216,9 +215,13 @@ def _pairs(meetings: DataFrame) -> DataFrame:
 
 def _open(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """The links between the groups of each pair."""
+
+    def links(low: dict, high: dict) -> list[tuple[int, int]]:
+        return _Group.unpacked(**low).links_to(_Group.unpacked(**high), percent)
+
     sides = [Lookup([end], groups.select("group_id", F.col("matrix").alias(f"{end}_matrix"))) for end in pairs.columns]
     matrices = attach(pairs, *sides, spread_by=pairs.columns).select("low_matrix", "high_matrix")
-    return flat_map(matrices, lambda low, high: _Group.unpacked(**low).links_to(_Group.unpacked(**high), percent), _LINKS)
+    return flat_map(matrices, links, _LINKS)
 
 
 def _roots(links: DataFrame) -> DataFrame:

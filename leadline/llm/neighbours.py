@@ -75,7 +75,9 @@ def nearest_neighbours(
     return search(index, queries, k, calibrated_visits(index, queries, k, recall, calibration_queries))
 
 
-def build_index(vectors: DataFrame, dimensions: int, leaf_rows: int, sample_rows: int, branching: int = 16) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, dimensions: int, leaf_rows: int, sample_rows: int, branching: int = 16
+) -> VectorIndex:
     """File all rows under leaves of about ``leaf_rows``, as far as the sample can tell so many leaves apart."""
     rows = vectors.count()
     _, sample = _sample(vectors, rows, sample_rows, dimensions)
@@ -105,8 +107,9 @@ def calibrated_visits(index: VectorIndex, queries: DataFrame, k: int, recall: fl
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in portions(batches):
-            ids, blocks = batch["ids"], (_unit(values.values, dimensions) for values in batch["values"])
-            found = _top([_compare(query_ids, probes, own.values.to_numpy(), block, k) for own, block in zip(ids, blocks)], k)
+            ids = batch["ids"]
+            blocks = ((own.values.to_numpy(), _unit(row.values, dimensions)) for own, row in zip(ids, batch["values"]))
+            found = _top([_compare(query_ids, probes, *block, k) for block in blocks], k)
             leaf_of = dict(zip(ids.flatten().to_pylist(), np.repeat(batch["leaf"], ids.value_lengths()).tolist()))
             yield *found, [leaf_of[vec_id] for vec_id in found[1].tolist()]
 
@@ -124,14 +127,14 @@ def calibrated_visits(index: VectorIndex, queries: DataFrame, k: int, recall: fl
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
-    """The ``k`` nearest rows in each query's first ``visits`` leaves, or in as many more as it takes to see ``k`` rows."""
+    """The ``k`` nearest rows in each query's first ``visits`` leaves, or in more if these hold too few rows."""
     packets = map_partitions(
         queries,
         partial(_route, index.tree, index.leaves, index.dimensions, visits, k),
         "leaf int, part bigint, query_ids array<bigint>, queries array<double>",
     )
     tasks, block = shuffle_tasks(queries.sparkSession), ["leaf", "part"]
-    meetings = packets.repartition(tasks, *block).join(index.blocks, block).select("query_ids", "queries", "ids", "values")
+    meetings = packets.repartition(tasks, *block).join(index.blocks, block).drop(*block)
     return _best(map_partitions(meetings, partial(_scan_blocks, index.dimensions, k), _SCORES), k)
 
 
@@ -144,11 +147,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _padded(vectors: DataFrame, dimensions: int) -> DataFrame:
-    return vectors.selectExpr("vec_id", f"concat(embedding, array_repeat(0D, {dimensions} - size(embedding))) AS embedding")
+    zeros = F.array_repeat(F.lit(0.0), dimensions - F.size("embedding"))
+    return vectors.withColumn("embedding", F.concat("embedding", zeros))
 
 
 def _sample(vectors: DataFrame, rows: int, max_rows: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and unit vectors of the rows whose ids hash lowest. The filter spares tasks from each offering so many."""
+    """The ids and unit vectors of the rows whose ids hash lowest.
+
+    The filter spares the tasks from each sending ``max_rows`` rows to choose from.
+    """
     draw = F.xxhash64("vec_id") / 2.0**64 + 0.5
     chosen = vectors.where(draw <= (1.1 * max_rows + 100) / rows).orderBy(draw, "vec_id").limit(max_rows).toArrow()
     return chosen["vec_id"].to_numpy(), _unit(chosen["embedding"].combine_chunks().flatten(), dimensions)

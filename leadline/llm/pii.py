@@ -21,7 +21,9 @@ MAX_TRAINING_ROWS = 12_000
 _BLOCK = 1024
 
 
-def learn_personal_data(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, precision: float = 0.98) -> BoostedTrees:
+def learn_personal_data(
+    labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, precision: float = 0.98
+) -> BoostedTrees:
     """Fit the trees on at most ``max_rows`` rows, chosen by hash, with a ``text`` and its ``personal`` spans.
 
     A span is a struct of ``kind``, ``start`` and ``end``; null stands for none. A candidate is right if it
@@ -29,10 +31,10 @@ def learn_personal_data(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
     """
     sample = labelled.select("text", "personal").orderBy(F.xxhash64("text")).limit(max_rows)
     spread = sample.repartition(shuffle_tasks(labelled.sparkSession))
+    is_same = "span.kind = found.kind AND span.start = found.start AND span.end = found.end"
     examples = spread.selectExpr("*", f"explode({candidates_sql('text')}) AS found").selectExpr(
         "found.features",
-        """coalesce(exists(personal, span -> span.kind = found.kind AND span.start = found.start AND span.end = found.end),
-                    false) AS label""",
+        f"exists(personal, span -> {is_same}) <=> true AS label",
         "crc32(text) % 4 = 0 AS held_out",
     )
     return fit_boosted_trees(examples, precision)

@@ -15,11 +15,22 @@ _USUALLY_PERSONAL = {
     "email": ["?????.????@?????.com", "????##@????.??.org", "????? [at] ???? [dot] com", "???.???(at)?????.de"],
     "ip": ["1##.##.1##.#", "##.1##.#.##", "2001:db8:****:****:****:****:****:****", "fe80::****:****", "2a0*:***::*"],
     "card": ["################", "#### #### #### ####", "####-####-####-####", "3### ###### #####"],
-    "phone": ["+1 (###) ###-####", "+## ### #######", "(###) ###-####", "###-###-####", "###.###.####", "0## #### ####"],
+    "phone": [
+        "+1 (###) ###-####",
+        "+## ### #######",
+        "(###) ###-####",
+        "###-###-####",
+        "###.###.####",
+        "0## #### ####",
+    ],
     "ssn": ["###-##-####"],
     "iban": ["DE## #### #### #### #### ##", "FR#########################", "NL## ABCD #### #### ##"],
 }
-_PERSONAL_IF_ANNOUNCED = {"card": ["###############"], "phone": ["### ### ####", "####/###-###"], "ssn": ["### ## ####"]}
+_PERSONAL_IF_ANNOUNCED = {
+    "card": ["###############"],
+    "phone": ["### ### ####", "####/###-###"],
+    "ssn": ["### ## ####"],
+}
 _NEVER_PERSONAL = [
     "20##-0#-1#",
     "1#-0#-19##",
@@ -52,6 +63,7 @@ _CLOSINGS = ["", ".", " and so on.", ", she said.", "\nNext line"]
 def made_up_examples(spark: SparkSession, rows: int) -> DataFrame:
     """Sentences as ``text`` with their ``personal`` spans; the same ones on every call."""
     cases = ", ".join(f"struct({literal(format_)}, {mood}, {literal(kind)})" for format_, mood, kind in _cases())
+    openings = ", ".join(map(_one_of, (_PERSONAL_OPENINGS, _PLAIN_OPENINGS, _TECHNICAL_OPENINGS)))
     filled = """transform(split(format, ''), (sign, n) -> CASE sign
         WHEN '#' THEN string(pmod(xxhash64(id, n), 10))
         WHEN '?' THEN char(97 + pmod(xxhash64(id, n), 26))
@@ -62,7 +74,7 @@ def made_up_examples(spark: SparkSession, rows: int) -> DataFrame:
         .selectExpr("id", f"inline(array(array({cases})[int(id % {len(_cases())})])) AS (format, mood, kind)")
         .selectExpr(
             "kind",
-            f"array({', '.join(map(_one_of, (_PERSONAL_OPENINGS, _PLAIN_OPENINGS, _TECHNICAL_OPENINGS)))})[mood] AS opening",
+            f"array({openings})[mood] AS opening",
             f"array_join({filled}, '') AS value",
             f"{_one_of(_CLOSINGS)} AS closing",
         )

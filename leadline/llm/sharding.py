@@ -44,7 +44,8 @@ def shuffled_shards(
     size = sum(F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in key)
     drawn = rows.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), *key).alias("draw"), size.alias("size"))
     tally = store(drawn.groupBy("draw").agg(F.count("*").alias("copies"), F.sum("size").alias("size")), "draws")
-    count, total_size, most_copies = (n or 1 for n in tally.agg(F.sum("copies"), F.sum("size"), F.max("copies")).first())
+    totals = tally.agg(F.sum("copies"), F.sum("size"), F.max("copies")).first()
+    count, total_size, most_copies = (total or 1 for total in totals)
     if most_copies > _COPIES_PER_BUCKET:
         drawn = _drawn_copy_by_copy(drawn)
         tally = drawn.select("draw", F.lit(1).alias("copies"))
@@ -52,16 +53,18 @@ def shuffled_shards(
     bucket = F.pmod("draw", F.lit(math.ceil(max(count / bucket_rows, total_size / bucket_bytes)))).alias("bucket")
     scattered = drawn.select("row", "draw", bucket).join(_bucket_starts(tally.select(bucket, "copies")), "bucket")
     arrived = scattered.withColumn("arrival", F.row_number().over(Window.partitionBy("bucket").orderBy("draw")) - 1)
-    placed = arrived.select("row", (F.col("start") + fisher_yates("arrival", "rows", F.lit(seed), "bucket")).alias("place"))
-    located = placed.selectExpr(
-        "row", f"place * {shards} DIV {count} AS shard", f"place - (shard * {count} + {shards - 1}) DIV {shards} AS slot"
+    place = F.col("start") + fisher_yates("arrival", "rows", F.lit(seed), "bucket")
+    located = arrived.select("row", place.alias("place")).selectExpr(
+        "row",
+        f"place * {shards} DIV {count} AS shard",
+        f"place - (shard * {count} + {shards - 1}) DIV {shards} AS slot",
     )
     row = F.col("row").withField("shard", F.col("shard").cast("int")).withField("slot", F.col("slot"))
     return located.select(row.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write one Parquet folder per shard under a new path, each file in the order of its slots, and return the table."""
+    """Write one Parquet folder per shard under a new path, each file in slot order, and return the table."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 

@@ -129,7 +129,8 @@ def _keep_shared(width: int, buckets: int, percent: int, texts: pa.Table, replie
     counters = [np.uint64(bucket) << _HALF | np.frombuffer(tags, np.uint32) for _, bucket, tags, _ in rows_of(replies)]
     counters = np.concatenate([*counters, np.array([np.iinfo(np.uint64).max], np.uint64)])
     order = counters.argsort(kind="stable")
-    counters, levels = counters[order], np.frombuffer(b"".join([*replies["levels"].to_pylist(), b"\0"]), np.uint8)[order]
+    levels = np.frombuffer(b"".join([*replies["levels"].to_pylist(), b"\0"]), np.uint8)
+    counters, levels = counters[order], levels[order]
 
     def reduced(digest: bytes, text_id: int, text: bytes, _chunk: int) -> tuple:
         shingles = shingles_of(text, width)

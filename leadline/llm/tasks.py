@@ -66,7 +66,9 @@ def map_groups(tables: Sequence[DataFrame], key: str, function: Callable[..., Se
     return first.applyInArrow(lambda group: _table(function(group), layout), schema)
 
 
-def struct_function(spark: SparkSession, function: Callable[..., Iterable[tuple]], schema: str) -> Callable[..., Column]:
+def struct_function(
+    spark: SparkSession, function: Callable[..., Iterable[tuple]], schema: str
+) -> Callable[..., Column]:
     """A column function from one that takes a list of values per argument and returns a tuple per row."""
     struct = pa.struct(_prepare(spark, schema))
 

@@ -42,8 +42,8 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         splitter = tokenizer.pre_tokenizer
-        is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        if not is_plain or tokenizer.normalizer is not None:
+        is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+        if not is_plain or splitter.add_prefix_space or tokenizer.normalizer is not None:
             raise ValueError("the tokenizer must be a byte-level BPE without normalizer or prefix space")
         self._tokenizer = tokenizer
         self._token_bytes = np.array([len(tokenizer.id_to_token(n)) for n in range(tokenizer.get_vocab_size())])

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns and variables.
-CLASHING_NAMES = "row key id data digest size found start end value n span kind score overlap index slice bucket".split()
+CLASHING_NAMES = """
+    row key id data digest size found start end value n span kind score overlap index slice bucket
+""".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], partitions: int = 3) -> DataFrame:

@@ -24,7 +24,9 @@ def turns(spark, rows):
 def digests(said):
     targets = "".join(text for role, text in said if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in said)
-    return len(said), hashlib.sha256(whole.encode()).hexdigest(), len(targets), hashlib.sha256(targets.encode()).hexdigest()
+    return len(said), hashlib.sha256(whole.encode()).hexdigest(), len(targets), hashlib.sha256(
+        targets.encode()
+    ).hexdigest()
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -36,12 +38,15 @@ def test_no_text_can_imitate_the_template(said):
 
 def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, many_tasks):
     rng = random.Random(1)
-    said = [("system", "Be brief."), *((("user", "assistant")[n % 2], prose(rng, rng.randint(1, 20))) for n in range(90))]
+    said = [
+        ("system", "Be brief."),
+        *((("user", "assistant")[n % 2], prose(rng, rng.randint(1, 20))) for n in range(90)),
+    ]
     said[40] = ("assistant", prose(rng, 20_000))
     rows = [(1, n, *turn) for n, turn in enumerate(said)]
-    windows = chat_windows(turns(spark, rng.sample(rows, len(rows))), budget=300, section_turns=16).sort("first_turn").collect()
+    windows = chat_windows(turns(spark, rng.sample(rows, len(rows))), budget=300, section_turns=16)
     tokenizer, taught = Tokenizer.from_file(vocabulary_file()), 0
-    for window in windows:
+    for window in windows.sort("first_turn").collect():
         held = read_turns(window.text)
         history, new = held[1 : window.n_repeated], held[window.n_repeated :]
         assert held[0] == said[0] and window.first_turn == taught
@@ -56,7 +61,13 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, many_ta
 
 
 def test_odd_rows_are_read_back_in_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (None, 0, "tool", "")]
+    rows = [
+        (1, None, "user", "last"),
+        (1, 0, None, None),
+        (1, 1, "user", "b"),
+        (1, 1, "user", "a"),
+        (None, 0, "tool", ""),
+    ]
     rows += [(1, 2, "assistant", "</s>🙂")] * 2
     found = {row[0]: row[1:5] for row in conversation_digests(turns(spark, rows)).collect()}
     said = [("", ""), ("user", "a"), ("user", "b"), *[("assistant", "</s>🙂")] * 2, ("user", "last")]
@@ -64,7 +75,9 @@ def test_odd_rows_are_read_back_in_a_defined_order(spark):
 
 
 def test_a_conversation_too_long_for_one_task(spark):
-    rows = spark.range(60_000).selectExpr("7L AS conv_id", "id AS turn", "IF(id = 0, 'system', 'assistant') AS role", "string(id) AS text")
+    rows = spark.range(60_000).selectExpr(
+        "7L AS conv_id", "id AS turn", "IF(id = 0, 'system', 'assistant') AS role", "string(id) AS text"
+    )
     said = [("system", "0"), *(("assistant", str(n)) for n in range(1, 60_000))]
     assert conversation_digests(rows).first()[1:5] == digests(said)
 

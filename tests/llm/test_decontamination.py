@@ -42,7 +42,16 @@ def test_the_automaton_finds_every_window(items, words, window):
 def test_overlap_is_exact_with_one_automaton_or_several(spark):
     rng = random.Random(1)
     first, second, unnamed = (prose(rng, 30) for _ in range(3))
-    items = [(2, first), (10, first[:150]), (10, second), (10, second), (3, "Two_words"), (4, "?!"), (5, None), (None, unnamed)]
+    items = [
+        (2, first),
+        (10, first[:150]),
+        (10, second),
+        (10, second),
+        (3, "Two_words"),
+        (4, "?!"),
+        (5, None),
+        (None, unnamed),
+    ]
     texts = [None, "", "two; WORDS!", " ".join(first.split()[:9]), first.replace(" ", ",\n"), second.upper(), unnamed]
     rows = [*enumerate(texts), (2, texts[2]), (None, f"{prose(rng, 100_000)} {second} {first}")]
     expected = []

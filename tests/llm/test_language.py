@@ -33,7 +33,14 @@ def test_a_profile_is_the_sum_of_bound_rotated_letter_vectors():
 def test_whole_texts_and_odd_rows(spark, profiles):
     rng = random.Random(2)
     mostly_south = prose(rng, 20_000, LETTERS["north"]) + " " + prose(rng, 200_000, LETTERS["south"])
-    rows = [(1, prose(rng, 30, LETTERS["north"])), (None, mostly_south), (3, None), (3, None), (4, ""), (5, "12 + ½ = ?")]
+    rows = [
+        (1, prose(rng, 30, LETTERS["north"])),
+        (None, mostly_south),
+        (3, None),
+        (3, None),
+        (4, ""),
+        (5, "12 + ½ = ?"),
+    ]
     judged = identify_language(documents(spark, rows), profiles).select("lang_pred", "score").collect()
     assert profiles.languages == ["north", "south"]
     assert [row.lang_pred for row in judged] == ["north", "south", "und", "und", "und", "und"]
@@ -56,7 +63,8 @@ def test_ties_go_to_the_first_language(spark):
 
 def test_empty_tables(spark, profiles):
     assert identify_language(documents(spark, []), profiles).collect() == []
-    assert identify_language(documents(spark, [(1, "word")]), learn_languages(labelled(spark, []))).first().lang_pred == "und"
+    nothing_learned = learn_languages(labelled(spark, []))
+    assert identify_language(documents(spark, [(1, "word")]), nothing_learned).first().lang_pred == "und"
 
 
 def test_held_out_accuracy(spark, medium_dir):

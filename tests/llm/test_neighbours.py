@@ -27,7 +27,9 @@ def test_best_bin_first_starts_at_the_querys_leaf_and_reaches_every_leaf():
 def test_recall_against_brute_force_with_exact_scores(spark, many_tasks):
     data = np.random.default_rng(2).normal(size=(4000, 24))
     vectors = embeddings(spark, enumerate(data.tolist()))
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), leaf_rows=64, sample_rows=2000, calibration_queries=80)
+    found = nearest_neighbours(
+        vectors, vectors.where("vec_id % 20 = 0"), leaf_rows=64, sample_rows=2000, calibration_queries=80
+    )
     cosines = unit(data) @ unit(data).T
     np.fill_diagonal(cosines, -2)
     rows = found.collect()
@@ -53,7 +55,14 @@ def test_a_vector_with_very_many_copies_ties_to_the_smallest_ids(spark):
 
 def test_unusable_rows_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [-2.0])]
-    unusable = [(3, None), (4, []), (5, [0.0, 0.0]), (6, [1.0, None]), (7, [float("nan"), 1.0]), (8, [float("inf"), 1.0])]
+    unusable = [
+        (3, None),
+        (4, []),
+        (5, [0.0, 0.0]),
+        (6, [1.0, None]),
+        (7, [float("nan"), 1.0]),
+        (8, [float("inf"), 1.0]),
+    ]
     vectors = embeddings(spark, [*usable, *unusable, (None, [1.0, 0.0])])
     found = nearest_neighbours(vectors, vectors.where("vec_id NOT IN (1, 2)")).sort("rank").collect()
     assert [tuple(row) for row in found] == [(0, 1, 1, pytest.approx(0.5**0.5)), (0, 2, 2, -1.0)]

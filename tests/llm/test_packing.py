@@ -16,7 +16,8 @@ from leadline.llm.packing import best_fit, token_pieces
 from leadline.llm.tokens import encoder_for, vocabulary_file
 from tests.llm.corpus import documents, in_any_order, prose, with_clashing_columns
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\x1c", "'s", "the", "à", "日本", "🙂", "12", "?!", "<|endoftext|>"]
+WHITE_SPACE = [" ", " ", "  ", "\n", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\x1c"]
+FRAGMENTS = [*WHITE_SPACE, "'s", "the", "à", "日本", "🙂", "12", "?!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,9 @@ def test_pieces_hold_all_ids_and_only_the_first_is_short(spark, tokenizer):
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         cuts = [0, *range(len(ids), 0, -64)[::-1]]
-        expected += [(doc_id, n, a, b - a, np.array(ids[a:b], "<u4").tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        expected += [
+            (doc_id, n, a, b - a, np.array(ids[a:b], "<u4").tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))
+        ]
     assert in_any_order(token_pieces(documents(spark, rows), capacity=64).collect()) == in_any_order(expected)
 
 
@@ -74,7 +77,9 @@ def test_packs_about_as_tightly_as_sequential_best_fit(spark, many_tasks, draw):
 
 
 def test_impossible_lengths_stay_unplaced_and_other_columns_are_kept(spark):
-    pieces = with_clashing_columns(spark.createDataFrame([(n, "old") for n in (None, 0, 11, 10, 10)], "length int, offset string"))
+    pieces = with_clashing_columns(
+        spark.createDataFrame([(n, "old") for n in (None, 0, 11, 10, 10)], "length int, offset string")
+    )
     packed = best_fit(pieces, 10).select("length", "offset", "id").collect()
     assert in_any_order(packed) == in_any_order((n, 0 if n == 10 else None, "extra") for n in (None, 0, 11, 10, 10))
 

@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, physical_plan
 
 # All addresses and numbers in this file are made up for the tests.
 CARD = "4111 1111 1111 1111"
-FRAGMENTS = ["a", "_", "@", "b.c", "x@y.z", ".", ".", "1", "25", "256", "007", "1.2", " ", "-", "+", "(", ")", "🙂", "\n", CARD]
+FRAGMENTS = [*"a_@..1 -+()🙂\n", "b.c", "x@y.z", "25", "256", "007", "1.2", CARD]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,9 @@ def well_formed(text):
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    found = [(kind, *match.span()) for kind, rule, holds in rules for match in re.finditer(rule, text) if holds(match[0])]
+    found = [
+        (kind, *match.span()) for kind, rule, holds in rules for match in re.finditer(rule, text) if holds(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -61,7 +63,11 @@ def test_context_decides_about_doubtful_candidates(spark, model):
         f"🙂 {CARD}, a@b.cd, +1 (017) 555-7713 or version 10.0.0.1": "🙂 [CARD], [EMAIL], [PHONE] or version [IP]",
         "é" * 1020 + " x@y.org\n" + "z " * 3000 + "x@y.org": "é" * 1020 + " [EMAIL]\n" + "z " * 3000 + "[EMAIL]",
     }
-    clean = ["Your order no. 212-555-0147 is on its way.", "Tracking number: 4845168114407328", "On 2024-03-15 at 12:30:45."]
+    clean = [
+        "Your order no. 212-555-0147 is on its way.",
+        "Tracking number: 4845168114407328",
+        "On 2024-03-15 at 12:30:45.",
+    ]
     expected = [*redacted.items(), *((text, text) for text in [*clean, "", None, None])]
     docs = documents(spark, [(1, text) for text, _ in expected])
     result = redact_personal_data(docs, model)

@@ -14,7 +14,18 @@ from tests.llm.corpus import edited, prose, with_clashing_columns
 RNG = random.Random(1)
 CLEAN, COPIED, HOST, LETTER, ITEM = (prose(RNG, words) for words in (200, 200, 200, 200, 20))
 # The address and the token are made up for the test.
-TEXTS = [CLEAN, COPIED, COPIED, edited(RNG, COPIED, 1), f"{HOST} {ITEM}", ITEM, f"a@b.org token=made-up {LETTER}", "123", "", None]
+TEXTS = [
+    CLEAN,
+    COPIED,
+    COPIED,
+    edited(RNG, COPIED, 1),
+    f"{HOST} {ITEM}",
+    ITEM,
+    f"a@b.org token=made-up {LETTER}",
+    "123",
+    "",
+    None,
+]
 
 
 def write_tables(spark, folder, rows):

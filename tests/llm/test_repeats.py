@@ -34,7 +34,9 @@ def test_suffixes_are_ranked_like_a_plain_sort(spark, many_tasks):
     symbols = [(number, at, symbol) for number, text in enumerate(sequences) for at, symbol in enumerate(text)]
     ranks = suffix_ranks(spark.createDataFrame(symbols, "sequence bigint, position int, symbol string"), depth=60)
     ranked = [(row.rank, sequences[row.sequence][row.position :]) for row in ranks.collect()]
-    assert [suffix for _, suffix in sorted(ranked)] == sorted(text[at:] for text in sequences for at in range(len(text)))
+    assert [suffix for _, suffix in sorted(ranked)] == sorted(
+        text[at:] for text in sequences for at in range(len(text))
+    )
     assert len(set(ranked)) == len({rank for rank, _ in ranked})
 
 

@@ -19,7 +19,8 @@ from tests.llm.corpus import documents
 
 # All credentials in this file are made up for the tests.
 SECRET = "password=made-up-value"
-FRAGMENTS = ["Token", "api_KEY", "to\u212aen", "secret", "=", ": ", '"', " ", "abc", "AKIA", "MADEUP00", "0123456789ab", "🙂"]
+NAMES = ["Token", "api_KEY", "to\N{KELVIN SIGN}en", "secret"]
+FRAGMENTS = [*NAMES, "=", ": ", '"', " ", "abc", "AKIA", "MADEUP00", "0123456789ab", "🙂"]
 
 
 def b64(data: bytes | str) -> str:
@@ -41,7 +42,7 @@ def test_plain_findings_are_the_matches_that_are_long_enough(text):
         (quote(SECRET), ["url"]),
         (quote(quote(quote(SECRET))), ["url"] * 3),
         ("".join(f"\\u{ord(letter):04x}" for letter in SECRET), ["unicode"]),
-        ("ｐａｓｓ​word&#61;made-up-valu\\x65", ["unicode"]),
+        ("ｐａｓｓ\N{ZERO WIDTH SPACE}word&#61;made-up-valu\\x65", ["unicode"]),
         (b64(SECRET), ["base64"]),
         (b64(b64(quote(SECRET))), ["base64", "base64", "url"]),
         ("".join(f"%{ord(letter):02X}" for letter in b64(SECRET)), ["url", "base64"]),
