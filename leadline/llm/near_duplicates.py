@@ -86,12 +86,13 @@ def similarity_classes(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep of each of the ``similarity_classes`` the row with the smallest id, with all its columns.
 
-    Of rows that are equal in id and text, one stays.
+    Of rows that are equal in id and text, the one whose other columns come first as text stays.
     """
     classes = similarity_classes(docs, shingle_words, percent)
     chosen = classes.where("is_representative").selectExpr("struct(doc_id, digest) AS key").distinct()
     keyed = docs.select(F.struct("doc_id", text_digest().alias("digest")).alias("key"), F.struct("*").alias("row"))
-    return keyed.groupBy("key").agg(F.first("row").alias("row")).join(chosen, "key", "left_semi").select("row.*")
+    first = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    return keyed.groupBy("key").agg(first).join(chosen, "key", "left_semi").select("row.*")
 
 
 @dataclass(frozen=True)

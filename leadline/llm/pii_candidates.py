@@ -42,7 +42,7 @@ _CONTEXT_CHARACTERS = 24
 
 # Words that announce personal data, and words that announce other numbers; in English, German, French and Spanish.
 _PERSONAL_CUES = (
-    "account address appel call card carte cell client contact cuenta fax from handy host iban ip karte konto llam "
+    "account address appel call card carte cell client contact cuenta fax from handy host iban ip karte konto llama "
     "login mail mastercard mobil movil paid pay phone reach security ssn tarjeta tel transfer visa"
 ).split()
 _TECHNICAL_CUES = (
@@ -52,7 +52,9 @@ _TECHNICAL_CUES = (
 
 
 def _ends_with_cue(cues: list[str]) -> str:
-    return "before RLIKE " + literal(rf"(?i)\b(?:{'|'.join(cues)})\w{{0,5}}\W*(?:\pL+\W+){{0,2}}$")
+    """A cue is among the last three words. Long cues may have an ending; short ones would then match too much."""
+    words = "|".join(rf"{cue}\w{{0,6}}" if len(cue) > 4 else cue for cue in cues)
+    return "before RLIKE " + literal(rf"(?i)\b(?:{words})\b\W*(?:\pL+\W+){{0,2}}$")
 
 
 _FEATURES = {
