@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import zstandard
 
@@ -95,7 +96,9 @@ def _unwrap(layer: Layer) -> Iterator[Layer]:
     yield from _unescaped(layer, "unicode", _UNICODE_ESCAPE, _plain_character)
     for run in _BASE64.finditer(layer.text):
         lines = list(_BASE64_LINE.finditer(layer.text, *run.span()))
-        yield _from_base64(layer, lines, run.end())
+        # A path or a prefix may run into the encoded part, so unless this is a word every alignment is tried.
+        for skipped in range(1 if run[0].isalpha() and run[0][1:].islower() else 4):
+            yield _from_base64(layer, lines, run.end(), skipped)
         if len(lines) > 1:
             yield from (_from_base64(layer, [line], line.end()) for line in _unwrapped(lines))
 
@@ -135,12 +138,10 @@ def _unwrapped(lines: list[re.Match]) -> list[re.Match]:
     return []
 
 
-def _from_base64(layer: Layer, lines: list[re.Match], padded_end: int) -> Layer:
-    digits = "".join(line[0] for line in lines).translate(_STANDARD_ALPHABET)
+def _from_base64(layer: Layer, lines: list[re.Match], padded_end: int, skipped: int = 0) -> Layer:
+    digits = "".join(line[0] for line in lines)[skipped:].translate(_STANDARD_ALPHABET)
     data = binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
-    firsts = [0]
-    for line in lines[:-1]:
-        firsts.append(firsts[-1] + len(line[0]))
+    firsts = list(accumulate((len(line[0]) for line in lines[:-1]), initial=-skipped))
 
     def place(digit: int) -> int:
         number = bisect_right(firsts, digit) - 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -20,6 +21,7 @@ from leadline.sources.scratch import materialize, scratch_folder
 PORTION_BYTES = 2 << 20
 
 _ARCHIVE = "leadline-modules.zip"
+_SHIPPING = threading.Lock()
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -105,7 +107,8 @@ def _table(columns: Sequence, layout: pa.Schema) -> pa.Table:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _ship_library(spark)
+    with _SHIPPING:
+        _ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

@@ -32,7 +32,8 @@ def b64(data: bytes | str) -> str:
 def test_plain_findings_are_the_matches_that_are_long_enough(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
-    expected = {(kind, *match.span()) for kind, rule, size in rules for match in re.finditer(rule, text) if len(match[1]) >= size}
+    matches = [(kind, match, size) for kind, rule, size in rules for match in re.finditer(rule, text)]
+    expected = {(kind, *match.span()) for kind, match, size in matches if len(match[1]) >= size}
     assert {finding[:3] for finding in secrets_in(text) if not finding[3]} == expected
 
 
@@ -67,6 +68,11 @@ def test_only_the_secrets_part_of_a_base64_run_is_reported():
     assert secrets_in(b64(f"{' ' * 30}token=made-up-1{' ' * 30}")) == [("assign", 40, 60, ["base64"])]
 
 
+@pytest.mark.parametrize("prefix", ["https://example.org/p/", "sig-", "id_", "x"])
+def test_base64_is_found_after_any_prefix(prefix):
+    assert secrets_in(prefix + b64(SECRET)) == [("assign", len(prefix), len(prefix + b64(SECRET)), ["base64"])]
+
+
 def test_a_cycle_of_layers_ends(monkeypatch):
     def mirrored(layer):
         yield decoding.Layer(layer.text[::-1], "mirror", layer, lambda start, end: (start, end))

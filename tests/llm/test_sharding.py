@@ -14,7 +14,9 @@ ROWS = [*((n, f"text {n}") for n in range(1000)), (None, None), (1, ""), (5, "te
 
 def assert_even_and_gapless(rows, shards):
     sizes = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in range(shards) for slot in range(sizes[n])]
+    assert sorted((row.shard, row.slot) for row in rows) == [
+        (n, slot) for n in range(shards) for slot in range(sizes[n])
+    ]
     assert max(sizes.values()) - min(sizes[n] for n in range(shards)) <= 1
 
 
@@ -30,7 +32,9 @@ def test_following_one_item_equals_swapping_the_whole_array(spark):
 
 def test_every_row_gets_one_slot_whatever_the_partitioning(spark, many_tasks):
     def places(partitions, seed):
-        return shuffled_shards(documents(spark, ROWS, partitions), 24, seed).select("doc_id", "text", "shard", "slot").collect()
+        return shuffled_shards(documents(spark, ROWS, partitions), 24, seed).select(
+            "doc_id", "text", "shard", "slot"
+        ).collect()
 
     sharded = places(3, seed=0)
     assert_even_and_gapless(sharded, 24)
