@@ -11,6 +11,7 @@ A part whose pile of upserts has grown is folded into one copy; the other parts
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import cached_property
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,6 +119,7 @@ class KeyedTable:
             self._parts_by_version[version] = parts
         return {part: f"{version.path}/{_PART_FOLDER}{part}" for part in self._parts_by_version[version]}
 
+    @cached_property
     def _part_count(self) -> int:
         folder = Folder(self.spark, f"{self._versions.folder}/layout")
         if not folder.names():
@@ -125,7 +127,7 @@ class KeyedTable:
         return int(folder.names()[0].removeprefix(_PARTS_MARKER))
 
     def _part(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self._part_count()))
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self._part_count))
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         schema = f"{self.schema}, _version int"
@@ -138,7 +140,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         """Each part is written by its share of the session's tasks, so that no part depends on a single one."""
-        writer = F.pmod(F.hash(*self.keys), F.lit(max(shuffle_tasks(self.spark) // self._part_count(), 1)))
+        writer = F.pmod(F.hash(*self.keys), F.lit(max(shuffle_tasks(self.spark) // self._part_count, 1)))
         placed = rows.withColumns({"_version": F.lit(len(self._versions.finished()) + 1), "_part": self._part()})
         ordered = placed.repartition("_part", writer).sortWithinPartitions("_part", *self.keys)
         with self._versions.writing(label) as path:
