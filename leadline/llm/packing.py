@@ -71,7 +71,11 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """
     stored = store(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")), "pieces")
     state = stored.where(F.col("row.length").between(1, capacity)).selectExpr(
-        f"{_WAITING} AS kind", "bigint(row.length) AS size", "id", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset"
+        f"{_WAITING} AS kind",
+        "bigint(row.length) AS size",
+        "id",
+        "bigint(NULL) AS sequence_id",
+        "bigint(NULL) AS offset",
     )
     placed, opened = [], 0
     while True:
@@ -125,7 +129,8 @@ def _next_round(state: DataFrame, runs: list[Row], fresh: range, capacity: int)
     # Each piece is placed, and the last one of a sequence also leaves the new gap.
     changed = matched.selectExpr(
         f"""stack(2, {_PLACED}, size, id, sequence_id, {capacity} - rest - size,
-                     {_GAP}, IF(next IS NULL, rest, 0), sequence_id, NULL, NULL) AS (kind, size, id, sequence_id, offset)"""
+                     {_GAP}, IF(next IS NULL, rest, 0), sequence_id, NULL, NULL)
+            AS (kind, size, id, sequence_id, offset)"""
     )
     return changed.union(rows.where("top < floor").select(*changed.columns)).where(F.col("size") >= min(sizes))
 

@@ -1,10 +1,7 @@
 """Removing every long string that occurs more than once in a corpus, with a suffix array.
 
 A suffix array of all bytes would be many times the corpus. This one is sparse, yet the result is exact.
-Each window of ``min_bytes`` has an anchor, the place in its first half whose next 8 bytes hash lowest.
-Equal windows have their anchors at the same distance from their start, so it is enough to sort the
-suffixes at anchors. The half window after an anchor is its symbol. It also decides where the next anchor
-lies, so sorting sequences of symbols sorts these suffixes by their bytes.
+It holds only the suffixes at ``anchors``, and every window of ``min_bytes`` has one of those.
 
 1. Windows whose symbol occurs once in the corpus cannot repeat. The rest form segments.
 2. The difference-cover algorithm sorts the suffixes of the segments.
@@ -16,7 +13,6 @@ lies, so sorting sequences of symbols sorts these suffixes by their bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from leadline.llm import spans
+from leadline.llm.anchors import Anchoring
 from leadline.llm.slices import numbered
 from leadline.llm.suffix_array import SUFFIX, suffix_ranks
 from leadline.llm.tasks import columns_of, flat_map, map_groups, rows_of, store
@@ -34,11 +31,10 @@ from leadline.operators.lookups import Lookup, attach, keep_matches
 # How many neighbouring suffixes a task compares at once, which bounds its memory.
 SUFFIXES_PER_BLOCK = 4096
 
-_HASHED_BYTES = 8
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-_LOW_HALF = np.uint64(0xFFFFFFFF)
 # Ids may be null or repeated, so a document is known by a 128-bit hash of its id and text.
 _DOCUMENT = ("key_a", "key_b")
+_HASHES = "key_a bigint, key_b bigint, hashes array<bigint>"
+_SYMBOLS = "sequence bigint, position int, symbol binary"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, suffixes_per_block: int = SUFFIXES_PER_BLOCK) -> DataFrame:
@@ -51,15 +47,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, suffixes_per_block: in
     A null text is empty, and texts shorter than ``min_bytes`` stay whole. Ids may be null or repeated;
     repeated rows are copies of each other. Other columns are ignored, and no rows give no rows.
     """
-    if min_bytes < 2 * _HASHED_BYTES:
-        raise ValueError(f"min_bytes must be at least {2 * _HASHED_BYTES}")
-    shape = _Shape(min_bytes)
+    shape = Anchoring(min_bytes)
     texts = docs.selectExpr("doc_id", "CAST(coalesce(text, '') AS binary) AS data").selectExpr(
         "*", "xxhash64(0, doc_id, data) AS key_a", "xxhash64(1, doc_id, data) AS key_b"
     )
     segments = _segments(texts, shape)
     indexed = segments.where("data IS NOT NULL")
-    symbols = flat_map(indexed.select("sequence", "data"), shape.symbols, "sequence bigint, position int, symbol binary")
+    symbols = flat_map(indexed.select("sequence", "data"), shape.symbols, _SYMBOLS)
     ranks = suffix_ranks(store(symbols, "symbols"), depth=segments.agg(F.max("depth")).first()[0] or 1)
     found = _matches(indexed, ranks, shape, suffixes_per_block).unionByName(
         segments.where("data IS NULL").select(*_DOCUMENT, "start", "end")
@@ -70,71 +64,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, suffixes_per_block: in
     return flat_map(cut, _cut, f"doc_id {id_type}, n_bytes bigint, removed {spans.SPANS_TYPE}, kept binary")
 
 
-@dataclass(frozen=True)
-class _Shape:
-    """Anchors and symbols for windows of a given length."""
-
-    window: int
-
-    @property
-    def reach(self) -> int:
-        """Among how many first places of a window its anchor is chosen."""
-        return (self.window + 1 - _HASHED_BYTES) // 2
-
-    @property
-    def symbol_bytes(self) -> int:
-        return self.reach + _HASHED_BYTES
-
-    def anchors(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The anchors of all windows, also of those cut short by the end, and the first window of each."""
-        count = len(data) - _HASHED_BYTES + 1
-        keys = np.full(count + self.reach - 1, np.iinfo(np.uint64).max, np.uint64)
-        hashes = np.ndarray(count, "<u8", data, strides=(1,)) * _MIXER
-        keys[:count] = hashes & ~_LOW_HALF | np.arange(count, dtype=np.uint64)
-        covered = 1
-        while covered < self.reach:
-            step = min(covered, self.reach - covered)
-            keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-        firsts = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1))
-        return (keys[firsts] & _LOW_HALF).astype(np.int64), firsts
-
-    def served(self, data: bytes) -> list[tuple[int, int, int]]:
-        """Each anchor of whole windows, with the starts of the first and the last of them."""
-        windows = len(data) - self.window + 1
-        if windows <= 0:
-            return []
-        anchors, firsts = self.anchors(data)
-        firsts = firsts[firsts < windows]
-        return list(zip(anchors.tolist(), firsts.tolist(), [*(firsts[1:] - 1).tolist(), windows - 1]))
-
-    def sequence(self, data: bytes) -> np.ndarray:
-        """The anchors up to the first whose symbol is cut short by the end, after which nothing is left to compare."""
-        anchors, _ = self.anchors(data)
-        return anchors[: np.searchsorted(anchors, len(data) - self.symbol_bytes, "right") + 1]
-
-    def depth(self, data: bytes) -> int:
-        """The most symbols that it takes to span a window's length."""
-        anchors = self.sequence(data)
-        spanning = np.searchsorted(anchors, anchors + self.window - self.symbol_bytes).clip(max=len(anchors) - 1)
-        return int((spanning - np.arange(len(anchors))).max()) + 1
-
-    def symbols(self, sequence: int, data: bytes) -> Iterator[tuple]:
-        for position, anchor in enumerate(self.sequence(data).tolist()):
-            yield sequence, position, data[anchor : anchor + self.symbol_bytes]
-
-
 def _beside(texts: DataFrame, by_document: DataFrame) -> DataFrame:
     return attach(texts, Lookup(_DOCUMENT, by_document), spread_by=_DOCUMENT)
 
 
-def _segments(texts: DataFrame, shape: _Shape) -> DataFrame:
+def _segments(texts: DataFrame, shape: Anchoring) -> DataFrame:
     """The stretches that may hold a repeated window. Those without ``data`` are already known to be repeated."""
 
     def hash_symbols(key_a: int, key_b: int, data: bytes) -> Iterator[tuple]:
         size = shape.symbol_bytes
         yield key_a, key_b, [xxh3_64_intdigest(data[at : at + size]) >> 1 for at, _, _ in shape.served(data)]
 
-    hashed = flat_map(texts.select(*_DOCUMENT, "data"), hash_symbols, "key_a bigint, key_b bigint, hashes array<bigint>")
+    hashed = flat_map(texts.select(*_DOCUMENT, "data"), hash_symbols, _HASHES)
     unique = (
         hashed.selectExpr(*_DOCUMENT, "posexplode(hashes) AS (number, hash)")
         .groupBy("hash")
@@ -153,7 +94,7 @@ def _segments(texts: DataFrame, shape: _Shape) -> DataFrame:
     return store(segments.withColumn("sequence", F.monotonically_increasing_id()), "segments")
 
 
-def _segments_of(shape: _Shape, key_a: int, key_b: int, data: bytes, unique: list | None) -> Iterator[tuple]:
+def _segments_of(shape: Anchoring, key_a: int, key_b: int, data: bytes, unique: list | None) -> Iterator[tuple]:
     """Of equal stretches within the text only the first is indexed, so that periodic texts stay small."""
     bitmap, first_seen, repeated = dict(unique or []), {}, set()
     for number, (_, first, last) in enumerate(shape.served(data)):
@@ -169,12 +110,13 @@ def _segments_of(shape: _Shape, key_a: int, key_b: int, data: bytes, unique: lis
         yield key_a, key_b, start, end, segment, shape.depth(segment), len(shape.served(segment))
 
 
-def _matches(segments: DataFrame, ranks: DataFrame, shape: _Shape, block_size: int) -> DataFrame:
+def _matches(segments: DataFrame, ranks: DataFrame, shape: Anchoring, block_size: int) -> DataFrame:
     """The byte ranges of repeated windows."""
 
     def surroundings(key_a: int, key_b: int, start: int, data: bytes, places: list[int]) -> Iterator[tuple]:
         for place, (anchor, first, last) in zip(places, shape.served(data)):
-            yield place, key_a, key_b, start + anchor, anchor - last, anchor - first, data[first : anchor + shape.window]
+            around = data[first : anchor + shape.window]
+            yield place, key_a, key_b, start + anchor, anchor - last, anchor - first, around
 
     serving = ranks.join(segments.select("sequence", "serving"), "sequence").where("position < serving")
     places = (
@@ -188,9 +130,9 @@ def _matches(segments: DataFrame, ranks: DataFrame, shape: _Shape, block_size: i
         "place bigint, key_a bigint, key_b bigint, anchor bigint, nearest bigint, farthest bigint, around binary",
     )
     # The first suffix of a block is also the last of the block before, so that all neighbours meet.
-    blocks = suffixes.selectExpr("*", f"explode(sequence((place - 1) DIV {block_size}, place DIV {block_size})) AS block")
+    block = F.expr(f"explode(sequence((place - 1) DIV {block_size}, place DIV {block_size}))")
     compared = map_groups(
-        [blocks],
+        [suffixes.withColumn("block", block)],
         "block",
         partial(_compare_neighbours, shape),
         "key_a bigint, key_b bigint, start bigint, end bigint, place bigint, fingerprint binary",
@@ -202,7 +144,7 @@ def _matches(segments: DataFrame, ranks: DataFrame, shape: _Shape, block_size: i
     return compared.where("fingerprint IS NULL").unionByName(settled).select(*_DOCUMENT, "start", "end")
 
 
-def _compare_neighbours(shape: _Shape, block: pa.Table) -> Sequence:
+def _compare_neighbours(shape: Anchoring, block: pa.Table) -> Sequence:
     """The repeated range around each anchor, and with a fingerprint the windows whose twin may be in another block.
 
     A window is known by its lead, the distance from its start to its anchor.
@@ -238,7 +180,7 @@ def _compare_neighbours(shape: _Shape, block: pa.Table) -> Sequence:
     return columns_of(results)
 
 
-def _common_bytes(shape: _Shape, surroundings: list[bytes], leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _common_bytes(shape: Anchoring, surroundings: list[bytes], leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many bytes each suffix shares with the next, before their anchors and from them on."""
     width = shape.reach + shape.window + 1
     aligned = (bytes(shape.reach - lead) + around for around, lead in zip(surroundings, leads.tolist()))
