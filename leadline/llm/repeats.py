@@ -3,7 +3,8 @@
 A suffix array of all bytes would be many times the corpus. This one is sparse, yet the result is exact.
 It holds only the suffixes at ``anchors``, and every window of ``min_bytes`` has one of those.
 
-1. Windows whose symbol occurs once in the corpus cannot repeat. The rest form segments.
+1. Windows whose symbol occurs once in the corpus cannot repeat. The rest form segments, and
+   of equal segments one is enough.
 2. The difference-cover algorithm sorts the suffixes of the segments.
 3. Neighbours in that order are compared byte by byte, forwards and backwards from their anchors.
 4. A window that agrees with a neighbour after the anchor but not before it may still have a twin
@@ -27,6 +28,7 @@ from leadline.llm.slices import numbered
 from leadline.llm.suffix_array import SUFFIX, suffix_ranks
 from leadline.llm.tasks import columns_of, flat_map, map_groups, rows_of, store
 from leadline.operators.lookups import Lookup, attach, keep_matches
+from leadline.operators.stacking import stacked
 
 # How many neighbouring suffixes a task compares at once, which bounds its memory.
 SUFFIXES_PER_BLOCK = 4096
@@ -52,11 +54,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, suffixes_per_block: in
         "*", "xxhash64(0, doc_id, data) AS key_a", "xxhash64(1, doc_id, data) AS key_b"
     )
     segments = _segments(texts, shape)
-    indexed = segments.where("data IS NOT NULL")
+    indexed = _one_of_each(segments.where("digest IS NOT NULL"), shape)
     symbols = flat_map(indexed.select("sequence", "data"), shape.symbols, _SYMBOLS)
-    ranks = suffix_ranks(store(symbols, "symbols"), depth=segments.agg(F.max("depth")).first()[0] or 1)
-    found = _matches(indexed, ranks, shape, suffixes_per_block).unionByName(
-        segments.where("data IS NULL").select(*_DOCUMENT, "start", "end")
+    ranks = suffix_ranks(store(symbols, "symbols"), depth=indexed.agg(F.max("depth")).first()[0] or 1)
+    copied = Lookup(["digest"], indexed.where("copies > 1").select("digest"))
+    places = segments.select(*_DOCUMENT, "start", "end", "digest")
+    found = stacked(
+        [
+            _matches(indexed, ranks, shape, suffixes_per_block),
+            keep_matches(places, copied, spread_by=_DOCUMENT),
+            places.where("digest IS NULL"),
+        ]
     )
     by_document = found.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("found"))
     cut = _beside(texts, by_document).select("doc_id", "data", "found")
@@ -76,27 +84,50 @@ def _segments(texts: DataFrame, shape: Anchoring) -> DataFrame:
         yield key_a, key_b, [xxh3_64_intdigest(data[at : at + size]) >> 1 for at, _, _ in shape.served(data)]
 
     hashed = flat_map(texts.select(*_DOCUMENT, "data"), hash_symbols, _HASHES)
+    owner = (*_DOCUMENT, "anchors", "number")
+    # Per document, a bitmap of the anchors whose symbol occurs nowhere else.
     unique = (
-        hashed.selectExpr(*_DOCUMENT, "posexplode(hashes) AS (number, hash)")
+        hashed.selectExpr(*_DOCUMENT, "size(hashes) AS anchors", "hashes")
+        .selectExpr(*_DOCUMENT, "anchors", "posexplode(hashes) AS (number, hash)")
         .groupBy("hash")
-        .agg(F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in (*_DOCUMENT, "number")))
+        .agg(F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in owner))
         .where("occurrences = 1")
-        .groupBy(*_DOCUMENT, F.expr("number DIV 64 AS word"))
+        .groupBy(*_DOCUMENT, "anchors", F.expr("number DIV 64 AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, number % 64)) AS bits"))
         .groupBy(*_DOCUMENT)
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("unique"))
+        .agg(
+            F.collect_list(F.struct("word", "bits")).alias("unique"),
+            F.expr("sum(bit_count(bits)) = max(anchors) AS all_unique"),
+        )
     )
+    suspects = _beside(texts, unique).where(f"length(data) >= {shape.window} AND NOT all_unique <=> true")
     segments = flat_map(
-        _beside(texts, unique).select(*_DOCUMENT, "data", "unique"),
+        suspects.select(*_DOCUMENT, "data", "unique.word", "unique.bits"),
         partial(_segments_of, shape),
-        "key_a bigint, key_b bigint, start bigint, end bigint, data binary, depth int, serving int",
+        "key_a bigint, key_b bigint, start bigint, end bigint, data binary",
     )
-    return store(segments.withColumn("sequence", F.monotonically_increasing_id()), "segments")
+    return store(segments.withColumn("digest", F.unhex(F.sha2("data", 256))), "segments")
 
 
-def _segments_of(shape: Anchoring, key_a: int, key_b: int, data: bytes, unique: list | None) -> Iterator[tuple]:
+def _one_of_each(segments: DataFrame, shape: Anchoring) -> DataFrame:
+    """The different segments, each with its number of ``copies`` and of anchors ``serving`` a window."""
+
+    def with_measures(*segment: object) -> Iterator[tuple]:
+        yield *segment, shape.depth(segment[-1]), len(shape.served(segment[-1]))
+
+    any_copy = F.first(F.struct(*_DOCUMENT, "start", "data")).alias("segment")
+    different = segments.groupBy("digest").agg(F.count("*").alias("copies"), any_copy)
+    measured = flat_map(
+        different.select("digest", "copies", "segment.*"),
+        with_measures,
+        "digest binary, copies bigint, key_a bigint, key_b bigint, start bigint, data binary, depth int, serving int",
+    )
+    return store(measured.withColumn("sequence", F.monotonically_increasing_id()), "sequences")
+
+
+def _segments_of(shape: Anchoring, key_a: int, key_b: int, data: bytes, words: list, bits: list) -> Iterator[tuple]:
     """Of equal stretches within the text only the first is indexed, so that periodic texts stay small."""
-    bitmap, first_seen, repeated = dict(unique or []), {}, set()
+    bitmap, first_seen, repeated = dict(zip(words or (), bits or ())), {}, set()
     for number, (_, first, last) in enumerate(shape.served(data)):
         if not bitmap.get(number >> 6, 0) >> (number & 63) & 1:
             stretch = (first, last + shape.window)
@@ -104,10 +135,9 @@ def _segments_of(shape: Anchoring, key_a: int, key_b: int, data: bytes, unique:
             if earlier != stretch:
                 repeated.update((earlier, stretch))
     for start, end in spans.merged(repeated):
-        yield key_a, key_b, start, end, None, None, None
+        yield key_a, key_b, start, end, None
     for start, end in spans.merged(first_seen.values()):
-        segment = data[start:end]
-        yield key_a, key_b, start, end, segment, shape.depth(segment), len(shape.served(segment))
+        yield key_a, key_b, start, end, data[start:end]
 
 
 def _matches(segments: DataFrame, ranks: DataFrame, shape: Anchoring, block_size: int) -> DataFrame:
