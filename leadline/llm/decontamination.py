@@ -26,7 +26,7 @@ OMISSION = "[…]"
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _NORMALISED = bytes(code if _WORD.match(bytes([code])) else ord(" ") for code in range(256)).lower()
-_OVERLAP = f"n_words bigint, n_hit bigint, hits {spans.SPANS_TYPE}, items array<string>"
+_OVERLAP = f"n_words bigint, n_hit bigint, hits {spans.SPANS_TYPE}, items array<string>, remainder string"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -40,8 +40,8 @@ def find_overlap(
     """Add the struct ``overlap``: which words of each ``text`` lie in a window of a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` of an item's words in a row, or all
-    of a shorter item. The struct has ``n_words``, ``n_hit``, ``hits`` (maximal word ranges) and ``items``
-    (the ids as text, sorted).
+    of a shorter item. The struct has ``n_words``, ``n_hit``, ``hits`` (maximal word ranges), ``items``
+    (the ids as text, sorted) and, if there are hits, ``remainder``, the text with ``OMISSION`` in their place.
 
     Null texts have no words, and items without words match nothing. An item without id hits but is not
     listed; a repeated id is listed once. Every document is judged by itself, and either table may be empty.
@@ -67,9 +67,8 @@ def decontaminate(
     """
     found = find_overlap(docs.select("text", F.struct("*").alias("row")), benchmark, window_words)
     kept = found.where(F.col("overlap.n_hit") <= max_coverage * F.col("overlap.n_words"))
-    omit = struct_function(docs.sparkSession, partial(map, _without_passages), "text string")
-    cleaned = omit(F.when(F.col("overlap.n_hit") > 0, F.col("row.text")), "overlap.hits")["text"]
-    return kept.select(F.col("row").withField("text", F.coalesce(cleaned, "row.text")).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", F.coalesce("overlap.remainder", "row.text"))
+    return kept.select(cleaned.alias("row")).select("row.*")
 
 
 def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
@@ -93,13 +92,12 @@ def _scan(automaton: Broadcast, texts: list[str | None], earlier: list[dict | No
         if known:
             hits, items = hits + spans.from_structs(known["hits"]), items.union(known["items"])
         hits = spans.merged(hits)
-        yield len(words), sum(end - start for start, end in hits), hits, sorted(items - {None})
+        remainder = _without_passages(text, hits) if hits else None
+        yield len(words), sum(end - start for start, end in hits), hits, sorted(items - {None}), remainder
 
 
-def _without_passages(text: str | None, hits: list[dict]) -> tuple[str | None]:
-    if text is None:
-        return (None,)
+def _without_passages(text: str, hits: list[spans.Span]) -> str:
     data = text.encode()
     words = [word.span() for word in _WORD.finditer(data)]
-    passages = [(words[start][0], words[end - 1][1]) for start, end in spans.from_structs(hits)]
-    return (OMISSION.encode().join(spans.outside(data, passages)).decode(),)
+    passages = [(words[start][0], words[end - 1][1]) for start, end in hits]
+    return OMISSION.encode().join(spans.outside(data, passages)).decode()

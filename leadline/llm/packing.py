@@ -31,8 +31,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 _GAP, _WAITING, _PLACED = 0, 1, 2
-# The more text is encoded at once, the more often its words repeat.
-_ENCODED_BYTES = 16 << 20
+# The more text is encoded at once, the more often its words repeat, but it takes twenty times its size in memory.
+_ENCODED_BYTES = 4 << 20
 
 
 def token_pieces(

@@ -45,6 +45,7 @@ def map_partitions(
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if len(batch)):
             yield from _table(columns, layout).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(task, schema)
 

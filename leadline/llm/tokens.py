@@ -59,16 +59,22 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = _strings(data, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
+        # Workers live as long as their executor, and Arrow would keep the memory of their largest step.
+        pa.default_memory_pool().release_unused()
         return pa.LargeListArray.from_arrays(ids.offsets.take(cuts.searchsorted(bounds)), ids.values)
 
     def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        # The remembered words are looked up among the present ones, which makes for the smaller hash table.
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        known_ids, new_ids = self._ids.filter(places.is_valid()), self._encode_words(words.take(new))
         if self._words.nbytes + self._ids.nbytes < _MEMORY_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate((known, new))] = np.arange(len(words))
+        return pa.concat_arrays([known_ids, new_ids]).take(order)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words as one text, and tell their ids apart again by the bytes that these stand for."""
