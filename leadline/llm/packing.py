@@ -94,12 +94,22 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def _sequences_needed(runs: list[Row], capacity: int) -> int:
-    """Room for the largest pieces that fit in no gap. Smaller ones wait for the gaps that these will leave."""
-    longest = max(run.size for run in runs if run.kind == _WAITING)
+    """Room for the largest pieces that will find no gap. Smaller ones wait for the gaps that these will leave.
+
+    A gap that a piece misses goes to one at least as large. So a piece of more than half the widest gap
+    would not fit later either.
+    """
+    sweep = _sweep(runs, max(run.size for run in runs if run.kind == _WAITING)).to_pylist()
+    left_over = [
+        (run.size, count)
+        for run, at in zip(runs, sweep)
+        if run.kind == _WAITING and (count := run.rows - (at["depth"] - at["floor"])) > 0
+    ]
+    longest = max(left_over, default=[capacity])[0]
     widest_gap = max((run.size for run in runs if run.kind == _GAP), default=0)
-    floor = max(widest_gap, min(capacity // (capacity // longest + 1), 3 * longest // 4))
-    homeless = [run for run in runs if run.kind == _WAITING and run.size > floor]
-    return math.ceil(sum(Fraction(run.rows, capacity // run.size) for run in homeless))
+    per_sequence = capacity // longest
+    too_short = max(widest_gap // 2, capacity // (per_sequence + 1) if per_sequence < 4 else 3 * longest // 4)
+    return math.ceil(sum(Fraction(count, capacity // size) for size, count in left_over if size > too_short))
 
 
 def _next_round(state: DataFrame, runs: list[Row], fresh: range, capacity: int) -> DataFrame:
