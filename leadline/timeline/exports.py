@@ -65,7 +65,8 @@ def line_results(timeline: Timeline) -> DataFrame:
         "lead_time": "stage.lead_time",
         "dependencies": f"transform(filter(stage.waits_for, entry -> entry.applies), entry -> {dependency})",
     }
-    result |= {name: f"IF({fault} IS NULL, {result[name]}, NULL)" for name in ("target_ts", "final_ts", "delay_days")}
+    is_sound = f"stage.fault IS NULL AND (stage.target IS NULL OR {_is_on_calendar('stage.target')})"
+    result |= {name: f"IF({is_sound}, {result[name]}, NULL)" for name in ("target_ts", "final_ts", "delay_days")}
     return timeline.facts(IDENTITY, details).selectExpr(
         *carried(IDENTITY),
         f"get(array_compact(transform(stages, stage -> {fault})), 0) AS error",
