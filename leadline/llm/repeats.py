@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, suffixes_per_block: in
     segments = _segments(texts, shape)
     indexed = _one_of_each(segments.where("digest IS NOT NULL"), shape)
     symbols = flat_map(indexed.select("sequence", "data"), shape.symbols, _SYMBOLS)
-    ranks = suffix_ranks(store(symbols, "symbols"), depth=indexed.agg(F.max("depth")).first()[0] or 1)
+    ranks = suffix_ranks(store(symbols, "symbols"), indexed.select("sequence", "depth"))
     copied = Lookup(["digest"], indexed.where("copies > 1").select("digest"))
     places = segments.select(*_DOCUMENT, "start", "end", "digest")
     found = stacked(

@@ -35,24 +35,30 @@ _NAMES = (
 _COUNTS = "sequence bigint, position int, slice int, pairing int, leads boolean, before bigint"
 
 
-def suffix_ranks(symbols: DataFrame, depth: int) -> DataFrame:
-    """Give each suffix its ``rank``, from 1. Suffixes that agree on ``depth`` symbols may tie or be in any order.
+def suffix_ranks(symbols: DataFrame, depths: DataFrame) -> DataFrame:
+    """Give each suffix its ``rank``, from 1.
 
     ``symbols`` has ``sequence``, ``position`` (from 0, without gaps) and a ``symbol`` that is not null.
     A suffix ends with its sequence and comes before the longer ones that start like it.
+
+    ``depths`` tells for each ``sequence`` the ``depth``, in symbols, to which its suffixes matter. Two suffixes
+    that agree as far as either matters may tie or be in any order. Only deeper sequences enter a recursion.
     """
     names, all_differ = _named(symbols, ["symbol"])
-    shares = names if all_differ else _rank_shares(names, 1, depth)
+    shares = names if all_differ else _rank_shares(names, 1, depths)
     return shares.groupBy(*SUFFIX).agg(F.sum("rank").alias("rank"))
 
 
-def _rank_shares(names: DataFrame, stride: int, depth: int) -> DataFrame:
+def _rank_shares(names: DataFrame, stride: int, depths: DataFrame) -> DataFrame:
     """Rows whose ``rank`` adds up, per suffix, to its rank from 1."""
     symbols = names.withColumnRenamed("rank", "symbol")
     triples = symbols.withColumns({"second": _ahead("symbol", 1, stride), "third": _ahead("symbol", 2, stride)})
     sample, all_differ = _named(triples.where(_residue(stride) != 0), ["symbol", "second", "third"])
-    if not all_differ and 3 * stride < depth:
-        sample = _rank_shares(sample, 3 * stride, depth)
+    deeper = depths.where(F.col("depth") > 3 * stride)
+    sample = sample.withColumn("finer", F.lit(0).cast("bigint"))
+    if not all_differ and not deeper.isEmpty():
+        finer = _rank_shares(sample.drop("finer").join(deeper, "sequence", "left_semi"), 3 * stride, deeper)
+        sample = sample.unionByName(finer.withColumnRenamed("rank", "finer"), allowMissingColumns=True)
     return _merged(symbols, sample, stride)
 
 
@@ -93,19 +99,21 @@ def _merged(symbols: DataFrame, sample: DataFrame, stride: int) -> DataFrame:
     """Merge the three residues by sorting each with the next: pairing n holds residue n, which leads, and n + 1.
 
     Where a suffix leads it counts all suffixes before it, and in its other pairing only the leading
-    ones. Together that is every smaller suffix once.
+    ones. Together that is every smaller suffix once. The sample is ordered by its names, ``rank``, and
+    among equal names by what the recursion found, ``finer``.
     """
     known = (
         symbols.unionByName(sample, allowMissingColumns=True)
         .repartition("sequence")
         .groupBy(*SUFFIX)
-        .agg(F.max("symbol").alias("symbol"), F.sum("rank").alias("rank"))
+        .agg(F.max("symbol").alias("symbol"), F.sum("rank").alias("rank"), F.sum("finer").alias("finer"))
     )
     entries = known.withColumns(
         {
             "residue": _residue(stride),
             "second": _ahead("symbol", 1, stride),
             "ranks": F.array(_ahead("rank", 1, stride), "rank", _ahead("rank", 2, stride)),
+            "finers": F.array(_ahead("finer", 1, stride), "finer", _ahead("finer", 2, stride)),
         }
     ).selectExpr("*", "explode(array(residue, (residue + 2) % 3)) AS pairing")
     keyed = entries.selectExpr(
@@ -115,8 +123,9 @@ def _merged(symbols: DataFrame, sample: DataFrame, stride: int) -> DataFrame:
         "IF(pairing = 1, 0, symbol) AS first",
         "IF(pairing = 2, second, 0) AS second",
         "ranks[pairing] AS rest",
+        "finers[pairing] AS finer",
     )
-    ordered = range_sorted(keyed, "pairing", "first", "second", "rest", *SUFFIX)
+    ordered = range_sorted(keyed, "pairing", "first", "second", "rest", "finer", *SUFFIX)
     stored = store(map_partitions(ordered.select(*SUFFIX, "slice", "pairing", "leads"), _count_slice, _COUNTS), "merge")
     sizes = {tuple(key): size for *key, size in stored.groupBy("slice", "pairing", "leads").count().collect()}
     starts, seen = [], Counter()

@@ -32,7 +32,8 @@ def test_suffixes_are_ranked_like_a_plain_sort(spark, many_tasks):
     rng = random.Random(1)
     sequences = ["".join(rng.choices("ab", k=rng.randint(1, 60))) for _ in range(12)] + ["a" * 40, "a" * 40, "abc" * 15]
     symbols = [(number, at, symbol) for number, text in enumerate(sequences) for at, symbol in enumerate(text)]
-    ranks = suffix_ranks(spark.createDataFrame(symbols, "sequence bigint, position int, symbol string"), depth=60)
+    depths = spark.createDataFrame(list(enumerate(map(len, sequences))), "sequence bigint, depth int")
+    ranks = suffix_ranks(spark.createDataFrame(symbols, "sequence bigint, position int, symbol string"), depths)
     ranked = [(row.rank, sequences[row.sequence][row.position :]) for row in ranks.collect()]
     assert [suffix for _, suffix in sorted(ranked)] == sorted(
         text[at:] for text in sequences for at in range(len(text))
