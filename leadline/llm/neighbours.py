@@ -2,17 +2,23 @@
 
 The tree is fitted on a bounded sample, and every row is filed under a leaf. A few queries are answered
 by brute force, which shows how many leaves a query must visit to reach the wanted recall. Then each query
-goes to that many leaves, best bin first, and is compared exactly with the rows there. Large leaves are
-stored as several blocks and queries travel in packets, so a task's work is bounded on both sides.
+goes to that many leaves, best bin first, and is compared exactly with the rows there.
+
+Large leaves are stored as several blocks, and the blocks of neighbouring leaves share a shelf. A query travels
+to a shelf once, with one bit for each block that it visits there. A shelf that many queries want is searched
+in several lanes, so a task's work is bounded on both sides.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,29 +27,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.llm.kmeans_tree import KMeansTree
-from leadline.llm.tasks import columns_of, map_partitions, portions, rows_of, store
-from leadline.session import shuffle_tasks
+from leadline.llm.tasks import columns_of, map_groups, map_partitions, portions, store
+from leadline.operators.lookups import Lookup, attach
 
 log = logging.getLogger(__name__)
 
+# About how many bytes of indexed vectors, and how many of queries, a task holds at a time.
+SHELF_BYTES = 16 << 20
+
 _MIN_SAMPLES_PER_LEAF = 16
 _QUERIES_PER_PACKET = 1024
 _PAIRS_PER_STEP = 8192
 # More than the rounding error of a matrix product of unit vectors.
 _ROUNDING = 1e-9
 _SCORES = "query_id bigint, vec_id bigint, score double"
+_PACKETS = "shelf bigint, query_ids array<bigint>, queries array<double>, blocks array<bigint>, visits binary"
+
+
+class Leaf(NamedTuple):
+    rows: int
+    blocks: range
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``blocks`` has ``leaf``, ``part``, and the ``ids`` and ``values`` of the block's vectors in a row.
+    """``blocks`` has ``leaf``, ``block``, and the ``ids`` and ``values`` of the block's vectors in a row.
 
-    ``leaves`` gives the number of rows and of parts of each leaf. There are no more leaves than sampled rows.
+    There are no more ``leaves`` than sampled rows. A block has about ``block_rows`` rows at most.
     """
 
     tree: Broadcast
-    leaves: dict[int, tuple[int, int]]
+    leaves: dict[int, Leaf]
     blocks: DataFrame
+    block_rows: int
     dimensions: int
 
 
@@ -55,6 +71,7 @@ def nearest_neighbours(
     leaf_rows: int = 256,
     sample_rows: int = 50_000,
     calibration_queries: int = 256,
+    shelf_bytes: int = SHELF_BYTES,
 ) -> DataFrame:
     """For each query the ``k`` nearest rows found: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
@@ -72,7 +89,7 @@ def nearest_neighbours(
     dimensions = vectors.union(queries).agg(F.max(F.size("embedding"))).first()[0]
     vectors, queries = _padded(vectors, dimensions), _padded(queries, dimensions)
     index = build_index(vectors, dimensions, leaf_rows, sample_rows)
-    return search(index, queries, k, calibrated_visits(index, queries, k, recall, calibration_queries))
+    return search(index, queries, k, calibrated_visits(index, queries, k, recall, calibration_queries), shelf_bytes)
 
 
 def build_index(
@@ -89,15 +106,18 @@ def build_index(
             yield *batch.columns, tree.value.leaves_of(_unit(batch["embedding"].flatten(), dimensions))
 
     filed = store(map_partitions(vectors, file_rows, "vec_id bigint, embedding array<double>, leaf int"), "filed")
-    sizes = filed.groupBy("leaf").count().withColumn("parts", F.ceil(F.col("count") / leaf_rows)).toArrow()
+    names, sizes = zip(*sorted(filed.groupBy("leaf").count().collect()))
+    parts = [math.ceil(size / leaf_rows) for size in sizes]
+    firsts = list(accumulate(parts[:-1], initial=0))
+    layout = vectors.sparkSession.createDataFrame(pa.table({"leaf": names, "first": firsts, "parts": parts}))
     blocks = (
-        filed.join(F.broadcast(vectors.sparkSession.createDataFrame(sizes)), "leaf")
-        .groupBy("leaf", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"))
+        filed.join(F.broadcast(layout), "leaf")
+        .groupBy("leaf", F.expr("first + pmod(xxhash64(vec_id), parts) AS block"))
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("members"))
-        .selectExpr("leaf", "part", "members.vec_id AS ids", "flatten(members.embedding) AS values")
+        .selectExpr("leaf", "block", "members.vec_id AS ids", "flatten(members.embedding) AS values")
     )
-    leaves = {leaf: (count, parts) for leaf, count, parts in rows_of(sizes)}
-    return VectorIndex(tree, leaves, store(blocks, "blocks"), dimensions)
+    leaves = {name: Leaf(size, range(first, first + n)) for name, size, first, n in zip(names, sizes, firsts, parts)}
+    return VectorIndex(tree, leaves, store(blocks, "blocks"), leaf_rows, dimensions)
 
 
 def calibrated_visits(index: VectorIndex, queries: DataFrame, k: int, recall: float, max_queries: int) -> int:
@@ -126,16 +146,23 @@ def calibrated_visits(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     return visits
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
+def search(index: VectorIndex, queries: DataFrame, k: int, visits: int, shelf_bytes: int = SHELF_BYTES) -> DataFrame:
     """The ``k`` nearest rows in each query's first ``visits`` leaves, or in more if these hold too few rows."""
-    packets = map_partitions(
-        queries,
-        partial(_route, index.tree, index.leaves, index.dimensions, visits, k),
-        "leaf int, part bigint, query_ids array<bigint>, queries array<double>",
+    shelf_rows = math.ceil(shelf_bytes / (8 * index.dimensions))
+    shelf_blocks = math.ceil(shelf_rows / index.block_rows)
+    route = partial(_route, index.tree, index.leaves, index.dimensions, shelf_blocks, visits, k)
+    packets = store(map_partitions(queries, route, _PACKETS), "packets")
+    lanes = packets.groupBy("shelf").agg(F.ceil(F.sum(F.size("query_ids")) / shelf_rows).alias("lanes"))
+    asked = attach(packets, Lookup(["shelf"], lanes), spread_by=["query_ids"]).selectExpr(
+        "array(shelf, pmod(xxhash64(query_ids), lanes)) AS lane", "query_ids", "queries", "blocks", "visits"
+    )
+    offered = (
+        index.blocks.withColumn("shelf", F.expr(f"block DIV {shelf_blocks}"))
+        .join(lanes, "shelf")
+        .selectExpr("*", "explode(sequence(0, lanes - 1)) AS number")
+        .selectExpr("array(shelf, number) AS lane", "block", "ids", "values")
     )
-    tasks, block = shuffle_tasks(queries.sparkSession), ["leaf", "part"]
-    meetings = packets.repartition(tasks, *block).join(index.blocks, block).drop(*block)
-    return _best(map_partitions(meetings, partial(_scan_blocks, index.dimensions, k), _SCORES), k)
+    return _best(map_groups([offered, asked], "lane", partial(_scan_shelf, index.dimensions, k), _SCORES), k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -169,32 +196,54 @@ def _unit(values: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _route(
-    tree: Broadcast, leaves: dict, dimensions: int, visits: int, k: int, batches: Iterator[pa.RecordBatch]
+    tree: Broadcast,
+    leaves: dict[int, Leaf],
+    dimensions: int,
+    shelf_blocks: int,
+    visits: int,
+    k: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Sequence]:
     for batch in batches:
         for start in range(0, len(batch), _QUERIES_PER_PACKET):
             packet = batch[start : start + _QUERIES_PER_PACKET]
             ids, queries = packet["vec_id"].to_numpy(), _unit(packet["embedding"].flatten(), dimensions)
-            visitors: dict[int, list[int]] = {}
-            for row, query in enumerate(queries):
-                seen = 0
-                for visit, leaf in enumerate(filter(leaves.get, tree.value.best_bins_first(query)), 1):
-                    visitors.setdefault(leaf, []).append(row)
-                    seen += leaves[leaf][0]
-                    if visit >= visits and seen > k:
-                        break
-            for leaf, rows in visitors.items():
-                for part in range(leaves[leaf][1]):
-                    yield columns_of([(leaf, part, ids[rows], queries[rows].ravel())])
-
-
-def _scan_blocks(dimensions: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    for batch in batches:
-        found = []
-        for query_ids, queries, ids, values in zip(*batch.columns):
-            asking = query_ids.values.to_numpy(), queries.values.to_numpy().reshape(-1, dimensions)
-            found.append(_compare(*asking, ids.values.to_numpy(), _unit(values.values, dimensions), k))
-        yield _top(found, k)
+            visitors = sorted(_visitors(tree.value, leaves, queries, visits, k).items())
+            wanted = ((block, chosen) for leaf, chosen in visitors for block in leaves[leaf].blocks)
+            for shelf, on_shelf in groupby(wanted, lambda visit: visit[0] // shelf_blocks):
+                blocks, chosen = map(np.array, zip(*on_shelf))
+                travels = chosen.any(axis=0)
+                bits = np.packbits(chosen[:, travels], axis=1).tobytes()
+                yield columns_of([(shelf, ids[travels], queries[travels].ravel(), blocks, bits)])
+
+
+def _visitors(
+    tree: KMeansTree, leaves: dict[int, Leaf], queries: np.ndarray, visits: int, k: int
+) -> dict[int, np.ndarray]:
+    """For each leaf that is visited, a mask of the queries that do."""
+    visitors = defaultdict(lambda: np.zeros(len(queries), bool))
+    for row, query in enumerate(queries):
+        seen = 0
+        for visit, leaf in enumerate(filter(leaves.get, tree.best_bins_first(query)), 1):
+            visitors[leaf][row] = True
+            seen += leaves[leaf].rows
+            if visit >= visits and seen > k:
+                break
+    return visitors
+
+
+def _scan_shelf(dimensions: int, k: int, shelf: pa.Table, packets: pa.Table) -> Sequence:
+    held = {
+        block: (ids.values.to_numpy(), _unit(values.values, dimensions))
+        for block, ids, values in zip(shelf["block"].to_pylist(), shelf["ids"], shelf["values"])
+    }
+    found = []
+    for ids, values, blocks, visits in zip(*packets.select(["query_ids", "queries", "blocks", "visits"]).columns):
+        query_ids, queries = ids.values.to_numpy(), values.values.to_numpy().reshape(-1, dimensions)
+        bits = np.frombuffer(visits.as_py(), np.uint8).reshape(len(blocks), -1)
+        visited = zip(blocks.as_py(), map(np.flatnonzero, np.unpackbits(bits, axis=1)))
+        found.append(_top([_compare(query_ids[rows], queries[rows], *held[block], k) for block, rows in visited], k))
+    return _top(found, k) if found else ()
 
 
 def _compare(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, block: np.ndarray, k: int) -> Sequence:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from leadline.llm.kmeans_tree import KMeansTree
-from leadline.llm.neighbours import build_index, calibrated_visits, nearest_neighbours
+from leadline.llm.neighbours import build_index, calibrated_visits, nearest_neighbours, search
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -46,6 +46,14 @@ def test_clustered_vectors_need_few_visits(spark):
     assert calibrated_visits(index, vectors, 5, 0.95, 100) <= len(index.leaves) / 10
 
 
+def test_shelves_and_lanes_of_any_size_give_the_same_neighbours(spark, many_tasks):
+    data = [[0.5] * 6] * 300 + np.random.default_rng(5).normal(size=(600, 6)).tolist()
+    vectors = embeddings(spark, enumerate(data)).select("vec_id", "embedding")
+    index = build_index(vectors, 6, leaf_rows=20, sample_rows=900)
+    one_shelf, small_shelves = (sorted(search(index, vectors, 5, 4, size).collect()) for size in (1 << 20, 2400))
+    assert small_shelves == one_shelf and len(one_shelf) == 5 * 900
+
+
 def test_a_vector_with_very_many_copies_ties_to_the_smallest_ids(spark):
     data = [[0.1, 0.7, -0.3]] * 600 + np.random.default_rng(4).normal(size=(600, 3)).tolist()
     vectors = embeddings(spark, enumerate(data))
