@@ -1,7 +1,8 @@
 """Finding and removing passages of test items from training documents.
 
 The words of each document stream through a suffix automaton of the items, so the corpus is never
-shuffled. A benchmark that is too large for one automaton is cut into parts, with one pass for each.
+shuffled. A benchmark that is too large for one automaton is cut into parts. A filter of all its windows then
+clears most documents at once, and only the others go through the automaton of each part.
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from leadline.llm import spans
 from leadline.llm.suffix_automaton import SuffixAutomaton
 from leadline.llm.tasks import store, struct_function
+from leadline.llm.window_filter import WindowFilter
 
 WINDOW_WORDS = 10
 # The item text in one automaton, which takes about a hundred times as much memory.
 AUTOMATON_BYTES = 1 << 20
+# The filter has a byte for each byte of item text, up to this size.
+FILTER_BYTES = 64 << 20
 # Stands for a removed passage. It counts as a word, so the words around it do not become neighbours.
 OMISSION = "[…]"
 
@@ -35,7 +39,11 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def find_overlap(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, automaton_bytes: int = AUTOMATON_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    automaton_bytes: int = AUTOMATON_BYTES,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Add the struct ``overlap``: which words of each ``text`` lie in a window of a benchmark item.
 
@@ -46,15 +54,20 @@ def find_overlap(
     Null texts have no words, and items without words match nothing. An item without id hits but is not
     listed; a repeated id is listed once. Every document is judged by itself, and either table may be empty.
     """
+    parts, sizes = zip(*_parts(benchmark, automaton_bytes))
+    if len(parts) == 1:
+        return _scanned(docs.withColumn("overlap", F.lit(None).cast("string")), parts[0], window_words)
+    windows = WindowFilter(min(sum(sizes), filter_bytes), window_words)
+    for part in parts:
+        for _, words in _items(part):
+            windows.add(words)
     spark = docs.sparkSession
-    rows = docs.withColumn("overlap", F.lit(None).cast("string"))
-    for number, items in enumerate(_parts(benchmark, automaton_bytes)):
-        if number:
-            rows = store(rows, "overlap")
-        automaton = spark.sparkContext.broadcast(SuffixAutomaton(items, window_words))
-        scan = struct_function(spark, partial(_scan, automaton), _OVERLAP)
-        rows = rows.withColumn("overlap", scan("text", "overlap"))
-    return rows
+    clear = struct_function(spark, partial(_clear, spark.sparkContext.broadcast(windows)), _OVERLAP)
+    screened = docs.withColumn("overlap", clear("text"))
+    suspects = screened.where("overlap IS NULL")
+    for part in parts:
+        suspects = _scanned(store(suspects, "suspects"), part, window_words)
+    return screened.where("overlap IS NOT NULL").union(suspects)
 
 
 def decontaminate(
@@ -71,8 +84,8 @@ def decontaminate(
     return kept.select(cleaned.alias("row")).select("row.*")
 
 
-def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """The items, halved by their hashes until each part is measured to be within the bound or is a single item."""
+def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[DataFrame, int]]:
+    """The items with their bytes, halved by their hashes until each part is within the bound or is a single item."""
     items = benchmark.selectExpr("CAST(item_id AS string) AS item_id", "text").distinct()
     pending = [(1, 0)]
     while pending:
@@ -82,7 +95,24 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | No
         if count > 1 and size > max_bytes:
             pending += [(2 * modulus, remainder), (2 * modulus, remainder + modulus)]
         else:
-            yield [(item_id, words_of(text)) for item_id, text in part.collect()]
+            yield part, size or 0
+
+
+def _items(part: DataFrame) -> list[tuple[str | None, list[bytes]]]:
+    return [(item_id, words_of(text)) for item_id, text in part.collect()]
+
+
+def _scanned(rows: DataFrame, part: DataFrame, window_words: int) -> DataFrame:
+    """Add what one part of the benchmark hits to the ``overlap`` found so far."""
+    spark = rows.sparkSession
+    automaton = spark.sparkContext.broadcast(SuffixAutomaton(_items(part), window_words))
+    return rows.withColumn("overlap", struct_function(spark, partial(_scan, automaton), _OVERLAP)("text", "overlap"))
+
+
+def _clear(windows: Broadcast, texts: list[str | None]) -> Iterator[tuple | None]:
+    """The overlap of each text that is sure to have no hit, and null for the others."""
+    for words in map(words_of, texts):
+        yield None if windows.value.suspects(words) else (len(words), 0, [], [], None)
 
 
 def _scan(automaton: Broadcast, texts: list[str | None], earlier: list[dict | None]) -> Iterator[tuple]:

@@ -6,8 +6,9 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadline.llm.decontamination import decontaminate, find_overlap
+from leadline.llm.decontamination import decontaminate, find_overlap, words_of
 from leadline.llm.suffix_automaton import SuffixAutomaton
+from leadline.llm.window_filter import WindowFilter
 from tests.llm.corpus import documents, in_any_order, prose, with_clashing_columns
 
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=25)
@@ -39,6 +40,28 @@ def test_the_automaton_finds_every_window(items, words, window):
     assert (set(found), names) == ({(start, end) for _, start, end in expected}, {name for name, _, _ in expected})
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(WORDS, max_size=5), WORDS, st.integers(1, 6))
+def test_a_roomy_filter_suspects_just_the_texts_with_a_window_and_a_full_one_misses_none(items, words, window):
+    roomy, full = WindowFilter(10_000, window), WindowFilter(8, window)
+    for item in items:
+        roomy.add(item)
+        full.add(item)
+    occurs = any(occurrences(words, enumerate(items), window))
+    assert roomy.suspects(words) == occurs and full.suspects(words) >= occurs
+
+
+def test_a_benchmark_in_parts_has_only_suspects_stored(spark):
+    rng = random.Random(3)
+    items = [(number, prose(rng, 40)) for number in range(30)]
+    texts = [items[7][1], *(prose(rng, 100) for _ in range(200))]
+    docs = documents(spark, enumerate(texts))
+    result = find_overlap(docs, benchmark(spark, items), automaton_bytes=5000)
+    assert [row.doc_id for row in spark.read.parquet(*result.inputFiles()).collect()] == [0]
+    found = sorted(result.select("doc_id", "overlap.n_words", "overlap.items").collect())
+    assert found == [(n, len(words_of(text)), [] if n else ["7"]) for n, text in enumerate(texts)]
+
+
 def test_overlap_is_exact_with_one_automaton_or_several(spark):
     rng = random.Random(1)
     first, second, unnamed = (prose(rng, 30) for _ in range(3))
