@@ -4,12 +4,17 @@ After Joshi, Halseth and Kanerva, "Language Geometry Using Random Indexing" (201
 random vector of +1 and -1. The vector of three letters in a row is the product of theirs, each rotated
 by its place. A text's profile is the sum of these, and a language's prototype the sum of its texts'
 profiles. A text is in the language whose prototype has the largest cosine with its profile.
+
+How large that cosine should be depends on the text: one that is short or repeats itself has few of its
+language's trigrams. The length of a profile per trigram, its concentration, measures this. A sample of a
+language is expected to score the language's concentration over its own.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
 from itertools import batched
@@ -23,6 +28,8 @@ from leadline.llm.tasks import map_partitions, portions, struct_function
 from leadline.sources.tables import collect_settings
 
 UNDETERMINED = "und"
+# The share of its expected score that is asked of a long text, for a language that was not calibrated.
+DEFAULT_SHARE = 0.5
 
 _GRAM = 3
 _CODE_BITS = 21
@@ -33,10 +40,11 @@ _TEXTS_PER_STEP, _LETTERS_PER_STEP, _GRAMS_PER_STEP = 256, 1 << 20, 1024
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One prototype of length 1 per language."""
+    """One prototype of length 1, and its concentration, per language."""
 
     languages: list[str]
     prototypes: np.ndarray
+    concentrations: np.ndarray
     seed: int
 
     @property
@@ -44,14 +52,17 @@ class LanguageProfiles:
         """Three standard deviations of the cosine of a text that has nothing in common with a language."""
         return 3 / self.prototypes.shape[1] ** 0.5
 
-    def predict(self, texts: Sequence[str | None]) -> Iterator[tuple[str, float]]:
+    def predict(self, texts: Sequence[str | None]) -> Iterator[tuple[str, float, float]]:
+        """Each text's language, its score, and the score expected of such a text in that language."""
         for step in batched(texts, _TEXTS_PER_STEP):
-            profiles = bundle(step, range(len(step)), self.prototypes.shape[1], self.seed)
-            for products, length in zip(profiles @ self.prototypes.T, np.linalg.norm(profiles, axis=1)):
+            profiles, sizes = bundle(step, range(len(step)), self.prototypes.shape[1], self.seed)
+            for products, length, size in zip(profiles @ self.prototypes.T, np.linalg.norm(profiles, axis=1), sizes):
                 if length and self.languages:
-                    yield self.languages[products.argmax()], min(max(products.max() / length, 0.0), 1.0)
+                    best = products.argmax()
+                    score, expected = products[best] / length, self.concentrations[best] * size / length
+                    yield self.languages[best], min(max(score, 0.0), 1.0), min(expected, 1.0)
                 else:
-                    yield UNDETERMINED, 0.0
+                    yield UNDETERMINED, 0.0, 0.0
 
 
 def learn_languages(
@@ -64,61 +75,83 @@ def learn_languages(
     """
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        sums: dict[str, np.ndarray] = {}
+        sums, grams = defaultdict(int), defaultdict(int)
         for portion in portions(batches):
             labels = portion["lang"].dictionary_encode()
-            profiles = bundle(portion["text"].to_pylist(), labels.indices.to_pylist(), dimensions, seed)
-            for language, profile in zip(labels.dictionary.to_pylist(), profiles.astype(np.int64)):
-                sums[language] = sums.get(language, 0) + profile
-        yield list(sums), list(sums.values())
+            profiles, sizes = bundle(portion["text"].to_pylist(), labels.indices.to_pylist(), dimensions, seed)
+            for language, profile, size in zip(labels.dictionary.to_pylist(), profiles.astype(np.int64), sizes):
+                sums[language] += profile
+                grams[language] += int(size)
+        yield list(sums), list(sums.values()), list(grams.values())
 
     labelled = docs.select("lang", "text").where("lang IS NOT NULL")
     totals = (
-        map_partitions(labelled, partial_sums, "lang string, profile array<bigint>")
-        .selectExpr("lang", "posexplode(profile) AS (dimension, value)")
+        map_partitions(labelled, partial_sums, "lang string, profile array<bigint>, grams bigint")
+        .selectExpr("lang", "grams", "posexplode(profile) AS (dimension, value)")
         .groupBy("lang", "dimension")
-        .agg(F.sum("value").alias("value"))
-        .groupBy("lang")
+        .agg(F.sum("value").alias("value"), F.sum("grams").alias("grams"))
+        .groupBy("lang", "grams")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"].alias("profile"))
     )
     collected = collect_settings("the list of languages", totals, max_languages)
     learned = sorted(row for row in collected if any(row.profile))
-    prototypes = np.array([row.profile for row in learned], np.float64).reshape(-1, dimensions)
-    prototypes /= np.linalg.norm(prototypes, axis=1, keepdims=True)
-    return LanguageProfiles([row.lang for row in learned], prototypes, seed)
+    sums = np.array([row.profile for row in learned], np.float64).reshape(-1, dimensions)
+    lengths = np.linalg.norm(sums, axis=1)
+    concentrations = lengths / [row.grams for row in learned]
+    return LanguageProfiles([row.lang for row in learned], sums / lengths[:, None], concentrations, seed)
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the cosine from 0 to 1, judged from the whole ``text`` alone.
+    """Add ``lang_pred``, ``score`` (the cosine, from 0 to 1) and ``expected_score``, from the whole ``text`` alone.
 
-    A text that is null or has no letter is 'und' with score 0, and so is every text if no language was
+    A text that is null or has no letter is 'und' with scores of 0, and so is every text if no language was
     learned. Ties go to the first language in the alphabet. Every row is judged by itself.
     """
-    predict = struct_function(docs.sparkSession, profiles.predict, "language string, score double")
-    judged = docs.withColumn("score", predict("text"))
-    return judged.withColumns({"lang_pred": judged["score.language"], "score": judged["score.score"]})
+    verdict = "lang_pred string, score double, expected_score double"
+    judged = docs.withColumn("score", struct_function(docs.sparkSession, profiles.predict, verdict)("text"))
+    return judged.withColumns({name: judged["score"][name] for name in ("lang_pred", "score", "expected_score")})
+
+
+def calibrated_shares(docs: DataFrame, profiles: LanguageProfiles, weakest: float = 0.02) -> dict[str, float]:
+    """Per language, ``DEFAULT_SHARE`` lowered in proportion to what all but its ``weakest`` texts reach.
+
+    Only rows whose ``lang`` is also their prediction count. Where a mass of copies has pulled a prototype
+    towards itself, the other texts of the language score lower, and so less is asked of them.
+    """
+    judged = identify_language(docs.select("lang", "text"), profiles).where("lang = lang_pred AND expected_score > 0")
+    # Rounding leaves the exact percentile a hundred values to count.
+    reached = F.expr("round(least(score / pow(expected_score, 2), 1), 2)")
+    return dict(judged.groupBy("lang").agg(DEFAULT_SHARE * F.percentile(reached, weakest)).collect())
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float | None = None) -> DataFrame:
-    """Drop texts that are 'und' or score below ``min_score``, by default no better than chance.
+def keep_known_languages(
+    docs: DataFrame, profiles: LanguageProfiles, shares: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Drop texts that are 'und', or miss their language's share of the expected score by more than chance explains.
 
+    The share shrinks with the expected score, as a few words may well all be rare ones. So a long text in a
+    related but unknown language goes, while short and repetitive texts get the benefit of the doubt.
     The rest keep their columns, and a null ``lang`` gets the prediction.
     """
-    floor = profiles.chance_score if min_score is None else min_score
+    by_language = F.create_map(*(F.lit(part) for entry in (shares or {}).items() for part in entry))
+    share = F.coalesce(by_language.cast("map<string, double>")[F.col("lang_pred")], F.lit(DEFAULT_SHARE))
+    floor = share * F.col("expected_score") ** 2 - profiles.chance_score
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), profiles)
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= floor))
     return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
-def bundle(texts: Sequence[str | None], owners: Sequence[int], dimensions: int, seed: int) -> np.ndarray:
-    """One row per owner, counted from 0: the sum of the profiles of its texts.
+def bundle(
+    texts: Sequence[str | None], owners: Sequence[int], dimensions: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each owner, counted from 0, the sum of the profiles of its texts and the number of their trigrams.
 
     Trigrams are counted first, so that the vector of each is made once for all texts.
     """
     profiles = np.zeros((max(owners) + 1, dimensions))
     counted = [(owner, *piece) for text, owner in zip(texts, owners) for piece in _gram_counts(text or "")]
     if not counted:
-        return profiles
+        return profiles, np.zeros(len(profiles))
     holders, grams, counts = zip(*counted)
     rows = np.repeat(holders, [len(own) for own in grams])
     grams, counts = np.concatenate(grams), np.concatenate(counts)
@@ -132,7 +165,7 @@ def bundle(texts: Sequence[str | None], owners: Sequence[int], dimensions: int,
         cells = rows[part] * len(vectors) + columns[part] - first
         weights = np.bincount(cells, counts[part], len(profiles) * len(vectors)).reshape(len(profiles), -1)
         profiles += weights.astype(np.float32) @ vectors.astype(np.float32)
-    return profiles
+    return profiles, np.bincount(rows, counts, len(profiles))
 
 
 def _gram_counts(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:

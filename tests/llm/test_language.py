@@ -5,7 +5,14 @@ import random
 import numpy as np
 import pytest
 
-from leadline.llm.language import bundle, identify_language, keep_known_languages, learn_languages, letter_vector
+from leadline.llm.language import (
+    bundle,
+    calibrated_shares,
+    identify_language,
+    keep_known_languages,
+    learn_languages,
+    letter_vector,
+)
 from leadline.llm.queries import document_languages
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -27,7 +34,8 @@ def profiles(spark):
 def test_a_profile_is_the_sum_of_bound_rotated_letter_vectors():
     letters = [letter_vector(ord(letter), 64, 0).astype(int) for letter in " añb añb "]
     expected = sum(np.roll(a, 2) * np.roll(b, 1) * c for a, b, c in zip(letters, letters[1:], letters[2:]))
-    assert bundle(["AÑb, 12 añB!"], [0], 64, 0)[0].tolist() == expected.tolist()
+    profiles, trigrams = bundle(["AÑb, 12 añB!"], [0], 64, 0)
+    assert (profiles.tolist(), trigrams.tolist()) == ([expected.tolist()], [7])
 
 
 def test_whole_texts_and_odd_rows(spark, profiles):
@@ -56,6 +64,31 @@ def test_unknown_scripts_are_rejected_and_missing_labels_filled(spark, profiles)
     assert [(row.lang, row.text, row.score) for row in kept.collect()] == [("south", known, "extra")]
 
 
+def test_short_repetitive_and_mixed_texts_stay(spark, profiles):
+    rng = random.Random(4)
+    north, south = (prose(rng, 500, letters) for letters in LETTERS.values())
+    texts = [north, f"{north} {south}", f"{north[:60]}\n" * 200, "Kr.", "A."]
+    docs = labelled(spark, [("north", text) for text in texts])
+    assert [row.text for row in keep_known_languages(docs, profiles).collect()] == texts
+
+
+def test_a_language_that_was_not_learned_is_rejected_although_it_shares_the_alphabet(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    known, unknown = docs.where("lang != 'fr'"), docs.where("lang = 'fr' AND n_chars >= 500")
+    profiles = learn_languages(known)
+    shares = calibrated_shares(known, profiles)
+    assert keep_known_languages(known, profiles, shares).count() == known.count()
+    assert keep_known_languages(unknown, profiles, shares).count() < 0.1 * unknown.count()
+
+
+def test_a_mass_of_copies_does_not_push_out_the_rest_of_its_language(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 200, LETTERS["north"]) for _ in range(40)] + ["kets arn " * 200] * 160
+    docs = labelled(spark, [("north", text) for text in texts])
+    profiles = learn_languages(docs)
+    assert keep_known_languages(docs, profiles, calibrated_shares(docs, profiles)).count() == len(texts)
+
+
 def test_ties_go_to_the_first_language(spark):
     docs = labelled(spark, [("b", "same text"), ("a", "same text")])
     assert {row.lang_pred for row in identify_language(docs, learn_languages(docs)).collect()} == {"a"}
