@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.llm.decontamination import decontaminate
-from leadline.llm.language import keep_known_languages, learn_languages
+from leadline.llm.language import calibrated_shares, keep_known_languages, learn_languages
 from leadline.llm.near_duplicates import drop_near_duplicates
 from leadline.llm.pii import redact_personal_data, starter_model
 from leadline.llm.queries import is_held_out, packing_plan, read_corpus_table
@@ -20,7 +20,9 @@ from leadline.llm.tasks import store
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that resemble none of the corpus's languages."""
-    return keep_known_languages(docs, learn_languages(docs.where(~is_held_out())))
+    training = docs.where(~is_held_out())
+    profiles = learn_languages(training)
+    return keep_known_languages(docs, profiles, calibrated_shares(training, profiles))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
