@@ -40,3 +40,8 @@ class Folder:
             raise FileExistsError(self._path.toString())
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    def remove_temporary(self) -> None:
+        """Remove the folder ahead of time if ``create_temporary`` made it in this application; else do nothing."""
+        if self._file_system.cancelDeleteOnExit(self._path):
+            self._file_system.delete(self._path, True)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.sources.files import Folder
 
+# The folder that ``materialize`` made for each table that it returned. Nothing else is ever removed.
+_WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -28,7 +32,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache this cuts the plan and survives the loss of executors, and each later reader
     gets column pruning and true size statistics.
     """
-    return write_and_read(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+    folder = scratch_folder(rows.sparkSession, purpose)
+    table = write_and_read(rows, f"{folder}/rows")
+    _WORKING_TABLES[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Give back the space of tables that ``materialize`` returned, once their last reader has finished.
+
+    Any other DataFrame, also one that is derived from such a table, is left alone.
+    """
+    for table in tables:
+        if folder := _WORKING_TABLES.pop(table, None):
+            Folder(table.sparkSession, folder).remove_temporary()
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
