@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,15 +27,36 @@ _SHIPPING = threading.Lock()
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class _FreeingShuffles:
+    """Keeps the session-wide setting on while any thread is storing, and restores it after the last."""
+
+    def __init__(self) -> None:
+        self._lock = threading.Lock()
+        self._writers: Counter[SparkSession] = Counter()
+        self._before: dict[SparkSession, str] = {}
+
+    @contextmanager
+    def __call__(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            self._before.setdefault(spark, spark.conf.get(_FREE_SHUFFLE_FILES))
+            self._writers[spark] += 1
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._writers -= Counter([spark])
+                if spark not in self._writers:
+                    spark.conf.set(_FREE_SHUFFLE_FILES, self._before.pop(spark))
+
+
+_freeing_shuffles = _FreeingShuffles()
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared checkpoint folder, and give back the disk space of the shuffles that made them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def map_partitions(
