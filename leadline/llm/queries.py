@@ -15,10 +15,13 @@ from leadline.llm import (
     chat,
     chat_template,
     decontamination,
+    divergence,
+    hard_negatives,
     language,
     near_duplicates,
     neighbours,
     packing,
+    pieces,
     pii,
     repeats,
     secret_scan,
@@ -28,8 +31,9 @@ from leadline.llm.tasks import columns_of, map_partitions, portions, rows_of
 from leadline.sources.scratch import scratch_folder
 
 SHARDS = 24
-# Every so many ids of the embeddings are queries.
+# Every so many ids of the embeddings are queries of the search, and anchors of the mining.
 QUERY_STRIDE = 50
+ANCHOR_STRIDE = 100
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -145,6 +149,31 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every embedding whose id is divisible by 100."""
+    return negatives_of_anchors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def negatives_of_anchors(vectors: DataFrame) -> DataFrame:
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % ANCHOR_STRIDE == 0)
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from that of each other source, and its 200 most overused terms."""
+    return divergence.source_divergence(read_corpus_table(spark, data_dir))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and a digest of its SentencePiece ids, and a digest of the text decoded from them."""
+    encoded = pieces.encode_pieces(read_corpus_table(spark, data_dir)).select("doc_id", "ids")
+    return pieces.decode_pieces(encoded).selectExpr(
+        "doc_id",
+        f"length(ids) DIV {pieces.ID_BYTES} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def _span_report(docs: DataFrame, column: str, is_base: str, kinds: Iterable[str]) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"

@@ -23,11 +23,11 @@ _WORDS_PER_CALL = 256
 _ENDS_WHITE_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
 
-def vocabulary_file(path: str | None = None) -> str:
+def vocabulary_file(path: str | None = None, default_name: str = DEFAULT_VOCABULARY) -> str:
     """The given tokenizer file, or else the default one in the folder that ``TOKENIZER_DIR`` names."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("pass a tokenizer file or set TOKENIZER_DIR")
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)
 
 
 @cache
@@ -52,12 +52,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text. Null is empty."""
-        data, bounds = _buffers(texts.fill_null(""))
+        data, bounds = text_buffers(texts.fill_null(""))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = _may_cut(data[:-1], data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = _strings(data, cuts).dictionary_encode()
+        words = texts_from_buffers(data, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         # Workers live as long as their executor, and Arrow would keep the memory of their largest step.
         pa.default_memory_pool().release_unused()
@@ -78,11 +78,11 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words as one text, and tell their ids apart again by the bytes that these stand for."""
-        data, bounds = _buffers(words)
+        data, bounds = text_buffers(words)
         starts_call = np.arange(len(bounds)) % _WORDS_PER_CALL == 0
         starts_call[1:-1] |= ~_may_cut(data[bounds[1:-1] - 1], data[bounds[1:-1]])
         starts_call[-1] = True
-        calls = _strings(data, bounds[starts_call]).to_pylist()
+        calls = texts_from_buffers(data, bounds[starts_call]).to_pylist()
         encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in calls)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         return pa.LargeListArray.from_arrays(self._token_bytes[ids].cumsum().searchsorted(bounds, "right"), ids)
@@ -92,7 +92,7 @@ def _may_cut(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return (after == ord(" ")) & ~_ENDS_WHITE_SPACE[before]
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and where each starts, followed by the end of the last."""
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -100,5 +100,5 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+def texts_from_buffers(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
