@@ -1,109 +1,142 @@
-"""Unwrapping the encoded parts of a text, layer by layer, while remembering where each character came from."""
+"""Unwrapping the encoded parts of a text, layer by layer, while remembering where each character came from.
+
+Only inflating makes a layer larger than its text. Such a layer, and all that is decoded from it, is held only if it
+fits one block. Otherwise each pass over it runs its chain of decoders again, so its size costs time and no memory.
+"""
 
 from __future__ import annotations
 
-import binascii
-import bz2
-import gzip
 import hashlib
 import html
-import io
-import lzma
+import math
 import re
 import unicodedata
-import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
-
-import zstandard
+from functools import cache, cached_property, partial
+from itertools import accumulate, dropwhile, islice
 
+from leadline.llm import text_streams
 from leadline.llm.spans import Span
+from leadline.llm.text_streams import COMPRESSIONS, FULL_LINE, SHORTEST_RUN, Blocks
 
-# Inflated data is read in blocks that overlap, so that its size does not matter.
-_BLOCK_BYTES, _OVERLAP_BYTES = 1 << 20, 1 << 16
+BLOCK_CHARACTERS = 4 << 20
 
-_URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
-_UNICODE_ESCAPE = re.compile(
+URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
+UNICODE_ESCAPE = re.compile(
     r"\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\})"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[a-z]{2,8});"
     # Full-width forms of ASCII, and characters without width.
     r"|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
 )
 # Either alphabet. Sixteen characters hold the shortest secret. Mail and PEM wrap lines after 60 to 76.
-_BASE64 = re.compile(r"(?<![\w+/-])[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}", re.ASCII)
+BASE64 = re.compile(
+    rf"(?<![\w+/-])[\w+/-]{{{SHORTEST_RUN},}}+(?:(?<=[\w+/-]{{{FULL_LINE}}})\r?\n[\w+/-]++)*+={{0,2}}", re.ASCII
+)
 _BASE64_LINE = re.compile(r"[^\r\n=]+")
-_STANDARD_ALPHABET = str.maketrans("-_", "+/")
-_BROKEN_STREAM = (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError)
+
+Mapping = Callable[[int, int], Span]
+
+
+@dataclass(frozen=True)
+class Guard:
+    """What ends a branch that would never end by itself: a decompression bomb, or a stream that holds itself enlarged.
+
+    It applies to each stream and each chain of layers alone, so all other parts of the text are still unwrapped.
+    """
+
+    max_stream_bytes: int = 1 << 30
+    max_depth: int = 64
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A text, or something decoded from one. Decoded bytes are the characters 0 to 255."""
+    """A text, or something decoded from one by undoing ``encodings``, the outermost first.
+
+    ``origin`` maps a range of the layer to the original text. Compressed bytes cannot be told apart, so all
+    that ``is_inflated`` comes from the whole stream. Any other layer is a single block.
+    """
+
+    blocks: Blocks
+    origin: Mapping
+    encodings: tuple[str, ...] = ()
+    is_inflated: bool = False
+
+    def head(self) -> str:
+        return next(iter(self.blocks()))
 
-    text: str
-    encoding: str | None = None
-    parent: Layer | None = None
-    to_parent: Callable[[int, int], Span] | None = None
+    @cached_property
+    def size_and_digest(self) -> tuple[int, bytes]:
+        size, digest = 0, hashlib.sha256()
+        for block in self.blocks():
+            size += len(block)
+            digest.update(block.encode(errors="surrogatepass"))
+        return size, digest.digest()
 
-    def origin(self, start: int, end: int) -> Span:
-        """The range of the original text that a range of this layer was decoded from."""
-        layer = self
-        while layer.parent:
-            (start, end), layer = layer.to_parent(start, end), layer.parent
-        return start, end
+    def extent(self) -> Span:
+        return self.origin(0, self.size_and_digest[0])
 
-    def encodings(self) -> list[str]:
-        """What was undone to get here, the outermost first."""
-        names, layer = [], self
-        while layer.parent:
-            names.append(layer.encoding)
-            layer = layer.parent
-        return names[::-1]
+    def is_beyond(self, guard: Guard) -> bool:
+        is_too_large = self.is_inflated and self.size_and_digest[0] > guard.max_stream_bytes
+        return is_too_large or len(self.encodings) > guard.max_depth
 
+    def child(self, pieces: Blocks, to_parent: Mapping, *encoding: str) -> Layer:
+        encodings = self.encodings + encoding
+        is_inflated = not COMPRESSIONS.keys().isdisjoint(encodings)
 
-class EndlessText(Exception):
-    """A text unfolds to more than any honest encoding would, as a decompression bomb does."""
+        def blocks() -> Iterator[str]:
+            return text_streams.gathered(pieces(), BLOCK_CHARACTERS if is_inflated else math.inf)
 
+        def origin(start: int, end: int) -> Span:
+            return self.origin(*((start, end) if self.is_inflated else to_parent(start, end)))
 
-def layers_of(text: str, max_expansion: int) -> Iterator[Layer]:
+        first = list(islice(blocks(), 2))
+        return Layer(partial(iter, first) if len(first) == 1 else blocks, origin, encodings, is_inflated)
+
+
+def layers_of(text: str, guard: Guard = Guard()) -> Iterator[Layer]:
     """The text and all that can be decoded from it, until nothing new appears.
 
     Content that was already reached from the same place is not unwrapped again, which ends cycles.
-    Raises ``EndlessText`` once the layers add up to more than ``max_expansion`` times the text.
     """
-    worklist, seen, budget = [iter([Layer(text)])], set(), max_expansion * len(text)
+    worklist, seen = [iter([Layer(partial(iter, [text]), lambda start, end: (start, end))])], set()
     while worklist:
         layer = next(worklist[-1], None)
         if layer is None:
             worklist.pop()
-        elif (budget := budget - len(layer.text)) < 0:
-            raise EndlessText(*layer.encodings())
-        elif layer.text and (identity := _identity(layer)) not in seen:
+        elif layer.size_and_digest[0] and (identity := (layer.extent(), layer.size_and_digest)) not in seen:
             seen.add(identity)
             yield layer
-            worklist.append(_unwrap(layer))
+            if len(layer.encodings) <= guard.max_depth:
+                worklist.append(_unwrap(layer, guard))
 
 
-def _identity(layer: Layer) -> tuple:
-    return layer.origin(0, len(layer.text)), hashlib.sha256(layer.text.encode(errors="surrogatepass")).digest()
+def _unwrap(layer: Layer, guard: Guard) -> Iterator[Layer]:
+    yield from _inflated(layer, guard.max_stream_bytes)
+    yield from _unescaped(layer, "url", URL_ESCAPE, lambda escape: chr(int(escape[0][1:], 16)))
+    yield from _unescaped(layer, "unicode", UNICODE_ESCAPE, plain_character)
+    for _, run in _parts(layer, BASE64):
+        # A path or a prefix may run into the encoded part, so unless this is a word every alignment is tried.
+        is_word = all(block.isalpha() and block[1:].islower() for block in run.blocks())
+        yield from (_from_base64(run, skipped) for skipped in range(1 if is_word else 4))
+        # After a line that does not end with a full group of four, each line may be a message of its own.
+        irregular = dropwhile(lambda line: line[0] % 4 == 0, _parts(run, _BASE64_LINE))
+        yield from (_from_base64(line, 0) for _, line in islice(irregular, 1, None))
 
 
-def _unwrap(layer: Layer) -> Iterator[Layer]:
-    yield from _inflated(layer)
-    yield from _unescaped(layer, "url", _URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))
-    yield from _unescaped(layer, "unicode", _UNICODE_ESCAPE, _plain_character)
-    for run in _BASE64.finditer(layer.text):
-        lines = list(_BASE64_LINE.finditer(layer.text, *run.span()))
-        # A path or a prefix may run into the encoded part, so unless this is a word every alignment is tried.
-        for skipped in range(1 if run[0].isalpha() and run[0][1:].islower() else 4):
-            yield _from_base64(layer, lines, run.end(), skipped)
-        if len(lines) > 1:
-            yield from (_from_base64(layer, [line], line.end()) for line in _unwrapped(lines))
+def _parts(layer: Layer, pattern: re.Pattern) -> Iterator[tuple[int, Layer]]:
+    """Each match, with its length."""
+    for start, end, text in text_streams.digit_runs(layer.blocks, pattern, BLOCK_CHARACTERS):
+        yield end - start, layer.child(text, partial(_shifted, start))
 
 
-def _plain_character(escape: str) -> str:
+def _shifted(shift: int, start: int, end: int) -> Span:
+    return start + shift, end + shift
+
+
+def plain_character(found: re.Match) -> str:
+    escape = found[0]
     if escape[0] == "\\":
         return chr(int(escape[2:].strip("{}"), 16))
     if escape[0] == "&":
@@ -111,86 +144,51 @@ def _plain_character(escape: str) -> str:
     return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
 
 
-def _unescaped(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callable[[str], str]) -> Iterator[Layer]:
+def _unescaped(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callable[[re.Match], str]) -> Iterator[Layer]:
     """The whole layer with its escapes replaced, since a secret may be only partly escaped."""
-    # From each of the ``marks`` on, a character lies further on in the parent by the shift of that mark.
-    marks, shifts = [0], [0]
 
-    def replace(escape: re.Match) -> str:
-        plain = decode(escape[0])
-        shifts.append(shifts[-1] + len(escape[0]) - len(plain))
-        marks.append(escape.end() - shifts[-1])
-        return plain
+    @cache
+    def table() -> tuple[list[int], list[int]]:
+        """From each of the marks on, a character lies further on in the parent by the shift of that mark."""
+        marks, shifts = [0], [0]
+        for escape in pattern.finditer(layer.head()):
+            shifts.append(shifts[-1] + len(escape[0]) - len(decode(escape)))
+            marks.append(escape.end() - shifts[-1])
+        return marks, shifts
 
     def to_parent(start: int, end: int) -> Span:
+        marks, shifts = table()
         return start + shifts[bisect_right(marks, start) - 1], end + shifts[bisect_right(marks, end) - 1]
 
-    text = pattern.sub(replace, layer.text)
-    if text != layer.text:
-        yield Layer(text, encoding, layer, to_parent)
-
+    def parts() -> Iterator[str]:
+        return text_streams.between_escapes(layer.blocks())
 
-def _unwrapped(lines: list[re.Match]) -> list[re.Match]:
-    """Lines that cannot continue those before them, as these do not end with a full group of four."""
-    for number, line in enumerate(lines):
-        if len(line[0]) % 4:
-            return lines[number + 1 :]
-    return []
+    if any(map(pattern.search, parts())):
+        yield layer.child(lambda: (pattern.sub(decode, part) for part in parts()), to_parent, encoding)
 
 
-def _from_base64(layer: Layer, lines: list[re.Match], padded_end: int, skipped: int = 0) -> Layer:
-    digits = "".join(line[0] for line in lines)[skipped:].translate(_STANDARD_ALPHABET)
-    data = binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
-    firsts = list(accumulate((len(line[0]) for line in lines[:-1]), initial=-skipped))
+def _from_base64(run: Layer, skipped: int) -> Layer:
+    @cache
+    def table() -> tuple[list[int], list[int]]:
+        """Where each line starts in the run, and among the digits; after the last line, the number of digits."""
+        lines = list(_BASE64_LINE.finditer(run.head()))
+        return [line.start() for line in lines], list(accumulate((len(line[0]) for line in lines), initial=-skipped))
 
     def place(digit: int) -> int:
-        number = bisect_right(firsts, digit) - 1
-        return lines[number].start() + digit - firsts[number]
+        starts, firsts = table()
+        line = bisect_right(firsts, digit) - 1
+        return starts[line] + digit - firsts[line]
 
     def to_parent(start: int, end: int) -> Span:
-        return place(4 * start // 3), padded_end if end == len(data) else place((4 * end - 1) // 3) + 1
+        is_last = end == 3 * table()[1][-1] // 4
+        return place(4 * start // 3), len(run.head()) if is_last else place((4 * end - 1) // 3) + 1
 
-    return Layer(data.decode("latin-1"), "base64", layer, to_parent)
-
-
-class _ZlibReader:
-    def __init__(self, source: io.BytesIO) -> None:
-        self._pending, self._inflater = source.read(), zlib.decompressobj()
-
-    def read1(self, size: int) -> bytes:
-        data = self._inflater.decompress(self._pending, size)
-        self._pending = self._inflater.unconsumed_tail
-        return data
-
-
-# Compression formats with the bytes that their streams begin with.
-_FORMATS = (
-    ("gzip", ("\x1f\x8b",), gzip.open),
-    ("zlib", ("\x78\x01", "\x78\x5e", "\x78\x9c", "\x78\xda"), _ZlibReader),
-    ("bzip2", ("BZh",), bz2.open),
-    ("xz", ("\xfd7zXZ\x00",), lzma.open),
-    ("zstd", ("\x28\xb5\x2f\xfd",), zstandard.open),
-)
+    return run.child(lambda: text_streams.base64_decoded(run.blocks(), skipped), to_parent, "base64")
 
 
-def _inflated(layer: Layer) -> Iterator[Layer]:
-    """Compressed bytes cannot be told apart, so all that is inflated comes from the whole stream."""
-    for name, magic, open_stream in _FORMATS:
-        if layer.text.startswith(magic):
-            stream = open_stream(io.BytesIO(layer.text.encode("latin-1", errors="replace")))
-            for block in _blocks(stream):
-                yield Layer(block.decode("latin-1"), name, layer, lambda *_: (0, len(layer.text)))
-
-
-def _blocks(stream: io.BufferedIOBase) -> Iterator[bytes]:
-    """The content, as far as it can be read."""
-    block = b""
-    try:
-        while more := stream.read1(_OVERLAP_BYTES):
-            if len(block) >= _BLOCK_BYTES:
-                yield block
-                block = block[-_OVERLAP_BYTES:]
-            block += more
-    except _BROKEN_STREAM:
-        pass
-    yield block
+def _inflated(layer: Layer, max_bytes: int) -> Iterator[Layer]:
+    head = layer.head()
+    name = next((name for name, (magic, _) in COMPRESSIONS.items() if head.startswith(magic)), None)
+    if name:
+        whole = 0, layer.size_and_digest[0]
+        yield layer.child(lambda: text_streams.inflated(layer.blocks(), name, max_bytes), lambda *_: whole, name)

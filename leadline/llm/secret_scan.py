@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from leadline.llm.decoding import EndlessText, layers_of
+from leadline.llm.decoding import Guard, layers_of
 from leadline.llm.spans import Span
 from leadline.llm.tasks import struct_function
 
@@ -20,42 +21,45 @@ PATTERNS = {
     "hex": re.compile(r"([0-9a-f]{24,})"),
 }
 SHORTEST_VALUE = 6
-# The kind given to a text that does not stop unfolding, such as a decompression bomb.
+# The kind given to a part of a text that does not stop unfolding, such as a decompression bomb.
 OPAQUE = "opaque"
-MAX_EXPANSION = 10_000
 
 _KINDS = [*PATTERNS, OPAQUE]
 _FINDINGS = "found array<struct<kind: string, start: bigint, end: bigint, encodings: array<string>>>"
+# So much of a block, with runs of spaces as one, holds the start of any secret that the next block completes.
+_CARRIED = re.compile(r"(?: ++|.){0,64}+", re.DOTALL)
 
 
-def find_secrets(docs: DataFrame, max_expansion: int = MAX_EXPANSION) -> DataFrame:
+def find_secrets(docs: DataFrame, guard: Guard = Guard()) -> DataFrame:
     """Add ``secrets``, the findings in each whole ``text``, ordered by start, kind and end.
 
     A finding has a ``kind``, its ``start`` and ``end`` in code points of the text as given, and the
-    ``encodings`` that hid it, outermost first. If the layers of a text add up to more than ``max_expansion``
-    times its length, the whole text is reported as 'opaque', so that it cannot pass for clean.
+    ``encodings`` that hid it, outermost first. Compressed parts are scanned to their end in bounded memory. One
+    that unfolds beyond the ``guard`` is scanned that far and reported as 'opaque', so it cannot pass for clean.
 
-    Null and empty texts have no findings. Every row is scanned by itself, without a shuffle.
+    Null and empty texts have no findings, and texts of any length are scanned whole. Every row is scanned by
+    itself, without a shuffle, so repeated rows stay and no rows give no rows. A column ``secrets`` is replaced.
     """
 
     def scan(texts: list[str | None]) -> Iterator[tuple]:
-        return ((secrets_in(text or "", max_expansion),) for text in texts)
+        return ((secrets_in(text or "", guard),) for text in texts)
 
     return docs.withColumn("secrets", struct_function(docs.sparkSession, scan, _FINDINGS)("text")["found"])
 
 
-def secrets_in(text: str, max_expansion: int = MAX_EXPANSION) -> list[tuple[str, int, int, list[str]]]:
+def secrets_in(text: str, guard: Guard = Guard()) -> list[tuple[str, int, int, list[str]]]:
     found: dict[tuple[int, int, int], list[str]] = {}
-    try:
-        for layer in layers_of(text, max_expansion):
-            for kind, span in _matches(layer.text):
-                start, end = layer.origin(*span)
-                found.setdefault((start, kind, end), layer.encodings())
-    except EndlessText as endless:
-        found[0, _KINDS.index(OPAQUE), len(text)] = list(endless.args)
+    for layer in layers_of(text, guard):
+        places = ((kind, layer.origin(*span)) for kind, span in _matches(layer.blocks()))
+        for kind, (start, end) in chain(places, [(_KINDS.index(OPAQUE), layer.extent())] * layer.is_beyond(guard)):
+            found.setdefault((start, kind, end), list(layer.encodings))
     return [(_KINDS[kind], start, end, encodings) for (start, kind, end), encodings in sorted(found.items())]
 
 
-def _matches(text: str) -> Iterator[tuple[int, Span]]:
-    for kind, pattern in enumerate(PATTERNS.values()):
-        yield from ((kind, match.span()) for match in pattern.finditer(text) if len(match[1]) >= SHORTEST_VALUE)
+def _matches(blocks: Iterable[str]) -> Iterator[tuple[int, Span]]:
+    """Places count from the start of their block. A layer of several blocks has no use for them."""
+    text = ""
+    for block in blocks:
+        text = re.sub(" +", " ", _CARRIED.match(text[::-1])[0])[::-1] + block if text else block
+        for kind, pattern in enumerate(PATTERNS.values()):
+            yield from ((kind, match.span()) for match in pattern.finditer(text) if len(match[1]) >= SHORTEST_VALUE)

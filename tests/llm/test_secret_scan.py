@@ -4,18 +4,21 @@ import base64
 import bz2
 import gzip
 import lzma
+import random
 import re
+import tracemalloc
 import zlib
-from urllib.parse import quote
+from contextlib import suppress
+from urllib.parse import quote, unquote
 
 import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadline.llm import decoding
+from leadline.llm import decoding, text_streams
 from leadline.llm.secret_scan import find_secrets, secrets_in
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 
 # All credentials in this file are made up for the tests.
 SECRET = "password=made-up-value"
@@ -74,20 +77,81 @@ def test_base64_is_found_after_any_prefix(prefix):
 
 
 def test_a_cycle_of_layers_ends(monkeypatch):
-    def mirrored(layer):
-        yield decoding.Layer(layer.text[::-1], "mirror", layer, lambda start, end: (start, end))
+    def mirrored(layer, _guard):
+        yield layer.child(lambda: [layer.head()[::-1]], lambda start, end: (start, end), "mirror")
 
     monkeypatch.setattr(decoding, "_unwrap", mirrored)
-    assert [layer.text for layer in decoding.layers_of("abc", 100)] == ["abc", "cba"]
-
-
-def test_a_decompression_bomb_is_reported():
-    bomb = b64(gzip.compress(gzip.compress(bytes(50_000_000))))
-    assert [finding[:3] for finding in secrets_in(bomb)] == [("opaque", 0, len(bomb))]
+    assert [layer.head() for layer in decoding.layers_of("abc")] == ["abc", "cba"]
+
+
+def test_a_decompression_bomb_is_reported_and_hides_nothing_beside_it():
+    bomb, guard = b64(gzip.compress(gzip.compress(bytes(50_000_000)))), decoding.Guard(max_stream_bytes=1 << 20)
+    text = f"{bomb} {b64(SECRET)}"
+    assert [found[:3] for found in secrets_in(text, guard)] == [("opaque", 0, len(bomb)), ("assign", len(bomb) + 1, len(text))]
+    assert [found[0] for found in secrets_in(b64(gzip.compress(text.encode())), guard)] == ["assign", "opaque"]
+
+
+def test_an_endless_chain_of_layers_is_reported():
+    assert [found[0] for found in secrets_in("&" + "amp;" * 100_000 + " " + b64(SECRET))] == ["opaque", "assign"]
+
+
+def test_a_secret_far_into_a_stream_is_found_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(decoding, "BLOCK_CHARACTERS", 1 << 18)
+    hidden = b64(bz2.compress(b" " * 10_000_000 + b"token" + b" " * 10_000_000 + b"=made-up"))
+    tracemalloc.start()
+    found, peak = secrets_in(hidden), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [("assign", 0, len(hidden), ["base64", "bzip2"])] and peak < 5_000_000
+
+
+def test_an_inner_stream_that_spans_many_blocks_is_inflated(monkeypatch):
+    monkeypatch.setattr(decoding, "BLOCK_CHARACTERS", 1 << 16)
+    inner = gzip.compress(f"{prose(random.Random(0), 60_000)} {SECRET}".encode())
+    found = secrets_in(b64(gzip.compress(base64.encodebytes(inner))))
+    assert [(kind, encodings) for kind, _, _, encodings in found] == [("assign", ["base64", "gzip"] * 2)]
+
+
+def decoded_naively(text, reached):
+    """Every text that can be reached, each decoded whole and at once."""
+    if not text or text in reached:
+        return reached
+    reached.add(text)
+    children = [unquote(text, "latin-1"), decoding.UNICODE_ESCAPE.sub(decoding.plain_character, text)]
+    for run in decoding.BASE64.findall(text):
+        digits = re.sub(r"[\r\n=]", "", run)
+        with suppress(ValueError):
+            children.append(base64.urlsafe_b64decode(digits + "==").decode("latin-1"))
+    for module in (gzip, zlib, bz2, lzma, zstandard):
+        with suppress(Exception):
+            children.append(module.decompress(text.encode("latin-1")).decode("latin-1"))
+    for child in children:
+        decoded_naively(child, reached)
+    return reached
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_random_nestings_equal_a_naive_decoder_however_the_layers_are_cut(monkeypatch, seed):
+    rng, text = random.Random(seed), SECRET
+    for _ in range(rng.randint(1, 4)):
+        data = f"{prose(rng, rng.randint(0, 60), 'xyz')} {text} {prose(rng, 5, 'xyz')}".encode()
+        packed = rng.choice([bytes, gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress])(data)
+        forms = [b64(packed), base64.encodebytes(packed).decode().replace("\n", "\r\n"), quote(b64(packed), safe="")]
+        text = rng.choice([*forms, "".join(rng.choice([f"&#{n};", f"\\x{n:02x}"]) for n in data)])
+
+    def layers():
+        return {"".join(layer.blocks()) for layer in decoding.layers_of(text)}
+
+    held_whole, findings = layers(), secrets_in(text)
+    assert held_whole >= decoded_naively(text, set()) and "assign" in {found[0] for found in findings}
+    monkeypatch.setattr(decoding, "BLOCK_CHARACTERS", 50)
+    inflate = text_streams.inflated
+    monkeypatch.setattr(text_streams, "inflated", lambda *stream: re.findall("(?s).{1,37}", "".join(inflate(*stream))))
+    assert layers() == held_whole and secrets_in(text) == findings
 
 
 def test_whole_texts_and_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "%zz \\ud800 &#9999999; x^ BZh AAAAAAAAAAAAAAAAA"), (4, SECRET), (4, SECRET)]
-    scanned = find_secrets(documents(spark, [*rows, (None, "word " * 400_000 + SECRET)])).select("secrets").collect()
+    docs = documents(spark, [*rows, (None, "word " * 400_000 + SECRET)]).withColumnRenamed("found", "secrets")
+    scanned = find_secrets(docs).select("secrets").collect()
     assert [[found.start for found in row.secrets] for row in scanned] == [[], [], [], [0], [0], [2_000_000]]
     assert find_secrets(documents(spark, [])).collect() == []
