@@ -1,8 +1,8 @@
 """Shuffling a table into shards of equal row counts, by a two-pass external shuffle in Spark SQL.
 
-The first pass scatters the rows over small buckets by a seeded hash. The second runs a Fisher-Yates
-shuffle within each bucket. The buckets in a row are then a uniform random permutation (Sanders, "Random
-Permutations on Distributed, External and Hierarchical Memory", 1998), which is cut into the shards.
+The first pass scatters the rows by a seeded hash over buckets that fit a task's memory. The second runs a
+Fisher-Yates shuffle within each bucket. The buckets in a row are then a uniform random permutation (Sanders,
+"Random Permutations on Distributed, External and Hierarchical Memory", 1998), which is cut into the shards.
 """
 
 from __future__ import annotations
@@ -10,19 +10,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.llm.tasks import store
+from leadline.operators.lookups import Lookup, attach
 from leadline.operators.sequences import in_sequence, sliced
 
-# The average bucket has at most this many rows and bytes.
-BUCKET_ROWS = 128
+# The bytes of an average bucket, and what a row takes in memory besides its key.
 BUCKET_BYTES = 16 << 20
+ROW_BYTES = 128
 
 _BUCKETS_PER_BLOCK = 16_384
-# So few rows with the same key may share their bucket. With more, all copies are scattered one by one.
-_COPIES_PER_BUCKET = 4
 
 
 def shuffled_shards(
@@ -30,67 +29,88 @@ def shuffled_shards(
     shards: int,
     seed: int = 0,
     key: Sequence[str] = ("doc_id", "text"),
-    bucket_rows: int = BUCKET_ROWS,
     bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in it, both from 0. Shards differ by one row at most.
 
-    The result follows from the seed and the ``key`` columns, whatever the partitioning of the input; the key's
-    bytes count as the row's size. Nulls are values like any other, and every repeated row gets its own slot.
-    With fewer rows than shards some shards stay empty.
+    Also added is ``first_slot``, where the row's bucket starts in that shard. Columns of these three names are
+    replaced. The result follows from the seed and the ``key`` columns, whatever the partitioning of the input; the
+    key's bytes, of any length, count as the row's size. Nulls are values like any other, and every copy of a row
+    is drawn by itself. With fewer rows than shards, or none, shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    size = sum(F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in key)
+    size = sum((F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in key), F.lit(ROW_BYTES))
     drawn = rows.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), *key).alias("draw"), size.alias("size"))
     tally = store(drawn.groupBy("draw").agg(F.count("*").alias("copies"), F.sum("size").alias("size")), "draws")
-    totals = tally.agg(F.sum("copies"), F.sum("size"), F.max("copies")).first()
-    count, total_size, most_copies = (total or 1 for total in totals)
-    if most_copies > _COPIES_PER_BUCKET:
-        drawn = _drawn_copy_by_copy(drawn)
-        tally = drawn.select("draw", F.lit(1).alias("copies"))
-
-    bucket = F.pmod("draw", F.lit(math.ceil(max(count / bucket_rows, total_size / bucket_bytes)))).alias("bucket")
-    scattered = drawn.select("row", "draw", bucket).join(_bucket_starts(tally.select(bucket, "copies")), "bucket")
-    arrived = scattered.withColumn("arrival", F.row_number().over(Window.partitionBy("bucket").orderBy("draw")) - 1)
-    place = F.col("start") + fisher_yates("arrival", "rows", F.lit(seed), "bucket")
-    located = arrived.select("row", place.alias("place")).selectExpr(
+    count, total_size, keys = (n or 1 for n in tally.agg(F.sum("copies"), F.sum("size"), F.count("*")).first())
+    if keys < count:
+        drawn, tally = _with_copies_drawn_apart(drawn.drop("size"), tally)
+
+    bucket = F.pmod("draw", F.lit(math.ceil(total_size / bucket_bytes))).alias("bucket")
+    buckets = store(_bucket_starts(tally.select(bucket)), "buckets")
+    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("draw")) - 1
+    scattered = drawn.select("row", "draw", bucket).withColumn("arrival", arrival)
+    # The places grow with the table, so they join it bucket by bucket, also where they would fit a broadcast.
+    located = scattered.join(fisher_yates(buckets, seed).hint("merge"), "bucket").selectExpr(
         "row",
-        f"place * {shards} DIV {count} AS shard",
-        f"place - (shard * {count} + {shards - 1}) DIV {shards} AS slot",
+        f"(start + places[arrival]) * {shards} DIV {count} AS shard",
+        f"(shard * {count} + {shards - 1}) DIV {shards} AS shard_start",
+        "start + places[arrival] - shard_start AS slot",
+        "greatest(start - shard_start, 0) AS first_slot",
     )
-    row = F.col("row").withField("shard", F.col("shard").cast("int")).withField("slot", F.col("slot"))
+    row = F.col("row").withField("shard", F.col("shard").cast("int"))
+    row = row.withField("slot", F.col("slot")).withField("first_slot", F.col("first_slot"))
     return located.select(row.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write one Parquet folder per shard under a new path, each file in slot order, and return the table."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
-
-
-def fisher_yates(index: str, count: str, *seed: str | Column) -> Column:
-    """Where the item at ``index`` of ``count`` items ends up.
+    """Write ``shard=<n>/first_slot=<n>/`` folders of Parquet under a new path, and return the table.
 
-    The shuffle swaps each place, from the last down, with a random place not after it. Every row draws
-    the same swaps from the seed and follows only itself through them, so no bucket is held as an array.
+    Each holds one file with one unbroken run of slots in order, so a shard is read by taking its files in turn.
     """
+    ordered = sharded.sortWithinPartitions("shard", "first_slot", "slot")
+    ordered.write.partitionBy("shard", "first_slot").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
-    def swap(at: Column, place: Column) -> Column:
-        other = F.pmod(F.xxhash64(*seed, place), place + 1)
-        return F.when(at > place, at).when(at == place, other).when(at == other, place).otherwise(at)
-
-    return F.aggregate(F.sequence(F.col(count).cast("bigint") - 1, F.lit(0)), F.col(index).cast("bigint"), swap)
 
+def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
+    """Add ``places`` to each ``bucket``: where each of its ``rows`` ends up.
 
-def _drawn_copy_by_copy(drawn: DataFrame) -> DataFrame:
-    copies = sliced(drawn.withColumn("copy", F.monotonically_increasing_id()), ["draw"], ["copy"])
-    return in_sequence(copies, ["draw"], ["copy"]).select("row", F.xxhash64("draw", "position").alias("draw"))
+    Step n swaps row n with the one at a drawn place up to n. SQL cannot swap within an array, so each row's path is
+    followed instead. A row that comes to a place stays until the next step that draws that place, and then moves to
+    that step's own place. Sorting the draws gives these moves, and pointer doubling follows them to their ends.
+    """
+    steps = buckets.repartition("bucket").selectExpr("*", "explode(sequence(0, int(rows) - 1)) AS step")
+    stays = steps.withColumn("drawn", F.pmod(F.xxhash64(F.lit(seed), "bucket", "step"), F.col("step") + 1).cast("int"))
+    stays = stays.selectExpr("*", "explode(array_distinct(array(drawn, step))) AS place").selectExpr(
+        "*", "lead(step) OVER (PARTITION BY bucket, place ORDER BY step) AS until"
+    )
+    moves = stays.groupBy(*buckets.columns).agg(
+        F.expr("sort_array(collect_list(IF(place = drawn, struct(step, place, until), NULL))) AS first"),
+        F.expr("sort_array(collect_list(IF(place = step, struct(step, coalesce(until, step) AS to), NULL))).to AS later"),
+    )
+    doubled = "aggregate(sequence(0, int(log2(rows))), later, (ends, _) -> transform(ends, to -> ends[to]))"
+    places = f"transform(array({doubled}), ends -> transform(first, stay -> coalesce(ends[stay.until], stay.place)))[0]"
+    return moves.selectExpr(*buckets.columns, f"{places} AS places")
+
+
+def _with_copies_drawn_apart(drawn: DataFrame, tally: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows, and their draws alone. Of rows with the same key the first keeps its draw and copy n hashes it with n."""
+    repeated = store(tally.where("copies > 1").select("draw", "copies"), "repeated-draws")
+    marked = attach(drawn, Lookup(["draw"], repeated), spread_by=["draw"])
+    order = {"content": F.xxhash64(F.col("row").cast("string")), "copy": F.monotonically_increasing_id()}
+    copies = sliced(marked.where("copies IS NOT NULL").withColumns(order), ["draw"], list(order))
+    apart = in_sequence(copies, ["draw"], list(order)).selectExpr(
+        "row", "IF(position = 1, draw, xxhash64(draw, position)) AS draw"
+    )
+    singles = marked.where("copies IS NULL").select("row", "draw")
+    return singles.union(apart), tally.where("copies = 1").select("draw").union(apart.select("draw"))
 
 
-def _bucket_starts(tally: DataFrame) -> DataFrame:
+def _bucket_starts(rows: DataFrame) -> DataFrame:
     """Each bucket's ``rows`` and ``start``, the rows before it; added up within blocks of buckets, then over blocks."""
-    buckets = tally.groupBy("bucket").agg(F.sum("copies").alias("rows"))
+    buckets = rows.groupBy("bucket").agg(F.count("*").alias("rows"))
     buckets = buckets.withColumn("block", F.expr(f"bucket DIV {_BUCKETS_PER_BLOCK}"))
     blocks = buckets.groupBy("block").agg(F.sum("rows").alias("rows"))
     block_starts = blocks.selectExpr("block", "sum(rows) OVER (ORDER BY block) - rows AS block_start")

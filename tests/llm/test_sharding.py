@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+import math
 import re
+import struct
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from leadline.llm.sharding import fisher_yates, shuffled_shards, write_shards
+from leadline.llm.sharding import ROW_BYTES, shuffled_shards, write_shards
 from tests.llm.corpus import documents, in_any_order, physical_plan
 
 ROWS = [*((n, f"text {n}") for n in range(1000)), (None, None), (1, ""), (5, "text 5"), (2, "long " * 500_000)]
@@ -20,14 +24,34 @@ def assert_even_and_gapless(rows, shards):
     assert max(sizes.values()) - min(sizes[n] for n in range(shards)) <= 1
 
 
-def test_following_one_item_equals_swapping_the_whole_array(spark):
-    items = spark.range(40).withColumn("count", F.lit(40))
-    drawn = items.select(F.pmod(F.xxhash64(F.lit(7), "id"), F.col("id") + 1), fisher_yates("id", "count", F.lit(7)))
-    others, places = zip(*drawn.collect())
-    array = list(range(40))
-    for place in reversed(range(40)):
-        array[place], array[others[place]] = array[others[place]], array[place]
-    assert [array[place] for place in places] == list(range(40))
+def hashed(layout, *values):
+    """Spark's xxhash64 of whole numbers, each 32 ('i') or 64 ('q') bits wide."""
+    state = 42
+    for code, value in zip(layout, values):
+        state = xxh64_intdigest(struct.pack(f"<{code}", value), state)
+    return state - (state >> 63 << 64)
+
+
+def shuffled_plainly(ids, seed, bucket_bytes):
+    buckets = [[] for _ in range(math.ceil(sum(len(str(n)) + ROW_BYTES for n in ids) / bucket_bytes))]
+    for n, copies in Counter(ids).items():
+        first = hashed("iq", seed, n)
+        for draw in (first, *(hashed("qq", first, copy) for copy in range(2, copies + 1))):
+            buckets[draw % len(buckets)].append((draw, n))
+    for number, bucket in enumerate(buckets):
+        bucket.sort()
+        for step in range(len(bucket)):
+            other = hashed("iqi", seed, number, step) % (step + 1)
+            bucket[step], bucket[other] = bucket[other], bucket[step]
+        yield from (n for _, n in bucket)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 700])
+def test_both_passes_equal_a_plain_shuffle_with_any_number_of_copies(spark, many_tasks, copies):
+    ids = [*range(2000), *[5] * copies]
+    sharded = shuffled_shards(spark.createDataFrame(ids, "bigint"), 7, seed=3, key=["value"], bucket_bytes=50_000)
+    in_order = sorted(sharded.collect(), key=lambda row: (row.shard, row.slot))
+    assert [row.value for row in in_order] == list(shuffled_plainly(ids, 3, 50_000))
 
 
 def test_every_row_gets_one_slot_whatever_the_partitioning(spark, many_tasks):
@@ -43,7 +67,7 @@ def test_every_row_gets_one_slot_whatever_the_partitioning(spark, many_tasks):
 
 
 def test_neighbours_are_scattered_over_many_blocks_of_buckets(spark):
-    sharded = shuffled_shards(spark.range(50_000), 5, key=["id"], bucket_rows=1)
+    sharded = shuffled_shards(spark.range(50_000), 5, key=["id"], bucket_bytes=ROW_BYTES)
     assert_even_and_gapless(sharded.collect(), 5)
     assert all(abs(value) < 0.02 for value in sharded.agg(F.corr("id", "slot"), F.corr("id", "shard")).first())
     assert not re.search("Python|Arrow|Pandas|RDD", physical_plan(sharded))
@@ -56,12 +80,16 @@ def test_a_row_with_very_many_copies_is_scattered_too(spark):
     assert all(200 < copies[shard] < 300 for shard in range(4))
 
 
-def test_files_hold_whole_rows_in_slot_order(spark, tmp_path):
-    docs = documents(spark, ROWS).withColumn("slot", F.lit("replaced"))
-    written = write_shards(shuffled_shards(docs, 3), str(tmp_path / "shards"))
-    assert in_any_order(written.drop("shard", "slot").collect()) == in_any_order(docs.drop("slot").collect())
-    slots = [pq.read_table(file)["slot"].to_pylist() for file in tmp_path.glob("shards/shard=*/*.parquet")]
-    assert slots and all(own == sorted(own) for own in slots)
+def test_each_file_holds_one_run_of_slots_with_whole_rows(spark, tmp_path):
+    docs = documents(spark, ROWS).withColumns(dict.fromkeys(["slot", "shard"], F.lit("replaced")))
+    written = write_shards(shuffled_shards(docs, 3, bucket_bytes=200_000), str(tmp_path / "shards"))
+    added = ("shard", "slot", "first_slot")
+    assert in_any_order(written.drop(*added).collect()) == in_any_order(docs.drop(*added).collect())
+    files = list(tmp_path.glob("shards/shard=*/first_slot=*/*.parquet"))
+    assert 14 <= len(files) <= 14 + 2
+    for file in files:
+        slots, first = pq.read_table(file)["slot"].to_pylist(), int(file.parent.name.removeprefix("first_slot="))
+        assert slots == list(range(first, first + len(slots)))
 
 
 def test_fewer_rows_than_shards(spark, tmp_path):
