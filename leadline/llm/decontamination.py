@@ -1,24 +1,27 @@
 """Finding and removing passages of test items from training documents.
 
 The words of each document stream through a suffix automaton of the items, so the corpus is never
-shuffled. A benchmark that is too large for one automaton is cut into parts. A filter of all its windows then
-clears most documents at once, and only the others go through the automaton of each part.
+shuffled. A benchmark that is too large for one automaton stays on the executors, in ``item_shards``. A filter of
+all its windows then clears most documents at once, and each of the others visits the shards that it may match.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadline.llm import spans
+from leadline.llm.item_shards import ItemShards
 from leadline.llm.suffix_automaton import SuffixAutomaton
 from leadline.llm.tasks import store, struct_function
-from leadline.llm.window_filter import WindowFilter
+from leadline.sources.scratch import release
 
 WINDOW_WORDS = 10
 # The item text in one automaton, which takes about a hundred times as much memory.
@@ -52,22 +55,18 @@ def find_overlap(
     (the ids as text, sorted) and, if there are hits, ``remainder``, the text with ``OMISSION`` in their place.
 
     Null texts have no words, and items without words match nothing. An item without id hits but is not
-    listed; a repeated id is listed once. Every document is judged by itself, and either table may be empty.
+    listed; a repeated id is listed once. Every document is judged by itself and whole, however long, and either
+    table may be empty. A column ``overlap`` is replaced.
     """
-    parts, sizes = zip(*_parts(benchmark, automaton_bytes))
-    if len(parts) == 1:
-        return _scanned(docs.withColumn("overlap", F.lit(None).cast("string")), parts[0], window_words)
-    windows = WindowFilter(min(sum(sizes), filter_bytes), window_words)
-    for part in parts:
-        for _, words in _items(part):
-            windows.add(words)
     spark = docs.sparkSession
-    clear = struct_function(spark, partial(_clear, spark.sparkContext.broadcast(windows)), _OVERLAP)
-    screened = docs.withColumn("overlap", clear("text"))
-    suspects = screened.where("overlap IS NULL")
-    for part in parts:
-        suspects = _scanned(store(suspects, "suspects"), part, window_words)
-    return screened.where("overlap IS NOT NULL").union(suspects)
+    items = benchmark.selectExpr("CAST(item_id AS string) AS item_id", "text").distinct()
+    size = items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', item_id, text)) + 1), 0)").first()[0]
+    if size > automaton_bytes:
+        shards = ItemShards.of(items, words_of, window_words, math.ceil(size / automaton_bytes))
+        return _overlap_with_shards(docs, shards, min(size, filter_bytes))
+    words = [(item_id, words_of(text)) for item_id, text in items.collect()]
+    automaton = spark.sparkContext.broadcast(SuffixAutomaton(words, window_words))
+    return docs.withColumn("overlap", struct_function(spark, partial(_scan, automaton), _OVERLAP)("text"))
 
 
 def decontaminate(
@@ -84,46 +83,46 @@ def decontaminate(
     return kept.select(cleaned.alias("row")).select("row.*")
 
 
-def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[DataFrame, int]]:
-    """The items with their bytes, halved by their hashes until each part is within the bound or is a single item."""
-    items = benchmark.selectExpr("CAST(item_id AS string) AS item_id", "text").distinct()
-    pending = [(1, 0)]
-    while pending:
-        modulus, remainder = pending.pop()
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(modulus)) == remainder)
-        count, size = part.agg(F.count("*"), F.expr("sum(coalesce(octet_length(text), 0) + 1)")).first()
-        if count > 1 and size > max_bytes:
-            pending += [(2 * modulus, remainder), (2 * modulus, remainder + modulus)]
-        else:
-            yield part, size or 0
-
-
-def _items(part: DataFrame) -> list[tuple[str | None, list[bytes]]]:
-    return [(item_id, words_of(text)) for item_id, text in part.collect()]
+def _overlap_with_shards(docs: DataFrame, shards: ItemShards, filter_bytes: int) -> DataFrame:
+    """The corpus is screened twice, which spares it a copy: once to store the suspects, once to pass the others on."""
+    spark = docs.sparkSession
+    windows = spark.sparkContext.broadcast(shards.window_filter(filter_bytes))
+    screen = struct_function(spark, partial(_screen, windows), f"hashes array<bigint>, clear struct<{_OVERLAP}>")
+    screened = docs.select(F.struct("*").alias("row"), screen("text").alias("screen")).select("row", "screen.*")
+    suspects = screened.where("size(hashes) > 0").selectExpr("monotonically_increasing_id() AS suspect", "row", "hashes")
+    suspects = store(suspects, "suspects")
 
+    def with_overlap(rows: DataFrame, overlap: Column) -> DataFrame:
+        return rows.select(F.col("row").withField("overlap", overlap).alias("row")).select("row.*")
 
-def _scanned(rows: DataFrame, part: DataFrame, window_words: int) -> DataFrame:
-    """Add what one part of the benchmark hits to the ``overlap`` found so far."""
-    spark = rows.sparkSession
-    automaton = spark.sparkContext.broadcast(SuffixAutomaton(_items(part), window_words))
-    return rows.withColumn("overlap", struct_function(spark, partial(_scan, automaton), _OVERLAP)("text", "overlap"))
+    found = suspects.join(shards.matches(suspects.select("suspect", "row.text", "hashes")), "suspect", "left")
+    merged = found.withColumn("merged", struct_function(spark, _merge, _OVERLAP)("row.text", "hits", "items"))
+    judged = store(with_overlap(merged, F.col("merged")), "overlaps")
+    release(suspects, shards.passages)
+    return with_overlap(screened.where("size(hashes) = 0"), F.col("clear")).union(judged)
 
 
-def _clear(windows: Broadcast, texts: list[str | None]) -> Iterator[tuple | None]:
-    """The overlap of each text that is sure to have no hit, and null for the others."""
+def _screen(windows: Broadcast, texts: list[str | None]) -> Iterator[tuple]:
+    """The suspected windows of each text, and its overlap if it has no hit."""
     for words in map(words_of, texts):
-        yield None if windows.value.suspects(words) else (len(words), 0, [], [], None)
+        yield np.unique(windows.value.suspected(words)).view(np.int64), _overlap(None, len(words), [], ())
 
 
-def _scan(automaton: Broadcast, texts: list[str | None], earlier: list[dict | None]) -> Iterator[tuple]:
-    for text, known in zip(texts, earlier):
+def _scan(automaton: Broadcast, texts: list[str | None]) -> Iterator[tuple]:
+    for text in texts:
         words = words_of(text)
-        hits, items = automaton.value.find(words)
-        if known:
-            hits, items = hits + spans.from_structs(known["hits"]), items.union(known["items"])
-        hits = spans.merged(hits)
-        remainder = _without_passages(text, hits) if hits else None
-        yield len(words), sum(end - start for start, end in hits), hits, sorted(items - {None}), remainder
+        yield _overlap(text, len(words), *automaton.value.find(words))
+
+
+def _merge(texts: list[str], hits: list[list[dict] | None], items: list[list[str] | None]) -> Iterator[tuple]:
+    for text, own_hits, own_items in zip(texts, hits, items):
+        yield _overlap(text, len(words_of(text)), spans.from_structs(own_hits), own_items or ())
+
+
+def _overlap(text: str | None, n_words: int, hits: list[spans.Span], items: Iterable[str | None]) -> tuple:
+    hits = spans.merged(hits)
+    remainder = _without_passages(text, hits) if hits else None
+    return n_words, sum(end - start for start, end in hits), hits, sorted(set(items) - {None}), remainder
 
 
 def _without_passages(text: str, hits: list[spans.Span]) -> str:

@@ -8,6 +8,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 _PROBES = 12
+_NO_HASHES = np.empty(0, np.uint64)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -18,31 +19,32 @@ class WindowFilter:
     """
 
     def __init__(self, size_bytes: int, window: int) -> None:
-        self._bits = np.zeros(size_bytes, np.uint8)
+        self.bits = np.zeros(size_bytes, np.uint8)
+        self.lengths: set[int] = set()
         self._window = window
-        self._lengths: set[int] = set()
 
     def add(self, words: Sequence[bytes]) -> None:
-        length = min(self._window, len(words))
-        self._lengths.add(length)
-        for runs in _run_hashes(words, {length}):
-            np.bitwise_or.at(self._bits, *self._cells(runs[:, None] + np.arange(_PROBES, dtype=np.uint64)))
+        self.lengths.add(min(self._window, len(words)))
+        probes = window_hashes(words, self._window)[:, None] + np.arange(_PROBES, dtype=np.uint64)
+        np.bitwise_or.at(self.bits, *self._cells(probes))
 
-    def suspects(self, words: Sequence[bytes]) -> bool:
-        return any(map(self._holds_any, _run_hashes(words, self._lengths)))
-
-    def _holds_any(self, runs: np.ndarray) -> bool:
+    def suspected(self, words: Sequence[bytes]) -> np.ndarray:
+        """The hashes of the text's runs of words that may be windows."""
+        runs = np.concatenate([_NO_HASHES, *_run_hashes(words, self.lengths)])
         for probe in range(_PROBES):
-            cells, masks = self._cells(runs + probe)
-            runs = runs[self._bits[cells] & masks != 0]
-            if not len(runs):
-                return False
-        return True
+            if len(runs):
+                cells, masks = self._cells(runs + probe)
+                runs = runs[self.bits[cells] & masks != 0]
+        return runs
 
     def _cells(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The byte of each probe, and the mask of its bit there."""
         places = _mixed(probes)
-        return (places >> 3) % len(self._bits), (1 << (places & 7)).astype(np.uint8)
+        return (places >> 3) % len(self.bits), (1 << (places & 7)).astype(np.uint8)
+
+
+def window_hashes(item: Sequence[bytes], window: int) -> np.ndarray:
+    return next(_run_hashes(item, {min(window, len(item))}), _NO_HASHES)
 
 
 def _run_hashes(words: Sequence[bytes], lengths: Collection[int]) -> Iterator[np.ndarray]:

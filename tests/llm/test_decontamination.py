@@ -48,7 +48,7 @@ def test_a_roomy_filter_suspects_just_the_texts_with_a_window_and_a_full_one_mis
         roomy.add(item)
         full.add(item)
     occurs = any(occurrences(words, enumerate(items), window))
-    assert roomy.suspects(words) == occurs and full.suspects(words) >= occurs
+    assert bool(len(roomy.suspected(words))) == occurs and len(full.suspected(words)) >= occurs
 
 
 def test_a_benchmark_in_parts_has_only_suspects_stored(spark):
@@ -62,6 +62,23 @@ def test_a_benchmark_in_parts_has_only_suspects_stored(spark):
     assert found == [(n, len(words_of(text)), [] if n else ["7"]) for n, text in enumerate(texts)]
 
 
+def test_a_larger_benchmark_takes_no_more_steps_and_sends_no_item_to_the_driver(spark, many_tasks, monkeypatch):
+    rng, collect, collected = random.Random(4), type(spark.range(0)).collect, []
+    monkeypatch.setattr(type(spark.range(0)), "collect", lambda rows: collected.append(rows.columns) or collect(rows))
+    items = [(0, prose(rng, 2500)), *((number, prose(rng, 40)) for number in range(1, 200))]
+    docs = documents(spark, [(1, f"{items[0][1]} and {items[150][1]}"), *((n, items[9][1]) for n in range(2, 99))])
+    steps = []
+    for automaton_bytes in (60_000, 1200):
+        result = find_overlap(docs, benchmark(spark, items), automaton_bytes=automaton_bytes)
+        steps.append(collected[:])
+        assert sorted(result.groupBy("overlap.n_hit", "overlap.items").count().collect()) == [
+            (40, ["9"], 97),
+            (2540, ["0", "150"], 1),
+        ]
+        collected.clear()
+    assert steps[0] == steps[1] and not any("item_id" in columns for columns in steps[0])
+
+
 def test_overlap_is_exact_with_one_automaton_or_several(spark):
     rng = random.Random(1)
     first, second, unnamed = (prose(rng, 30) for _ in range(3))
