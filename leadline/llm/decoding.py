@@ -98,24 +98,25 @@ class Layer:
 def layers_of(text: str, guard: Guard = Guard()) -> Iterator[Layer]:
     """The text and all that can be decoded from it, until nothing new appears.
 
-    Content that was already reached from the same place is not unwrapped again, which ends cycles.
+    Content that was already reached from the same place is not unwrapped again, which ends cycles. It is if it
+    is now reached in fewer steps, since the guard may have stopped it the first time.
     """
-    worklist, seen = [iter([Layer(partial(iter, [text]), lambda start, end: (start, end))])], set()
+    worklist, depths = [iter([Layer(partial(iter, [text]), lambda start, end: (start, end))])], {}
     while worklist:
         layer = next(worklist[-1], None)
         if layer is None:
             worklist.pop()
-        elif layer.size_and_digest[0] and (identity := (layer.extent(), layer.size_and_digest)) not in seen:
-            seen.add(identity)
-            yield layer
-            if len(layer.encodings) <= guard.max_depth:
-                worklist.append(_unwrap(layer, guard))
+        elif layer.size_and_digest[0]:
+            identity, depth = (layer.extent(), layer.size_and_digest), len(layer.encodings)
+            if depth < depths.get(identity, math.inf):
+                depths[identity] = depth
+                yield layer
+                if depth <= guard.max_depth:
+                    worklist.append(_unwrap(layer, guard))
 
 
 def _unwrap(layer: Layer, guard: Guard) -> Iterator[Layer]:
     yield from _inflated(layer, guard.max_stream_bytes)
-    yield from _unescaped(layer, "url", URL_ESCAPE, lambda escape: chr(int(escape[0][1:], 16)))
-    yield from _unescaped(layer, "unicode", UNICODE_ESCAPE, plain_character)
     for _, run in _parts(layer, BASE64):
         # A path or a prefix may run into the encoded part, so unless this is a word every alignment is tried.
         is_word = all(block.isalpha() and block[1:].islower() for block in run.blocks())
@@ -123,6 +124,8 @@ def _unwrap(layer: Layer, guard: Guard) -> Iterator[Layer]:
         # After a line that does not end with a full group of four, each line may be a message of its own.
         irregular = dropwhile(lambda line: line[0] % 4 == 0, _parts(run, _BASE64_LINE))
         yield from (_from_base64(line, 0) for _, line in islice(irregular, 1, None))
+    yield from _unescaped(layer, "url", URL_ESCAPE, lambda escape: chr(int(escape[0][1:], 16)))
+    yield from _unescaped(layer, "unicode", UNICODE_ESCAPE, plain_character)
 
 
 def _parts(layer: Layer, pattern: re.Pattern) -> Iterator[tuple[int, Layer]]:

@@ -91,8 +91,8 @@ def test_a_decompression_bomb_is_reported_and_hides_nothing_beside_it():
     assert [found[0] for found in secrets_in(b64(gzip.compress(text.encode())), guard)] == ["assign", "opaque"]
 
 
-def test_an_endless_chain_of_layers_is_reported():
-    assert [found[0] for found in secrets_in("&" + "amp;" * 100_000 + " " + b64(SECRET))] == ["opaque", "assign"]
+def test_an_endless_chain_of_layers_is_reported_and_hides_nothing_beside_it():
+    assert [found[0] for found in secrets_in(f"&{'amp;' * 10_000} {b64(b64(SECRET))}")] == ["opaque", "assign"]
 
 
 def test_a_secret_far_into_a_stream_is_found_in_bounded_memory(monkeypatch):
