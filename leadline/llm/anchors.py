@@ -21,13 +21,21 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 @dataclass(frozen=True)
 class Anchoring:
-    """Anchors and symbols for windows of a given length."""
+    """Anchors and symbols for windows of a given length. The same anchors serve all windows down to ``shortest``."""
 
     window: int
+    shortest: int
 
     def __post_init__(self) -> None:
         if self.window < 2 * _HASHED_BYTES:
             raise ValueError(f"a window must have at least {2 * _HASHED_BYTES} bytes")
+        if not self.symbol_bytes <= self.shortest <= self.window:
+            raise ValueError(f"the shortest window must have {self.symbol_bytes} to {self.window} bytes")
+
+    @property
+    def lengths(self) -> list[int]:
+        """The lengths that are searched for, the longer first."""
+        return sorted({self.window, self.shortest}, reverse=True)
 
     @property
     def reach(self) -> int:
@@ -38,6 +46,11 @@ class Anchoring:
     def symbol_bytes(self) -> int:
         return self.reach + _HASHED_BYTES
 
+    @property
+    def sure_bytes(self) -> int:
+        """How many bytes from its anchor on every window holds."""
+        return self.shortest - self.reach + 1
+
     def anchors(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The anchors of all windows, also of those cut short by the end, and the first window of each."""
         anchors, firsts, last = [], [], np.array([-1])
@@ -63,7 +76,7 @@ class Anchoring:
 
     def served(self, data: bytes) -> list[tuple[int, int, int]]:
         """Each anchor of whole windows, with the starts of the first and the last of them."""
-        windows = len(data) - self.window + 1
+        windows = len(data) - self.shortest + 1
         if windows <= 0:
             return []
         anchors, firsts = self.anchors(data)
@@ -71,9 +84,10 @@ class Anchoring:
         return list(zip(anchors.tolist(), firsts.tolist(), [*(firsts[1:] - 1).tolist(), windows - 1]))
 
     def sequence(self, data: bytes) -> np.ndarray:
-        """The anchors up to the first whose symbol is cut short by the end, after which nothing is left to compare."""
-        anchors, _ = self.anchors(data)
-        return anchors[: np.searchsorted(anchors, len(data) - self.symbol_bytes, "right") + 1]
+        """The anchors of whole windows, and on to the first whose symbol is cut short by the end."""
+        anchors, firsts = self.anchors(data)
+        serving = np.searchsorted(firsts, len(data) - self.shortest, "right")
+        return anchors[: max(serving, np.searchsorted(anchors, len(data) - self.symbol_bytes, "right") + 1)]
 
     def depth(self, data: bytes) -> int:
         """The most symbols that it takes to span a window's length."""

@@ -47,13 +47,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much lies in 400-byte strings that occur twice, and a digest of the rest."""
-    return repeats.remove_repeats(read_corpus_table(spark, data_dir)).selectExpr(
+    """Per document, how much lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    A passage of fifty words is often shorter and stays, so ``n_repeated`` counts the bytes in repeats of 256.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    return repeats.remove_repeats(docs, reported_bytes=repeats.REPORTED_BYTES).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(repeated, 0L, (total, span) -> total + span.end - span.start) AS n_repeated",
     )
 
 

@@ -3,12 +3,14 @@
 A suffix array of all bytes would be many times the corpus. This one is sparse, yet the result is exact.
 It holds only the suffixes at ``anchors``, and every window of ``min_bytes`` has one of those.
 
-1. Windows whose symbol occurs once in the corpus cannot repeat. The rest form segments, and
-   of equal segments one is enough.
+1. A window cannot repeat if the bytes at its anchor occur at no other anchor. The rest form segments. Of equal
+   segments, and of equal stretches within a text, one is indexed; their hashes already show that they repeat.
 2. The difference-cover algorithm sorts the suffixes of the segments.
 3. Neighbours in that order are compared byte by byte, forwards and backwards from their anchors.
 4. A window that agrees with a neighbour after the anchor but not before it may still have a twin
    further along. These few are settled by 128-bit fingerprints.
+
+The same order also answers for a shorter length, so passages that are too short to be cut are still reported.
 """
 
 from __future__ import annotations
@@ -29,36 +31,50 @@ from leadline.llm.suffix_array import SUFFIX, suffix_ranks
 from leadline.llm.tasks import columns_of, flat_map, map_groups, rows_of, store
 from leadline.operators.lookups import Lookup, attach, keep_matches
 from leadline.operators.stacking import stacked
+from leadline.sources.scratch import release
 
 # How many neighbouring suffixes a task compares at once, which bounds its memory.
 SUFFIXES_PER_BLOCK = 4096
 
+# Repeats of this length are reported. It is less than fifty words of ordinary prose.
+REPORTED_BYTES = 256
+
 # Ids may be null or repeated, so a document is known by a 128-bit hash of its id and text.
 _DOCUMENT = ("key_a", "key_b")
+# A range of bytes that is covered by repeated strings of this ``length``.
+_RANGE = ("start", "end", "length")
 _HASHES = "key_a bigint, key_b bigint, hashes array<bigint>"
 _SYMBOLS = "sequence bigint, position int, symbol binary"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, suffixes_per_block: int = SUFFIXES_PER_BLOCK) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    min_bytes: int = 400,
+    reported_bytes: int | None = None,
+    suffixes_per_block: int = SUFFIXES_PER_BLOCK,
+) -> DataFrame:
     """Cut from each ``text`` all bytes covered by a string of ``min_bytes`` that also starts somewhere else.
 
     Returns per row ``doc_id``, ``n_bytes``, ``removed`` (the maximal byte ranges) and ``kept`` (the other
     bytes of the UTF-8 text; a cut may fall within a character). All occurrences go, also those within one
-    text and those that overlap. Matches never cross texts.
+    text and those that overlap. Matches never cross texts. ``repeated`` holds the ranges that the same rule finds
+    for ``reported_bytes``, which may be as little as just over half of ``min_bytes``; nothing is cut for these.
 
-    A null text is empty, and texts shorter than ``min_bytes`` stay whole. Ids may be null or repeated;
-    repeated rows are copies of each other. Other columns are ignored, and no rows give no rows.
+    A null text is empty, and texts shorter than ``min_bytes`` stay whole. A very long text is indexed whole, in
+    memory proportional to its length. Ids may be null or repeated; repeated rows are copies of each other. Other
+    columns are ignored, and no rows give no rows.
     """
-    shape = Anchoring(min_bytes)
+    shape = Anchoring(min_bytes, reported_bytes or min_bytes)
     texts = docs.selectExpr("doc_id", "CAST(coalesce(text, '') AS binary) AS data").selectExpr(
         "*", "xxhash64(0, doc_id, data) AS key_a", "xxhash64(1, doc_id, data) AS key_b"
     )
     segments = _segments(texts, shape)
     indexed = _one_of_each(segments.where("digest IS NOT NULL"), shape)
-    symbols = flat_map(indexed.select("sequence", "data"), shape.symbols, _SYMBOLS)
-    ranks = suffix_ranks(store(symbols, "symbols"), indexed.select("sequence", "depth"))
+    symbols = store(flat_map(indexed.select("sequence", "data"), shape.symbols, _SYMBOLS), "symbols")
+    ranks = suffix_ranks(symbols, indexed.select("sequence", "depth"))
+    release(symbols)
     copied = Lookup(["digest"], indexed.where("copies > 1").select("digest"))
-    places = segments.select(*_DOCUMENT, "start", "end", "digest")
+    places = segments.select(*_DOCUMENT, *_RANGE, "digest")
     found = stacked(
         [
             _matches(indexed, ranks, shape, suffixes_per_block),
@@ -66,10 +82,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, suffixes_per_block: in
             places.where("digest IS NULL"),
         ]
     )
-    by_document = found.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    by_document = found.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*_RANGE)).alias("found"))
     cut = _beside(texts, by_document).select("doc_id", "data", "found")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return flat_map(cut, _cut, f"doc_id {id_type}, n_bytes bigint, removed {spans.SPANS_TYPE}, kept binary")
+    schema = f"doc_id {id_type}, n_bytes bigint, removed {spans.SPANS_TYPE}, kept binary, repeated {spans.SPANS_TYPE}"
+    return flat_map(cut, partial(_cut, min_bytes), schema)
 
 
 def _beside(texts: DataFrame, by_document: DataFrame) -> DataFrame:
@@ -80,12 +97,12 @@ def _segments(texts: DataFrame, shape: Anchoring) -> DataFrame:
     """The stretches that may hold a repeated window. Those without ``data`` are already known to be repeated."""
 
     def hash_symbols(key_a: int, key_b: int, data: bytes) -> Iterator[tuple]:
-        size = shape.symbol_bytes
+        size = shape.sure_bytes
         yield key_a, key_b, [xxh3_64_intdigest(data[at : at + size]) >> 1 for at, _, _ in shape.served(data)]
 
     hashed = flat_map(texts.select(*_DOCUMENT, "data"), hash_symbols, _HASHES)
     owner = (*_DOCUMENT, "anchors", "number")
-    # Per document, a bitmap of the anchors whose symbol occurs nowhere else.
+    # Per document, a bitmap of the anchors whose bytes occur at no other.
     unique = (
         hashed.selectExpr(*_DOCUMENT, "size(hashes) AS anchors", "hashes")
         .selectExpr(*_DOCUMENT, "anchors", "posexplode(hashes) AS (number, hash)")
@@ -100,11 +117,11 @@ def _segments(texts: DataFrame, shape: Anchoring) -> DataFrame:
             F.expr("sum(bit_count(bits)) = max(anchors) AS all_unique"),
         )
     )
-    suspects = _beside(texts, unique).where(f"length(data) >= {shape.window} AND NOT all_unique <=> true")
+    suspects = _beside(texts, unique).where(f"length(data) >= {shape.shortest} AND NOT all_unique <=> true")
     segments = flat_map(
         suspects.select(*_DOCUMENT, "data", "unique.word", "unique.bits"),
         partial(_segments_of, shape),
-        "key_a bigint, key_b bigint, start bigint, end bigint, data binary",
+        "key_a bigint, key_b bigint, start bigint, end bigint, length bigint, data binary",
     )
     return store(segments.withColumn("digest", F.unhex(F.sha2("data", 256))), "segments")
 
@@ -130,14 +147,15 @@ def _segments_of(shape: Anchoring, key_a: int, key_b: int, data: bytes, words: l
     bitmap, first_seen, repeated = dict(zip(words or (), bits or ())), {}, set()
     for number, (_, first, last) in enumerate(shape.served(data)):
         if not bitmap.get(number >> 6, 0) >> (number & 63) & 1:
-            stretch = (first, last + shape.window)
+            stretch = (first, min(last + shape.window, len(data)))
             earlier = first_seen.setdefault(data[first : last + shape.window], stretch)
             if earlier != stretch:
                 repeated.update((earlier, stretch))
-    for start, end in spans.merged(repeated):
-        yield key_a, key_b, start, end, None
+    for length in shape.lengths:
+        for start, end in spans.merged(stretch for stretch in repeated if stretch[1] - stretch[0] >= length):
+            yield key_a, key_b, start, end, length, None
     for start, end in spans.merged(first_seen.values()):
-        yield key_a, key_b, start, end, data[start:end]
+        yield key_a, key_b, start, end, end - start, data[start:end]
 
 
 def _matches(segments: DataFrame, ranks: DataFrame, shape: Anchoring, block_size: int) -> DataFrame:
@@ -165,49 +183,71 @@ def _matches(segments: DataFrame, ranks: DataFrame, shape: Anchoring, block_size
         [suffixes.withColumn("block", block)],
         "block",
         partial(_compare_neighbours, shape),
-        "key_a bigint, key_b bigint, start bigint, end bigint, place bigint, fingerprint binary",
+        "key_a bigint, key_b bigint, start bigint, end bigint, length bigint, place bigint, fingerprint binary",
     )
     compared = store(compared, "matches")
     doubtful = compared.where("fingerprint IS NOT NULL")
     twins = doubtful.groupBy("fingerprint").agg((F.min("place") < F.max("place")).alias("has_twin")).where("has_twin")
     settled = keep_matches(doubtful, Lookup(["fingerprint"], twins), spread_by=["place"]).drop("has_twin")
-    return compared.where("fingerprint IS NULL").unionByName(settled).select(*_DOCUMENT, "start", "end")
+    return compared.where("fingerprint IS NULL").unionByName(settled).select(*_DOCUMENT, *_RANGE)
 
 
 def _compare_neighbours(shape: Anchoring, block: pa.Table) -> Sequence:
-    """The repeated range around each anchor, and with a fingerprint the windows whose twin may be in another block.
-
-    A window is known by its lead, the distance from its start to its anchor.
-    """
+    """The repeated ranges around each anchor, and with a fingerprint the windows whose twin may be in another block."""
     block = block.drop_columns("block").sort_by("place")
     rows = list(rows_of(block))
-    nearest, farthest = block["nearest"].to_numpy(), block["farthest"].to_numpy()
-    before, after = _common_bytes(shape, block["around"].to_pylist(), farthest)
+    anchors, nearest, farthest = (block[name].to_numpy() for name in ("anchor", "nearest", "farthest"))
+    before, after = _common_bytes(shape, [row[-1] for row in rows], farthest)
+
+    results, known_starts, known_ends = [], anchors, anchors
+    for length in shape.lengths:
+        run = np.r_[0, np.cumsum(after <= length - shape.reach)]
+        low, high, doubt_from = _leads_shared_with_neighbours(length, nearest, farthest, before, after)
+        results += _settle_within_block(length, rows, run, doubt_from, low, high)
+        starts, ends = np.where(low <= high, [anchors - high, anchors - low + length], anchors)
+        adding = np.flatnonzero((starts < known_starts) | (ends > known_ends))
+        for row, start, end in zip(adding.tolist(), starts[adding].tolist(), ends[adding].tolist()):
+            results.append((*rows[row][1:3], start, end, length, None, None))
+        known_starts, known_ends = starts, ends
+    return columns_of(results)
 
-    low, high, doubt_from = np.full(len(rows), shape.reach), np.full(len(rows), -1), farthest + 1
+
+def _leads_shared_with_neighbours(
+    length: int, nearest: np.ndarray, farthest: np.ndarray, before: np.ndarray, after: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A window is known by its lead, the distance from its start to its anchor.
+
+    Returns the lowest and highest lead that a neighbour repeats, and the first that is left in doubt, or -1.
+    """
+    low, high, doubt_from = np.full(len(nearest), length), np.full(len(nearest), -1), farthest + 1
     for side in (slice(None, -1), slice(1, None)):
-        least = np.maximum(nearest[side], shape.window - after)
+        least = np.maximum(nearest[side], length - after)
         low[side] = np.where(least <= before, np.minimum(low[side], least), low[side])
         high[side] = np.where(least <= before, np.maximum(high[side], before), high[side])
         doubt_from[side] = np.minimum(doubt_from[side], np.maximum(least, before + 1))
+    return low, high, np.where(doubt_from <= farthest, doubt_from, -1)
 
-    run = np.r_[0, np.cumsum(after <= shape.window - shape.reach)]
-    goes_on = (run == 0) | (run == run[-1])
-    results, holders = [], {}
-    for row in np.flatnonzero((doubt_from <= farthest) & (goes_on | (np.bincount(run)[run] > 2))).tolist():
+
+def _settle_within_block(
+    length: int, rows: list[tuple], run: np.ndarray, doubt_from: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> Iterator[tuple]:
+    """Widen ``low`` and ``high`` by the twins in each run of like suffixes; yield the doubts of runs that may go on."""
+    goes_on, holders = (run == 0) | (run == run[-1]), {}
+    for row in np.flatnonzero((doubt_from >= 0) & (goes_on | (np.bincount(run)[run] > 2))).tolist():
         place, key_a, key_b, anchor, _, most, around = rows[row]
+        twinned = []
         for lead in range(doubt_from[row], most + 1):
-            fingerprint = xxh3_128_digest(around[most - lead : most - lead + shape.window])
+            fingerprint = xxh3_128_digest(around[most - lead : most - lead + length])
             holder = holders.setdefault(fingerprint, row)
-            if holder != row:
-                for twin in (holder, row):
-                    low[twin], high[twin] = min(low[twin], lead), max(high[twin], lead)
-            elif goes_on[row]:
-                results.append((key_a, key_b, anchor - lead, anchor - lead + shape.window, place, fingerprint))
-    for (place, key_a, key_b, anchor, *_), least, most in zip(rows, low.tolist(), high.tolist()):
-        if least <= most:
-            results.append((key_a, key_b, anchor - most, anchor - least + shape.window, place, None))
-    return columns_of(results)
+            if holder == row:
+                if goes_on[row]:
+                    yield key_a, key_b, anchor - lead, anchor - lead + length, length, place, fingerprint
+                continue
+            twinned.append(lead)
+            if holder is not None:
+                low[holder], high[holder], holders[fingerprint] = min(low[holder], lead), max(high[holder], lead), None
+        if twinned:
+            low[row], high[row] = min(low[row], twinned[0]), max(high[row], twinned[-1])
 
 
 def _common_bytes(shape: Anchoring, surroundings: list[bytes], leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,6 +263,6 @@ def _common_bytes(shape: Anchoring, surroundings: list[bytes], leads: np.ndarray
     return before, after
 
 
-def _cut(doc_id: object, data: bytes, found: list[dict] | None) -> Iterator[tuple]:
-    removed = spans.merged(spans.from_structs(found))
-    yield doc_id, len(data), removed, b"".join(spans.outside(data, removed))
+def _cut(min_bytes: int, doc_id: object, data: bytes, found: list[dict] | None) -> Iterator[tuple]:
+    removed = spans.merged(spans.from_structs([entry for entry in found or () if entry["length"] >= min_bytes]))
+    yield doc_id, len(data), removed, b"".join(spans.outside(data, removed)), spans.merged(spans.from_structs(found))

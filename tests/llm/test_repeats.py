@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from leadline.llm.repeats import remove_repeats
+from leadline.llm.spans import outside
 from leadline.llm.suffix_array import suffix_ranks
 from tests.llm.corpus import documents, edited, in_any_order, prose
 
@@ -23,7 +24,10 @@ def brute_force(rows, length):
 
 
 def assert_exact(spark, rows, length, **options):
-    result = remove_repeats(documents(spark, rows), length, **options).collect()
+    shorter = length * 5 // 8 + 4
+    result = remove_repeats(documents(spark, rows), length, shorter, **options).collect()
+    reported = [(row.doc_id, len(row.repeated), sum(map(len, outside(bytes(row.n_bytes), row.repeated)))) for row in result]
+    assert in_any_order(reported) == in_any_order((n, runs, len(kept)) for n, _, runs, kept in brute_force(rows, shorter))
     found = [(row.doc_id, row.n_bytes, len(row.removed), bytes(row.kept)) for row in result]
     assert in_any_order(found) == in_any_order(brute_force(rows, length))
 
@@ -49,6 +53,7 @@ def test_copies_passages_and_odd_rows(spark):
     texts += [prose(rng, rng.randint(0, 90)) + passage[rng.randint(0, 150) :] + prose(rng, 50) for _ in range(25)]
     texts += [f"<{just_enough}>", f"[{just_enough}]", f"<{too_short}>", f"[{too_short}]", "x" * 400, "y" * 401]
     texts += ["ab" * 100_000, "\0" * 500, prose(rng, 40_000)]
+    texts += [f"{prose(rng, words)}|{passage[:size]}" for words in (0, 70) for size in (230, 260, 300)] + ["z" * 300]
     twice = prose(rng, 100)
     odd_ids = [(None, prose(rng, 100)), (None, base[:700]), (3, prose(rng, 100)), (99, twice), (99, twice)]
     assert_exact(spark, [*enumerate(texts), *odd_ids], 400)
