@@ -102,7 +102,8 @@ def _best_in_windows(
     Anchors meet the rows of their pool, which is their label or everything. Each pool has as many shelves of
     rows and lanes of trees as its size asks for, so a label that holds most rows is spread like any other.
     """
-    pool = F.col("label") if same_label else F.lit(0).cast("bigint")
+    # Catalyst would fold a constant pool away, and with it the key by which the layout is joined.
+    pool = F.expr("label" if same_label else "label % 1")
     rows = rows.select(pool.alias("pool"), "vec_id", "label", "values")
     trees = _trees(anchors.withColumn("pool", pool), tree_anchors)
 
