@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,19 +21,30 @@ class KMeansTree:
     children: list[range]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int, seed: int) -> KMeansTree:
-        """Split the sample until each part has at most ``leaf_size`` vectors or they are all alike."""
+    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int, seed: int, max_nodes: float = math.inf) -> KMeansTree:
+        """Split the sample until each part has at most ``leaf_size`` vectors or all alike, or the nodes run out."""
         random = np.random.default_rng(seed)
         centroids, children, pending = [np.zeros(sample.shape[1])], [], deque([np.arange(len(sample))])
         while pending:
             members = pending.popleft()
-            centres, labels = _k_means(sample[members], min(branching, math.ceil(len(members) / leaf_size)), random)
+            wanted = min(branching, math.ceil(len(members) / leaf_size), max_nodes - len(centroids))
+            centres, labels = _k_means(sample[members], wanted, random) if wanted > 1 else ([], None)
             parts = len(centres) if len(centres) > 1 else 0
             children.append(range(len(centroids), len(centroids) + parts))
             centroids.extend(centres[:parts])
             pending.extend(members[labels == part] for part in range(parts))
         return cls(np.array(centroids), children)
 
+    def grafted(self, subtrees: Iterable[tuple[int, KMeansTree]]) -> KMeansTree:
+        """The tree with leaves replaced by subtrees. Its own nodes keep their numbers."""
+        centroids, children = [self.centroids], list(self.children)
+        for leaf, subtree in subtrees:
+            shift = len(children) - 1
+            children[leaf], *others = (range(below.start + shift, below.stop + shift) for below in subtree.children)
+            children.extend(others)
+            centroids.append(subtree.centroids[1:])
+        return KMeansTree(np.concatenate(centroids), children)
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
         leaves, pending = np.zeros(len(vectors), np.int32), [(0, np.arange(len(vectors)))]

@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by cosine, through a k-means tree whose search width is calibrated.
 
-The tree is fitted on a bounded sample, and every row is filed under a leaf. A few queries are answered
+The top of the tree is fitted on a bounded sample, and every row is filed under a leaf. Leaves that turn out
+large are split on the executors, each on a sample of its own, until none is left. A few queries are answered
 by brute force, which shows how many leaves a query must visit to reach the wanted recall. Then each query
 goes to that many leaves, best bin first, and is compared exactly with the rows there.
 
-Large leaves are stored as several blocks, and the blocks of neighbouring leaves share a shelf. A query travels
+A leaf that cannot be split is stored as several blocks, and neighbouring blocks share a shelf. A query travels
 to a shelf once, with one bit for each block that it visits there. A shelf that many queries want is searched
 in several lanes, so a task's work is bounded on both sides.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,21 +28,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.llm.kmeans_tree import KMeansTree
-from leadline.llm.tasks import columns_of, map_groups, map_partitions, portions, store
+from leadline.llm.tasks import map_groups, map_partitions, portions, store
+from leadline.llm.unit_vectors import UnitVectors
 from leadline.operators.lookups import Lookup, attach
+from leadline.sources.scratch import release
+from leadline.sources.tables import settings_table
 
 log = logging.getLogger(__name__)
 
 # About how many bytes of indexed vectors, and how many of queries, a task holds at a time.
 SHELF_BYTES = 16 << 20
+# The most bytes of vectors in a sample, on the driver or in a task, and of centroids in the tree, which is broadcast.
+SAMPLE_BYTES = 32 << 20
+TREE_BYTES = 128 << 20
 
+_BRANCHING = 16
 _MIN_SAMPLES_PER_LEAF = 16
+# What a node of the tree takes besides its centroid.
+_NODE_BYTES = 200
 _QUERIES_PER_PACKET = 1024
 _PAIRS_PER_STEP = 8192
 # More than the rounding error of a matrix product of unit vectors.
 _ROUNDING = 1e-9
 _SCORES = "query_id bigint, vec_id bigint, score double"
-_PACKETS = "shelf bigint, query_ids array<bigint>, queries array<double>, blocks array<bigint>, visits binary"
+_PACKETS = "shelf bigint, query_ids array<bigint>, queries array<array<double>>, blocks array<bigint>, visits binary"
 
 
 class Leaf(NamedTuple):
@@ -51,9 +61,9 @@ class Leaf(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``blocks`` has ``leaf``, ``block``, and the ``ids`` and ``values`` of the block's vectors in a row.
+    """``blocks`` has ``leaf``, ``block``, and the block's ``ids`` and ``vectors``.
 
-    There are no more ``leaves`` than sampled rows. A block has about ``block_rows`` rows at most.
+    A block has about ``block_rows`` rows at most. The tree sees the first ``dimensions`` components of a vector.
     """
 
     tree: Broadcast
@@ -72,41 +82,55 @@ def nearest_neighbours(
     sample_rows: int = 50_000,
     calibration_queries: int = 256,
     shelf_bytes: int = SHELF_BYTES,
+    sample_bytes: int = SAMPLE_BYTES,
+    tree_bytes: int = TREE_BYTES,
 ) -> DataFrame:
     """For each query the ``k`` nearest rows found: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. A query is not its own neighbour, the score is the cosine in
-    double precision, and ties go to the smaller id. The tree is fitted on at most ``sample_rows`` rows, and the
+    double precision, and ties go to the smaller id. The tree is fitted on samples of at most ``sample_rows`` rows
+    and ``sample_bytes``, and grows until its leaves have about ``leaf_rows`` or it takes ``tree_bytes``. The
     width of the search is set so that ``calibration_queries`` of the queries reach ``recall``.
 
     A row takes no part if its id or vector is null, or the vector is zero or has a null or non-finite
-    component. Shorter vectors are filled up with zeros. Of rows with the same id, the one with the smallest
-    vector counts. Other columns are ignored, and if either table is empty so is the result.
+    component. Shorter vectors are filled up with zeros; an over-long one is scored whole, but widens no other and
+    joins no sample. Of rows with the same id, the one with the smallest vector counts.
+    Other columns are ignored, and if either table is empty so is the result.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     if vectors.isEmpty() or queries.isEmpty():
         return _best(vectors.sparkSession.createDataFrame([], _SCORES), k)
-    dimensions = vectors.union(queries).agg(F.max(F.size("embedding"))).first()[0]
-    vectors, queries = _padded(vectors, dimensions), _padded(queries, dimensions)
-    index = build_index(vectors, dimensions, leaf_rows, sample_rows)
-    return search(index, queries, k, calibrated_visits(index, queries, k, recall, calibration_queries), shelf_bytes)
+    usual_length = "int(least(approx_percentile(size(embedding), 0.99), 4 * avg(size(embedding))))"
+    dimensions = vectors.selectExpr(usual_length).first()[0]
+    fitting = math.ceil(sample_bytes / (8 * dimensions))
+    index = build_index(vectors, dimensions, leaf_rows, min(sample_rows, fitting), tree_bytes)
+    visits = calibrated_visits(index, queries, k, recall, min(calibration_queries, fitting))
+    return search(index, queries, k, visits, shelf_bytes)
 
 
 def build_index(
-    vectors: DataFrame, dimensions: int, leaf_rows: int, sample_rows: int, branching: int = 16
+    vectors: DataFrame, dimensions: int, leaf_rows: int, sample_rows: int, tree_bytes: int = TREE_BYTES
 ) -> VectorIndex:
-    """File all rows under leaves of about ``leaf_rows``, as far as the sample can tell so many leaves apart."""
-    rows = vectors.count()
+    """File all rows under leaves of about ``leaf_rows``, or under as many as fit ``tree_bytes``."""
+    context, rows, max_nodes = vectors.sparkSession.sparkContext, vectors.count(), tree_bytes // (8 * dimensions + _NODE_BYTES)
     _, sample = _sample(vectors, rows, sample_rows, dimensions)
-    leaf_size = max(math.ceil(leaf_rows * len(sample) / rows), _MIN_SAMPLES_PER_LEAF)
-    tree = vectors.sparkSession.sparkContext.broadcast(KMeansTree.fit(sample, branching, leaf_size, seed=0))
-
-    def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
-            yield *batch.columns, tree.value.leaves_of(_unit(batch["embedding"].flatten(), dimensions))
-
-    filed = store(map_partitions(vectors, file_rows, "vec_id bigint, embedding array<double>, leaf int"), "filed")
-    names, sizes = zip(*sorted(filed.groupBy("leaf").count().collect()))
+    tree, tried = context.broadcast(_fitted(sample, rows, leaf_rows, max_nodes)), set()
+    while True:
+        filed = map_partitions(vectors, partial(_file_rows, tree, dimensions), "vec_id bigint, embedding array<double>, leaf int")
+        filed = store(filed, "filed")
+        counts = dict(filed.groupBy("leaf").count().collect())
+        large = {leaf: size for leaf, size in counts.items() if size > 2 * leaf_rows and leaf not in tried}
+        room = max_nodes - len(tree.value.children)
+        subtrees = large and _subtrees(filed, large, room, dimensions, leaf_rows, sample_rows)
+        if not subtrees:
+            break
+        tried.update(large)
+        grown = context.broadcast(tree.value.grafted(subtrees))
+        tree.destroy()
+        release(filed)
+        tree = grown
+
+    names, sizes = zip(*sorted(counts.items()))
     parts = [math.ceil(size / leaf_rows) for size in sizes]
     firsts = list(accumulate(parts[:-1], initial=0))
     layout = vectors.sparkSession.createDataFrame(pa.table({"leaf": names, "first": firsts, "parts": parts}))
@@ -114,34 +138,70 @@ def build_index(
         filed.join(F.broadcast(layout), "leaf")
         .groupBy("leaf", F.expr("first + pmod(xxhash64(vec_id), parts) AS block"))
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("members"))
-        .selectExpr("leaf", "block", "members.vec_id AS ids", "flatten(members.embedding) AS values")
+        .selectExpr("leaf", "block", "members.vec_id AS ids", "members.embedding AS vectors")
     )
     leaves = {name: Leaf(size, range(first, first + n)) for name, size, first, n in zip(names, sizes, firsts, parts)}
     return VectorIndex(tree, leaves, store(blocks, "blocks"), leaf_rows, dimensions)
 
 
+def _fitted(sample: UnitVectors, rows: int, leaf_rows: int, max_nodes: int) -> KMeansTree:
+    """A tree for so many rows, with as many leaves as their sample can tell apart."""
+    leaf_size = max(math.ceil(leaf_rows * len(sample.heads) / rows), _MIN_SAMPLES_PER_LEAF)
+    return KMeansTree.fit(sample.heads, _BRANCHING, leaf_size, seed=0, max_nodes=max_nodes)
+
+
+def _file_rows(tree: Broadcast, dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    for batch in portions(batches):
+        yield *batch.columns, tree.value.leaves_of(UnitVectors.of(batch["embedding"], dimensions).heads)
+
+
+def _subtrees(
+    filed: DataFrame, large: dict[int, int], room: int, dimensions: int, leaf_rows: int, sample_rows: int
+) -> list[tuple[int, KMeansTree]]:
+    """A subtree for each large leaf that can be split, fitted in a task. Together they add at most ``room`` nodes."""
+
+    def fit(sample: pa.Table) -> Sequence:
+        leaf, rows, nodes = (sample[name][0].as_py() for name in ("leaf", "rows", "nodes"))
+        vectors = UnitVectors.of(sample.sort_by("vec_id")["embedding"].combine_chunks(), dimensions)
+        tree = _fitted(vectors, rows, leaf_rows, nodes + 1)
+        return [leaf], [tree.centroids.tobytes()], [[(below.start, below.stop) for below in tree.children]]
+
+    total = sum(large.values())
+    shares = ((leaf, rows, room * rows // total) for leaf, rows in large.items())
+    shares = settings_table(filed.sparkSession, shares, "leaf int, rows bigint, nodes bigint").where("nodes > 1")
+    is_drawn = f"size(embedding) <= {dimensions} AND pmod(xxhash64(leaf, vec_id), rows) < {sample_rows}"
+    samples = filed.join(F.broadcast(shares), "leaf").where(is_drawn)
+    fitted = map_groups([samples], "leaf", fit, "leaf int, centroids binary, children array<array<int>>")
+    return [
+        (leaf, KMeansTree(np.frombuffer(centroids).reshape(-1, dimensions), [range(*below) for below in children]))
+        for leaf, centroids, children in sorted(fitted.where("size(children) > 1").collect())
+    ]
+
+
 def calibrated_visits(index: VectorIndex, queries: DataFrame, k: int, recall: float, max_queries: int) -> int:
     """The fewest leaf visits with which a sample of the queries finds that share of its true neighbours."""
     query_ids, probes = _sample(queries, queries.count(), max_queries, index.dimensions)
     dimensions = index.dimensions
+    if not len(query_ids):
+        return len(index.leaves)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in portions(batches):
             ids = batch["ids"]
-            blocks = ((own.values.to_numpy(), _unit(row.values, dimensions)) for own, row in zip(ids, batch["values"]))
-            found = _top([_compare(query_ids, probes, *block, k) for block in blocks], k)
+            found = _top([_compare(query_ids, probes, *block, k) for block in _opened(batch, dimensions)], k)
             leaf_of = dict(zip(ids.flatten().to_pylist(), np.repeat(batch["leaf"], ids.value_lengths()).tolist()))
             yield *found, [leaf_of[vec_id] for vec_id in found[1].tolist()]
 
     truth = _best(map_partitions(index.blocks, brute_force, f"{_SCORES}, leaf int"), k, "leaf")
     wanted = dict(truth.groupBy("query_id").agg(F.collect_list("leaf")).collect())
-    needed = sorted(
-        visit
-        for query_id, probe in zip(query_ids.tolist(), probes)
-        for visit, leaf in enumerate(filter(index.leaves.get, index.tree.value.best_bins_first(probe)), 1)
-        for _ in range(wanted.get(query_id, []).count(leaf))
-    )
-    visits = needed[math.ceil(recall * len(needed)) - 1] if needed else 1
+    needed = []
+    for query_id, probe in zip(query_ids.tolist(), probes.heads):
+        missing = Counter(wanted.get(query_id, ()))
+        for visit, leaf in enumerate(filter(index.leaves.get, index.tree.value.best_bins_first(probe)), 1):
+            needed += [visit] * missing.pop(leaf, 0)
+            if not missing:
+                break
+    visits = sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
     log.info("%d of %d leaves give a recall of %s", visits, len(index.leaves), recall)
     return visits
 
@@ -160,7 +220,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, visits: int, shelf_by
         index.blocks.withColumn("shelf", F.expr(f"block DIV {shelf_blocks}"))
         .join(lanes, "shelf")
         .selectExpr("*", "explode(sequence(0, lanes - 1)) AS number")
-        .selectExpr("array(shelf, number) AS lane", "block", "ids", "values")
+        .selectExpr("array(shelf, number) AS lane", "block", "ids", "vectors")
     )
     return _best(map_groups([offered, asked], "lane", partial(_scan_shelf, index.dimensions, k), _SCORES), k)
 
@@ -173,26 +233,20 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return store(sound.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
 
 
-def _padded(vectors: DataFrame, dimensions: int) -> DataFrame:
-    zeros = F.array_repeat(F.lit(0.0), dimensions - F.size("embedding"))
-    return vectors.withColumn("embedding", F.concat("embedding", zeros))
-
-
-def _sample(vectors: DataFrame, rows: int, max_rows: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and unit vectors of the rows whose ids hash lowest.
+def _sample(vectors: DataFrame, rows: int, max_rows: int, dimensions: int) -> tuple[np.ndarray, UnitVectors]:
+    """The ids and unit vectors of the rows whose ids hash lowest, among those that are not over-long.
 
     The filter spares the tasks from each sending ``max_rows`` rows to choose from.
     """
     draw = F.xxhash64("vec_id") / 2.0**64 + 0.5
-    chosen = vectors.where(draw <= (1.1 * max_rows + 100) / rows).orderBy(draw, "vec_id").limit(max_rows).toArrow()
-    return chosen["vec_id"].to_numpy(), _unit(chosen["embedding"].combine_chunks().flatten(), dimensions)
+    drawn = vectors.where((draw <= (1.1 * max_rows + 100) / rows) & (F.size("embedding") <= dimensions))
+    chosen = drawn.orderBy(draw, "vec_id").limit(max_rows).toArrow()
+    return chosen["vec_id"].to_numpy(), UnitVectors.of(chosen["embedding"].combine_chunks(), dimensions)
 
 
-def _unit(values: pa.Array, dimensions: int) -> np.ndarray:
-    """Vectors scaled to length 1; first by their largest component, so that no square overflows."""
-    vectors = values.to_numpy().reshape(-1, dimensions)
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _opened(blocks: pa.RecordBatch | pa.Table, dimensions: int) -> Iterator[tuple[np.ndarray, UnitVectors]]:
+    for ids, vectors in zip(blocks["ids"], blocks["vectors"]):
+        yield ids.values.to_numpy(), UnitVectors.of(vectors.values, dimensions)
 
 
 def _route(
@@ -207,14 +261,16 @@ def _route(
     for batch in batches:
         for start in range(0, len(batch), _QUERIES_PER_PACKET):
             packet = batch[start : start + _QUERIES_PER_PACKET]
-            ids, queries = packet["vec_id"].to_numpy(), _unit(packet["embedding"].flatten(), dimensions)
-            visitors = sorted(_visitors(tree.value, leaves, queries, visits, k).items())
+            ids, queries = packet["vec_id"].to_numpy(), packet["embedding"]
+            heads = UnitVectors.of(queries, dimensions).heads
+            visitors = sorted(_visitors(tree.value, leaves, heads, visits, k).items())
             wanted = ((block, chosen) for leaf, chosen in visitors for block in leaves[leaf].blocks)
             for shelf, on_shelf in groupby(wanted, lambda visit: visit[0] // shelf_blocks):
                 blocks, chosen = map(np.array, zip(*on_shelf))
                 travels = chosen.any(axis=0)
                 bits = np.packbits(chosen[:, travels], axis=1).tobytes()
-                yield columns_of([(shelf, ids[travels], queries[travels].ravel(), blocks, bits)])
+                travelling = pa.ListArray.from_arrays([0, travels.sum()], queries.filter(travels))
+                yield [shelf], [ids[travels]], travelling, [blocks], [bits]
 
 
 def _visitors(
@@ -233,31 +289,30 @@ def _visitors(
 
 
 def _scan_shelf(dimensions: int, k: int, shelf: pa.Table, packets: pa.Table) -> Sequence:
-    held = {
-        block: (ids.values.to_numpy(), _unit(values.values, dimensions))
-        for block, ids, values in zip(shelf["block"].to_pylist(), shelf["ids"], shelf["values"])
-    }
+    held = dict(zip(shelf["block"].to_pylist(), _opened(shelf, dimensions)))
     found = []
     for ids, values, blocks, visits in zip(*packets.select(["query_ids", "queries", "blocks", "visits"]).columns):
-        query_ids, queries = ids.values.to_numpy(), values.values.to_numpy().reshape(-1, dimensions)
+        query_ids, queries = ids.values.to_numpy(), UnitVectors.of(values.values, dimensions)
         bits = np.frombuffer(visits.as_py(), np.uint8).reshape(len(blocks), -1)
         visited = zip(blocks.as_py(), map(np.flatnonzero, np.unpackbits(bits, axis=1)))
-        found.append(_top([_compare(query_ids[rows], queries[rows], *held[block], k) for block, rows in visited], k))
+        compared = [_compare(query_ids[rows], queries.rows(rows), *held[block], k) for block, rows in visited]
+        found.append(_top(compared, k))
     return _top(found, k) if found else ()
 
 
-def _compare(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, block: np.ndarray, k: int) -> Sequence:
+def _compare(query_ids: np.ndarray, queries: UnitVectors, ids: np.ndarray, block: UnitVectors, k: int) -> Sequence:
     """Each query's nearest in a block.
 
     A matrix product finds the contenders. Its rounding depends on a vector's place in the block, so
     they are scored again pair by pair, which makes equal vectors tie exactly.
     """
-    rough = np.where(query_ids[:, None] == ids, -np.inf, queries @ block.T)
+    beyond = queries.tail_products(block)
+    rough = np.where(query_ids[:, None] == ids, -np.inf, queries.heads @ block.heads.T + beyond)
     bar = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
     rows, columns = np.nonzero((rough >= bar - _ROUNDING) & np.isfinite(rough))
     steps = (slice(start, start + _PAIRS_PER_STEP) for start in range(0, len(rows) + 1, _PAIRS_PER_STEP))
-    scores = np.concatenate([(queries[rows[step]] * block[columns[step]]).sum(axis=1) for step in steps])
-    return _top([(query_ids[rows], ids[columns], scores)], k)
+    scores = np.concatenate([(queries.heads[rows[step]] * block.heads[columns[step]]).sum(axis=1) for step in steps])
+    return _top([(query_ids[rows], ids[columns], scores + beyond[rows, columns])], k)
 
 
 def _top(found: list[Sequence], k: int) -> Sequence:

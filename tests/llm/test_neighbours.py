@@ -5,6 +5,7 @@ import pytest
 
 from leadline.llm.kmeans_tree import KMeansTree
 from leadline.llm.neighbours import build_index, calibrated_visits, nearest_neighbours, search
+from leadline.llm.queries import embedding_neighbours, read_corpus_table
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -46,6 +47,38 @@ def test_clustered_vectors_need_few_visits(spark):
     assert calibrated_visits(index, vectors, 5, 0.95, 100) <= len(index.leaves) / 10
 
 
+def test_the_tree_outgrows_its_sample_but_not_its_bytes(spark):
+    data = np.random.default_rng(6).normal(size=(12_000, 5))
+    vectors = embeddings(spark, enumerate(data.tolist())).select("vec_id", "embedding")
+    index = build_index(vectors, 5, leaf_rows=40, sample_rows=200)
+    assert max(leaf.rows for leaf in index.leaves.values()) <= 2 * 40
+
+    queries = vectors.where("vec_id < 100")
+    visits = calibrated_visits(index, queries, 5, 0.95, 50)
+    nearest = np.argsort(-unit(data[:100]) @ unit(data).T)[:, 1:6]
+    found = search(index, queries, 5, visits).collect()
+    assert sum(row.vec_id in nearest[row.query_id] for row in found) >= 0.9 * 500 and visits < len(index.leaves) / 10
+    assert 13 < len(build_index(vectors, 5, 40, 200, tree_bytes=12_000).tree.value.children) <= 50
+
+
+def test_over_long_vectors_are_scored_whole_and_never_reach_the_driver(spark, monkeypatch):
+    rng, received, to_arrow = np.random.default_rng(7), [], type(spark.range(0)).toArrow
+    long = rng.normal(size=20_000)
+    data = [long.tolist(), long[:15_000].tolist(), *rng.normal(size=(1000, 8)).tolist()]
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", lambda rows: received.append(to_arrow(rows)) or received[-1])
+    vectors = embeddings(spark, enumerate(data))
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), sample_bytes=32_000)
+    cosine = np.linalg.norm(long[:15_000]) / np.linalg.norm(long)
+    assert tuple(found.sort("query_id", "rank").first()) == (0, 1, 1, pytest.approx(cosine, abs=1e-12))
+    assert max(8 * sum(map(len, table["embedding"])) for table in received) <= 32_000
+
+
+def test_the_query_asks_for_every_fiftieth_row(spark, small_dir):
+    ids = [row.vec_id for row in read_corpus_table(spark, small_dir, "embeddings").collect()]
+    found = embedding_neighbours(spark, small_dir).select("query_id", "rank").collect()
+    assert sorted(found) == sorted((n, rank) for n in ids if n % 50 == 0 for rank in range(1, 6))
+
+
 def test_shelves_and_lanes_of_any_size_give_the_same_neighbours(spark, many_tasks):
     data = [[0.5] * 6] * 300 + np.random.default_rng(5).normal(size=(600, 6)).tolist()
     vectors = embeddings(spark, enumerate(data)).select("vec_id", "embedding")
