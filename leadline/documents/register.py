@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from leadline.functions.dates import typed_date
 from leadline.functions.text import is_written, whole_number
 from leadline.operators.sequences import in_sequence, sliced
-from leadline.sources.versions import Version, Versions
+from leadline.sources.versions import Version, VersionConflict, Versions
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +39,11 @@ def worklist(tracker_rows: DataFrame) -> DataFrame:
 
 
 class Register:
-    """An append-only register. Each run adds one part, under its own name, and never touches earlier ones."""
+    """An append-only register. Each run adds one part, under its own name, and never touches earlier ones.
+
+    Runs may overlap. A part counts only if no other was added since its serials were chosen; otherwise its run
+    numbers the work list again. So serials have no gaps and none is given twice.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -58,27 +63,31 @@ class Register:
         batches = worklist(tracker_rows)
         count, fingerprint = batches.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("row_id", "batch_id")))).first()
         label = f"run-{run_id}" if run_id else f"run-{run_date}-{count}-{fingerprint or 0}"
-        if not self._parts.finished():
-            self._append(_sheet_entries(tracker_rows), _TAKEN_OVER)
-        if not self._parts.labelled(label):
-            listed = in_sequence(sliced(batches, [], ["row_id"]), [], ["row_id"])
-            serial = F.col("position") + self._last_serial()
-            self._append(listed.withColumns({"serial": serial, "issued_on": F.lit(run_date)}), label)
+        listed = cache(lambda: in_sequence(sliced(batches, [], ["row_id"]), [], ["row_id"]))
+        while not (parts := self._parts.finished()) or label not in {part.label for part in parts}:
+            try:
+                if parts:
+                    serial = F.col("position") + self._last_serial(parts)
+                    self._append(listed().withColumns({"serial": serial, "issued_on": F.lit(run_date)}), label, parts)
+                else:
+                    self._append(_sheet_entries(tracker_rows), _TAKEN_OVER, parts)
+            except VersionConflict as conflict:
+                logger.info("%s; reading the register again", conflict)
 
         total = tracker_rows.where(F.col("sheet") == "doc_worklist").count()
         logger.info("batches: %d listed, %d succeeded, %d failed (blank id)", total, count, total - count)
         return self._read(self._parts.labelled(label))
 
-    def _last_serial(self) -> int:
-        for part in reversed(self._parts.finished()):
+    def _last_serial(self, parts: list[Version]) -> int:
+        for part in reversed(parts):
             entry_count, serial = self._read(part).agg(F.count("*"), F.max_by("serial", "row_id")).first()
             if entry_count:
                 return serial or 0
         return 0
 
-    def _append(self, entries: DataFrame, label: str) -> None:
+    def _append(self, entries: DataFrame, label: str, parts: list[Version]) -> None:
         numbered = entries.select("serial", "row_id", "issued_on", "batch_id")
-        with self._parts.writing(label) as path:
+        with self._parts.writing(label, after=parts) as path:
             numbered.withColumns(document_numbers(F.col("issued_on"))).write.parquet(path)
 
     def _read(self, *parts: Version) -> DataFrame:

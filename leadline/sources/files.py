@@ -2,29 +2,69 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_BID = "_bid-"
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
-        if not self._file_system.exists(self._path):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._path)
 
     def touch(self, name: str) -> None:
-        """Create an empty file, which is atomic on every store. Fails if the name is taken."""
-        self._file_system.create(self._to_path(self._path, name), False).close()
+        """Create an empty file, which is atomic on every store, unless it is there already."""
+        path = self._to_path(self._path, name)
+        try:
+            self._file_system.create(path, False).close()
+        except Py4JJavaError:
+            if not self._file_system.exists(path):
+                raise
+
+    def claim(self, name: str, token: str) -> str:
+        """Bid for a name, and return the token of the one bidder that got it.
+
+        A folder that holds the token is renamed to the name. If that is taken, it lands inside instead. This is
+        atomic wherever renaming a folder is: on HDFS, on POSIX file systems and in hierarchical object stores.
+        """
+        bid, target = f"{_BID}{uuid.uuid4().hex}", self._to_path(self._path, name)
+        self.touch(f"{bid}/{token}")
+        self._file_system.rename(self._to_path(self._path, bid), target)
+        tokens = [held for held in Folder(self._spark, target.toString()).names() if not held.startswith(_BID)]
+        if len(tokens) != 1:
+            raise OSError(f"{target.toString()} has {len(tokens)} owners; its store does not rename folders atomically")
+        return tokens[0]
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._file_system.open(self._to_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def write(self, name: str, content: bytes) -> None:
         """Create a small file. Fails if the name is taken."""
@@ -36,7 +76,7 @@ class Folder:
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._file_system.exists(self._path):
+        if self.exists():
             raise FileExistsError(self._path.toString())
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)

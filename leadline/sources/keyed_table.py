@@ -141,7 +141,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, label: str) -> None:
         """Each part is written by its share of the session's tasks, so that no part depends on a single one."""
         writer = F.pmod(F.hash(*self.keys), F.lit(max(shuffle_tasks(self.spark) // self._part_count, 1)))
-        placed = rows.withColumns({"_version": F.lit(len(self._versions.finished()) + 1), "_part": self._part()})
+        earlier = self._versions.finished()
+        placed = rows.withColumns({"_version": F.lit(len(earlier) + 1), "_part": self._part()})
         ordered = placed.repartition("_part", writer).sortWithinPartitions("_part", *self.keys)
-        with self._versions.writing(label) as path:
+        with self._versions.writing(label, after=earlier) as path:
             ordered.write.partitionBy("_part").parquet(path)

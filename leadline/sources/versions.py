@@ -7,6 +7,10 @@ file created afterwards makes it count::
     report/00000001-5d1f09c2/...          the files of the first version
     report/00000001-5d1f09c2..done        its marker; a label may stand between the dots
     report/00000002-9b7e44aa/...          a write that stopped: no marker, so nobody reads it
+    report/claims/00000001/...            says which write got that number
+
+Writers may overlap. A write that is complete claims the next number, which only one can get. The others
+try the number after it or, if they built on what they had read, learn of the conflict and start again.
 
 Nothing is ever deleted; ``Versions.unused`` lists what a retention policy may remove.
 """
@@ -15,7 +19,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -25,10 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.sources.files import Folder
 from leadline.sources.scratch import write_and_read
 
-_DATA_FOLDER = re.compile(r"(?P<name>(?P<number>\d{8,})-[0-9a-f]{8})")
+_DATA_FOLDER = re.compile(r"(?P<name>(?P<number>\d{8,})-(?P<write>[0-9a-f]{8,}))")
 _MARKER = re.compile(_DATA_FOLDER.pattern + r"\.(?P<label>.*)\.done")
 
 
+class VersionConflict(RuntimeError):
+    """Another writer finished the version that this one had prepared."""
+
+
 class Version(NamedTuple):
     number: int
     path: str
@@ -36,7 +44,7 @@ class Version(NamedTuple):
 
 
 class Versions:
-    """The successive versions of one output. One job at a time may write to it."""
+    """The successive versions of one output."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -45,8 +53,13 @@ class Versions:
 
     def finished(self) -> list[Version]:
         """All completely written versions, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, self._files.names()))
-        return sorted(Version(int(m["number"]), f"{self.folder}/{m['name']}", unquote(m["label"])) for m in markers)
+        names = self._files.names()
+        # A write that was overtaken keeps the folder that it started with.
+        folders = {m["write"]: m["name"] for m in filter(None, map(_DATA_FOLDER.fullmatch, names))}
+        return sorted(
+            Version(int(m["number"]), f"{self.folder}/{folders.get(m['write'], m['name'])}", unquote(m["label"]))
+            for m in filter(None, map(_MARKER.fullmatch, names))
+        )
 
     def labelled(self, label: str) -> Version | None:
         """The newest finished version with this label."""
@@ -62,19 +75,37 @@ class Versions:
     def unused(self) -> list[str]:
         """Folders of older versions and of earlier stopped writes.
 
-        Only for an output that each write replaces: a register or a keyed table needs its older versions.
+        Only for an output that each write replaces, and while no write is running. A register or a keyed table
+        needs its older versions.
         """
-        newest = max((version.number for version in self.finished()), default=0)
+        versions = self.finished()
         folders = filter(None, map(_DATA_FOLDER.fullmatch, sorted(self._files.names())))
-        return [f"{self.folder}/{m['name']}" for m in folders if int(m["number"]) < newest]
+        older = (f"{self.folder}/{m['name']}" for m in folders if int(m["number"]) < last_number(versions))
+        return [path for path in older if path != versions[-1].path]
 
     @contextmanager
-    def writing(self, label: str = "") -> Iterator[str]:
-        """Yield the path to write the next version to; it counts once the block ends without error."""
-        number = max((version.number for version in self.finished()), default=0) + 1
-        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield f"{self.folder}/{name}"
-        self._files.touch(f"{name}.{quote(label, safe='')}.done")
+    def writing(self, label: str = "", after: Sequence[Version] | None = None) -> Iterator[str]:
+        """Yield the path to write the next version to; it counts once the block ends without error.
+
+        A write that builds on versions that it has read names them as ``after``. It then counts only if no other
+        has finished since, and raises ``VersionConflict`` otherwise.
+        """
+        number, write = last_number(self.finished() if after is None else after) + 1, uuid.uuid4().hex[:16]
+        yield f"{self.folder}/{number:08d}-{write}"
+        while not self._commit(number, f"{number:08d}-{write}.{quote(label, safe='')}.done"):
+            if after is not None:
+                raise VersionConflict(f"another writer finished version {number} of {self.folder} first")
+            number += 1
+
+    def _commit(self, number: int, marker: str) -> bool:
+        """Whoever comes by sets the winner's marker, so a writer that stops right after its claim blocks nobody."""
+        winner = Folder(self.spark, f"{self.folder}/claims").claim(f"{number:08d}", marker)
+        self._files.touch(winner)
+        return winner == marker
+
+
+def last_number(versions: Sequence[Version]) -> int:
+    return max((version.number for version in versions), default=0)
 
 
 def replace_table(rows: DataFrame, folder: str, label: str = "") -> DataFrame:

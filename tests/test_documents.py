@@ -4,7 +4,9 @@ import csv
 import logging
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from leadline.documents.packing import printed_name
 from leadline.documents.queries import commercial_invoice_lines, shipping_document_files
 from leadline.documents.register import Register
 from leadline.documents.rendering import write_documents
+from leadline.operators.concurrency import run_together
 from leadline.sources.versions import Versions
 from leadline.warehouse.orders import open_lines
 from tests.builders import RUN_DATE, by_key, rows_of, sheet_row, snapshot, table, write_tables
@@ -64,6 +67,25 @@ def test_another_work_list_on_the_same_day_continues_the_serials(spark, tmp_path
     assert issue("A", run_id="reissue") == issue("A", run_id="reissue") == [(4, "A")]
 
 
+def test_overlapping_runs_get_gapless_serials_and_none_twice(spark, tmp_path, monkeypatch):
+    last_serial, all_have_read, waiting = Register._last_serial, Barrier(3, timeout=120), iter(range(3))
+
+    def read_together(register, parts):
+        serial = last_serial(register, parts)
+        if next(waiting, None) is not None:
+            all_have_read.wait()
+        return serial
+
+    def issue(*batches):
+        rows = [sheet_row("doc_register", "OLD", "7"), *(sheet_row("doc_worklist", batch) for batch in batches)]
+        return rows_of(Register(spark, str(tmp_path)).issue(table(spark, "tracker_rows", *rows), RUN_DATE), "serial")
+
+    monkeypatch.setattr(Register, "_last_serial", read_together)
+    first, other, repeated = run_together(spark, [partial(issue, *batches) for batches in ("AB", "CDE", "AB")])
+    assert first == repeated and sorted(first + other) == [(serial,) for serial in range(8, 13)]
+    assert rows_of(Register(spark, str(tmp_path)).entries(), "serial") == [(serial,) for serial in range(7, 13)]
+
+
 def test_an_unreadable_last_serial_starts_the_count_again(spark, tmp_path):
     rows = [sheet_row("doc_register", "A", "7"), sheet_row("doc_register", "B", "8a"), sheet_row("doc_worklist", "C")]
     issued = Register(spark, str(tmp_path)).issue(table(spark, "tracker_rows", *rows), RUN_DATE)
