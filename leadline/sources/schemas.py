@@ -20,6 +20,9 @@ MILESTONES = tuple(
 PLANNED_DATES = ("first_prd_date", "final_prd_date", "planned_prd")
 HAND_TYPED_DATES = ("batch_spd", "qi_date")
 
+# The tables that keep their history, each with the column that says when a row was loaded.
+LOADED_AT = {"po_snapshots": "snapshot_datetime", "portal_log": "snapshot_date", "vendor_bills": "snapshot_date"}
+
 
 def _typed(**names_by_type: str) -> dict[str, str]:
     return {name: sql_type for sql_type, names in names_by_type.items() for name in names.split()}

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.sources.files import Folder
 
+# Writes rows to a new path and returns them read back.
+Writer = Callable[[DataFrame, str], DataFrame]
+
 # The folder that ``materialize`` made for each table that it returned. Nothing else is ever removed.
 _WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_MADE_IN_BLOCK: ContextVar[dict[str, SparkSession]] = ContextVar("working tables of the innermost block")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,18 +33,43 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return f"{output_dir}/{job}" if output_dir else scratch_folder(spark, job)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as a new Parquet table and return that table."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, purpose: str, write: Writer = write_and_read) -> DataFrame:
     """Compute rows once and return them as a stored table.
 
     Unlike a cache this cuts the plan and survives the loss of executors, and each later reader
     gets column pruning and true size statistics.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    table = write_and_read(rows, f"{folder}/rows")
+    _MADE_IN_BLOCK.get({})[folder] = rows.sparkSession
+    table = write(rows, f"{folder}/rows")
     _WORKING_TABLES[table] = folder
     return table
 
 
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release, when the block ends, what it has materialized. It yields a function that exempts a table."""
+    outer, made = _MADE_IN_BLOCK.get({}), {}
+
+    def keep(table: DataFrame) -> DataFrame:
+        outer[_WORKING_TABLES[table]] = made.pop(_WORKING_TABLES[table])
+        return table
+
+    token = _MADE_IN_BLOCK.set(made)
+    try:
+        yield keep
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+        for folder, spark in made.items():
+            Folder(spark, folder).remove_temporary()
+
+
 def release(*tables: DataFrame) -> None:
     """Give back the space of tables that ``materialize`` returned, once their last reader has finished.
 
@@ -48,12 +80,6 @@ def release(*tables: DataFrame) -> None:
             Folder(table.sparkSession, folder).remove_temporary()
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a new Parquet table and return that table."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -8,13 +8,18 @@ is reported by name instead of passing for an empty table.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import date
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from leadline.functions.sql import midnight
 from leadline.session import adopt
-from leadline.sources.schemas import SCHEMAS, ddl
+from leadline.sources.schemas import LOADED_AT, SCHEMAS, ddl
 
 
 class SourceError(ValueError):
@@ -50,6 +55,14 @@ class Tables:
         """The same tables, but the named ones come from their loaders."""
         return Tables(self.spark, lambda name: loaders[name]() if name in loaders else self._open_table(name))
 
+    def as_of(self, day: date) -> Tables:
+        """The same tables as they stood when that day began, as far as they record when a row was loaded."""
+
+        def open_table(name: str) -> DataFrame:
+            return self[name].where(f"{LOADED_AT[name]} < {midnight(day)}") if name in LOADED_AT else self[name]
+
+        return Tables(self.spark, open_table)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             try:
@@ -88,6 +101,13 @@ def require_columns(name: str, table: DataFrame, required: Iterable[str]) -> Non
         raise SourceError(f"{name} lacks the column(s) {', '.join(missing)}")
 
 
+def settings_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows of configuration as a table. They go as Arrow, so that reading them needs no Python worker."""
+    layout = StructType.fromDDL(schema)
+    structs = pa.array(list(rows), pa.struct(to_arrow_schema(layout)))
+    return spark.createDataFrame(pa.table(structs.flatten(), layout.names), layout)
+
+
 def collect_settings(name: str, table: DataFrame, max_rows: int) -> list:
     """All rows of a configuration table; one that is too large to be configuration is refused."""
     rows = table.limit(max_rows + 1).collect()
