@@ -8,19 +8,19 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.domain import DEFAULT_RUN_DATE
 from leadline.operators.concurrency import run_together
 from leadline.sources.csv_files import csv_writer
-from leadline.sources.scratch import materialize, output_folder, write_and_read
+from leadline.sources.scratch import materialize, output_folder
 from leadline.sources.versions import Versions, replace_table
 from leadline.timeline import exports
 from leadline.timeline.graph import StageGraph
 from leadline.timeline.loading import StageFile, load_timeline
 from leadline.timeline.rules import LegacyRules
-from leadline.warehouse.milestones import missing_milestones
+from leadline.warehouse.milestones import MILESTONE_COUNTS
 
 logger = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def stage_timeline_run(
     ``matrices`` (one table per measure) and ``errors`` (the lines that could not be dated).
     """
     timeline = load_timeline(spark, data_dir, run_date, stage_file=stage_file)
-    lines = materialize(timeline.lines, "stage-input")
+    lines = _store_and_profile(timeline.lines)
     results = materialize(exports.line_results(replace(timeline, lines=lines)), "timeline")
     documents = exports.result_documents(results, timeline.graph).withColumn("run_date", F.lit(run_date))
 
@@ -61,7 +61,6 @@ def stage_timeline_run(
                 partial(documents.write.json, f"{path}/results"),
                 partial(csv_writer(lines).save, f"{path}/input"),
                 partial(_store_errors, results, f"{path}/errors"),
-                partial(_log_missing_milestones, lines),
                 *matrix_writes(results, timeline.graph, f"{path}/matrices"),
             ],
         )
@@ -109,11 +108,18 @@ def matrix_writes(nested: DataFrame, graph: StageGraph, folder: str) -> list[Cal
 
 
 def _store_errors(results: DataFrame, path: str) -> None:
-    count = write_and_read(results.where("error IS NOT NULL").select(*exports.IDENTITY, "error"), path).count()
-    if count:
+    errors, written = results.where("error IS NOT NULL").select(*exports.IDENTITY, "error"), Observation()
+    errors.observe(written, F.expr("count(*) AS lines")).write.parquet(path)
+    if count := written.get["lines"]:
         logger.warning("%d lines could not be dated; they are listed in %s", count, path)
 
 
-def _log_missing_milestones(lines: DataFrame) -> None:
-    for name, total, missing, percent in missing_milestones(lines).collect():
-        logger.info("%s is missing on %d of %d lines (%.1f%%)", name, missing, total, percent or 0)
+def _store_and_profile(lines: DataFrame) -> DataFrame:
+    """Store the lines, and log how many lack each milestone. The tasks that write them count them on the way."""
+    profile = Observation()
+    stored = materialize(lines.observe(profile, *map(F.expr, MILESTONE_COUNTS)), "stage-input")
+    counts = dict(profile.get)
+    total = counts.pop("total_lines")
+    for name, missing in counts.items():
+        logger.info("%s is missing on %d of %d lines (%.1f%%)", name, missing, total, 100 * missing / (total or 1))
+    return stored

@@ -1,179 +1,63 @@
-"""The stage graph as a table in which planners write formulas in a short notation of their own.
+"""The stage graph as a table in which planners write formulas in the short ``notation`` of their own.
 
-A formula is made of column names, numbers, 'texts', ``None``, ``+ - * /``, comparisons, ``in [...]``
-and the functions ``max``, ``add_days`` and ``cond`` (or ``iff``). A number added to a date is days,
-and one date less another is whole days, rounded down. ``preceding_formula`` gives a list of texts,
-each a stage id or a date formula.
-
-Each formula is turned into Spark SQL once. Since the table is typed by hand, whatever makes no sense
-is null: an unknown name, a wrong type, a division by zero. Unreadable parts are logged. A comparison
-with null holds only for ``!=`` and ``not in``, and a null lead time is 0.
+``actual_formula`` and ``fallback_formula`` give a date, ``lead_formula`` a number of days, and ``preceding_formula``
+a list of texts, each a stage id or a date formula. A result of another kind counts as null, and a null lead time as 0.
 """
 
 from __future__ import annotations
 
-import ast
 import logging
-from collections import defaultdict
-from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import NumericType, StringType
 
-from leadline.functions.sql import NO_DATE, any_of, days_between, latest, literal, plus_days, quoted
 from leadline.timeline.config import stage_rows
-from leadline.timeline.formulas import DATE_TYPES, MAX_DAYS
-from leadline.timeline.graph import ALWAYS, Dependency, Stage, StageGraph
+from leadline.timeline.formulas import MAX_DAYS
+from leadline.timeline.graph import Stage, StageGraph
+from leadline.timeline.notation import Notation, parsed
 
 logger = logging.getLogger(__name__)
 
-# A formula may give a date on one line and a text on the next, so a value is SQL for each kind that
-# it can have. On any line at most one of them is not null.
-Value = dict[str, str]
-
-_KINDS = {"date": DATE_TYPES, "number": NumericType, "text": StringType}
-_ORDERINGS = {ast.Lt: "<", ast.LtE: "<=", ast.Gt: ">", ast.GtE: ">="}
-
-
-def _shifted(moment: str, days: str) -> str:
-    return plus_days(moment, f"IF(abs({days}) <= {MAX_DAYS}, {days}, NULL)")
-
-
-_ARITHMETIC = {
-    ("number", ast.Add, "number"): ("number", "({0} + {1})"),
-    ("number", ast.Sub, "number"): ("number", "({0} - {1})"),
-    ("number", ast.Mult, "number"): ("number", "({0} * {1})"),
-    ("number", ast.Div, "number"): ("number", "try_divide({0}, {1})"),
-    ("date", ast.Add, "number"): ("date", _shifted("{0}", "{1}")),
-    ("number", ast.Add, "date"): ("date", _shifted("{1}", "{0}")),
-    ("date", ast.Sub, "number"): ("date", _shifted("{0}", "(-{1})")),
-    ("date", ast.Sub, "date"): ("number", f"double({days_between('{0}', '{1}')})"),
-    ("text", ast.Add, "text"): ("text", "concat({0}, {1})"),
-}
+# The formulas of a stage, each with the kind of value that it must give.
+SLOTS = {"actual": "date", "preceding": "list", "lead": "number", "fallback": "date"}
+
+
+class FormulaTable:
+    """The checked stages of a table whose formulas name columns of ``lines``. Repeated rows count once.
+
+    ``formulas`` holds every formula that is not blank, by stage id and slot.
+    """
+
+    def __init__(self, stage_formulas: DataFrame, lines: DataFrame) -> None:
+        rows = stage_rows("stage_formulas", stage_formulas.distinct())
+        self.notation = Notation(lines, {row.stage_id for row in rows})
+        self.graph = StageGraph(map(self._stage, rows))
+        self.formulas = {(row.stage_id, slot): text for row in rows for slot in SLOTS if (text := row[f"{slot}_formula"])}
+
+    def _stage(self, row: Row) -> Stage:
+        notation = self.notation
+        days = f"coalesce({notation.value(row.lead_formula).kinds.get('number', 'NULL')}, 0D)"
+        is_absurd = f"abs({days}) > {MAX_DAYS}"
+        formulas = [*(row[f"{slot}_formula"] for slot in SLOTS), *notation.anchor_formulas(row.preceding_formula)]
+        return Stage(
+            stage_id=row.stage_id,
+            name=row.stage_name,
+            own_date=notation.date(row.actual_formula) if row.actual_formula else None,
+            lead_days=f"IF({is_absurd}, NULL, {days})",
+            dependencies=tuple(notation.dependencies(row.preceding_formula)),
+            fallback_date=notation.date(row.fallback_formula),
+            team_owner=row.team_owner,
+            critical_path=bool(row.critical_path),
+            faults=((is_absurd, "lead_formula"),),
+            mentions=frozenset().union(*map(notation.mentioned_stages, formulas)),
+        )
 
 
 def graph_from_formulas(stage_formulas: DataFrame, lines: DataFrame) -> StageGraph:
-    """Read and check the stages, whose formulas name columns of ``lines``. Repeated rows count once."""
-    rows = stage_rows("stage_formulas", stage_formulas.distinct())
-    notation = Notation(lines, {row.stage_id for row in rows})
-    return StageGraph(_stage(row, notation) for row in rows)
-
-
-def _stage(row: Row, notation: Notation) -> Stage:
-    days = f"coalesce({notation.value(row.lead_formula).get('number', 'NULL')}, 0D)"
-    is_absurd = f"abs({days}) > {MAX_DAYS}"
-    return Stage(
-        stage_id=row.stage_id,
-        name=row.stage_name,
-        own_date=notation.date(row.actual_formula) if row.actual_formula else None,
-        lead_days=f"IF({is_absurd}, NULL, {days})",
-        dependencies=tuple(notation.dependencies(row.preceding_formula)),
-        fallback_date=notation.date(row.fallback_formula),
-        team_owner=row.team_owner,
-        critical_path=bool(row.critical_path),
-        faults=((is_absurd, "lead_formula"),),
-    )
-
-
-class Notation:
-    """Turns formulas into SQL over the columns of ``lines``."""
-
-    def __init__(self, lines: DataFrame, stage_ids: Collection[str]) -> None:
-        self._stage_ids = stage_ids
-        self._columns = {
-            field.name: {kind: f"double({quoted(field.name)})" if kind == "number" else quoted(field.name)}
-            for field in lines.schema
-            for kind, types in _KINDS.items()
-            if isinstance(field.dataType, types)
-        }
-
-    def value(self, formula: str | None) -> Value:
-        return self._value(_parsed(formula))
-
-    def date(self, formula: str | None) -> str:
-        return self.value(formula).get("date", NO_DATE)
-
-    def dependencies(self, formula: str | None) -> Iterator[Dependency]:
-        """The entries of the list that a formula gives, each with the condition under which it is listed."""
-        for listed, outer in self._choices(_parsed(formula), ALWAYS):
-            for element in listed.elts if isinstance(listed, ast.List) else ():
-                for entry, condition in self._choices(element, outer):
-                    if not isinstance(entry, ast.Constant):
-                        logger.warning("%s is not in quotes, so no stage waits for it", ast.unparse(entry))
-                    elif str(entry.value) in self._stage_ids:
-                        yield Dependency(str(entry.value), condition=condition)
-                    elif (anchor := self.date(str(entry.value))) != NO_DATE:
-                        yield Dependency(entry.value, anchor, condition)
-
-    def _choices(self, node: ast.expr, condition: str) -> Iterator[tuple[ast.expr, str]]:
-        match node:
-            case ast.Call(ast.Name("cond" | "iff"), [test, then, otherwise]):
-                holds = self._holds(test)
-                yield from self._choices(then, f"({condition} AND {holds})")
-                yield from self._choices(otherwise, f"({condition} AND NOT {holds})")
-            case _:
-                yield node, condition
-
-    def _value(self, node: ast.expr) -> Value:
-        match node:
-            case ast.Name(name) if name in self._columns:
-                return self._columns[name]
-            case ast.Constant(None):
-                return {}
-            case ast.Constant(str(text)):
-                return {"text": literal(text)}
-            case ast.Constant(int(number) | float(number)) if abs(number) < 1e300:
-                return {"number": f"{float(number)!r}D"}
-            case ast.UnaryOp(ast.UAdd() | ast.USub() as sign, operand):
-                operator = ast.Sub if isinstance(sign, ast.USub) else ast.Add
-                return _computed({"number": "0D"}, operator, self._value(operand))
-            case ast.BinOp(left, operator, right):
-                return _computed(self._value(left), type(operator), self._value(right))
-            case ast.Call(ast.Name("cond" | "iff"), [test, then, otherwise]):
-                holds, then, otherwise = self._holds(test), self._value(then), self._value(otherwise)
-                return {k: f"IF({holds}, {then.get(k, 'NULL')}, {otherwise.get(k, 'NULL')})" for k in then | otherwise}
-            case ast.Call(ast.Name("max"), arguments):
-                values = [self._value(argument) for argument in arguments]
-                kinds = {kind for value in values for kind in value}
-                return {kind: latest(value[kind] for value in values if value) for kind in kinds if len(kinds) == 1}
-            case ast.Call(ast.Name("add_days"), [moment, days]):
-                whole = {kind: f"({sql} - {sql} % 1)" for kind, sql in self._value(days).items() if kind == "number"}
-                return _computed({"date": self._value(moment).get("date", NO_DATE)}, ast.Add, whole)
-            case ast.Compare(_, [_], [_]):
-                return {"number": f"double({self._holds(node)})"}
-        logger.warning("%s means nothing in a stage formula, so it is null", ast.unparse(node))
-        return {}
-
-    def _holds(self, node: ast.expr) -> str:
-        """SQL that is true or false, never null. Besides comparisons, any date and any filled value holds."""
-        match node:
-            case ast.Compare(left, [ast.NotEq() | ast.NotIn() as operator], right):
-                opposite = ast.Eq() if isinstance(operator, ast.NotEq) else ast.In()
-                return f"(NOT {self._holds(ast.Compare(left, [opposite], right))})"
-            case ast.Compare(left, [ast.In()], [ast.List(options)]):
-                return any_of(self._holds(ast.Compare(left, [ast.Eq()], [option])) for option in options)
-            case ast.Compare(left, [operator], [right]):
-                left, right, sign = self._value(left), self._value(right), _ORDERINGS.get(type(operator))
-                if isinstance(operator, ast.Eq):
-                    agree = [f"{left.get(kind, 'NULL')} <=> {right.get(kind, 'NULL')}" for kind in left | right]
-                    return f"({' AND '.join(agree) or ALWAYS})"
-                return any_of(f"{left[kind]} {sign} {right[kind]}" for kind in left if kind in right and sign)
-        filled = {"date": "{} IS NOT NULL", "number": "{} <> 0", "text": "{} <> ''"}
-        return any_of(filled[kind].format(sql) for kind, sql in self._value(node).items())
-
-
-def _parsed(formula: str | None) -> ast.expr:
-    """The notation is a small part of Python's, whose syntax tree is borrowed. Nothing is ever executed."""
-    try:
-        return ast.parse((formula or "").strip() or "None", mode="eval").body
-    except (SyntaxError, ValueError):
-        logger.warning("the stage formula %r cannot be read, so it is null", formula)
-        return ast.Constant(None)
-
-
-def _computed(left: Value, operator: type[ast.operator], right: Value) -> Value:
-    results = defaultdict(list)
-    for (left_kind, applies_to, right_kind), (kind, template) in _ARITHMETIC.items():
-        if applies_to is operator and left_kind in left and right_kind in right:
-            results[kind].append(template.format(left[left_kind], right[right_kind]))
-    return {kind: f"coalesce({', '.join(options)})" for kind, options in results.items()}
+    """Read and check the stages, and warn of each formula that is unreadable or names unknown things."""
+    table = FormulaTable(stage_formulas, lines)
+    for (stage_id, slot), formula in sorted(table.formulas.items()):
+        if not parsed(formula):
+            logger.warning("the %s formula of stage %s, %r, cannot be read, so it is null", slot, stage_id, formula)
+        elif unknown := table.notation.unknown_names(formula):
+            logger.warning("the %s formula of stage %s names the unknown %s", slot, stage_id, ", ".join(unknown))
+    return table.graph

@@ -43,6 +43,7 @@ class Stage:
     """One step of the workflow. A stage without ``own_date`` is virtual: no system records its end.
 
     ``faults`` pairs each condition under which one of its formulas cannot be computed with that formula's name.
+    ``mentions`` lists stages that its formulas name even where that leaves no trace in their SQL.
     """
 
     stage_id: str
@@ -56,6 +57,7 @@ class Stage:
     critical_path: bool = False
     handoff_points: tuple[str, ...] = ()
     faults: tuple[tuple[str, str], ...] = ()
+    mentions: frozenset[str] = frozenset()
 
     def formulas(self) -> Iterator[str]:
         yield from filter(None, (self.own_date, self.lead_days, self.fallback_date))
@@ -65,7 +67,7 @@ class Stage:
     def needed_stages(self) -> set[str]:
         """The stages that must be dated first: predecessors, and those that its formulas name."""
         named = {stage_id for formula in self.formulas() for stage_id in STAGE_DATE.findall(formula)}
-        return named | {dependency.source for dependency in self.dependencies if dependency.is_predecessor}
+        return named | self.mentions | {entry.source for entry in self.dependencies if entry.is_predecessor}
 
 
 class StageGraph:

@@ -51,15 +51,18 @@ class Timeline:
         # No array is empty; "outer" keeps Spark from pushing a size filter through every level.
         return self.facts(carry, more).selectExpr(*carried(carry), "explode_outer(stages) AS stage")
 
-    def facts(self, carry: Sequence[str] = LINE, more: MoreFacts | None = None) -> DataFrame:
-        """One row per line with the columns ``line`` and ``stages``; ``more`` adds facts to the rule set's."""
+    def facts(self, carry: Sequence[str] = LINE, more: MoreFacts | None = None, beside: Sequence[str] = ()) -> DataFrame:
+        """One row per line with the columns ``line`` and ``stages``; ``more`` adds facts to the rule set's.
+
+        Columns ``beside`` these stay outside the struct, so Spark still knows if the lines are bucketed by them.
+        """
         inputs = {name: quoted(name) for name in carry}
         inputs.update({field: formula for formula, field in self.layout.line_fields.items()})
         dated = self.lines.withColumn("line", F.expr(struct_of(inputs)))
         for depth, level in enumerate(self.layout.levels):
             added = array_of(struct_of({**self.rules.facts(cell), **(more(cell) if more else {})}) for cell in level)
             dated = dated.withColumn("stages", F.expr(f"concat(stages, {added})" if depth else added))
-        return dated.select("line", "stages")
+        return dated.select(*map(quoted, beside), "line", "stages")
 
 
 def carried(carry: Sequence[str]) -> list[str]:

@@ -7,16 +7,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.domain import DEFAULT_RUN_DATE
+from leadline.domain import DEFAULT_RUN_DATE, LINE
 from leadline.sources.files import Folder
 from leadline.sources.tables import Tables, read_table
 from leadline.timeline import delays, dependencies
+from leadline.timeline.backtest import DEFAULT_CUT_OFF, forecast_errors, lines_open_then
+from leadline.timeline.formula_trial import formula_trial
 from leadline.timeline.formulas import STANDARD_FORMULAS, formula_values
-from leadline.timeline.loading import StageFile, load_timeline
+from leadline.timeline.loading import StageFile, load_timeline, rules_for, workflow_of
+from leadline.timeline.propagation import Timeline
 from leadline.timeline.rules import RULE_SETS, CompletedDelayRules, FallbackRules, LegacyRules
-from leadline.timeline.stage_file import EXAMPLE_WORKFLOW, FORMULA_TABLE
+from leadline.timeline.stage_file import EXAMPLE_WORKFLOW, FORMULA_TABLE, read_formula_table
 from leadline.warehouse.extracts import Extracts
 
+FORMULA_TIMELINE_COLUMNS = (
+    *LINE,
+    *"stage_id method status own_ts lead_time target_ts actual_ts final_ts delay_days source".split(),
+)
+
 
 def stage_rule_inputs(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
@@ -74,7 +82,28 @@ def stage_timeline_from_formulas(
     if not stage_file:
         has_table = FORMULA_TABLE in Folder(spark, data_dir).names()
         stage_file = f"{data_dir}/{FORMULA_TABLE}" if has_table else EXAMPLE_WORKFLOW
-    return load_timeline(spark, data_dir, run_date, RULE_SETS[rules], stage_file).rows()
+    rows = load_timeline(spark, data_dir, run_date, RULE_SETS[rules], stage_file).rows()
+    return rows.select(*FORMULA_TIMELINE_COLUMNS) if rules == "stage-file" else rows
+
+
+def stage_file_check(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stage_file: StageFile = None
+) -> DataFrame:
+    """Try a table of stage formulas on all open lines: which are unreadable, name unknown things or give nothing.
+
+    Without a file it takes the folder's own table. A cycle among the stages fails, with their ids.
+    """
+    formulas = read_formula_table(spark, stage_file or f"{data_dir}/{FORMULA_TABLE}")
+    return formula_trial(formulas, Extracts(Tables.in_folder(spark, data_dir)).stage_input_extract, run_date)
+
+
+def timeline_backtest(
+    spark: SparkSession, data_dir: str, cut_off: date = DEFAULT_CUT_OFF, stage_file: StageFile = None
+) -> DataFrame:
+    """Per stage, how far the dates projected on a past day missed what then happened."""
+    tables = Tables.in_folder(spark, data_dir).as_of(cut_off)
+    lines = lines_open_then(tables["stage_dates"], Extracts(tables).open_order_lines)
+    return forecast_errors(Timeline(lines, workflow_of(tables, stage_file), rules_for(stage_file)(cut_off)), cut_off)
 
 
 def stage_dependencies(

@@ -83,10 +83,21 @@ class StageFileRules(CurrentRules):
         return plus_days(f"coalesce({cell.start}, {cell.fallback})", cell.lead_days)
 
     def facts(self, cell: Cell) -> dict[str, str]:
-        return {**super().facts(cell), "used_fallback": f"({cell.start} IS NULL AND {cell.fallback} IS NOT NULL)"}
+        return {
+            **super().facts(cell),
+            "lead_time": f"double({cell.lead_days})",
+            "used_fallback": f"({cell.start} IS NULL AND {cell.fallback} IS NOT NULL)",
+        }
 
     def outcome(self, stage: str) -> dict[str, str]:
-        return {**super().outcome(stage), "used_fallback": f"{stage}.used_fallback"}
+        current = super().outcome(stage)
+        return {
+            **current,
+            "source": f"IF({stage}.own IS NULL AND {stage}.used_fallback, 'fallback_based_target', {current['source']})",
+            "own_ts": f"{stage}.own",
+            "lead_time": f"{stage}.lead_time",
+            "used_fallback": f"{stage}.used_fallback",
+        }
 
 
 class FallbackRules(RuleSet):

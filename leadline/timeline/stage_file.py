@@ -11,7 +11,7 @@ import json
 import tomllib
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, NumericType
 
 from leadline.functions.sql import NO_DATE
@@ -34,15 +34,17 @@ def graph_from_file(path: Path | str, lines: DataFrame) -> StageGraph:
     A path that ends with .parquet is a table in the notation of ``formula_table``.
     """
     if Path(path).suffix == ".parquet":
-        spark = lines.sparkSession
-        source = Tables(spark, lambda name: conformed(name, spark.read.parquet(str(path))))
-        return graph_from_formulas(source["stage_formulas"], lines)
+        return graph_from_formulas(read_formula_table(lines.sparkSession, path), lines)
     text = Path(path).read_text(encoding="utf-8-sig")
     document = json.loads(text) if Path(path).suffix == ".json" else tomllib.loads(text)
     entries = document.get("stages", ())
     return StageGraph(_StageReader(lines, str(entry.get("id", ""))).stage(entry) for entry in entries)
 
 
+def read_formula_table(spark: SparkSession, path: Path | str) -> DataFrame:
+    return Tables(spark, lambda name: conformed(name, spark.read.parquet(str(path))))["stage_formulas"]
+
+
 class _StageReader:
     def __init__(self, lines: DataFrame, stage_id: str) -> None:
         self._lines = lines

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ ORDERING_DAYS = 15
 MIN_PRODUCTION_DAYS = 24
 ASSUMED_PRODUCTION_DAYS = 50
 
+# The aggregates that say how many lines there are, and how many lack each milestone.
+MILESTONE_COUNTS = ("count(*) AS total_lines", *(f"count_if({name} IS NULL) AS {name}" for name in MILESTONES))
+
 
 def open_milestone_rows(stage_dates: DataFrame) -> DataFrame:
     """The milestone rows that call their line open. Works on a stream too."""
@@ -31,14 +36,17 @@ def open_milestone_rows(stage_dates: DataFrame) -> DataFrame:
     )
 
 
-def stage_inputs(stage_dates: DataFrame, open_lines: DataFrame) -> DataFrame:
+def stage_inputs(stage_dates: DataFrame, open_lines: DataFrame, bring: Sequence[str] = ()) -> DataFrame:
     """One row of dates and terms for each open line that has milestones; its first row decides."""
-    return as_stage_inputs(first_per_key(open_milestone_rows(stage_dates), MILESTONE_KEY, "row_id"), open_lines)
+    return as_stage_inputs(first_per_key(open_milestone_rows(stage_dates), MILESTONE_KEY, "row_id"), open_lines, bring)
+
 
+def as_stage_inputs(deciding_rows: DataFrame, open_lines: DataFrame, bring: Sequence[str] = ()) -> DataFrame:
+    """Join milestone rows, one per key, with their open lines and derive what stage conditions need.
 
-def as_stage_inputs(deciding_rows: DataFrame, open_lines: DataFrame) -> DataFrame:
-    """Join milestone rows, one per key, with their open lines and derive what stage conditions need."""
-    lines = open_lines.select(*MILESTONE_KEY, "line_ref", null_as_empty("incoterms").alias("inco"))
+    ``bring`` names further columns of the open lines.
+    """
+    lines = open_lines.select(*MILESTONE_KEY, *bring, "line_ref", null_as_empty("incoterms").alias("inco"))
     planned_days = "datediff(CAST(planned_prd AS DATE), CAST(po_created_date AS DATE))"
     production_days = f"coalesce({planned_days} - {ORDERING_DAYS}, {ASSUMED_PRODUCTION_DAYS})"
     derived = {
@@ -49,7 +57,7 @@ def as_stage_inputs(deciding_rows: DataFrame, open_lines: DataFrame) -> DataFram
     }
     joined = deciding_rows.withColumns(derived).join(lines, list(MILESTONE_KEY))
     return joined.selectExpr(
-        *LINE, "line_ref", *COPIED_TEXTS, *DATE_COLUMNS, "pi_applicable", "ci_applicable", "plt", "inco"
+        *LINE, "line_ref", *COPIED_TEXTS, *DATE_COLUMNS, "pi_applicable", "ci_applicable", "plt", "inco", *bring
     )
 
 
@@ -64,8 +72,7 @@ def typed_date_readings(stage_dates: DataFrame) -> DataFrame:
 
 def missing_milestones(inputs: DataFrame) -> DataFrame:
     """Per milestone, how many lines lack it, counted in one pass."""
-    missing = (f"count_if({name} IS NULL) AS {name}" for name in MILESTONES)
-    counts = inputs.selectExpr("count(*) AS total_lines", *missing)
+    counts = inputs.selectExpr(*MILESTONE_COUNTS)
     return counts.unpivot("total_lines", None, "column_name", "missing_lines").selectExpr(
         "column_name", "total_lines", "missing_lines", "try_divide(100 * missing_lines, total_lines) AS missing_pct"
     )

@@ -10,9 +10,10 @@ from leadline.catalog import JOBS
 from leadline.definitions import definition
 from leadline.timeline import exports, queries
 from leadline.timeline.config import CONDITIONS, graph_from_table
-from leadline.timeline.formula_table import Notation, graph_from_formulas
+from leadline.timeline.formula_table import graph_from_formulas
 from leadline.timeline.formulas import FormulaError, formula_values
 from leadline.timeline.graph import Stage, StageGraph, StageGraphError
+from leadline.timeline.notation import Notation
 from leadline.timeline.propagation import Timeline
 from leadline.timeline.rules import CurrentRules, FallbackRules, StageFileRules
 from leadline.timeline.stage_file import EXAMPLE_WORKFLOW, graph_from_file
@@ -240,7 +241,10 @@ def test_the_planners_notation(spark):
         "max(2, plt / 16)": 3.125,
         "cond(qi_date < spd_ts, 1, +2)": 2,
         "iff(batch_id != 'B1', 1, 2)": 1,
-        "cond(batch_id == None, 1, 2)": 1,
+        "cond(batch_id == None, 1, 2)": 2,
+        "cond(batch_id not in [None], 1, workdays(4))": 1,
+        "max(3, qi_date + spd_ts)": 3,
+        **dict.fromkeys(["max(3, workdays(4))", "max(3, spd_ts + spd_ts)", "cond(spd_ts * 2 > 0, 1, 2)", "max(3, 5 % 2)"]),
         "cond(inco not in ['FOB', 7], cond(plt in [50], 3, 4), 5)": 3,
         "cond(plt > 45, 'long', spd_ts)": "long",
         **dict.fromkeys(
@@ -249,7 +253,7 @@ def test_the_planners_notation(spark):
         **dict.fromkeys(["max(spd_ts, 1)", "add_days(plt, 1)", "__import__('os')", "qi_date + 1", ""]),
     }
     lines = lines_with(spark, {"po_created_date": at("2025-06-02"), "spd_ts": at("2025-06-01 12:00")})
-    values = (Notation(lines, ()).value(formula).values() for formula in expected)
+    values = (Notation(lines, ()).value(formula).kinds.values() for formula in expected)
     row = lines.selectExpr(*(f"struct({', '.join([*kinds, 'NULL'])})" for kinds in values)).first()
     assert dict(zip(expected, (next((v for v in kinds if v is not None), None) for kinds in row))) == expected
 
