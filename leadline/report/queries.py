@@ -97,22 +97,22 @@ def line_telex_status(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 
 def pending_flags_ordering(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Which of the four holds, and of the steps up to the deposit's payment, are pending."""
-    return _part(spark, data_dir, run_date, [steps.ORDERING_FLAGS], steps.ORDERING_FLAGS.rules)
+    return _part(spark, data_dir, run_date, [steps.ORDERING_FLAGS], _flags(steps.ORDERING_STEPS))
 
 
 def pending_flags_production(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Which steps from packaging to the batch's sign-off are pending."""
-    return _part(spark, data_dir, run_date, [steps.PRODUCTION_FLAGS], steps.PRODUCTION_FLAGS.rules)
+    return _part(spark, data_dir, run_date, [steps.PRODUCTION_FLAGS], _flags(steps.PRODUCTION_STEPS))
 
 
 def pending_flags_pickup(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Which steps from the goods invoice to pickup are pending."""
-    return _part(spark, data_dir, run_date, [steps.PICKUP_FLAGS], steps.PICKUP_FLAGS.rules)
+    return _part(spark, data_dir, run_date, [steps.PICKUP_FLAGS], _flags(steps.PICKUP_STEPS))
 
 
 def pending_flags_transit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Which steps from opening the shipment to closing the order are pending."""
-    return _part(spark, data_dir, run_date, [steps.TRANSIT_FLAGS], steps.TRANSIT_FLAGS.rules)
+    return _part(spark, data_dir, run_date, [steps.TRANSIT_FLAGS], _flags(steps.TRANSIT_STEPS))
 
 
 def line_current_status(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -167,6 +167,10 @@ def _part(
     return describe_lines(inputs, *topics).select(*LINE, *columns)
 
 
+def _flags(chosen: Sequence[steps.Step]) -> list[str]:
+    return [step.flag for step in chosen]
+
+
 def _sub_statuses(spark: SparkSession, data_dir: str, run_date: date, first: str, last: str) -> DataFrame:
     codes = [step.code for step in steps.STEPS]
     lines = _part(spark, data_dir, run_date, [SUB_STATUS], ["status_code", "sub_code"])

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from leadline.functions.sql import array_of
+from leadline.functions.sql import array_of, literal
 from leadline.report.clearances import BATCH_COMPLIANCE, COMPLIANCE, INSPECTION, ITEM_DATA, LABELS, PACKING_LIST
 from leadline.report.logistics import BATCH, MOVEMENT
 from leadline.report.payments import BATCH_PAYMENT, DEPOSIT, LINE_PAYMENT, SHIPMENT_PAYMENT
@@ -24,6 +24,10 @@ class Step(NamedTuple):
     def flag(self) -> str:
         return f"f_{self.code.lower()}"
 
+    @property
+    def title(self) -> str:
+        return f"{self.code}. {self.name}"
+
 
 _HAS_DEPOSIT = "pi_pct IS DISTINCT FROM 0"
 _DEPOSIT_UNAPPROVED = f"{_HAS_DEPOSIT} AND ledger_status = 'Not Submitted' AND portal_status NOT LIKE '05%'"
@@ -102,38 +106,46 @@ TRANSIT_STEPS = (
 STEPS = ORDERING_STEPS + PRODUCTION_STEPS + PICKUP_STEPS + TRANSIT_STEPS
 
 
-def _flags(steps: Iterable[Step], while_true: str = "true") -> dict[str, str]:
-    return {step.flag: f"coalesce({while_true} AND ({step.is_pending}), false)" for step in steps}
+def _flags(mask: str, steps: Sequence[Step], while_true: str = "true") -> dict[str, str]:
+    """A mask with bit n set if the nth of all steps is pending, and a flag per step for those who want to read it."""
+    bits = " | ".join(f"IF({step.is_pending}, {1 << STEPS.index(step)}L, 0L)" for step in steps)
+    flags = {step.flag: f"getbit({mask}, {STEPS.index(step)}) = 1" for step in steps}
+    return {mask: f"IF({while_true}, {bits}, 0L)", **flags}
 
 
-def _flags_until_pickup(steps: Iterable[Step]) -> dict[str, str]:
+def _flags_until_pickup(mask: str, steps: Sequence[Step]) -> dict[str, str]:
     """Once the goods are on their way, nothing that comes before pickup is chased any more."""
-    return _flags(steps, "pickup_status <> 'Picked'")
+    return _flags(mask, steps, "pickup_status <> 'Picked'")
 
 
 ORDERING_FLAGS = Topic(
     needs=[MOVEMENT, COMPLIANCE, ITEM_DATA, DEPOSIT, LINE_PAYMENT],
     reads=["considered_for_anti_po", "production_status", "final_status", "supplier_confirmation_status"],
-    rules=_flags_until_pickup(ORDERING_STEPS),
+    rules=_flags_until_pickup("ordering_mask", ORDERING_STEPS),
 )
 PRODUCTION_FLAGS = Topic(
     needs=[MOVEMENT, LABELS, BATCH_COMPLIANCE, ITEM_DATA, PACKING_LIST],
     reads=["prd", "prd_reconfirmation", "im_line_signoff", "production_status"],
-    rules=_flags_until_pickup(PRODUCTION_STEPS),
+    rules=_flags_until_pickup("production_mask", PRODUCTION_STEPS),
+)
+PICKUP_FLAGS = Topic(
+    needs=[MOVEMENT, BATCH_PAYMENT, INSPECTION], rules=_flags_until_pickup("pickup_mask", PICKUP_STEPS)
 )
-PICKUP_FLAGS = Topic(needs=[MOVEMENT, BATCH_PAYMENT, INSPECTION], rules=_flags_until_pickup(PICKUP_STEPS))
-TRANSIT_FLAGS = Topic(needs=[BATCH, SHIPMENT_PAYMENT, CARGO_RELEASE], rules=_flags(TRANSIT_STEPS))
+TRANSIT_FLAGS = Topic(needs=[BATCH, SHIPMENT_PAYMENT, CARGO_RELEASE], rules=_flags("transit_mask", TRANSIT_STEPS))
 
-_CODES_IF_PENDING = array_of(f"IF({step.flag}, '{step.code}', NULL)" for step in STEPS)
-_NAMES_BY_CODE = ", ".join(f"'{step.code}', '{step.code}. {step.name}'" for step in STEPS)
+_CODES = array_of(literal(step.code) for step in STEPS)
+_DISPUTE = len(STEPS) - 1
+_LOWEST_BIT = "bit_count(~pending_mask & (pending_mask - 1))"
 
-# A line stands at its first pending step. One that was received and is still open is in dispute,
-# whatever else is pending.
+# A line stands at its first pending step, the lowest bit. One that was received and is still open is in dispute,
+# whatever else is pending. The report reads only the masks, so its plan holds no column per flag.
 CURRENT_STATUS = Topic(
     needs=[ORDERING_FLAGS, PRODUCTION_FLAGS, PICKUP_FLAGS, TRANSIT_FLAGS],
     rules={
-        "pending_codes": f"array_compact({_CODES_IF_PENDING})",
-        "status_code": "IF(f_31, '31', pending_codes[0])",
-        "current_status": f"map({_NAMES_BY_CODE})[status_code]",
+        "pending_mask": "ordering_mask | production_mask | pickup_mask | transit_mask",
+        "pending_codes": f"filter({_CODES}, (code, bit) -> getbit(pending_mask, bit) = 1)",
+        "step_no": f"IF(getbit(pending_mask, {_DISPUTE}) = 1, {_DISPUTE}, {_LOWEST_BIT})",
+        "status_code": f"{_CODES}[step_no]",
+        "current_status": f"{array_of(literal(step.title) for step in STEPS)}[step_no]",
     },
 )
