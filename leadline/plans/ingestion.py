@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.domain import DEFAULT_RUN_DATE
 from leadline.operators.concurrency import run_together
 from leadline.operators.stacking import stacked
+from leadline.sources.schemas import SCHEMAS
 from leadline.sources.scratch import output_folder, write_and_read
+from leadline.sources.sheet_files import folder_verdicts, read_trackers
+from leadline.sources.sheet_layouts import LayoutFile
+from leadline.sources.sheet_rows import Verdict
 from leadline.sources.tables import SourceError, Tables, read_table
 from leadline.sources.versions import Versions, replace_table
 from leadline.trackers.sheets import current_rows, mark_first_and_last, missing_daily_sheets, sheet_day
@@ -48,6 +52,38 @@ def tracker_ingest(
     return spark.read.schema(rows.schema).parquet(path).fillna({"sheet": ""}).select(*rows.columns)
 
 
+def own_header_sheet_load(
+    spark: SparkSession,
+    sheet_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    layout_file: LayoutFile = None,
+) -> DataFrame:
+    """Load the working day's tracker sheets as people keep them, and return the keyed records with their places.
+
+    ``layout_file`` says what each sheet calls its columns. The rows are stored as the source table
+    ``tracker_rows.parquet``, numbered in the order of their files. A faulty file fails the load by its name.
+    """
+    sheets = read_trackers(spark, f"{sheet_dir}/trackers", run_date, layout_file)
+    absent = {fault for fault in sheets.faults if fault.verdict == Verdict.ABSENT}
+    for fault in sorted(absent):
+        logger.warning("the daily run will miss the sheet %s: %s", fault.sheet, fault.detail)
+    rows = sheets._replace(faults=set(sheets.faults) - absent).sound_rows()
+    with Versions(spark, f"{output_folder(spark, output_dir, 'sheets')}/{run_date}").writing() as path:
+        rows.select(*SCHEMAS["tracker_rows"]).write.parquet(f"{path}/tracker_rows.parquet")
+    return mark_first_and_last(rows.where("key_cell IS NOT NULL"), within="file").drop("file", "row_id")
+
+
+def sheet_folder_check(
+    spark: SparkSession, sheet_dir: str, run_date: date = DEFAULT_RUN_DATE, layout_file: LayoutFile = None
+) -> DataFrame:
+    """Say of every sheet that the daily run needs whether it is absent, lacks a column, is malformed, empty or ok.
+
+    Sound sheets have their records and different keys counted. Nothing is kept, and no other day's file is opened.
+    """
+    return folder_verdicts(spark, sheet_dir, run_date, layout_file)
+
+
 def stage_input_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the milestone dates, payment flags, production lead time and incoterm of the open lines."""
     inputs = Extracts(Tables.in_folder(spark, data_dir)).stage_input_extract

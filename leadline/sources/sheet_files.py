@@ -1,167 +1,166 @@
-"""Loading the hand-kept sheets from files that were exported from a spreadsheet program::
+"""Loading and checking the hand-kept sheets in a folder of files exported from a spreadsheet program::
 
     trackers/sheet=<name>/sheet_date=<yyyy-MM-dd or undated>/*.csv
     mappings/sheet=<name>/*.csv
-    overrides.json      an array of rules, or a folder of files with one rule per line
+    overrides.json      a list of rules, or a folder of files with one rule per line
 
 Such exports start with a byte-order mark, may carry title lines above the header, end their lines with
 LF or CRLF, and have cells that span lines. People also add and move columns, so each file's own header
-says where its columns are. A file is loaded whole or the load fails by its name.
+says where its columns are; ``sheet_layouts`` says what they are called. A file is loaded whole or the load
+fails by its name. For a run date, the folders of other days are not even listed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator
+from datetime import date
 from functools import partial
-from urllib.parse import urlparse
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.functions.sql import array_of, first_match, literal, translated
+from leadline.operators.concurrency import run_together
 from leadline.operators.stacking import stacked
 from leadline.sources.files import Folder
-from leadline.sources.schemas import SCHEMAS, ddl
-from leadline.sources.scratch import materialize
-from leadline.sources.tables import SourceError, Tables
-
-TRACKER_COLUMNS = ("row_id", "key_cell", "main_cell", "side_cell", "note")
-MAPPING_COLUMNS = ("row_id", "key_cell", "main_cell")
-# The mapping sheets that have further columns.
-EXTRA_MAPPING_COLUMNS = {
-    "status": ("reporting_status", "accountable", "responsible"),
-    "vendors": ("cm", "sm"),
-    "buffers": ("buffer_days", "keep_future"),
-}
-RULE_COLUMNS = (*MAPPING_COLUMNS, "conditions")
-UNDATED = "undated"
-
-# One cell, quoted or plain, with the comma after it, starting where the cell before it ended.
-_CELL = r'\G("(?:[^"]++|"")*+"|(?!")[^,\r\n]*+),'
-
-
-def with_exported_sheets(tables: Tables, folder: str) -> Tables:
-    """The same source tables, with ``tracker_rows`` and ``mapping_rows`` taken from a folder of exports."""
-    return tables.replacing(
-        tracker_rows=partial(load_tracker_files, tables.spark, f"{folder}/trackers"),
-        mapping_rows=partial(load_mapping_files, tables.spark, f"{folder}/mappings", f"{folder}/overrides.json"),
-    )
+from leadline.sources.rule_files import read_rule_file
+from leadline.sources.schemas import SCHEMAS
+from leadline.sources.sheet_layouts import MAPPING_COLUMNS, LayoutFile, mapping_layouts, tracker_layouts
+from leadline.sources.sheet_rows import Fault, SheetFile, Verdict, read_sheet_files
+from leadline.sources.tables import SourceError, Tables, settings_table
+from leadline.trackers.sheets import sheet_day
 
+UNDATED = "undated"
+RULES_SHEET = "overrides"
 
-def load_tracker_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All exported tracker sheets as one table with the schema of ``tracker_rows``.
+# How Spark names the folder of an empty text.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
-    Empty cells become null and all others stay exactly as they are. Raises ``SourceError`` for a file
-    without a full header, with broken quoting, with a row wider than its header or with an unreadable number.
-    """
-    types = {name: SCHEMAS["tracker_rows"][name] for name in TRACKER_COLUMNS}
-    from_folders = {"sheet_date": (f"nullif(sheet_date, '{UNDATED}')", "date")}
-    rows = _load(spark, folder, types, _listed(TRACKER_COLUMNS), from_folders)
-    return rows.select("row_id", "sheet", "sheet_date", *TRACKER_COLUMNS[1:])
 
+class Sheets(NamedTuple):
+    """The ``rows`` of ``sheet_rows``, all ``faults``, and each ``required`` sheet with the day that it must bear."""
 
-def load_mapping_files(spark: SparkSession, folder: str, rules_path: str) -> DataFrame:
-    """The exported mapping sheets and override rules as one table with the schema of ``mapping_rows``."""
-    schema = SCHEMAS["mapping_rows"]
-    types = {name: kind for name, kind in schema.items() if name not in ("sheet", "conditions")}
-    by_sheet = {sheet: _listed(MAPPING_COLUMNS + more) for sheet, more in EXTRA_MAPPING_COLUMNS.items()}
-    sheets = _load(spark, folder, types, translated("sheet", by_sheet, _listed(MAPPING_COLUMNS)), {})
-    return stacked([sheets, _load_rules(spark, rules_path)]).select(*schema)
+    rows: DataFrame
+    faults: Collection[Fault]
+    required: dict[str, date | None]
 
+    def sound_rows(self) -> DataFrame:
+        """Raises one ``SourceError`` that names every faulty sheet and file."""
+        if self.faults:
+            raise SourceError("; ".join(f"sheet {fault.sheet}: {fault.detail}" for fault in sorted(self.faults)))
+        return self.rows.where("row_id IS NOT NULL")
 
-def _load_rules(spark: SparkSession, path: str) -> DataFrame:
-    schema = ddl({**{name: SCHEMAS["mapping_rows"][name] for name in RULE_COLUMNS}, "_corrupt_record": "string"})
-    rules = materialize(spark.read.json(path, schema, multiLine=not Folder(spark, path).is_folder()), "rules")
-    if not rules.where("_corrupt_record IS NOT NULL OR row_id IS NULL").isEmpty():
-        raise SourceError(f"{path} is not a list of rules with {', '.join(RULE_COLUMNS)}")
-    return rules.selectExpr("'overrides' AS sheet", *RULE_COLUMNS)
+    def verdicts(self) -> DataFrame:
+        """One row per required sheet. Only a sound one has its ``records`` and ``distinct_keys`` counted."""
 
+        def judged(sheet: str) -> tuple[str | None, str | None]:
+            own = [fault for verdict in Verdict for fault in sorted(self.faults) if fault[:2] == (sheet, verdict)]
+            return (own[0].verdict.value, "; ".join(fault.detail for fault in own)) if own else (None, None)
 
-def _listed(names: Sequence[str]) -> str:
-    return array_of(map(literal, names))
+        listed = ((sheet, str(day or UNDATED), *judged(sheet)) for sheet, day in self.required.items())
+        schema = "sheet string, day string, fault string, detail string"
+        required = settings_table(self.rows.sparkSession, listed, schema)
+        counts = self.rows.groupBy("sheet", F.expr(f"coalesce(string(sheet_date), '{UNDATED}') AS day")).agg(
+            F.count("*").alias("records"), F.expr("count(DISTINCT nullif(key_cell, '')) AS distinct_keys")
+        )
+        return required.join(counts, ["sheet", "day"], "left").selectExpr(
+            "sheet",
+            f"coalesce(fault, IF(records > 0, '{Verdict.OK}', '{Verdict.EMPTY}')) AS verdict",
+            *(f"IF(fault IS NULL, coalesce({name}, 0), NULL) AS {name}" for name in ("records", "distinct_keys")),
+            "detail",
+        )
 
 
-def _load(
-    spark: SparkSession,
-    folder: str,
-    types: Mapping[str, str],
-    required: str,
-    from_folders: Mapping[str, tuple[str, str]],
-) -> DataFrame:
-    """The rows below each file's header, the first record that names all of the SQL array ``required``.
-
-    ``types`` gives the columns to take from the cells, ``from_folders`` the text and type of further ones.
-    """
-    folders = ["sheet", *from_folders]
-    lines = spark.read.schema(ddl(dict.fromkeys(["value", *folders], "string"))).text(folder, lineSep="\n")
-    names = "transform(cells, cell -> trim(cell))"
-    header = f"IF(size(array_except({required}, {names})) = 0, struct(record_no, {names} AS names), NULL)"
-    records = _records(lines, folders).selectExpr(
-        "*", f"first({header}, true) OVER (PARTITION BY file ORDER BY record_no) AS header"
+def with_exported_sheets(tables: Tables, folder: str, run_date: date, layout_file: LayoutFile = None) -> Tables:
+    """The same source tables, with the run date's ``tracker_rows`` and ``mapping_rows`` from a folder of exports."""
+    spark, rules_path = tables.spark, f"{folder}/overrides.json"
+    return tables.replacing(
+        tracker_rows=partial(load_tracker_files, spark, f"{folder}/trackers", run_date, layout_file),
+        mapping_rows=partial(load_mapping_files, spark, f"{folder}/mappings", rules_path, layout_file),
     )
 
-    place = "int(array_position(header.names, '{}')) - 1"
-    columns = {name: (f"nullif(get(cells, {place.format(name)}), '')", kind) for name, kind in types.items()}
-    columns |= from_folders
-    faults = [
-        ("NOT (record_no > header.record_no) <=> true", "NULL"),
-        ("NOT is_whole", "'has a stray quote or line break'"),
-        ("size(cells) > size(header.names)", "'is wider than the header'"),
-        *(
-            (f"try_cast({text} AS {kind}) IS NULL AND {text} IS NOT NULL", f"'has the unreadable {name} ' || {text}")
-            for name, (text, kind) in columns.items()
-            if kind != "string"
-        ),
+
+def folder_verdicts(spark: SparkSession, folder: str, run_date: date, layout_file: LayoutFile = None) -> DataFrame:
+    """A verdict on every sheet that the run of that date needs, by the same checks as its load."""
+    readers = [
+        partial(read_trackers, spark, f"{folder}/trackers", run_date, layout_file),
+        partial(read_mappings, spark, f"{folder}/mappings", f"{folder}/overrides.json", layout_file),
     ]
-    loaded = records.selectExpr(
-        "file",
-        "record_no - header.record_no AS below_header",
-        f"concat('record ', record_no, ' ', {first_match(faults, 'NULL')}) AS fault",
-        "coalesce(sheet, '') AS sheet",
-        *(f"try_cast({text} AS {kind}) AS {name}" for name, (text, kind) in columns.items()),
-    )
-    loaded = materialize(loaded, "sheet-files")
-    _require_sound_files(lines.inputFiles(), loaded)
-    return loaded.where("below_header > 0").dropna(how="all", subset=list(types)).select("sheet", *columns)
+    return stacked(sheets.verdicts() for sheets in run_together(spark, readers))
 
 
-def _records(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Every record of every file as an array of ``cells``; it ``is_whole`` if they account for all of its text.
+def load_tracker_files(
+    spark: SparkSession, folder: str, run_date: date | None = None, layout_file: LayoutFile = None
+) -> DataFrame:
+    """The exported tracker sheets as one table with the schema of ``tracker_rows``.
 
-    Spark's CSV reader needs one line end and one width for all files, so records are put together here:
-    a line starts a new one unless an odd number of quotes lies before it in its file.
+    Empty cells become null and all others stay exactly as they are. Raises ``SourceError`` for a file without a
+    full header, with broken quoting, with a record that is cut off or wider than its header, or with an unreadable
+    number. With a run date, it does so too for a required sheet without a file; a header alone is an empty sheet.
     """
-    numbered = lines.selectExpr(
-        "_metadata.file_path AS file",
-        *folders,
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS number, value AS text) AS line",
-        """length(value) - length(replace(value, '"')) AS quotes""",
-    )
-    so_far = "OVER (PARTITION BY file ORDER BY line.block, line.number ROWS UNBOUNDED PRECEDING)"
-    starts = numbered.selectExpr("*", f"int((sum(quotes) {so_far} - quotes) % 2 = 0) AS starts_record")
-    joined = (
-        starts.selectExpr("*", f"sum(starts_record) {so_far} AS record_no")
-        .groupBy("file", *folders, "record_no")
-        .agg(F.collect_list("line").alias("lines"))
-    )
-    text = r"regexp_replace(array_join(sort_array(lines).text, '\n'), '\\A\\uFEFF|\\r\\z', '')"
-    split = joined.selectExpr("*", f"{text} AS text", f"regexp_extract_all(text || ',', {literal(_CELL)}) AS raw")
-    unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
-    return split.selectExpr(
-        "file",
-        *folders,
-        "record_no",
-        "array_join(raw, ',') = text AS is_whole",
-        f"""transform(raw, cell -> IF(startswith(cell, '"'), {unquoted}, cell)) AS cells""",
-    )
+    rows = read_trackers(spark, folder, run_date, layout_file).sound_rows()
+    return rows.select("row_id", "sheet", "sheet_date", "key_cell", "main_cell", "side_cell", "note")
 
 
-def _require_sound_files(files: Sequence[str], loaded: DataFrame) -> None:
-    """Headers are checked against the listing, since a file that was left empty has no records to speak for it."""
-    headers, fault = loaded.selectExpr("count_if(below_header = 0)", "min(concat(file, ': ', fault))").first()
-    if fault:
-        raise SourceError(fault)
-    if headers < len(files):
-        with_header = {urlparse(row.file).path for row in loaded.where("below_header = 0").select("file").collect()}
-        faulty = next(file for file in sorted(files) if urlparse(file).path not in with_header)
-        raise SourceError(f"{faulty} has no header that names all the columns of its sheet")
+def load_mapping_files(spark: SparkSession, folder: str, rules_path: str, layout_file: LayoutFile = None) -> DataFrame:
+    """The exported mapping sheets and override rules as one table with the schema of ``mapping_rows``."""
+    return read_mappings(spark, folder, rules_path, layout_file).sound_rows().select(*SCHEMAS["mapping_rows"])
+
+
+def read_trackers(spark: SparkSession, folder: str, run_date: date | None, layout_file: LayoutFile = None) -> Sheets:
+    """The undated sheets and those of the run date's working day; without a run date, the whole archive."""
+    layouts, day = tracker_layouts(layout_file), run_date and sheet_day(run_date)
+    if not day and not Folder(spark, folder).exists():
+        raise SourceError(f"{folder} does not exist")
+    files = [
+        SheetFile(sheet, dated, path)
+        for sheet, sheet_folder in _sheet_folders(spark, folder)
+        for dated in ([None, day] if day else _days(spark, sheet_folder))
+        for path in _visible(spark, f"{sheet_folder}/sheet_date={dated or UNDATED}")
+    ]
+    rows, faults = read_sheet_files(spark, files, layouts, SCHEMAS["tracker_rows"])
+    required = {sheet: day if layouts[sheet].is_daily else None for sheet in layouts.required() if day}
+    for sheet, dated in required.items() - {file[:2] for file in files}:
+        faults.append(Fault(sheet, Verdict.ABSENT, f"{folder}/sheet={sheet}/sheet_date={dated or UNDATED} has no file"))
+    return Sheets(rows, faults, required)
+
+
+def read_mappings(spark: SparkSession, folder: str, rules_path: str, layout_file: LayoutFile = None) -> Sheets:
+    layouts, types = mapping_layouts(layout_file), SCHEMAS["mapping_rows"]
+    folders = _sheet_folders(spark, folder)
+    files = [SheetFile(sheet, None, path) for sheet, own in folders for path in _visible(spark, own)]
+    rows, faults = read_sheet_files(spark, files, layouts, types)
+    for sheet in set(layouts.required()) - {file.sheet for file in files}:
+        faults.append(Fault(sheet, Verdict.ABSENT, f"{folder}/sheet={sheet} has no file"))
+    try:
+        rules = read_rule_file(spark, rules_path, {name: types[name] for name in MAPPING_COLUMNS})
+        rows = stacked([rows, rules.drop("place").withColumn("sheet", F.lit(RULES_SHEET))])
+    except SourceError as error:
+        verdict = Verdict.MALFORMED if Folder(spark, rules_path).exists() else Verdict.ABSENT
+        faults.append(Fault(RULES_SHEET, verdict, str(error)))
+    return Sheets(rows, faults, dict.fromkeys([*layouts.required(), RULES_SHEET]))
+
+
+def _visible(spark: SparkSession, folder: str) -> list[str]:
+    """The paths in a folder, in order, without the hidden ones that Spark would not read either."""
+    return [f"{folder}/{name}" for name in sorted(Folder(spark, folder).names()) if not name.startswith(("_", "."))]
+
+
+def _sheet_folders(spark: SparkSession, folder: str) -> Iterator[tuple[str, str]]:
+    for path in _visible(spark, Folder(spark, folder).qualified()):
+        key, _, name = path.rpartition("/")[2].partition("=")
+        if key == "sheet":
+            yield "" if name == _NO_NAME else unquote(name), path
+
+
+def _days(spark: SparkSession, sheet_folder: str) -> Iterator[date | None]:
+    for path in _visible(spark, sheet_folder):
+        name = path.removeprefix(f"{sheet_folder}/sheet_date=")
+        try:
+            day = None if name == UNDATED else date.fromisoformat(name)
+        except ValueError:
+            day = None
+        if name != str(day or UNDATED):
+            raise SourceError(f"{path} is named neither sheet_date=<yyyy-MM-dd> nor sheet_date={UNDATED}")
+        yield day

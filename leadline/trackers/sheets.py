@@ -13,6 +13,10 @@ from leadline.operators.lookups import Lookup, attach
 
 # Sheets that are started afresh on every working day. All others are undated.
 DAILY_SHEETS = ("compliance", "cprd", "g2", "g4", "prd", "prepayment", "spd", "telex_supplier")
+UNDATED_SHEETS = tuple(
+    """booking_form doc_register doc_worklist ffw_blockers ffw_status fob packaging paid_orders payrun priority qc
+    telex_ffw transparency transparency_master""".split()
+)
 
 
 def sheet_day(run_date: date) -> date:
@@ -27,10 +31,10 @@ def current_rows(tracker_rows: DataFrame, run_date: date) -> DataFrame:
     return tracker_rows.where(applies & is_filled("key_cell")).select("row_id", "sheet", "key_cell", *cells)
 
 
-def mark_first_and_last(rows: DataFrame) -> DataFrame:
-    """Say of each row whether it is the first and the last with its key on its sheet."""
-    spans = rows.groupBy("sheet", "key_cell").agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
-    spanned = attach(rows, Lookup(["sheet", "key_cell"], spans), spread_by=["row_id"])
+def mark_first_and_last(rows: DataFrame, within: str = "sheet") -> DataFrame:
+    """Say of each row whether it is the first and the last with its key on its sheet, or ``within`` another column."""
+    spans = rows.groupBy(within, "key_cell").agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
+    spanned = attach(rows, Lookup([within, "key_cell"], spans), spread_by=["row_id"])
     return spanned.selectExpr(*rows.columns, "row_id = first_row AS is_first", "row_id = last_row AS is_last")
 
 
