@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
@@ -11,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.domain import DEFAULT_RUN_DATE, LINE
 from leadline.functions.sql import quoted
 from leadline.lateness.days import with_delay_days
+from leadline.lateness.editing import Editor
 from leadline.lateness.management import ageing_summary, worklists
-from leadline.lateness.overrides import EXAMPLE_EDITS, Rule, rules_from_file
+from leadline.lateness.overrides import EXAMPLE_EDITS, file_rules, in_turn, sheet_rules
 from leadline.lateness.view import with_days_late
 from leadline.report.layout import delivery_report
 from leadline.report.sub_status import SUB_STATUS
@@ -59,14 +59,15 @@ def report_rule_edits(
     edits_file: Path | str = EXAMPLE_EDITS,
 ) -> DataFrame:
     """The columns of the report that a file of ordered rules writes to, after those rules."""
-    edits = rules_from_file(edits_file)
-    shown = dict.fromkeys([*LINE, "status_code", "override_text", *(rule.target for rule in edits)])
+    edits = file_rules(spark, edits_file)
+    shown = dict.fromkeys([*LINE, "status_code", *Editor.of(edits, {}).targets])
     return _view(spark, data_dir, run_date, stage_file, edits).select(*map(quoted, shown))
 
 
 def _view(
-    spark: SparkSession, data_dir: str, run_date: date, stage_file: StageFile, edits: Sequence[Rule] = ()
+    spark: SparkSession, data_dir: str, run_date: date, stage_file: StageFile, edits: DataFrame | None = None
 ) -> DataFrame:
     inputs = ReportInputs.in_folder(spark, data_dir, run_date).store_shared()
     timeline = timeline_of(inputs.extracts, run_date, stage_file=stage_file)
-    return with_days_late(delivery_report(inputs), timeline, inputs.mappings, edits)
+    rules = None if edits is None else in_turn(sheet_rules(inputs.mappings), edits)
+    return with_days_late(delivery_report(inputs), timeline, inputs.mappings, rules)

@@ -37,12 +37,14 @@ HEADLINE_COLUMNS = (
 def publish(report: DataFrame, folder: str) -> DataFrame:
     """Make the report the folder's current export and return it read back. Empty text comes back as null.
 
-    An amount that cannot be printed fails the export by name, and the earlier export stays current.
+    An amount that cannot be printed fails the export by name, and the earlier export stays current. Dates and amounts
+    that rules have turned into text are shown as that text.
     """
     cells = {name: quoted(name) for name in report.columns}
-    cells.update({name: f"date_format(CAST({name} AS DATE), 'dd.MM.yyyy')" for name in cells.keys() & DAY_COLUMNS})
+    typed = {name for name, kind in report.dtypes if kind != "string"}
+    cells.update({name: f"date_format(CAST({name} AS DATE), 'dd.MM.yyyy')" for name in typed & set(DAY_COLUMNS)})
     line = f"concat_ws(' ', {', '.join(["'line'", *(name for name in LINE if name in cells)])})"
-    cells.update({name: money(name, line) for name in cells.keys() & AMOUNT_COLUMNS})
+    cells.update({name: money(name, line) for name in typed & set(AMOUNT_COLUMNS)})
     export = report.selectExpr(*aliased(cells))
     with Versions(report.sparkSession, folder).writing() as path:
         csv_writer(export).save(path)

@@ -2,7 +2,7 @@
 SELECT document_number, line_id,
        id, date_created, quantity, quantity_fulfilled, quantity_on_shipments, item_rate_eur, first_prd, prd,
        planned_prd, confirmed_crd, quality_control_date, pending_units, pending_value, batch_qc_pending, fob_date,
-       estimated_delivery,
+       estimated_delivery, vendor_id,
        regexp_replace(COLUMNS([
            'line_ref', 'scm_associated_brands', 'po_vendor', 'supplier_confirmation_status',
            'final_status', 'scm_po_scm_memo', 'marketplace_header', 'supplier_payment_terms', 'incoterms', 'item',

@@ -18,7 +18,8 @@ from leadline.domain import LINE
 from leadline.functions.sql import aliased, midnight
 from leadline.operators.concurrency import run_together
 from leadline.operators.lookups import Lookup, attach
-from leadline.sources.scratch import materialize, scratch_folder
+from leadline.sources.line_tables import materialize_step
+from leadline.sources.scratch import materialize, write_and_read
 from leadline.sources.tables import Tables
 from leadline.trackers.sheets import current_rows
 from leadline.warehouse.extracts import Extracts, Store
@@ -44,7 +45,7 @@ class ReportInputs:
     def in_folder(cls, spark: SparkSession, data_dir: str, run_date: date) -> ReportInputs:
         return cls(Tables.in_folder(spark, data_dir), run_date)
 
-    def store_shared(self, store: Store = materialize) -> ReportInputs:
+    def store_shared(self, store: Store = materialize_step) -> ReportInputs:
         """Read the histories once, for a job that needs most of the report. A second call does nothing."""
         if not self._is_stored:
             run_together(self.tables.spark, [partial(self.extracts.store_shared, store), self._store_sheets])
@@ -53,9 +54,7 @@ class ReportInputs:
 
     def _store_sheets(self) -> None:
         """The day's rows with a folder per sheet, so that each lookup reads only its own."""
-        path = f"{scratch_folder(self.tables.spark, 'sheets')}/rows"
-        self.sheets.write.partitionBy("sheet").parquet(path)
-        self.sheets = self.tables.spark.read.schema(self.sheets.schema).parquet(path)
+        self.sheets = materialize(self.sheets, "sheets", partial(write_and_read, partition_by=["sheet"]))
 
     @cached_property
     def sheets(self) -> DataFrame:

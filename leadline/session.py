@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 # Leadline's own settings with their defaults. Set them like any other Spark setting.
 OWN_SETTINGS = {
-    # Stages and override rules are collected and become part of the plan. A table with more is refused.
+    # Stages, and the columns that rules test or write, become part of the plan. More than this are refused.
     "spark.leadline.maxStages": 1000,
-    "spark.leadline.maxRules": 5000,
+    "spark.leadline.maxRuleColumns": 1000,
     # Into how many parts a new table that takes upserts is divided.
     "spark.leadline.tableParts": 8,
 }

@@ -8,8 +8,9 @@ from copy import deepcopy
 import pytest
 
 from leadline.lateness.days import with_delay_days
+from leadline.lateness.editing import Editor
 from leadline.lateness.management import ageing_summary
-from leadline.lateness.overrides import Condition, Rule, read_rules, remarks
+from leadline.lateness.overrides import Condition, Rule, rule_table, sheet_rules
 from leadline.lateness.view import require_unique_lines
 from leadline.report.layout import blank_null_words
 from leadline.report.queries import report_workings
@@ -239,7 +240,8 @@ def test_override_conditions_compare_by_the_columns_type(spark):
         (None, None, None): False,
     }
     types = {field.name: field.dataType for field in line.schema}
-    results = line.select(*(remarks([Rule("09", "hit", (Condition(*test),))], types) for test in expected)).first()
+    rules = rule_table(spark, (Rule("09", "hit", (Condition(*test),), f"t{n}") for n, test in enumerate(expected)))
+    results = Editor.of(rules, types).apply(line).first()[-len(expected) :]
     assert {test: text == "hit" for test, text in zip(expected, results)} == expected
 
 
@@ -255,7 +257,8 @@ def test_override_texts_are_appended_in_sheet_order(spark):
     ]
     sheet = table(spark, "mapping_rows", *(sheet_row("overrides", code, text, row_id=n) for n, code, text in texts))
     line = spark.sql("SELECT '09' AS status_code")
-    assert tuple(line.select(remarks(read_rules(sheet), {}), remarks([], {})).first()) == ("A | B | A", "")
+    editors = (Editor.of(rules, {}) for rules in (sheet_rules(sheet), rule_table(spark, [])))
+    assert [editor.apply(line).first().override_text for editor in editors] == ["A | B | A", ""]
 
 
 def test_a_doubled_report_line_stops_the_merge(spark):

@@ -1,30 +1,27 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import cycle, product
+from functools import partial
+from itertools import product
+from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
 
-from leadline.lateness.overrides import read_rules
+from leadline.lateness.editing import Editor
+from leadline.lateness.overrides import Rule, rule_table
+from leadline.operators.concurrency import run_together
 from leadline.sources.csv_files import csv_reader, csv_writer
+from leadline.sources.dated_table import DatedTable
 from leadline.sources.deliveries import cut_into_deliveries
+from leadline.sources.files import Folder
 from leadline.sources.keyed_table import KeyedTable
-from leadline.sources.scratch import materialize
-from leadline.sources.sheet_files import load_mapping_files, load_tracker_files
+from leadline.sources.scratch import materialize, release, working_tables, write_and_read
 from leadline.sources.tables import SourceError, Tables, collect_settings
-from leadline.sources.versions import Versions, read_current, replace_table
+from leadline.sources.versions import VersionConflict, Versions, read_current, replace_table
 from leadline.timeline.config import graph_from_table
-from tests.builders import arrow_table, by_key, rows_of, settings, sheet_row, stage, table
-
-HEADER = "row_id,key_cell,main_cell,side_cell,note"
-
-
-def export(folder, sheet, day, *lines, name="export.csv", line_ends=("\r\n",)):
-    path = folder / f"sheet={sheet}" / f"sheet_date={day}" / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    text = "".join(line + end for line, end in zip(lines, cycle(line_ends)))
-    path.write_bytes(text.encode("utf-8-sig") if lines else b"")
+from tests.builders import arrow_table, by_key, rows_of, settings, stage, table
 
 
 def test_every_faulty_table_is_named(spark, tmp_path):
@@ -51,14 +48,74 @@ def test_oversized_configuration_is_refused_and_not_cut(spark):
         collect_settings("rules", spark.range(5), max_rows=4)
 
 
-def test_the_limits_on_stages_and_rules_are_settings(spark):
+def test_the_limits_on_stages_and_rule_columns_are_settings(spark):
     stages = table(spark, "stage_config", *(stage(str(n)) for n in range(1001)))
-    rules = table(spark, "mapping_rows", *[sheet_row("overrides", "01", "text")] * 5001)
-    for read, rows in ((graph_from_table, stages), (read_rules, rules)):
+    rules = rule_table(spark, (Rule("01", "text", target=f"column_{n}") for n in range(1001)))
+    for read in (lambda: graph_from_table(stages), lambda: Editor.of(rules, {})):
         with pytest.raises(SourceError, match="too many for configuration"):
-            read(rows)
-    with settings(spark, {"spark.leadline.maxStages": "1001", "spark.leadline.maxRules": "5001"}):
-        assert (len(graph_from_table(stages).stages), len(read_rules(rules))) == (1001, 5001)
+            read()
+    with settings(spark, {"spark.leadline.maxStages": "1001", "spark.leadline.maxRuleColumns": "1001"}):
+        assert (len(graph_from_table(stages).stages), Editor.of(rules, {}).targets[-1]) == (1001, "column_1000")
+
+
+def test_working_tables_are_released_and_nothing_else_is(spark, tmp_path):
+    def is_there(rows):
+        return Folder(spark, rows.inputFiles()[0]).exists()
+
+    own, stored = write_and_read(spark.range(3), str(tmp_path / "own")), materialize(spark.range(3), "numbers")
+    release(own, stored.select("id"))
+    Folder(spark, str(tmp_path)).remove_temporary()
+    with working_tables():
+        with working_tables() as keep:
+            (in_thread,) = run_together(spark, [lambda: materialize(stored, "passing")])
+            kept = keep(materialize(in_thread, "result"))
+        assert list(map(is_there, (own, stored, in_thread, kept))) == [True, True, False, True]
+    release(stored)
+    assert list(map(is_there, (own, stored, kept))) == [True, False, False]
+
+
+def test_overlapping_writers_get_a_number_each_and_the_later_is_current(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    with versions.writing("slow") as slow:
+        with pytest.raises(VersionConflict), versions.writing("stale", after=[]), versions.writing("quick") as quick:
+            Path(quick).mkdir()
+        Path(slow).mkdir()
+    assert versions.finished() == [(1, quick, "quick"), (2, slow, "slow")] and versions.unused() == [quick]
+
+    def commit(label):
+        with versions.writing(label):
+            start.wait()
+
+    start = Barrier(6)
+    run_together(spark, (partial(commit, str(n)) for n in range(6)))
+    assert [version.number for version in versions.finished()] == list(range(1, 9))
+
+
+def test_a_writer_that_stops_after_its_claim_blocks_nobody(spark, tmp_path):
+    Folder(spark, f"{tmp_path}/claims").claim("00000001", "00000001-0123abcd.claimed.done")
+    versions = Versions(spark, str(tmp_path))
+    with versions.writing("next"):
+        assert versions.finished() == []
+    assert [version.label for version in versions.finished()] == ["claimed", "next"]
+
+
+def test_a_dated_table_replaces_one_date_and_reads_only_those_asked_for(spark, tmp_path):
+    history, days = DatedTable(spark, str(tmp_path)), [date(2025, 6, n) for n in (1, 2, 3)]
+    assert history.read().isEmpty()
+    run_together(spark, (partial(history.replace, day, spark.range(day.day), "first") for day in days))
+    history.replace(days[1], spark.sql("SELECT 9L AS id, 'x' AS `new one`"), "again")
+    with pytest.raises(Exception, match="stopped"):
+        history.replace(days[0], spark.range(9).selectExpr("IF(id = 5, raise_error('stopped'), id) AS id"))
+    with pytest.raises(ValueError, match="other types for id"):
+        history.replace(days[0], spark.sql("SELECT 'text' AS id"))
+    assert history.labels() == dict(zip(days, ["first", "again", "first"]))
+    assert not any(folder in file for folder in history.unused() for file in history.read().inputFiles())
+
+    # Made up for the test: the last date's files are ruined, so any read that opened them would fail.
+    for file in tmp_path.glob(f"data/run_date={days[2]}/*/*.parquet"):
+        file.write_text("not a table")
+    expected = [(days[0], 0, None), (days[1], 9, "x")]
+    assert rows_of(history.read().where("run_date < '2025-06-03'")) == rows_of(history.read(last=days[1])) == expected
 
 
 def test_working_tables_lie_in_the_checkpoint_folder(spark):
@@ -124,67 +181,3 @@ def test_csv_keeps_any_text(spark, tmp_path):
     csv_writer(rows).save(str(tmp_path / "out"))
     back = csv_reader(spark).schema(rows.schema).load(str(tmp_path / "out"))
     assert by_key(back, "id", "a", "b") == {n: (text or None, text or None) for n, text in enumerate(texts)}
-
-
-def test_exports_load_without_titles_headers_and_marks(spark, tmp_path):
-    export(tmp_path, "prd", "2025-06-13", "2025", HEADER, '1, K ,"a, ""b""\r\nc\nd",NA,0', "", '2,row_id,"",,制')
-    export(tmp_path, "01", "undated", '"note",extra,side_cell,main_cell,key_cell,row_id', "n,x,s,m,k,3", name="a b.csv")
-    assert rows_of(load_tracker_files(spark, str(tmp_path))) == [
-        (1, "prd", date(2025, 6, 13), " K ", 'a, "b"\r\nc\nd', "NA", "0"),
-        (2, "prd", date(2025, 6, 13), "row_id", None, None, "制"),
-        (3, "01", None, "k", "m", "s", "n"),
-    ]
-
-
-@pytest.mark.parametrize("lines", [("row_id,key_cell,main_cell,note", "1,k,m,n"), ()])
-def test_an_export_without_a_full_header_fails_the_load(spark, tmp_path, lines):
-    export(tmp_path, "qc", "undated", HEADER, "1,k,m,s,n")
-    export(tmp_path, "fob", "undated", *lines)
-    with pytest.raises(SourceError, match="sheet=fob.*no header"):
-        load_tracker_files(spark, str(tmp_path))
-
-
-@pytest.mark.parametrize(
-    ("record", "fault"),
-    [
-        ("one,k,m,s,n", "has the unreadable row_id one"),
-        ("2,k,m,s,n,surplus", "is wider than the header"),
-        ('2,k,"never closed,s,n', "has a stray quote"),
-        ("2,k,m,s\r4,k", "has a stray quote or line break"),
-    ],
-)
-def test_a_malformed_record_fails_the_load_by_its_file(spark, tmp_path, record, fault):
-    export(tmp_path, "qc", "undated", HEADER, "1,k,m,s,n", record, "3,k,m,s,n")
-    with pytest.raises(SourceError, match=f"sheet=qc.*export.csv: record 3 {fault}"):
-        load_tracker_files(spark, str(tmp_path))
-
-
-def test_any_line_ends_and_any_width_load_whole(spark, tmp_path):
-    records = [HEADER + ",extra", '1,k,m,s,"a\r\nb\r",x', "2,k,m,s,n", '3,k,m,s,"\n"']
-    for sheet, line_ends in {"lf": ["\n"], "mixed": ["\r\n", "\n", "\r\n", ""]}.items():
-        export(tmp_path, sheet, "undated", *records, line_ends=line_ends)
-    export(tmp_path, "wide", "undated", *("x," * 400 + record for record in records))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        loaded = rows_of(load_tracker_files(spark, str(tmp_path)), "sheet", "row_id", "note")
-    assert loaded == [
-        (sheet, *row) for sheet in ("lf", "mixed", "wide") for row in enumerate(["a\r\nb\r", "n", "\n"], 1)
-    ]
-
-
-def test_mapping_sheets_and_rules_load_from_their_files(spark, tmp_path):
-    def load(buffers, rules):
-        (tmp_path / "mappings/sheet=buffers").mkdir(parents=True, exist_ok=True)
-        (tmp_path / "mappings/sheet=buffers/export.csv").write_text(buffers)
-        (tmp_path / "rules.json").write_text(rules)
-        return load_mapping_files(spark, str(tmp_path / "mappings"), str(tmp_path / "rules.json"))
-
-    buffers = "row_id,key_cell,main_cell,buffer_days,keep_future\n1,01,,-2,\n"
-    rules = '[\n {"row_id": 2, "key_cell": "08",\n  "conditions": [{"col": "plt", "op": ">", "val": 30}]}\n]'
-    assert rows_of(load(buffers, rules), "sheet", "key_cell", "buffer_days", "conditions") == [
-        ("buffers", "01", -2, None),
-        ("overrides", "08", None, [("plt", ">", "30")]),
-    ]
-    with pytest.raises(SourceError, match="sheet=buffers.*no header"):
-        load(buffers.replace("keep_future", "other"), rules)
-    with pytest.raises(SourceError, match="rules.json is not a list of rules"):
-        load(buffers, rules[:30])
