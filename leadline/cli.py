@@ -23,6 +23,10 @@ _JOB_OPTIONS = {
     "sheet_dir": "--sheets",
     "stage_file": "--stage-file",
     "edits_file": "--edits-file",
+    "rules_file": "--rules-file",
+    "layout_file": "--layout-file",
+    "first_date": "--first-date",
+    "cut_off": "--cut-off",
     "rules": "--rules",
     "inbox": "--inbox",
     "run_id": "--run-id",
@@ -73,7 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", dest="output_dir", help="folder for the results; without it nothing is kept")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="yyyy-MM-dd; default: today")
     run.add_argument("--stage-file", help="TOML, JSON or Parquet workflow to use in place of the stage_config table")
-    run.add_argument("--edits-file", help="TOML rules that write to columns of the report")
+    run.add_argument("--edits-file", help="JSON or TOML rules that edit the report after those of the overrides sheet")
+    run.add_argument("--rules-file", help="JSON or TOML rules for the daily run, in place of the overrides sheet")
+    run.add_argument("--layout-file", help="TOML file that says what the exported sheets call their columns")
+    run.add_argument("--first-date", type=date.fromisoformat, help="where a backfill up to the run date starts")
+    run.add_argument("--cut-off", type=date.fromisoformat, help="the past day whose projections a backtest judges")
     run.add_argument("--run-id", help="what names a document run, in place of its date and work list")
     run.add_argument("--export", action="store_true", help="let the daily run also write the whole report as CSV")
     run.add_argument("--rules", choices=RULE_SETS, help="the rule set for stage_timeline_from_formulas")

@@ -6,17 +6,23 @@ import logging
 import uuid
 from collections.abc import Callable
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.domain import DEFAULT_RUN_DATE
+from leadline.history.statuses import HISTORY_COLUMNS
+from leadline.lateness.overrides import file_rules
 from leadline.lateness.view import with_days_late
 from leadline.operators.concurrency import run_together
 from leadline.plans import publishing
 from leadline.report.layout import SOURCE_TABLES, delivery_report
 from leadline.report.topics import ReportInputs
-from leadline.sources.scratch import output_folder
+from leadline.sources.dated_table import DatedTable
+from leadline.sources.line_tables import read_step, write_step
+from leadline.sources.scratch import Writer, output_folder, write_and_read
 from leadline.sources.sheet_files import with_exported_sheets
+from leadline.sources.sheet_layouts import LayoutFile
 from leadline.sources.tables import Tables
 from leadline.sources.versions import Versions, replace_table
 from leadline.timeline.loading import StageFile, rules_for, workflow_of
@@ -39,15 +45,18 @@ def daily_delivery_run(
     resume: bool = False,
     sheet_dir: str | None = None,
     export: bool = False,
+    layout_file: LayoutFile = None,
+    rules_file: Path | str | None = None,
 ) -> DataFrame:
     """Publish each open line's status, blocker, owner and days late, and return the published table.
 
-    With ``sheet_dir`` the hand-kept sheets come from exported files. With ``export`` the whole
-    report is also written as CSV, and that is returned.
+    With ``sheet_dir`` the hand-kept sheets come from exported files, under the headers of ``layout_file``. With
+    ``export`` the whole report is also written as CSV, and that is returned. A ``rules_file`` stands in for the
+    overrides sheet.
     """
     tables = Tables.in_folder(spark, data_dir)
-    tables = with_exported_sheets(tables, sheet_dir) if sheet_dir else tables
-    return run_day(tables, output_folder(spark, output_dir, "daily"), run_date, stage_file, resume, export)
+    tables = with_exported_sheets(tables, sheet_dir, run_date, layout_file) if sheet_dir else tables
+    return run_day(tables, output_folder(spark, output_dir, "daily"), run_date, stage_file, resume, export, rules_file)
 
 
 def daily_run_from_exports(
@@ -58,10 +67,33 @@ def daily_run_from_exports(
     run_date: date = DEFAULT_RUN_DATE,
     stage_file: StageFile = None,
     resume: bool = False,
+    layout_file: LayoutFile = None,
+    rules_file: Path | str | None = None,
 ) -> DataFrame:
-    """The daily run as deployed: from a catalog's tables and exported sheets to the full CSV export."""
-    tables = with_exported_sheets(Tables.in_catalog(spark, catalog), sheet_dir)
-    return run_day(tables, output_folder(spark, output_dir, "daily"), run_date, stage_file, resume, export=True)
+    """The daily run as deployed: from a catalog's tables and exported sheets to the full CSV export.
+
+    A table, sheet or file that is absent or faulty fails the run by its name, before anything is written.
+    """
+    tables = with_exported_sheets(Tables.in_catalog(spark, catalog), sheet_dir, run_date, layout_file)
+    folder = output_folder(spark, output_dir, "daily")
+    return run_day(tables, folder, run_date, stage_file, resume, export=True, rules_file=rules_file)
+
+
+def daily_run_with_rules(
+    spark: SparkSession,
+    data_dir: str,
+    rules_file: Path | str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    stage_file: StageFile = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Run the day under one file of rules, and return the export with the columns that they edit or add.
+
+    The file, of any length, stands in for the overrides sheet; ``overrides.file_rules`` shows its layout.
+    """
+    tables, folder = Tables.in_folder(spark, data_dir), output_folder(spark, output_dir, "daily")
+    return run_day(tables, folder, run_date, stage_file, resume, export=True, rules_file=rules_file)
 
 
 def run_day(
@@ -71,29 +103,33 @@ def run_day(
     stage_file: StageFile = None,
     resume: bool = False,
     export: bool = False,
+    rules_file: Path | str | None = None,
 ) -> DataFrame:
     """Store the shared extracts, ``stage_input``, ``timeline``, ``report`` and ``days_late`` under
-    ``<folder>/<run date>``, and only then replace ``<folder>/export``, if wanted, and ``<folder>/published``.
+    ``<folder>/<run date>``. Only then replace ``<folder>/export``, if wanted, the date's part of ``<folder>/history``,
+    and ``<folder>/published``.
 
     After a stop, simply run it again. With ``resume`` the steps that the stopped attempt
     finished are not computed again; use it only if the sources have not changed since.
     """
     tables.require(*SOURCE_TABLES, "stage_dates")
     graph = workflow_of(tables, stage_file)
+    rules = file_rules(tables.spark, rules_file) if rules_file else None
     attempt = _Attempt(tables.spark, folder, run_date, resume)
     inputs = ReportInputs(tables, run_date).store_shared(lambda rows, name: attempt.step(name, lambda: rows))
 
     def date_stages() -> Timeline:
         lines = attempt.step("stage_input", lambda: inputs.extracts.stage_input_extract)
         dated = Timeline(lines, graph, rules_for(stage_file)(run_date))
-        attempt.step("timeline", dated.rows)
+        attempt.step("timeline", dated.rows, write_and_read)
         return dated
 
     report, timeline = run_together(
         tables.spark, [lambda: attempt.step("report", lambda: delivery_report(inputs)), date_stages]
     )
-    view = attempt.step("days_late", lambda: with_days_late(report, timeline, inputs.mappings))
+    view = attempt.step("days_late", lambda: with_days_late(report, timeline, inputs.mappings, rules), write_and_read)
     exported = publishing.publish(view, f"{folder}/export") if export else None
+    DatedTable(tables.spark, f"{folder}/history").replace(run_date, view.select(*HISTORY_COLUMNS))
     published = attempt.publish(view.select(*PUBLISHED_COLUMNS))
     return exported if export else published
 
@@ -114,11 +150,14 @@ class _Attempt:
             with attempts.writing(self._name):
                 logger.info("starting attempt %s", self._name)
 
-    def step(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        folder = f"{self._steps_folder}/{name}"
-        stored = Versions(self._spark, folder).labelled(self._name)
+    def step(self, name: str, compute: Callable[[], DataFrame], write: Writer = write_step) -> DataFrame:
+        versions = Versions(self._spark, f"{self._steps_folder}/{name}")
+        stored = versions.labelled(self._name)
         logger.info("%s step %s", "reusing" if stored else "running", name)
-        return self._spark.read.parquet(stored.path) if stored else replace_table(compute(), folder, self._name)
+        if stored:
+            return read_step(self._spark, stored.path)
+        with versions.writing(self._name) as path:
+            return write(compute(), path)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         return replace_table(rows, self._published.folder, self._name)

@@ -12,7 +12,8 @@ from leadline.lateness.view import day_buckets, merge_milestones, require_unique
 from leadline.operators.concurrency import run_together
 from leadline.report.layout import delivery_report
 from leadline.report.topics import ReportInputs
-from leadline.sources.scratch import materialize, output_folder, write_and_read
+from leadline.sources.line_tables import materialize_step
+from leadline.sources.scratch import output_folder, write_and_read
 from leadline.sources.versions import Versions
 from leadline.timeline.loading import StageFile, timeline_of
 
@@ -33,7 +34,10 @@ def days_late_view(
     timeline = timeline_of(inputs.extracts, run_date, stage_file=stage_file)
     report, milestones = run_together(
         spark,
-        [lambda: materialize(delivery_report(inputs), "report"), lambda: materialize(timeline.lines, "stage-input")],
+        [
+            lambda: materialize_step(delivery_report(inputs), "report"),
+            lambda: materialize_step(timeline.lines, "stage-input"),
+        ],
     )
     require_unique_lines(report)
     with Versions(spark, f"{output_folder(spark, output_dir, 'days_late')}/{run_date}").writing() as path:

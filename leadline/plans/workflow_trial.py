@@ -15,6 +15,7 @@ from leadline.plans.publishing import publish
 from leadline.plans.timeline_run import matrix_writes
 from leadline.report.layout import delivery_report
 from leadline.report.topics import ReportInputs
+from leadline.sources.line_tables import materialize_step
 from leadline.sources.scratch import materialize, output_folder, write_and_read
 from leadline.sources.versions import Versions
 from leadline.timeline.delays import bottlenecks
@@ -43,8 +44,8 @@ def custom_workflow_run(
     report, lines = run_together(
         spark,
         [
-            lambda: materialize(delivery_report(inputs), "report"),
-            lambda: materialize(extracts.stage_input_extract, "stage-input"),
+            lambda: materialize_step(delivery_report(inputs), "report"),
+            lambda: materialize_step(extracts.stage_input_extract, "stage-input"),
         ],
     )
     custom, standard = (Timeline(lines, graph, rules_for(file)(run_date)) for graph, file in zip(graphs, files))

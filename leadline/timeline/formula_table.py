@@ -31,7 +31,8 @@ class FormulaTable:
         rows = stage_rows("stage_formulas", stage_formulas.distinct())
         self.notation = Notation(lines, {row.stage_id for row in rows})
         self.graph = StageGraph(map(self._stage, rows))
-        self.formulas = {(row.stage_id, slot): text for row in rows for slot in SLOTS if (text := row[f"{slot}_formula"])}
+        cells = {(row.stage_id, slot): row[f"{slot}_formula"] for row in rows for slot in SLOTS}
+        self.formulas = {place: formula for place, formula in cells.items() if formula}
 
     def _stage(self, row: Row) -> Stage:
         notation = self.notation

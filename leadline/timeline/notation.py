@@ -89,7 +89,8 @@ class Notation:
 
     def __init__(self, lines: DataFrame, stage_ids: Collection[str]) -> None:
         self._stage_ids = stage_ids
-        self._stages = {f"stage_{stage_id}": stage_id for stage_id in stage_ids if f"stage_{stage_id}" not in lines.columns}
+        named = {f"stage_{stage_id}": stage_id for stage_id in stage_ids}
+        self._stages = {name: stage_id for name, stage_id in named.items() if name not in lines.columns}
         self._names = {name: Value({"date": f"stage_date('{stage_id}')"}) for name, stage_id in self._stages.items()}
         for column, (kind, types) in product(lines.schema, _KINDS.items()):
             if isinstance(column.dataType, types):
@@ -123,7 +124,8 @@ class Notation:
 
     def unknown_names(self, formula: str | None) -> list[str]:
         """The unknown columns, stages and functions in any branch, outside quoted texts."""
-        return sorted({name for name, is_called in _names(formula) if name not in (FUNCTIONS if is_called else self._names)})
+        known = {True: FUNCTIONS, False: self._names}
+        return sorted({name for name, is_called in _names(formula) if name not in known[is_called]})
 
     def _entries(self, formula: str | None) -> Iterator[tuple[str, str]]:
         for is_listed, entries in self.value(formula).lists:
@@ -138,12 +140,14 @@ class Notation:
             case ast.Constant(str(text)):
                 return Value({"text": literal(text)}, written=((ALWAYS, text),))
             case ast.Constant(number):
-                return Value({"number": f"{float(number)!r}D"} if number < 1e300 else {}, written=((ALWAYS, str(number)),))
+                kinds = {"number": f"{float(number)!r}D"} if number < 1e300 else {}
+                return Value(kinds, written=((ALWAYS, str(number)),))
             case ast.List(elements):
                 entries = list(map(self._value, elements))
                 return Value(lists=((ALWAYS, entries),), failures=_failures(entries))
             case ast.UnaryOp(sign, operand):
-                return _computed(Value({"number": "(-1D)" if isinstance(sign, ast.USub) else "1D"}), ast.Mult, self._value(operand))
+                factor = Value({"number": "(-1D)" if isinstance(sign, ast.USub) else "1D"})
+                return _computed(factor, ast.Mult, self._value(operand))
             case ast.BinOp(left, operator, right):
                 return _computed(self._value(left), type(operator), self._value(right))
             case ast.Compare():
@@ -240,4 +244,5 @@ def _compared(left: Value, operator: type[ast.cmpop], right: Value) -> str:
         return f"(NOT {_compared(left, _OPPOSITES[operator], right)})"
     if operator is ast.In:
         return any_of(_both(own, _compared(left, ast.Eq, entry)) for own, entries in right.lists for entry in entries)
-    return any_of(f"{sql} {_SIGNS[operator]} {right.kinds[kind]}" for kind, sql in left.kinds.items() if kind in right.kinds)
+    alike = (kind for kind in left.kinds if kind in right.kinds)
+    return any_of(f"{left.kinds[kind]} {_SIGNS[operator]} {right.kinds[kind]}" for kind in alike)

@@ -51,7 +51,9 @@ class Timeline:
         # No array is empty; "outer" keeps Spark from pushing a size filter through every level.
         return self.facts(carry, more).selectExpr(*carried(carry), "explode_outer(stages) AS stage")
 
-    def facts(self, carry: Sequence[str] = LINE, more: MoreFacts | None = None, beside: Sequence[str] = ()) -> DataFrame:
+    def facts(
+        self, carry: Sequence[str] = LINE, more: MoreFacts | None = None, beside: Sequence[str] = ()
+    ) -> DataFrame:
         """One row per line with the columns ``line`` and ``stages``; ``more`` adds facts to the rule set's.
 
         Columns ``beside`` these stay outside the struct, so Spark still knows if the lines are bucketed by them.

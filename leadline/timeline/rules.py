@@ -90,10 +90,10 @@ class StageFileRules(CurrentRules):
         }
 
     def outcome(self, stage: str) -> dict[str, str]:
-        current = super().outcome(stage)
+        current, from_fallback = super().outcome(stage), f"{stage}.own IS NULL AND {stage}.used_fallback"
         return {
             **current,
-            "source": f"IF({stage}.own IS NULL AND {stage}.used_fallback, 'fallback_based_target', {current['source']})",
+            "source": f"IF({from_fallback}, 'fallback_based_target', {current['source']})",
             "own_ts": f"{stage}.own",
             "lead_time": f"{stage}.lead_time",
             "used_fallback": f"{stage}.used_fallback",

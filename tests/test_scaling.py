@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from leadline.catalog import JOBS
+from leadline.domain import LINE
+from leadline.lateness.view import merge_milestones, with_days_late
+from leadline.report.layout import delivery_report
+from leadline.report.topics import ReportInputs
+from leadline.sources.line_tables import read_step, write_step
 from leadline.sources.scratch import materialize
-from leadline.timeline.loading import load_timeline
+from leadline.timeline.loading import load_timeline, timeline_of
 from leadline.timeline.propagation import Timeline
 from leadline.timeline.rules import RULE_SETS
 from tests.builders import RUN_DATE, physical_plan, settings
@@ -35,19 +41,41 @@ def test_a_small_query_reads_only_its_columns_and_sheets(spark, small_dir):
 
 
 def test_the_daily_run_reads_each_history_once_per_purpose(spark, small_dir, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+    plans = []
 
-    def note_plan_and_write(writer, path):
-        plans.append(physical_plan(writer._df))
-        write(writer, path)
+    def noting_plans(write):
+        def note_plan_and_write(writer, *place, **options):
+            plans.append(physical_plan(writer._df))
+            write(writer, *place, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+        return note_plan_and_write
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, noting_plans(getattr(DataFrameWriter, method)))
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         JOBS["daily_delivery_run"](spark, small_dir)
     scans = Counter(re.findall(r"/(\w+)\.parquet\]", "".join(plans)))
     assert (scans["tracker_rows"], scans["po_snapshots"]) == (1, 4)
 
 
+def test_stored_steps_join_without_a_shuffle_and_leave_the_catalog_alone(spark, small_dir, tmp_path):
+    def exchanges(rows):
+        return re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(rows))
+
+    inputs = ReportInputs.in_folder(spark, small_dir, RUN_DATE).store_shared()
+    whole, timeline = delivery_report(inputs), timeline_of(inputs.extracts, RUN_DATE)
+    report = write_step(whole, f"{tmp_path}/report")
+    write_step(timeline.lines, f"{tmp_path}/stage input")
+    dates = read_step(spark, f"{tmp_path}/stage input")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # The order book is the first side of the report's last join.
+        assert "Exchange" not in physical_plan(whole).partition("FileScan")[0]
+        assert exchanges(merge_milestones(report, dates)) == []
+        assert set(exchanges(with_days_late(report, replace(timeline, lines=dates), inputs.mappings))).isdisjoint(LINE)
+        assert merge_milestones(report, dates).where("plt IS NOT NULL").count() == timeline.lines.count()
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("leadline")]
+
+
 @pytest.mark.parametrize("rules", RULE_SETS.values())
 def test_the_timeline_needs_no_shuffle_and_compiles_to_small_methods(spark, small_dir, rules):
     loaded = load_timeline(spark, small_dir, RUN_DATE)

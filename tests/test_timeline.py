@@ -244,7 +244,9 @@ def test_the_planners_notation(spark):
         "cond(batch_id == None, 1, 2)": 2,
         "cond(batch_id not in [None], 1, workdays(4))": 1,
         "max(3, qi_date + spd_ts)": 3,
-        **dict.fromkeys(["max(3, workdays(4))", "max(3, spd_ts + spd_ts)", "cond(spd_ts * 2 > 0, 1, 2)", "max(3, 5 % 2)"]),
+        **dict.fromkeys(
+            ["max(3, workdays(4))", "max(3, spd_ts + spd_ts)", "cond(spd_ts * 2 > 0, 1, 2)", "max(3, 5 % 2)"]
+        ),
         "cond(inco not in ['FOB', 7], cond(plt in [50], 3, 4), 5)": 3,
         "cond(plt > 45, 'long', spd_ts)": "long",
         **dict.fromkeys(
