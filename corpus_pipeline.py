@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of ``documents``. Null and empty texts, null and repeated ids and empty
-tables are treated as the stage's operator says.
+tables are treated as the stage's operator says. Every stage takes a text of any length whole, and all but the
+last pass further columns on unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from leadline.llm.near_duplicates import drop_near_duplicates
 from leadline.llm.pii import redact_personal_data, starter_model
 from leadline.llm.queries import is_held_out, packing_plan, read_corpus_table
 from leadline.llm.tasks import store
+from leadline.sources.scratch import release, working_tables
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags."""
+    """Replace personal data by tags. Credentials are not personal data and stay."""
     return _recounted(redact_personal_data(docs, starter_model(spark)))
 
 
@@ -55,10 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the checkpoint folder and read again."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet in the checkpoint folder and read again.
+
+    A stage's input and working tables are released once it has finished.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        with working_tables() as keep:
+            result = keep(store(stage(spark, docs, sf_dir), name))
+        release(docs)
+        docs = result
     return docs
 
 
