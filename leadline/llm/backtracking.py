@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -35,7 +35,6 @@ class Backtracker:
     """Cuts texts into the pieces of a vocabulary. A single character is always a piece, known or not."""
 
     def __init__(self, scores: Mapping[str, float]) -> None:
-        self._scores = scores
         reachable = {piece for piece in scores if len(piece) > 1 and merged(piece, scores) == [piece]}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for piece in reachable:
@@ -45,7 +44,7 @@ class Backtracker:
         self._shorter = {
             piece: next((n for n in range(len(piece) - 1, 1, -1) if piece[:n] in reachable), 1) for piece in reachable
         }
-        self._are_compatible = lru_cache(_REMEMBERED_PAIRS)(self._merge_apart)
+        self._are_compatible = lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, scores))
 
     def split(self, text: str) -> list[str]:
         """The same pieces as ``merged``, in time linear in the text.
@@ -77,5 +76,6 @@ class Backtracker:
             longest[last + 1 - length] = length
         return longest
 
-    def _merge_apart(self, left: str, right: str) -> bool:
-        return merged(left + right, self._scores) == [left, right]
+
+def _stay_apart(scores: Mapping[str, float], left: str, right: str) -> bool:
+    return merged(left + right, scores) == [left, right]

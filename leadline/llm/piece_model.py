@@ -37,7 +37,7 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A piece's id is its place in ``pieces``. If ``adds_space``, a space is put before every text that is not empty."""
+    """A piece's id is its place in ``pieces``. If ``adds_space``, one is put before every text that is not empty."""
 
     pieces: tuple[Piece, ...]
     adds_space: bool

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.llm.backtracking import Backtracker
 from leadline.llm.piece_model import SPACE_MARK, Kind, PieceModel, byte_piece
-from leadline.llm.tasks import struct_function
+from leadline.llm.tasks import flat_map, struct_function
 from leadline.llm.tokens import vocabulary_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -68,6 +68,23 @@ def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:
     return rows.withColumn("decoded", struct_function(rows.sparkSession, decode, "text string")("ids")["text"])
 
 
+def round_trip(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``doc_id`` with the ``ids`` of ``encode_pieces`` and what ``decode_pieces`` makes of them, ``decoded``.
+
+    Both steps share one Python worker, where the two functions in a row would need one each.
+    """
+    model = PieceModel.read(vocabulary_file(model_file, DEFAULT_MODEL))
+    before, after = (_marker(model, piece, is_wanted=True) for piece in (model.begin_piece, model.end_piece))
+    codec = _shared(docs.sparkSession, model)
+
+    def there_and_back(doc_id: object, text: str | None) -> Iterator[tuple]:
+        ids = before + codec.value.encode(text or "") + after
+        yield doc_id, ids, codec.value.decode(ids)
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string"
+    return flat_map(docs.select("doc_id", "text"), there_and_back, schema)
+
+
 @dataclass(frozen=True)
 class Codec:
     """Its tables are built on first use, once in each worker that holds the broadcast."""

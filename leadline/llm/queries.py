@@ -170,8 +170,7 @@ def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and a digest of its SentencePiece ids, and a digest of the text decoded from them."""
-    encoded = pieces.encode_pieces(read_corpus_table(spark, data_dir)).select("doc_id", "ids")
-    return pieces.decode_pieces(encoded).selectExpr(
+    return pieces.round_trip(read_corpus_table(spark, data_dir)).selectExpr(
         "doc_id",
         f"length(ids) DIV {pieces.ID_BYTES} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

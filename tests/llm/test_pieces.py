@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from leadline.llm.backtracking import Backtracker
 from leadline.llm.piece_model import PieceModel, byte_piece
-from leadline.llm.pieces import DEFAULT_MODEL, Codec, decode_pieces, encode_pieces
+from leadline.llm.pieces import DEFAULT_MODEL, Codec, decode_pieces, encode_pieces, round_trip
 from leadline.llm.queries import piece_round_trip, read_corpus_table
 from leadline.llm.tokens import vocabulary_file
 from tests.llm.corpus import CLASHING_NAMES, documents, in_any_order, physical_plan, prose
 
-FRAGMENTS = [*" \n\r\t\0▁.a制😀�﻿", "  ", " " * 15, "the", "ing", "<s>", "</s>", "<0x41>", "<unk>", "12", "==="]
+FRAGMENTS = [*" \n\r\t\0▁.a制😀\ufffd\ufeff", "  ", " " * 15, "the", "ing", "<s>", "</s>", "<0x41>", "<unk>", "12", "==="]
 
 
 @pytest.fixture(scope="module")
@@ -51,18 +51,24 @@ def write_model(path, scores, model_type=2, adds_space=1):
     def field(number, value):
         if isinstance(value, float):
             return whole(number * 8 + 5) + struct.pack("<f", value)
-        return whole(number * 8) + whole(value) if isinstance(value, int) else whole(number * 8 + 2) + whole(len(value)) + value
+        if isinstance(value, int):
+            return whole(number * 8) + whole(value)
+        return whole(number * 8 + 2) + whole(len(value)) + value
 
     pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((byte_piece(n), 0, 6) for n in range(256))]
     pieces += [(text, score, 1) for text, score in scores.items()]
-    listed = (field(1, field(1, text.encode()) + field(2, float(score)) + field(3, kind)) for text, score, kind in pieces)
+    listed = (
+        field(1, field(1, text.encode()) + field(2, float(score)) + field(3, kind)) for text, score, kind in pieces
+    )
     trainer, normaliser = field(3, model_type) + field(35, 1), field(3, adds_space) + field(4, 0)
     path.write_bytes(b"".join(listed) + field(2, trainer) + field(3, normaliser))
     return str(path)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 3), max_size=25), st.text("abc", max_size=60))
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 3), max_size=25), st.text("abc", max_size=60)
+)
 def test_backtracking_equals_merging_for_any_vocabulary_and_any_ties(scores, text):
     assert Backtracker(scores).split(text) == merged_naively(text, scores)
 
@@ -103,14 +109,17 @@ def test_odd_rows_and_very_long_texts_come_back(spark, library):
     result = decode_pieces(encode_pieces(docs))
     assert result.columns == ["doc_id", "text", *CLASHING_NAMES, "ids", "decoded"]
     assert "Exchange" not in physical_plan(result)
-    assert in_any_order(result.select("doc_id", "ids", "decoded").collect()) == in_any_order(
+    expected = in_any_order(
         (doc_id, packed(library.encode(text or "", add_bos=True, add_eos=True)), text or "") for doc_id, text in rows
     )
-    assert decode_pieces(encode_pieces(documents(spark, []))).isEmpty()
+    assert in_any_order(result.select("doc_id", "ids", "decoded").collect()) == expected
+    assert in_any_order(round_trip(docs).collect()) == expected
+    assert decode_pieces(encode_pieces(documents(spark, []))).isEmpty() and round_trip(documents(spark, [])).isEmpty()
 
 
 def test_markers_are_optional_and_unsound_ids_decode_to_null(spark, library):
-    assert encode_pieces(documents(spark, [(1, "a b")]), begin=False, end=False).first().ids == packed(library.encode("a b"))
+    bare = encode_pieces(documents(spark, [(1, "a b")]), begin=False, end=False)
+    assert bare.first().ids == packed(library.encode("a b"))
     rows = spark.createDataFrame([(None,), (b"\1\0\0",), (packed([32_000]),), (b"",)], "ids binary")
     assert [row.decoded for row in decode_pieces(rows).collect()] == [None, None, None, ""]
 
@@ -118,7 +127,8 @@ def test_markers_are_optional_and_unsound_ids_decode_to_null(spark, library):
 def test_the_query_digests_what_the_library_gives(spark, small_dir, library):
     def expected(doc):
         ids = library.encode(doc.text or "", add_bos=True, add_eos=True)
-        return doc.doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (packed(ids), library.decode(ids).encode()))
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), library.decode(ids).encode()))
+        return doc.doc_id, len(ids), *digests
 
     docs = read_corpus_table(spark, small_dir).collect()
     assert in_any_order(piece_round_trip(spark, small_dir).collect()) == in_any_order(map(expected, docs))
