@@ -8,12 +8,16 @@ Queries find groups through the matrix's rows for their rarest shingles. A famil
 copies would still meet in all pairs, so the join has two passes. In the first, the holders of a shingle
 meet only one group, which connects such families with linear work. The second is exhaustive, but only
 between texts that are not connected yet.
+
+No pairs of groups are listed or shuffled. The groups that may be opened lie on shelves of bounded size, each
+with its own part of the matrix. A group of queries travels once to each shelf that holds one of its rare shingles,
+and there opens the groups that the bound leaves. Where texts differ in no rare shingle, as form letters do, the
+bound leaves all: the comparisons then grow with the square of the family, but the shuffle only with its shelves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,18 +26,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.llm.shingles import CHUNK_BYTES, shared_shingles, text_digest
-from leadline.llm.tasks import columns_of, flat_map, map_partitions, portions, rows_of, store
+from leadline.llm.tasks import columns_of, map_groups, map_partitions, portions, rows_of, store
+from leadline.llm.token_groups import Components, Group, TokenGroupMatrix
 from leadline.operators.components import connected_components
 from leadline.operators.lookups import Lookup, attach, keep_matches
 
 # A group is closed at this many texts or bytes of shingles; further texts start another.
 TEXTS_PER_GROUP = 64
 _BYTES_PER_GROUP = 1 << 20
+# About how many bytes of groups, and how many of queries, a task holds.
+SHELF_BYTES = 4 << 20
 
 _LINKS = "a bigint, b bigint"
 _GROUPS = (
-    "group_id bigint, matrix struct<ids: array<bigint>, sizes: array<bigint>, shingles: binary, bits: binary>, "
-    "prefixes array<array<bigint>>, shared array<bigint>, links array<struct<a: bigint, b: bigint>>"
+    "group_id bigint, min_hash bigint, bytes bigint, ids array<bigint>, labels array<bigint>, "
+    "matrix struct<sizes: array<bigint>, shingles: binary, bits: binary>, prefixes array<array<bigint>>, "
+    "shared array<bigint>"
 )
 _SIZES_FIT = "size <= other_largest AND other_size <= largest"
 
@@ -44,6 +52,7 @@ def similarity_classes(
     percent: int = 80,
     texts_per_group: int = TEXTS_PER_GROUP,
     chunk_bytes: int = CHUNK_BYTES,
+    shelf_bytes: int = SHELF_BYTES,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more, and follow the links.
 
@@ -53,7 +62,8 @@ def similarity_classes(
     holds for one id and text per component.
 
     A null or wordless text is linked with nothing. Rows that repeat an id are documents of their own. A null
-    id is the component's only if it has no other. Other columns are ignored, and no rows give no rows.
+    id is the component's only if it has no other. A text of any length is compared whole, in memory proportional
+    to that length. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -61,10 +71,10 @@ def similarity_classes(
     groups = _groups(sets, percent, texts_per_group)
     postings = _contested_postings(groups, percent)
 
-    to_hubs = _pairs(postings.where(_SIZES_FIT))
-    roots = _roots(groups.selectExpr("inline(links)").union(_open(to_hubs, groups, percent)))
-    remaining = _pairs_across_components(postings, roots).subtract(to_hubs)
-    late_links = store(_open(remaining, groups, percent), "links")
+    inner_links = groups.selectExpr("inline(arrays_zip(ids, labels)) AS (a, b)").where("a <> b")
+    roots = _roots(inner_links.union(_open(*_visits_to_hubs(postings, groups, shelf_bytes), groups, percent)))
+    remaining = _visits_across_components(_with_root(postings, roots), groups, shelf_bytes)
+    late_links = store(_open(*remaining, _relabelled(groups, roots), percent), "links")
     if not late_links.isEmpty():
         roots = _roots(late_links.union(roots))
 
@@ -95,54 +105,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return keyed.groupBy("key").agg(first).join(chosen, "key", "left_semi").select("row.*")
 
 
-@dataclass(frozen=True)
-class _Group:
-    """Texts by the union of their shared shingles: ``holds[text, shingle]``."""
-
-    ids: np.ndarray
-    sizes: np.ndarray
-    shingles: np.ndarray
-    holds: np.ndarray
-
-    @classmethod
-    def of(cls, ids: Sequence[int], sizes: Sequence[int], sets: list[np.ndarray]) -> _Group:
-        shingles, columns = np.unique(np.concatenate(sets), return_inverse=True)
-        holds = np.zeros((len(ids), len(shingles)), np.uint8)
-        holds[np.repeat(np.arange(len(ids)), [len(own) for own in sets]), columns] = 1
-        return cls(np.array(ids), np.array(sizes), shingles, holds)
-
-    @classmethod
-    def unpacked(cls, ids: list[int], sizes: list[int], shingles: bytes, bits: bytes) -> _Group:
-        holds = np.unpackbits(np.frombuffer(bits, np.uint8).reshape(len(ids), -1), axis=1)
-        return cls(np.array(ids), np.array(sizes), np.frombuffer(shingles, np.int64), holds)
-
-    def packed(self) -> tuple:
-        return self.ids, self.sizes, self.shingles.tobytes(), np.packbits(self.holds, axis=1).tobytes()
-
-    def links_to(self, other: _Group, percent: int) -> list[tuple[int, int]]:
-        """Enough links to connect all that the similar pairs between the two groups connect."""
-        _, own, others = np.intersect1d(self.shingles, other.shingles, assume_unique=True, return_indices=True)
-        in_union = self.holds[:, own]
-        queries = np.flatnonzero(100 * in_union.sum(axis=1) >= percent * self.sizes)
-        if not len(queries):
-            return []
-        common = in_union[queries].astype(np.float64) @ other.holds[:, others].T.astype(np.float64)
-        rows, columns = np.nonzero(100 * common >= percent * (self.sizes[queries, None] + other.sizes - common))
-        return _spanning(self.ids[queries[rows]].tolist(), other.ids[columns].tolist())
-
-
-def _spanning(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
-    parents: dict[int, int] = {}
-    for a, b in zip(starts, ends):
-        while a in parents:
-            a = parents[a]
-        while b in parents:
-            b = parents[b]
-        if a != b:
-            parents[max(a, b)] = min(a, b)
-    return list(parents.items())
-
-
 def _groups(sets: DataFrame, percent: int, texts_per_group: int) -> DataFrame:
     order = ("min_hash", "size", "text_id")
     candidates = sets.where("min_hash IS NOT NULL").select(*order, "shared")
@@ -167,11 +129,13 @@ def _cut_groups(percent: int, texts_per_group: int, batches: Iterator[pa.RecordB
 
 def _group_row(members: list[tuple], percent: int) -> tuple:
     """A text's prefix is its rarest shingles, so many that every similar text has one of them in its own prefix."""
-    _, sizes, ids, packed = zip(*members)
+    min_hashes, sizes, ids, packed = zip(*members)
     sets = [np.frombuffer(shared, np.int64) for shared in packed]
-    group = _Group.of(ids, sizes, sets)
+    group, inner = Group.of(ids, sizes, sets), Components()
+    group.connect(group, percent, inner)
+    labels, weight = list(map(inner.root_of, ids)), group.shingles.nbytes + group.holds.size // 8 + 16 * len(ids)
     prefixes = [own[: len(own) - (percent * size - 1) // 100] for own, size in zip(sets, sizes)]
-    return ids[0], group.packed(), prefixes, [len(own) for own in sets], group.links_to(group, percent)
+    return ids[0], min_hashes[0], weight, ids, labels, group.packed(), prefixes, [len(own) for own in sets]
 
 
 def _contested_postings(groups: DataFrame, percent: int) -> DataFrame:
@@ -180,7 +144,7 @@ def _contested_postings(groups: DataFrame, percent: int) -> DataFrame:
     ``largest`` is the size of the largest set that the text can be similar to if this shingle is the
     first that they share. Of two similar texts, the smaller has ``size <= largest`` there.
     """
-    texts = "inline(arrays_zip(matrix.ids, matrix.sizes, shared, prefixes)) AS (text_id, size, shared, prefix)"
+    texts = "inline(arrays_zip(ids, matrix.sizes, shared, prefixes)) AS (text_id, size, shared, prefix)"
     largest = f"{100 + percent} * (shared - passed) DIV {percent} - size AS largest"
     postings = (
         groups.selectExpr("group_id", texts)
@@ -197,32 +161,80 @@ def _contested_postings(groups: DataFrame, percent: int) -> DataFrame:
     return store(keep_matches(postings, Lookup(["shingle"], hubs), spread_by=["text_id"]), "postings")
 
 
-def _pairs_across_components(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """Groups meet whole components first, so that no pair within a component is ever formed."""
-    bounds = (F.min("size").alias("size"), F.max("largest").alias("largest"))
-    cells = store(_with_root(postings, roots).groupBy("shingle", "root", "group_id").agg(*bounds), "cells")
-    smaller = cells.where("size <= largest")
-    other = ("shingle", "other_root", "other_size", "other_largest")
-    components = smaller.groupBy("shingle", "root").agg(*bounds).toDF(*other)
-    meetings = cells.join(components, "shingle").where(f"root != other_root AND {_SIZES_FIT}").drop(*other[2:])
-    members = smaller.toDF(*other[:2], "other_group", *other[2:])
-    return _pairs(meetings.join(members, list(other[:2])).where(_SIZES_FIT))
+def _shelves(wanted: DataFrame, groups: DataFrame, shelf_bytes: int) -> DataFrame:
+    """A ``shelf`` for each wanted ``group_id``. Groups with the same min-hash lie side by side."""
+    chosen = groups.select("group_id", "min_hash", "bytes").join(wanted.distinct(), "group_id")
+    ordered = chosen.repartitionByRange("min_hash", "group_id").withColumn("slice", F.spark_partition_id())
+    filled = "sum(bytes) OVER (PARTITION BY slice ORDER BY min_hash, group_id) - bytes"
+    shelf = f"shiftleft(bigint(slice), 32) + ({filled}) DIV {shelf_bytes} AS shelf"
+    return store(ordered.selectExpr("group_id", shelf), "shelves")
+
 
+def _visits_to_hubs(postings: DataFrame, groups: DataFrame, shelf_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The shelves of the hubs, and which groups visit each."""
+    fitting = postings.where(f"{_SIZES_FIT} AND group_id <> other_group")
+    asked = store(fitting.select("group_id", "other_group").distinct(), "hubs")
+    shelves = _shelves(asked.selectExpr("other_group AS group_id"), groups, shelf_bytes)
+    return shelves, attach(asked, Lookup(["other_group"], shelves), spread_by=["group_id"])
 
-def _pairs(meetings: DataFrame) -> DataFrame:
-    ends = meetings.selectExpr("least(group_id, other_group) AS low", "greatest(group_id, other_group) AS high")
-    return ends.where("low < high").distinct()
 
+def _visits_across_components(postings: DataFrame, groups: DataFrame, shelf_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The shelves and visits of the shingles whose holders are not all connected.
 
-def _open(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """The links between the groups of each pair."""
+    Holders are reduced to one row per shingle and group on one side, and per shingle and shelf on the other. Such
+    a row keeps its ``root`` only if all its holders have it. A group meets all shelves of a root at once before it
+    meets them one by one, so a large component never meets itself.
+    """
+    reduced = (
+        F.min("size").alias("size"),
+        F.max("largest").alias("largest"),
+        F.expr("IF(count(root) = count(*) AND min(root) = max(root), min(root), NULL) AS root"),
+    )
+    cells = store(postings.groupBy("shingle", "group_id").agg(*reduced), "cells")
+    divided = cells.groupBy("shingle").agg(*reduced).where("root IS NULL").select("shingle")
+    cells = store(keep_matches(cells, Lookup(["shingle"], divided), spread_by=["group_id"]), "cells")
+    smaller = cells.where("size <= largest")
+    shelves = _shelves(smaller.select("group_id"), groups, shelf_bytes)
+
+    other = ("shingle", "struct(root) AS other", "size AS other_size", "largest AS other_largest")
+    offers = smaller.join(shelves, "group_id").groupBy("shingle", "shelf").agg(*reduced)
+    components = offers.groupBy("shingle", "root").agg(*reduced[:2]).selectExpr(*other)
+    meetings = cells.join(components, "shingle").where(f"coalesce(root <> other.root, true) AND {_SIZES_FIT}")
+    visits = meetings.select(*cells.columns, "other").join(offers.selectExpr(*other, "shelf"), ["shingle", "other"])
+    return shelves, visits.where(_SIZES_FIT)
+
+
+def _relabelled(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    members = _with_root(groups.selectExpr("group_id", "posexplode(ids) AS (place, text_id)"), roots)
+    labels = members.groupBy("group_id").agg(F.expr("sort_array(collect_list(struct(place, root))).root AS labels"))
+    return groups.drop("labels").join(labels, "group_id", "left")
+
+
+def _open(shelves: DataFrame, visits: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The links between visiting groups and those on the shelves. A shelf with many visitors has several lanes."""
+    visits = store(visits.select("group_id", "shelf").distinct(), "visits")
+    involved = groups.join(visits.union(shelves).select("group_id").distinct(), "group_id")
+    involved = store(involved.select("group_id", "bytes", "labels", "matrix"), "involved")
+    lanes = visits.join(involved, "group_id").groupBy("shelf").agg(F.ceil(F.sum("bytes") / SHELF_BYTES).alias("lanes"))
+    offered = shelves.join(lanes, "shelf").withColumn("number", F.expr("explode(sequence(0, lanes - 1))"))
+    asked = attach(visits, Lookup(["shelf"], lanes), spread_by=["group_id"]).withColumn(
+        "number", F.expr("pmod(xxhash64(group_id), lanes)")
+    )
+    columns = ("array(shelf, number) AS lane", "group_id", "labels", "matrix")
+    sides = [side.join(involved, "group_id").selectExpr(*columns) for side in (offered, asked)]
+    return map_groups(sides, "lane", partial(_search_shelf, percent), _LINKS)
 
-    def links(low: dict, high: dict) -> list[tuple[int, int]]:
-        return _Group.unpacked(**low).links_to(_Group.unpacked(**high), percent)
 
-    sides = [Lookup([end], groups.select("group_id", F.col("matrix").alias(f"{end}_matrix"))) for end in pairs.columns]
-    matrices = attach(pairs, *sides, spread_by=pairs.columns).select("low_matrix", "high_matrix")
-    return flat_map(matrices, links, _LINKS)
+def _search_shelf(percent: int, shelf: pa.Table, visitors: pa.Table) -> Sequence:
+    held, asking = (
+        {group_id: Group.unpacked(labels, **matrix) for _, group_id, labels, matrix in rows_of(side)}
+        for side in (shelf, visitors)
+    )
+    matrix, components = TokenGroupMatrix(held), Components()
+    for group_id, queries in asking.items():
+        for group in matrix.candidates(group_id, queries, percent):
+            queries.connect(group, percent, components)
+    return columns_of(components.links())
 
 
 def _roots(links: DataFrame) -> DataFrame:

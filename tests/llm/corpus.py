@@ -34,6 +34,12 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def form_letters(rng: random.Random, count: int, slots: int = 30, choices: int = 8) -> list[str]:
+    """One text with a few possible words in each slot, so that no shingle is rare."""
+    parts = [(prose(rng, 9), prose(rng, choices).split()) for _ in range(slots)]
+    return [" ".join(f"{fixed} {rng.choice(words)}" for fixed, words in parts) for _ in range(count)]
+
+
 def in_any_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 

@@ -3,10 +3,14 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from leadline.llm import near_duplicates
 from leadline.llm.near_duplicates import drop_near_duplicates, similarity_classes
-from tests.llm.corpus import documents, edited, in_any_order, prose
+from leadline.llm.tasks import store
+from leadline.llm.token_groups import Components, Group, TokenGroupMatrix
+from tests.llm.corpus import documents, edited, form_letters, in_any_order, prose
 
 
 def brute_force(rows, width=5, percent=80):
@@ -46,7 +50,7 @@ def test_large_families_and_shared_passages(spark, many_tasks):
     texts = [edited(rng, base, rng.randint(1, 4)) for _ in range(120)] + [base] * 40
     texts += [f"{prose(rng, rng.randint(5, 30))} {passage}" for _ in range(80)]
     rng.shuffle(texts)
-    assert_exact(spark, list(enumerate(texts)), texts_per_group=4, chunk_bytes=5000)
+    assert_exact(spark, list(enumerate(texts)), texts_per_group=4, chunk_bytes=5000, shelf_bytes=4000)
 
 
 @pytest.mark.parametrize(("percent", "texts_per_group"), [(60, 1), (70, 3)])
@@ -54,7 +58,30 @@ def test_dense_random_sets_lose_no_link(spark, percent, texts_per_group):
     rng = random.Random(percent)
     vocabulary = prose(rng, 22).split()
     rows = [(n, " ".join(rng.sample(vocabulary, rng.randint(1, 12)))) for n in range(250)]
-    assert_exact(spark, rows, 1, percent, texts_per_group=texts_per_group)
+    assert_exact(spark, rows, 1, percent, texts_per_group=texts_per_group, shelf_bytes=500)
+
+
+def test_form_letters_lose_no_link_and_each_group_travels_once_per_pass(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        near_duplicates, "store", lambda rows, name: stored.append((name, store(rows, name))) or stored[-1][1]
+    )
+    assert_exact(spark, list(enumerate(form_letters(random.Random(4), 500, slots=12, choices=3))), texts_per_group=8)
+    (groups,), visits = ([rows.count() for name, rows in stored if name == wanted] for wanted in ("groups", "visits"))
+    assert groups > 60 and len(visits) == 2 and 0 < max(visits) <= groups
+
+
+def test_a_group_is_opened_only_if_a_query_shares_enough_with_its_union():
+    def group(first_label, *sets):
+        return Group.of(range(first_label, first_label + len(sets)), list(map(len, sets)), list(map(np.array, sets)))
+
+    queries, components = group(0, range(10), range(10, 20)), Components()
+    far, straddling, near = group(10, range(18, 28)), group(20, range(5, 15)), group(30, range(1, 11), range(50, 60))
+    candidates = list(TokenGroupMatrix({1: far, 2: straddling, 3: near}).candidates(9, queries, 80))
+    assert [
+        (other.labels[0], queries.connect(other, 80, components)) for other in candidates
+    ] == [(20, False), (30, True)]
+    assert components.links() == [(30, 0)]
 
 
 def test_one_document_of_each_group_stays(spark):
