@@ -86,7 +86,8 @@ class AnchorTree:
             overlaps = np.zeros(len(norms), bool)
             for window in self.windows[node]:
                 overlaps |= (upper[node] >= window.floor) & (lower[node] <= window.ceiling)
-            rows = np.flatnonzero(overlaps & ((candidates.labels == label) == same_label) & (candidates.ids != anchor_id))
+            is_eligible = ((candidates.labels == label) == same_label) & (candidates.ids != anchor_id)
+            rows = np.flatnonzero(overlaps & is_eligible)
             ids, scores = candidates.ids[rows], candidates.values[rows, :width] @ vector[:width]
             lower[node, rows] = upper[node, rows] = scores
             for window in self.windows[node]:

@@ -52,10 +52,12 @@ def chat_windows(
     Returns ``conv_id``, ``first_turn`` (the place of the first new turn, from 0), ``text``, ``n_tokens``,
     ``n_repeated`` (leading turns that an earlier window had) and ``loss_spans`` (code points of ``text``).
     History gives way to new turns. A turn that does not fit even beside the system turn alone is not cut:
-    it gets a window of its own, whose ``n_tokens`` exceeds the budget.
+    it gets a window of its own, whose ``n_tokens`` exceeds the budget. A window also ends at every multiple of
+    ``section_turns``, so that many tasks can share one conversation; that costs at most one window more per section.
 
     A null text or role is empty. Turns without a number come last, ties are ordered by role and text, and
-    repeated rows are repeated turns. Rows without ``conv_id`` form one conversation. Other columns are ignored.
+    repeated rows are repeated turns. Rows without ``conv_id`` form one conversation. Other columns are ignored, and
+    no rows give no rows.
     """
     path = vocabulary_file(tokenizer_file)
 

@@ -89,7 +89,7 @@ def _overlap_with_shards(docs: DataFrame, shards: ItemShards, filter_bytes: int)
     windows = spark.sparkContext.broadcast(shards.window_filter(filter_bytes))
     screen = struct_function(spark, partial(_screen, windows), f"hashes array<bigint>, clear struct<{_OVERLAP}>")
     screened = docs.select(F.struct("*").alias("row"), screen("text").alias("screen")).select("row", "screen.*")
-    suspects = screened.where("size(hashes) > 0").selectExpr("monotonically_increasing_id() AS suspect", "row", "hashes")
+    suspects = screened.where("size(hashes) > 0").drop("clear").withColumn("suspect", F.monotonically_increasing_id())
     suspects = store(suspects, "suspects")
 
     def with_overlap(rows: DataFrame, overlap: Column) -> DataFrame:

@@ -128,7 +128,8 @@ def _pairs(counts: TermCounts, groups: DataFrame, smoothing: int) -> DataFrame:
         .join(groups.selectExpr("group_key AS other_key", "source AS item", "unused_share AS q"), "other_key")
         .selectExpr("group_key", "'pair' AS part", "item", "terms * ((p - q) * (p - q) DIV q) + change AS value")
     )
-    return sums.withColumn("rank", F.row_number().over(Window.partitionBy("group_key").orderBy(F.desc("value"), "item")))
+    ranking = Window.partitionBy("group_key").orderBy(F.desc("value"), "item")
+    return sums.withColumn("rank", F.row_number().over(ranking))
 
 
 def _tiled(counts: TermCounts, groups: DataFrame, smoothing: int) -> DataFrame:

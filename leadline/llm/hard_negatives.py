@@ -73,7 +73,8 @@ def hard_negatives(
     window = F.expr(f"""struct(positive_id AS name, bigint(ceil({exact} * {min_percent} / 100)) AS floor,
                                bigint(floor({exact} * {max_percent} / 100)) AS ceiling)""")
     is_open = window["floor"] <= window["ceiling"]
-    windows = pairs.where(is_open).groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(window).alias("windows"))
+    by_anchor = pairs.where(is_open).groupBy(F.col("anchor_id").alias("vec_id"))
+    windows = by_anchor.agg(F.collect_list(window).alias("windows"))
     found = search(anchors.join(windows, "vec_id"), negatives, same_label=False)
     return found.withColumnRenamed("window", "positive_id").join(pairs, ["anchor_id", "positive_id"]).selectExpr(
         "anchor_id", "positive_id", "rank", "vec_id AS negative_id", "positive_score", "score AS negative_score"

@@ -64,7 +64,8 @@ class ItemShards:
         holders = self.passages.selectExpr("explode(hashes) AS hash", "shard").groupBy("hash")
         holders = Lookup(["hash"], holders.agg(F.collect_set("shard").alias("shards")))
         asked = suspects.selectExpr("suspect", "octet_length(text) AS size", "explode(hashes) AS hash")
-        visits = keep_matches(asked, holders, spread_by=["suspect"]).selectExpr("suspect", "size", "explode(shards) AS shard")
+        held = keep_matches(asked, holders, spread_by=["suspect"])
+        visits = held.selectExpr("suspect", "size", "explode(shards) AS shard")
         visits = store(visits.distinct(), "visits")
         lanes = visits.groupBy("shard").agg(F.ceil(F.sum("size") / _LANE_BYTES).alias("lanes"))
         texts = (
@@ -79,7 +80,8 @@ class ItemShards:
         )
         schema = f"suspect bigint, hits {spans.SPANS_TYPE}, items array<string>"
         found = map_groups([items, texts], "lane", partial(_scan_lane, self.words_of, self.window), schema)
-        return found.groupBy("suspect").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "items")))
+        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "items"))
+        return found.groupBy("suspect").agg(*gathered)
 
 
 def _filter_stripes(size_bytes: int, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:

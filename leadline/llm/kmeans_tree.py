@@ -21,7 +21,9 @@ class KMeansTree:
     children: list[range]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int, seed: int, max_nodes: float = math.inf) -> KMeansTree:
+    def fit(
+        cls, sample: np.ndarray, branching: int, leaf_size: int, seed: int, max_nodes: float = math.inf
+    ) -> KMeansTree:
         """Split the sample until each part has at most ``leaf_size`` vectors or all alike, or the nodes run out."""
         random = np.random.default_rng(seed)
         centroids, children, pending = [np.zeros(sample.shape[1])], [], deque([np.arange(len(sample))])

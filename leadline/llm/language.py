@@ -105,7 +105,8 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add ``lang_pred``, ``score`` (the cosine, from 0 to 1) and ``expected_score``, from the whole ``text`` alone.
 
     A text that is null or has no letter is 'und' with scores of 0, and so is every text if no language was
-    learned. Ties go to the first language in the alphabet. Every row is judged by itself.
+    learned. Ties go to the first language in the alphabet. Every row is judged by itself, however long, and no
+    rows give no rows. Columns of those three names are replaced.
     """
     verdict = "lang_pred string, score double, expected_score double"
     judged = docs.withColumn("score", struct_function(docs.sparkSession, profiles.predict, verdict)("text"))

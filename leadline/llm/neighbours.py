@@ -50,6 +50,7 @@ _QUERIES_PER_PACKET = 1024
 _PAIRS_PER_STEP = 8192
 # More than the rounding error of a matrix product of unit vectors.
 _ROUNDING = 1e-9
+_FILED = "vec_id bigint, embedding array<double>, leaf int"
 _SCORES = "query_id bigint, vec_id bigint, score double"
 _PACKETS = "shelf bigint, query_ids array<bigint>, queries array<array<double>>, blocks array<bigint>, visits binary"
 
@@ -112,12 +113,12 @@ def build_index(
     vectors: DataFrame, dimensions: int, leaf_rows: int, sample_rows: int, tree_bytes: int = TREE_BYTES
 ) -> VectorIndex:
     """File all rows under leaves of about ``leaf_rows``, or under as many as fit ``tree_bytes``."""
-    context, rows, max_nodes = vectors.sparkSession.sparkContext, vectors.count(), tree_bytes // (8 * dimensions + _NODE_BYTES)
+    context, rows = vectors.sparkSession.sparkContext, vectors.count()
+    max_nodes = tree_bytes // (8 * dimensions + _NODE_BYTES)
     _, sample = _sample(vectors, rows, sample_rows, dimensions)
     tree, tried = context.broadcast(_fitted(sample, rows, leaf_rows, max_nodes)), set()
     while True:
-        filed = map_partitions(vectors, partial(_file_rows, tree, dimensions), "vec_id bigint, embedding array<double>, leaf int")
-        filed = store(filed, "filed")
+        filed = store(map_partitions(vectors, partial(_file_rows, tree, dimensions), _FILED), "filed")
         counts = dict(filed.groupBy("leaf").count().collect())
         large = {leaf: size for leaf, size in counts.items() if size > 2 * leaf_rows and leaf not in tried}
         room = max_nodes - len(tree.value.children)

@@ -42,7 +42,7 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit). A null or empty text is the end id alone. Every row is a document, also
-    with a null or repeated id. Other columns are ignored.
+    with a null or repeated id, and is encoded whole. Other columns are ignored, and no rows give no rows.
     """
     path = vocabulary_file(tokenizer_file)
 
@@ -67,7 +67,7 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, filling each sequence from 0 without holes.
 
     Equal lengths are served in the order of the input. A row whose length is null, or not from 1 to
-    ``capacity``, gets null for both. No rows give no rows.
+    ``capacity``, gets null for both. No rows give no rows, and columns of those two names are replaced.
     """
     stored = store(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")), "pieces")
     state = stored.where(F.col("row.length").between(1, capacity)).selectExpr(

@@ -50,7 +50,8 @@ def find_personal_data(docs: DataFrame, model: BoostedTrees) -> DataFrame:
 
     A span has ``kind``, ``start`` and ``end`` (code points), the model's ``probability``, and ``certain`` if its
     format alone selects it. Spans may overlap, but one that is not certain is left out if it lies within one
-    that is. Null and empty texts have none. Every row is judged by itself.
+    that is. Null and empty texts have none. Every row is judged by itself, however long, and no rows give no
+    rows. A column ``personal`` is replaced.
     """
     return docs.withColumn("personal", F.expr(_selected_sql(model)))
 

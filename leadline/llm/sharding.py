@@ -86,9 +86,10 @@ def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
     stays = stays.selectExpr("*", "explode(array_distinct(array(drawn, step))) AS place").selectExpr(
         "*", "lead(step) OVER (PARTITION BY bucket, place ORDER BY step) AS until"
     )
+    onward = "struct(step, coalesce(until, step) AS to)"
     moves = stays.groupBy(*buckets.columns).agg(
         F.expr("sort_array(collect_list(IF(place = drawn, struct(step, place, until), NULL))) AS first"),
-        F.expr("sort_array(collect_list(IF(place = step, struct(step, coalesce(until, step) AS to), NULL))).to AS later"),
+        F.expr(f"sort_array(collect_list(IF(place = step, {onward}, NULL))).to AS later"),
     )
     doubled = "aggregate(sequence(0, int(log2(rows))), later, (ends, _) -> transform(ends, to -> ends[to]))"
     places = f"transform(array({doubled}), ends -> transform(first, stay -> coalesce(ends[stay.until], stay.place)))[0]"
@@ -96,7 +97,7 @@ def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
 
 
 def _with_copies_drawn_apart(drawn: DataFrame, tally: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows, and their draws alone. Of rows with the same key the first keeps its draw and copy n hashes it with n."""
+    """The rows, and their draws alone. Of equal keys the first keeps its draw, and copy n hashes that with n."""
     repeated = store(tally.where("copies > 1").select("draw", "copies"), "repeated-draws")
     marked = attach(drawn, Lookup(["draw"], repeated), spread_by=["draw"])
     order = {"content": F.xxhash64(F.col("row").cast("string")), "copy": F.monotonically_increasing_id()}

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from leadline.llm.chat import chat_windows
-from leadline.llm.chat_template import CONTROL_STRINGS, escape, read_turns, unescape, write_turn
+from leadline.llm.chat import SECTION_TURNS, chat_windows
+from leadline.llm.chat_template import BEGINNING, CONTROL_STRINGS, escape, read_turns, unescape, write_turn
 from leadline.llm.queries import conversation_digests
 from leadline.llm.tokens import vocabulary_file
 from tests.llm.corpus import prose, with_clashing_columns
@@ -60,6 +60,32 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, many_ta
     assert taught == len(said)
 
 
+def cut_plainly(tokens, room, breaks):
+    """The first new turn and the number of repeated ones of each window, for a conversation with a system turn."""
+    start = 0
+    while start < len(tokens):
+        system, history = tokens[: min(start, 1)], tokens[max(start - 2, 1) : start]
+        while history and sum([*system, *history, tokens[start]]) > room:
+            history = history[1:]
+        yield start, len(system + history)
+        used, start = sum([*system, *history, tokens[start]]), start + 1
+        while start < len(tokens) and start % breaks and used + tokens[start] <= room:
+            used, start = used + tokens[start], start + 1
+
+
+def test_windows_equal_a_plain_cut_and_a_section_adds_one_at_most(spark):
+    rng, tokenizer = random.Random(2), Tokenizer.from_file(vocabulary_file())
+    said = [("assistant" if n else "system", prose(rng, rng.randint(1, 60))) for n in range(2000)]
+    tokens = [len(tokenizer.encode(write_turn(*turn)[0]).ids) for turn in said]
+    room, counts = 2048 - len(tokenizer.encode(BEGINNING).ids), []
+    for breaks in (len(said), SECTION_TURNS):
+        windows = chat_windows(turns(spark, [(1, n, *turn) for n, turn in enumerate(said)]), section_turns=breaks)
+        found = sorted(windows.select("first_turn", "n_repeated").collect())
+        assert found == list(cut_plainly(tokens, room, breaks))
+        counts.append(len(found))
+    assert counts[0] <= counts[1] <= counts[0] + len(said) // SECTION_TURNS
+
+
 def test_odd_rows_are_read_back_in_a_defined_order(spark):
     rows = [
         (1, None, "user", "last"),

@@ -47,7 +47,9 @@ def odd_rows():
     rng = random.Random(2)
     sources = ["hot"] * 4 + ["", None, "a", "b", "ｚ", "😀"]
     rows = [(rng.choice(["en", None, ""]), rng.choice(sources), prose(rng, 30, "abAÉé")) for _ in range(200)]
-    rows += [("en", "silent", None), ("en", "digits", "12 _ 3"), ("rare", "a", "once"), ("rare", "b", ""), ("x", "a", "a")]
+    rows += [
+        ("en", "silent", None), ("en", "digits", "12 _ 3"), ("rare", "a", "once"), ("rare", "b", ""), ("x", "a", "a")
+    ]
     rows += [("en", "tied", "ｚ 😀 zz z[z`z{z@Z " + "long" * 50_000)] * 3
     return [*rows, ("en", "a", prose(rng, 60_000, "abc"))]
 
@@ -55,7 +57,13 @@ def odd_rows():
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize(
     ("rules", "work"),
-    [({}, {}), ({"min_documents": 2, "smoothing": 3, "top_terms": 3}, {"digest_bits": 9, "panel_sources": 3, "tile_shares": 4000})],
+    [
+        ({}, {}),
+        (
+            {"min_documents": 2, "smoothing": 3, "top_terms": 3},
+            {"digest_bits": 9, "panel_sources": 3, "tile_shares": 4000},
+        ),
+    ],
 )
 def test_the_audit_equals_brute_force_also_with_colliding_digests_and_many_tiles(spark, rules, work):
     found = source_divergence(corpus(spark, odd_rows()), **rules, **work)
@@ -75,7 +83,9 @@ def test_shares_stay_exact_beyond_64_bit_products(spark):
 
 def test_counts_are_shuffled_without_their_terms(spark, monkeypatch):
     plans = {}
-    monkeypatch.setattr(term_counts, "store", lambda rows, name: plans.update({name: physical_plan(rows)}) or store(rows, name))
+    monkeypatch.setattr(
+        term_counts, "store", lambda rows, name: plans.update({name: physical_plan(rows)}) or store(rows, name)
+    )
     term_counts.count_terms(spark.range(9).selectExpr("0L AS lang_key", "id AS group_key", "'a b' AS text"), 3)
     assert re.findall(r"Exchange hashpartitioning\((\D+)#\w+, (\D+)#\w+, (\D+)#", plans["term-counts"]) == [
         ("lang_key", "digest", "group_key")
@@ -84,4 +94,6 @@ def test_counts_are_shuffled_without_their_terms(spark, monkeypatch):
 
 
 def test_the_query_matches_its_definition(spark, small_dir):
-    assert_same_rows(source_divergence_audit(spark, small_dir), run_sql(definition("source_divergence_audit"), small_dir))
+    assert_same_rows(
+        source_divergence_audit(spark, small_dir), run_sql(definition("source_divergence_audit"), small_dir)
+    )

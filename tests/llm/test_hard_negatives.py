@@ -23,15 +23,21 @@ def mined_naively(rows, stride, positives=5, negatives=10, min_percent=30, max_p
     for anchor, (own_label, own) in usable.items():
         if anchor % stride:
             continue
-        scored = [(sum(map(math.prod, zip(own, values))), n, label) for n, (label, values) in usable.items() if n != anchor]
+        scored = [
+            (sum(map(math.prod, zip(own, values))), n, label) for n, (label, values) in usable.items() if n != anchor
+        ]
         scored.sort(key=lambda entry: (-entry[0], entry[1]))
         for best, positive, _ in [entry for entry in scored if entry[2] == own_label][:positives]:
             inside = [e for e in scored if e[2] != own_label and min_percent * best <= 100 * e[0] <= max_percent * best]
-            yield from ((anchor, positive, rank, n, best, score) for rank, (score, n, _) in enumerate(inside[:negatives], 1))
+            yield from (
+                (anchor, positive, rank, n, best, score) for rank, (score, n, _) in enumerate(inside[:negatives], 1)
+            )
 
 
 def table(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int").coalesce(3))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int").coalesce(3)
+    )
 
 
 def odd_rows():
@@ -48,7 +54,13 @@ def odd_rows():
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize(
     ("rules", "work"),
-    [({}, {}), ({"positives": 2, "negatives": 3, "min_percent": 85, "max_percent": 100}, {"shelf_bytes": 20_000, "tree_anchors": 7})],
+    [
+        ({}, {}),
+        (
+            {"positives": 2, "negatives": 3, "min_percent": 85, "max_percent": 100},
+            {"shelf_bytes": 20_000, "tree_anchors": 7},
+        ),
+    ],
 )
 def test_mining_equals_brute_force(spark, rules, work):
     found = hard_negatives(table(spark, odd_rows()), F.col("vec_id") % 5 == 0, **rules, **work)
@@ -71,7 +83,9 @@ def test_near_anchors_rescore_few_candidates_and_miss_none():
     values = rng.integers(-200, 200, (2, 16)).repeat(50, axis=0) + rng.integers(-2, 3, (100, 16))
     rows = Vectors(np.arange(100, 8100), np.ones(8000, int), rng.integers(-200, 200, (8000, 16)))
     order, parents = spanning_tree(values)
-    tree = AnchorTree(Vectors(order, np.zeros(100, int), values[order]), parents, [[Window(0, 90_000, 10)] for _ in order])
+    tree = AnchorTree(
+        Vectors(order, np.zeros(100, int), values[order]), parents, [[Window(0, 90_000, 10)] for _ in order]
+    )
     blocks = [rows.rows(slice(start, start + 1000)) for start in range(0, 8000, 1000)]
     rescored = sum(tree.offer(block, np.linalg.norm(block.values, axis=1), same_label=False) for block in blocks)
     assert rescored < 0.2 * 100 * 8000

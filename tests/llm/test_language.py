@@ -38,6 +38,26 @@ def test_a_profile_is_the_sum_of_bound_rotated_letter_vectors():
     assert (profiles.tolist(), trigrams.tolist()) == ([expected.tolist()], [7])
 
 
+def test_predictions_and_scores_equal_brute_force(spark, many_tasks):
+    def profile(text):
+        words = "".join(letter if letter.isalpha() else " " for letter in text.lower()).split()
+        letters = [letter_vector(ord(letter), 128, 0).astype(int) for letter in f" {' '.join(words)} "]
+        return sum(np.roll(a, 2) * np.roll(b, 1) * c for a, b, c in zip(letters, letters[1:], letters[2:]))
+
+    rng = random.Random(6)
+    rows = [
+        (lang, prose(rng, rng.randint(3, 30), letters + "AÑ1,")) for lang, letters in LETTERS.items() for _ in range(40)
+    ]
+    prototypes = {lang: sum(profile(text) for own, text in rows if own == lang) for lang in LETTERS}
+    docs = labelled(spark, [*rows, (None, rows[0][1] + rows[-1][1]), (None, "xyz")])
+    for row in identify_language(docs, learn_languages(docs, dimensions=128)).collect():
+        own = profile(row.text)
+        cosines = {
+            lang: own @ other / np.linalg.norm(own) / np.linalg.norm(other) for lang, other in prototypes.items()
+        }
+        assert (row.lang_pred, row.score) == (max(cosines, key=cosines.get), pytest.approx(max(*cosines.values(), 0)))
+
+
 def test_whole_texts_and_odd_rows(spark, profiles):
     rng = random.Random(2)
     mostly_south = prose(rng, 20_000, LETTERS["north"]) + " " + prose(rng, 200_000, LETTERS["south"])

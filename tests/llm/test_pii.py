@@ -42,7 +42,8 @@ def well_formed(text):
 def test_well_formed_data_is_always_found_at_its_place(spark, model):
     rng = random.Random(1)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 60))) for _ in range(600)]
-    for row in find_personal_data(documents(spark, [(None, text) for text in [*texts, None]]), model).collect():
+    docs = documents(spark, [(None, text) for text in [*texts, None]]).withColumnRenamed("bucket", "personal")
+    for row in find_personal_data(docs, model).collect():
         assert [span[:3] for span in row.personal if span.certain] == well_formed(row.text or "")
 
 

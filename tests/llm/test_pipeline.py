@@ -2,17 +2,20 @@ from __future__ import annotations
 
 import hashlib
 import random
+import struct
 import zlib
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from leadline.llm import queries
 from leadline.llm.tasks import store
+from leadline.llm.tokens import vocabulary_file
 from tests.llm.corpus import edited, prose, with_clashing_columns
 
 RNG = random.Random(1)
-CLEAN, COPIED, HOST, LETTER, ITEM = (prose(RNG, words) for words in (200, 200, 200, 200, 20))
+CLEAN, COPIED, HOST, LETTER, ITEM = (prose(RNG, words) for words in (30_000, 200, 200, 200, 20))
 # The address and the token are made up for the test.
 TEXTS = [
     CLEAN,
@@ -55,7 +58,13 @@ def test_every_stages_decisions_take_effect(spark, folder):
     assert kept == [[0, 1, 1, 2, 3, 4, 5, 6, None], [0, 1, 4, 5, 6], [0, 1, 4, 6], [0, 1, 4, 6]]
     texts = {0: CLEAN, 1: COPIED, 4: f"{HOST} […]", 6: f"[EMAIL] token=made-up {LETTER}"}
     assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {n: (t, len(t)) for n, t in texts.items()}
-    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(texts)
+
+    tokenizer, pieces = Tokenizer.from_file(vocabulary_file()), corpus_pipeline.run(spark, folder).collect()
+    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for n, text in texts.items()}
+    assert {row.doc_id for row in pieces} == set(texts)
+    assert sum(row.length for row in pieces) == sum(map(len, ids.values()))
+    for row in pieces:
+        assert row.ids_crc32 == zlib.crc32(struct.pack(f"<{row.length}I", *ids[row.doc_id][row.start :][: row.length]))
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -26,8 +26,12 @@ def brute_force(rows, length):
 def assert_exact(spark, rows, length, **options):
     shorter = length * 5 // 8 + 4
     result = remove_repeats(documents(spark, rows), length, shorter, **options).collect()
-    reported = [(row.doc_id, len(row.repeated), sum(map(len, outside(bytes(row.n_bytes), row.repeated)))) for row in result]
-    assert in_any_order(reported) == in_any_order((n, runs, len(kept)) for n, _, runs, kept in brute_force(rows, shorter))
+    reported = [
+        (row.doc_id, len(row.repeated), sum(map(len, outside(bytes(row.n_bytes), row.repeated)))) for row in result
+    ]
+    assert in_any_order(reported) == in_any_order(
+        (n, runs, len(kept)) for n, _, runs, kept in brute_force(rows, shorter)
+    )
     found = [(row.doc_id, row.n_bytes, len(row.removed), bytes(row.kept)) for row in result]
     assert in_any_order(found) == in_any_order(brute_force(rows, length))
 

@@ -87,7 +87,9 @@ def test_a_cycle_of_layers_ends(monkeypatch):
 def test_a_decompression_bomb_is_reported_and_hides_nothing_beside_it():
     bomb, guard = b64(gzip.compress(gzip.compress(bytes(50_000_000)))), decoding.Guard(max_stream_bytes=1 << 20)
     text = f"{bomb} {b64(SECRET)}"
-    assert [found[:3] for found in secrets_in(text, guard)] == [("opaque", 0, len(bomb)), ("assign", len(bomb) + 1, len(text))]
+    assert [found[:3] for found in secrets_in(text, guard)] == [
+        ("opaque", 0, len(bomb)), ("assign", len(bomb) + 1, len(text))
+    ]
     assert [found[0] for found in secrets_in(b64(gzip.compress(text.encode())), guard)] == ["assign", "opaque"]
 
 
@@ -134,7 +136,9 @@ def test_random_nestings_equal_a_naive_decoder_however_the_layers_are_cut(monkey
     rng, text = random.Random(seed), SECRET
     for _ in range(rng.randint(1, 4)):
         data = f"{prose(rng, rng.randint(0, 60), 'xyz')} {text} {prose(rng, 5, 'xyz')}".encode()
-        packed = rng.choice([bytes, gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress])(data)
+        packed = rng.choice(
+            [bytes, gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress]
+        )(data)
         forms = [b64(packed), base64.encodebytes(packed).decode().replace("\n", "\r\n"), quote(b64(packed), safe="")]
         text = rng.choice([*forms, "".join(rng.choice([f"&#{n};", f"\\x{n:02x}"]) for n in data)])
 
