@@ -43,6 +43,15 @@ def translated(text: str, translations: Mapping[str, str], otherwise: str = "CAS
     return first_match(((f"{text} = {literal(key)}", value) for key, value in translations.items()), otherwise)
 
 
+def nth(index: str, texts: Iterable[str]) -> str:
+    """The text at an index, counted from 0; only that one is computed.
+
+    Unlike a CASE it names the index once. Catalyst traces a join key back by writing out every column that it is
+    made of, so a key that is several such choices deep would otherwise grow to millions of nodes.
+    """
+    return f"elt({index} + 1, {', '.join(texts)})"
+
+
 def money(amount: str, owner: str) -> str:
     """The amount with two decimals. One that is too large for that fails the job, with the SQL text ``owner``."""
     fault = f"concat({literal(amount)}, ' of ', {owner}, ' is ', {amount}, ', which is no printable amount')"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.domain import LINE
-from leadline.functions.sql import first_match, literal
+from leadline.functions.sql import literal, nth
 from leadline.operators.lookups import Lookup, attach
 from leadline.report.attributes import VENDOR_MANAGERS
 from leadline.report.sub_status import SUB_STATUS
@@ -23,30 +25,48 @@ FALLBACK_TEAM = "Central Team"
 MAX_ROLE_LENGTH = 3
 
 
-def _at(*codes: str) -> str:
-    """The line's status code or its sub code is one of these."""
-    listed = ", ".join(map(literal, codes))
-    return f"(status_code IN ({listed}) OR sub_code IN ({listed}))"
+class Explanation(NamedTuple):
+    """A note that explains the lines whose status code or sub code is listed, and that meet the condition."""
+
+    codes: str
+    note: str
+    condition: str | None = None
 
 
-# Which note explains which status; the first that applies is shown.
+# The first explanation that applies is shown.
 EXPLANATIONS = (
-    (_at("D"), "md_blocker"),
-    (_at("B", "11a"), "l2_compliance"),
-    (_at("03", "04"), "l2_pi"),
-    (_at("08"), "l2_prd"),
-    (_at("10a"), "l2_cprd"),
-    (_at("12"), "l2_g2"),
-    (_at("14a", "14b"), "l2_g4"),
-    (_at("17", "20a"), "l2_qc"),
-    (_at("19b", "19d"), "l2_spd"),
-    (f"{_at('20', '21', '22')} AND production_status = 'Cargo Picked(SM)'", "production_status"),
-    (_at("14c", "18", "20b", "22", "23", "24"), "l2_pickup"),
-    (_at("28a", "28b", "28d", "28e"), "l2_telex_supplier"),
-    (_at("28c", "28f"), "l2_telex_ffw"),
+    Explanation("D", "md_blocker"),
+    Explanation("B 11a", "l2_compliance"),
+    Explanation("03 04", "l2_pi"),
+    Explanation("08", "l2_prd"),
+    Explanation("10a", "l2_cprd"),
+    Explanation("12", "l2_g2"),
+    Explanation("14a 14b", "l2_g4"),
+    Explanation("17 20a", "l2_qc"),
+    Explanation("19b 19d", "l2_spd"),
+    Explanation("20 21 22", "production_status", "production_status = 'Cargo Picked(SM)'"),
+    Explanation("14c 18 20b 22 23 24", "l2_pickup"),
+    Explanation("28a 28b 28d 28e", "l2_telex_supplier"),
+    Explanation("28c 28f", "l2_telex_ffw"),
 )
 
-FINAL_BLOCKER = Topic(needs=[SUB_STATUS], rules={"blocker": first_match(EXPLANATIONS, literal(NO_BLOCKER))})
+
+def _blocker() -> str:
+    """A line's two codes are looked up in a constant map, for the number of the first explanation that applies."""
+    numbers, options = {}, [str(len(EXPLANATIONS))]
+    for number, (codes, _, condition) in enumerate(EXPLANATIONS):
+        listed = list(map(literal, codes.split()))
+        if condition:
+            is_listed = f"status_code IN ({', '.join(listed)}) OR sub_code IN ({', '.join(listed)})"
+            options.append(f"IF(({is_listed}) AND {condition}, {number}, NULL)")
+        else:
+            numbers = dict.fromkeys(listed, number) | numbers
+    by_code = f"map({', '.join(f'{code}, {number}' for code, number in numbers.items())})"
+    first = f"least({by_code}[status_code], {by_code}[sub_code], {', '.join(options)})"
+    return nth(first, [*(explanation.note for explanation in EXPLANATIONS), literal(NO_BLOCKER)])
+
+
+FINAL_BLOCKER = Topic(needs=[SUB_STATUS], rules={"blocker": _blocker()})
 
 
 def owned_lines(inputs: ReportInputs, *more: Topic) -> DataFrame:

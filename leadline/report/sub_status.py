@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from leadline.functions.sql import first_match, literal, translated
+from leadline.functions.sql import first_match, literal, nth
 from leadline.report.attributes import PORTAL_LISTING, READY_DATE
 from leadline.report.logistics import BOOKING_FORM
 from leadline.report.notes import NOTES, TRACKER_NOTES
-from leadline.report.steps import CURRENT_STATUS
+from leadline.report.steps import CURRENT_STATUS, STEPS
 from leadline.report.topics import Topic
 from leadline.trackers.blockers import BLOCKER_SHEETS
 
@@ -15,14 +15,14 @@ _TO_MARKETPLACE_WAREHOUSE = "wh_type = 'AMZ'"
 _NO_REASON_FOR_SPD = f"l2_spd IN ('{NOTES['l2_spd'].when_unlisted}', '{BLOCKER_SHEETS['spd'].default}')"
 
 
-def _lettered(**conditions: str) -> str:
+def _lettered(code: str, **conditions: str) -> str:
     """The status code with the first letter whose condition holds; null if none does."""
     letter = first_match(((condition, literal(letter)) for letter, condition in conditions.items()), "NULL")
-    return f"concat(status_code, {letter})"
+    return f"concat({literal(code)}, {letter})"
 
 
-def _by_pay_run(verdict: str) -> str:
-    return _lettered(a=f"{verdict} = 'Pay'", b=f"{verdict} = 'On Hold'", c=f"{verdict} = 'Reject'", d=OTHERWISE)
+def _by_pay_run(code: str, verdict: str) -> str:
+    return _lettered(code, a=f"{verdict} = 'Pay'", b=f"{verdict} = 'On Hold'", c=f"{verdict} = 'Reject'", d=OTHERWISE)
 
 
 def _unreleased(party: str, at_sea: bool = False) -> str:
@@ -31,35 +31,40 @@ def _unreleased(party: str, at_sea: bool = False) -> str:
 
 # The sub code of each status. Statuses that are not listed have no letter.
 SUB_CODES = {
-    "01": _lettered(a="final_status = 'Pending Supervisor Approval'", b=OTHERWISE),
+    "01": _lettered("01", a="final_status = 'Pending Supervisor Approval'", b=OTHERWISE),
     "02": _lettered(
+        "02",
         a="NOT on_portal",
         b="supplier_confirmation_status = 'Pending Confirmation'",
         c="supplier_confirmation_status = 'Rejected'",
     ),
     "04": "substring_index(portal_status, '.', 1)",
-    "05": _by_pay_run("payrun_status"),
+    "05": _by_pay_run("05", "payrun_status"),
     "06": "packaging_code",
-    "07": _lettered(a="label_pending = 'Missing'", b=OTHERWISE),
+    "07": _lettered("07", a="label_pending = 'Missing'", b=OTHERWISE),
     "09": "CASE prd_decision WHEN 'No Delay' THEN '09' WHEN 'SM Action Pending' THEN '09a' ELSE '09b' END",
-    "10": _lettered(a="prd_reconfirmation IS DISTINCT FROM 'Yes'", b=OTHERWISE),
-    "11": _lettered(a="batch_compliance <> 'Approved'", b="hs_status = 'HS Code Missing'", c=OTHERWISE),
-    "13": _lettered(a=_TO_MARKETPLACE_WAREHOUSE, b=OTHERWISE),
+    "10": _lettered("10", a="prd_reconfirmation IS DISTINCT FROM 'Yes'", b=OTHERWISE),
+    "11": _lettered("11", a="batch_compliance <> 'Approved'", b="hs_status = 'HS Code Missing'", c=OTHERWISE),
+    "13": _lettered("13", a=_TO_MARKETPLACE_WAREHOUSE, b=OTHERWISE),
     "14": "coalesce(substring_index(signoff, '.', 1), '14a')",
-    "16": _by_pay_run("batch_approval"),
-    "17": _lettered(a="qc_state = 'Not Scheduled'", b=OTHERWISE),
-    "19": _lettered(c="spd IS NOT NULL", a="form_status = 'Not Sent'", b=_NO_REASON_FOR_SPD, d=OTHERWISE),
-    "20": _lettered(a="batch_qc_pending", b="batch_incoterms = 'FOB' AND fob_date IS NULL", c=OTHERWISE),
+    "16": _by_pay_run("16", "batch_approval"),
+    "17": _lettered("17", a="qc_state = 'Not Scheduled'", b=OTHERWISE),
+    "19": _lettered("19", c="spd IS NOT NULL", a="form_status = 'Not Sent'", b=_NO_REASON_FOR_SPD, d=OTHERWISE),
+    "20": _lettered("20", a="batch_qc_pending", b="batch_incoterms = 'FOB' AND fob_date IS NULL", c=OTHERWISE),
     "21": _lettered(
-        a="batch_incoterms IN ('DDP', 'DAP') OR fob_date < run_ts", b="fob_date < run_ts + INTERVAL 2 DAYS", c=OTHERWISE
+        "21",
+        a="batch_incoterms IN ('DDP', 'DAP') OR fob_date < run_ts",
+        b="fob_date < run_ts + INTERVAL 2 DAYS",
+        c=OTHERWISE,
     ),
-    "22": _lettered(a="batch_pickup_at IS NOT NULL", c=OTHERWISE),
-    "23": _lettered(a="gate_in_at IS NULL", b=OTHERWISE),
-    "24": _lettered(a="shipping_status = 'Not Shipped'", b=OTHERWISE),
-    "25": _lettered(a="shipped_at > run_ts - INTERVAL 5 DAYS", b=OTHERWISE),
-    "26": _by_pay_run("inb_approval"),
-    "27": _by_pay_run("inb_approval"),
+    "22": _lettered("22", a="batch_pickup_at IS NOT NULL", c=OTHERWISE),
+    "23": _lettered("23", a="gate_in_at IS NULL", b=OTHERWISE),
+    "24": _lettered("24", a="shipping_status = 'Not Shipped'", b=OTHERWISE),
+    "25": _lettered("25", a="shipped_at > run_ts - INTERVAL 5 DAYS", b=OTHERWISE),
+    "26": _by_pay_run("26", "inb_approval"),
+    "27": _by_pay_run("27", "inb_approval"),
     "28": _lettered(
+        "28",
         a=_unreleased("supplier", at_sea=True),
         b=_unreleased("sm", at_sea=True),
         c=_unreleased("ffw", at_sea=True),
@@ -68,13 +73,13 @@ SUB_CODES = {
         f=_unreleased("ffw"),
         g=OTHERWISE,
     ),
-    "29": _lettered(c="batch_incoterms = 'DDP'", a=_TO_MARKETPLACE_WAREHOUSE, b=OTHERWISE),
-    "30": _lettered(a=_TO_MARKETPLACE_WAREHOUSE, b=OTHERWISE),
-    "31": _lettered(a=_TO_MARKETPLACE_WAREHOUSE, b=OTHERWISE),
+    "29": _lettered("29", c="batch_incoterms = 'DDP'", a=_TO_MARKETPLACE_WAREHOUSE, b=OTHERWISE),
+    "30": _lettered("30", a=_TO_MARKETPLACE_WAREHOUSE, b=OTHERWISE),
+    "31": _lettered("31", a=_TO_MARKETPLACE_WAREHOUSE, b=OTHERWISE),
 }
 
 SUB_STATUS = Topic(
     needs=[CURRENT_STATUS, PORTAL_LISTING, READY_DATE, BOOKING_FORM, TRACKER_NOTES],
     reads=["wh_type"],
-    rules={"sub_code": translated("status_code", SUB_CODES, otherwise="status_code")},
+    rules={"sub_code": nth("step_no", (SUB_CODES.get(step.code, literal(step.code)) for step in STEPS))},
 )

@@ -202,3 +202,9 @@ def test_the_command_line_explains_mistakes(spark, tmp_path, capsys, arguments,
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments, "--input", str(tmp_path)])
     assert message in capsys.readouterr().err
+
+
+def test_an_empty_order_book_is_profiled_too(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "leadline")
+    assert timeline_run.stage_timeline_run(spark, write_tables(tmp_path, stage_config=[stage("01")])).isEmpty()
+    assert "pi_payment_date is missing on 0 of 0 lines" in caplog.text
