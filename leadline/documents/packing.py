@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ KEPT_LENGTH = LINE_WIDTH * MAX_LINES - len(ELLIPSIS)
 EARLIEST_BREAK = KEPT_LENGTH * 4 // 5 + 1
 
 # What an invoice needs to know of a line beyond what its packing list shows.
-INVOICE_FACTS = ("po_vendor", "vendor_id", "marketplace_header", "item_rate", "currency", "item_rate_eur")
+INVOICE_FACTS = (
+    "po_vendor", "vendor_id", "subsidiary_no_hierarchy", "marketplace_header", "item_rate", "currency", "item_rate_eur"
+)
 CARTON_MEASURES = ("net_kg", "gross_kg", "volume_cbm")
+INVOICE_COLUMNS = "batch_id line_no item printed_name hs_code quantity currency item_rate amount cartons".split()
 
 
 def lines_needed(name: Column) -> Column:
@@ -68,9 +73,27 @@ def invoice_lines(lines: DataFrame, products: DataFrame, item_cartons: DataFrame
         Lookup(["trim(item)", "CAST(vendor_id AS STRING)"], cartons),
         spread_by=LINE,
     ).selectExpr(
-        *LINE,
-        *"batch_id line_no item printed_name hs_code quantity currency item_rate".split(),
+        *lines.columns,
+        "hs_code",
         "quantity * item_rate AS amount",
         "quantity DIV carton.units_per_carton + int(quantity % carton.units_per_carton > 0) AS cartons",
         *(f"cartons * carton.{name} AS {name}" for name in CARTON_MEASURES),
     )
+
+
+def totals_by(lines: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Sums of ``invoice_lines``. They leave out unknown values, so the lines that have such are counted too."""
+    is_unmeasured = " OR ".join(f"{name} IS NULL" for name in CARTON_MEASURES)
+    return lines.groupBy(*keys).agg(
+        F.min("line_no").alias("first_line_no"),
+        F.count("*").alias("line_count"),
+        *(F.sum(name).alias(name) for name in ("quantity", "amount", "cartons", *CARTON_MEASURES)),
+        F.expr("count_if(amount IS NULL) AS unpriced_lines"),
+        F.expr(f"count_if({is_unmeasured}) AS unmeasured_lines"),
+        *more,
+    )
+
+
+def customs_summary(lines: DataFrame) -> DataFrame:
+    """What each batch of ``invoice_lines`` declares per customs code and currency; either may be null."""
+    return totals_by(lines, ["batch_id", "hs_code", "currency"])

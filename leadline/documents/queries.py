@@ -6,10 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.documents.packing import INVOICE_FACTS, invoice_lines, packing_lines
+from leadline.documents.packing import (
+    CARTON_MEASURES,
+    INVOICE_COLUMNS,
+    INVOICE_FACTS,
+    customs_summary,
+    invoice_lines,
+    packing_lines,
+)
+from leadline.documents.parties import batch_parties
 from leadline.documents.register import Register, worklist
 from leadline.documents.rendering import write_documents
-from leadline.domain import DEFAULT_RUN_DATE
+from leadline.domain import DEFAULT_RUN_DATE, LINE
+from leadline.sources.files import Folder
 from leadline.sources.scratch import output_folder
 from leadline.sources.tables import Tables, read_table
 from leadline.warehouse.orders import open_lines
@@ -25,7 +34,20 @@ def commercial_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced lines of each batch's invoice, with customs code, cartons, weights and volume."""
     tables = Tables.in_folder(spark, data_dir)
     lines = packing_lines(open_lines(tables["po_snapshots"]), tables["product_master"])
-    return invoice_lines(lines, tables["product_master"], tables["item_cartons"])
+    priced = invoice_lines(lines, tables["product_master"], tables["item_cartons"])
+    return priced.select(*LINE, *INVOICE_COLUMNS, *CARTON_MEASURES)
+
+
+def batch_customs_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's quantity, value, cartons and weights per customs code and currency, for its declaration."""
+    return customs_summary(commercial_invoice_lines(spark, data_dir))
+
+
+def shipping_document_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sellers and buyers that each batch's documents name, with their addresses."""
+    tables = Tables.in_folder(spark, data_dir)
+    lines = packing_lines(open_lines(tables["po_snapshots"]), tables["product_master"])
+    return batch_parties(lines, tables["party_addresses"])
 
 
 def shipping_document_run(
@@ -43,8 +65,14 @@ def shipping_document_run(
 def shipping_document_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Write one file with packing list and invoice per batch on the work list, and return their index."""
+    """Write one file with packing list and invoice per batch on the work list, and return their index.
+
+    Measures and addresses are printed if the folder has ``item_cartons`` and ``party_addresses``, and else
+    reported as gaps.
+    """
     tables = Tables.in_folder(spark, data_dir)
     folder = f"{output_folder(spark, output_dir, 'documents')}/{run_date}"
-    batches = worklist(tables["tracker_rows"])
-    return write_documents(batches, open_lines(tables["po_snapshots"]), tables["product_master"], run_date, folder)
+    present = Folder(spark, data_dir).names()
+    details = {name: tables[name] for name in ("item_cartons", "party_addresses") if f"{name}.parquet" in present}
+    batches, lines = worklist(tables["tracker_rows"]), open_lines(tables["po_snapshots"])
+    return write_documents(batches, lines, tables["product_master"], run_date, folder, **details)

@@ -1,6 +1,6 @@
 """Writing each batch's packing list and commercial invoice into one file of comma-separated text.
 
-Titles, lines and totals are all rows of one DataFrame. They are printed and joined in parts of bounded
+Titles, parties, lines and totals are all rows of one DataFrame. They are printed and joined in parts of bounded
 length, so a batch of any size is rendered by many tasks. The task that writes its file only streams
 the finished parts, in order.
 """
@@ -12,23 +12,38 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.documents.packing import packing_lines
+from leadline.documents.packing import CARTON_MEASURES, customs_summary, invoice_lines, packing_lines, totals_by
+from leadline.documents.parties import batch_parties
 from leadline.documents.register import document_numbers
 from leadline.domain import LINE
 from leadline.functions.sql import array_of, literal, money
 from leadline.operators.lookups import Lookup, keep_matches
 from leadline.operators.stacking import stacked
 from leadline.session import shuffle_tasks
-from leadline.sources.scratch import materialize, write_and_read
+from leadline.sources.scratch import materialize, working_tables, write_and_read
+from leadline.sources.tables import empty_table
 from leadline.sources.versions import Versions
 
 LINES_PER_PART = 2000
 
-_PACKING_HEADINGS = ("No.", "Order", "Line", "Item", "Description", "Quantity")
-_INVOICE_HEADINGS = (*_PACKING_HEADINGS, "Unit price", "Amount", "Currency", "Vendor")
-_PACKING_CELLS = ("line_no", *LINE, "item", "printed_name", "quantity")
-_INVOICE_CELLS = (*_PACKING_CELLS, "item_rate", "amount", "currency", "po_vendor")
-_TOTAL_LABEL = ("'Total'", "NULL", "NULL", "NULL", "NULL")
+# The columns of each table of the form, as heading and cell.
+_ORDER_LINE = {"No.": "line_no", "Order": "document_number", "Line": "line_id"}
+_PRODUCT = _ORDER_LINE | {"Item": "item", "Description": "printed_name", "Quantity": "quantity"}
+_MEASURES = {"Cartons": "cartons", "Net kg": "net_kg", "Gross kg": "gross_kg", "Volume cbm": "volume_cbm"}
+_VALUE = {"Amount": "amount", "Currency": "currency"}
+_SALE = {"Unit price": "item_rate", **_VALUE, "Vendor": "po_vendor", "Customs code": "hs_code"}
+_PACKING_LIST = _PRODUCT | _MEASURES
+_INVOICE = _PRODUCT | _SALE | _MEASURES
+_CUSTOMS = {"Customs code": "coalesce('HS ' || hs_code, 'No code')", "Quantity": "quantity"} | _VALUE | _MEASURES
+_TOTALLED = {"quantity", *_VALUE.values(), *_MEASURES.values()}
+
+# What the index counts and the foot of the file names, since totals leave out what is not known.
+_GAPS = {
+    "unpriced_lines": "Lines without a price",
+    "uncoded_lines": "Lines without a customs code",
+    "unmeasured_lines": "Lines without a weight or volume",
+    "unaddressed_parties": "Parties without an address",
+}
 
 # A batch id that is not safe as a folder name is replaced by its hash.
 _DOCUMENT_NAME = r"IF(batch_id RLIKE '\\A[A-Za-z0-9_-]{1,60}\\z', batch_id, sha2(batch_id, 256))"
@@ -42,63 +57,84 @@ def write_documents(
     run_date: date,
     folder: str,
     lines_per_part: int = LINES_PER_PART,
+    item_cartons: DataFrame | None = None,
+    party_addresses: DataFrame | None = None,
 ) -> DataFrame:
     """Write the documents of the listed ``batch_id``s as a new version of ``folder`` and return its index.
 
     The index has a row per file, which lies in ``files/document=<document>/``. A listed batch
     without open lines gets an empty form, so that it is not overlooked. An amount too large to print
     fails the run by the name of its line.
+
+    Totals add the values as printed. An unknown price, code, measure or address leaves its cell empty; the index
+    counts these gaps, and the file names them at its foot. Without ``item_cartons`` or ``party_addresses`` all
+    measures or addresses are unknown.
     """
     spark = batches.sparkSession
     batches = batches.select("batch_id").distinct()
-    listed_lines = keep_matches(open_lines, Lookup(["batch_id"], batches), spread_by=LINE)
-    lines = materialize(
-        packing_lines(listed_lines, products).selectExpr(
-            "*",
-            f"{money('quantity * item_rate', _LINE_NAME)} AS amount",
-            f"{money('quantity * item_rate_eur', _LINE_NAME)} AS amount_eur",
-        ),
-        "document-lines",
-    )
-    with Versions(spark, folder).writing() as path:
-        index = write_and_read(_index(batches, lines, run_date), f"{path}/index")
-        _write_files(_printed_rows(index, lines, run_date), lines_per_part, f"{path}/files")
+    cartons = empty_table(spark, "item_cartons") if item_cartons is None else item_cartons
+    addresses = empty_table(spark, "party_addresses") if party_addresses is None else party_addresses
+    with working_tables():
+        listed_lines = keep_matches(open_lines, Lookup(["batch_id"], batches), spread_by=LINE)
+        lines = invoice_lines(packing_lines(listed_lines, products), products, cartons)
+        lines = materialize(_as_printed(lines), "document-lines")
+        parties = materialize(batch_parties(lines, addresses), "document-parties")
+        with Versions(spark, folder).writing() as path:
+            index = write_and_read(_index(batches, lines, parties, run_date), f"{path}/index")
+            _write_files(_printed_rows(index, lines, parties, run_date), lines_per_part, f"{path}/files")
     return index
 
 
-def _index(batches: DataFrame, lines: DataFrame, run_date: date) -> DataFrame:
-    totals = lines.groupBy("batch_id").agg(
-        F.count("*").alias("line_count"),
-        F.sum("quantity").alias("total_quantity"),
-        F.sum("amount_eur").alias("total_eur"),
+def _as_printed(lines: DataFrame) -> DataFrame:
+    """Amounts and measures as decimals, so that totals do not depend on the order of adding."""
+    return lines.withColumns(
+        {
+            "amount": F.expr(money("quantity * item_rate", _LINE_NAME)),
+            "amount_eur": F.expr(money("quantity * item_rate_eur", _LINE_NAME)),
+            **{name: F.col(name).try_cast("decimal(22, 3)") for name in CARTON_MEASURES},
+        }
     )
-    documents = batches.join(totals, "batch_id", "left").fillna({"line_count": 0, "total_quantity": 0, "total_eur": 0})
+
+
+def _index(batches: DataFrame, lines: DataFrame, parties: DataFrame, run_date: date) -> DataFrame:
+    more = F.sum("amount_eur").alias("total_eur"), F.expr("count_if(hs_code IS NULL) AS uncoded_lines")
+    totals = totals_by(lines, ["batch_id"], *more).withColumnRenamed("quantity", "total_quantity")
+    unaddressed = parties.groupBy("batch_id").agg(F.expr("count_if(address IS NULL) AS unaddressed_parties"))
+    counted = ["line_count", "total_quantity", "total_eur", *_GAPS]
+    documents = batches.join(totals, "batch_id", "left").join(unaddressed, "batch_id", "left")
+    documents = documents.select("batch_id", *counted, *_MEASURES.values()).fillna(0, counted)
     return documents.withColumns({**document_numbers(F.lit(run_date)), "document": F.expr(_DOCUMENT_NAME)})
 
 
-def _printed_rows(index: DataFrame, lines: DataFrame, run_date: date) -> DataFrame:
-    def title(name: str, number: str) -> tuple[str, ...]:
-        return literal(name), number, "'Batch'", "batch_id", "'Date'", f"'{run_date}'"
+def _printed_rows(index: DataFrame, lines: DataFrame, parties: DataFrame, run_date: date) -> DataFrame:
+    once = index.withColumn("first_line_no", F.lit(0))
+    each_line = lines.withColumn("first_line_no", F.col("line_no"))
 
-    by_currency = lines.groupBy("batch_id", "currency").agg(
-        F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"), F.min("line_no").alias("line_no")
-    )
-    once = index.withColumn("line_no", F.lit(0))
+    def form(title: str, number: str, columns: dict[str, str], totals: DataFrame) -> list[tuple]:
+        sums = [cell if cell in _TOTALLED else "NULL" for cell in columns.values()]
+        return [
+            (once, (literal(title), number, "'Batch'", "batch_id", "'Date'", f"'{run_date}'")),
+            (parties.where("role = 'seller'"), ("'Seller'", "party_name", "address")),
+            (parties.where("role = 'buyer'"), ("'Buyer'", "party_name", "address")),
+            (once, map(literal, columns)),
+            (each_line, columns.values()),
+            (totals, ("'Total'", *sums[1:])),
+        ]
+
+    counts = ", ".join(f"{place}, {literal(text)}, {name}" for place, (name, text) in enumerate(_GAPS.items()))
+    gaps = index.selectExpr("batch_id", f"stack({len(_GAPS)}, {counts}) AS (first_line_no, gap, cases)")
     sections = (
-        (once, title("PACKING LIST", "pl_key")),
-        (once, map(literal, _PACKING_HEADINGS)),
-        (lines, _PACKING_CELLS),
-        (once, (*_TOTAL_LABEL, "total_quantity")),
-        (once, title("COMMERCIAL INVOICE", "ci_key")),
-        (once, map(literal, _INVOICE_HEADINGS)),
-        (lines, _INVOICE_CELLS),
-        (by_currency, (*_TOTAL_LABEL, "quantity", "NULL", "amount", "currency")),
+        *form("PACKING LIST", "pl_key", _PACKING_LIST, once.withColumnRenamed("total_quantity", "quantity")),
+        *form("COMMERCIAL INVOICE", "ci_key", _INVOICE, totals_by(lines, ["batch_id", "currency"])),
+        (once, map(literal, _CUSTOMS)),
+        (customs_summary(lines), _CUSTOMS.values()),
+        (gaps.where("cases > 0"), ("'Incomplete'", "gap", "cases")),
     )
     return stacked(
         source.selectExpr(
             f"{_DOCUMENT_NAME} AS document",
             f"{place} AS section",
-            "line_no",
+            "first_line_no AS position",
             f"{array_of(f'CAST({cell} AS STRING)' for cell in cells)} AS cells",
         )
         for place, (source, cells) in enumerate(sections)
@@ -107,9 +143,9 @@ def _printed_rows(index: DataFrame, lines: DataFrame, run_date: date) -> DataFra
 
 def _write_files(rows: DataFrame, lines_per_part: int, path: str) -> None:
     cell = """concat('"', replace(coalesce(get(cells, {}), ''), '"', '""'), '"')"""
-    text = F.concat_ws(",", *(F.expr(cell.format(n)) for n in range(len(_INVOICE_HEADINGS)))).alias("text")
-    parts = rows.groupBy("document", "section", F.expr(f"line_no DIV {lines_per_part} AS part")).agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["text"], "\n").alias("text")
+    text = F.concat_ws(",", *(F.expr(cell.format(n)) for n in range(len(_INVOICE)))).alias("text")
+    parts = rows.groupBy("document", "section", F.expr(f"position DIV {lines_per_part} AS part")).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("position", text)))["text"], "\n").alias("text")
     )
     # Creating the files costs more than filling them, so the tasks are not left to be merged by size.
     by_document = parts.repartition(shuffle_tasks(rows.sparkSession), "document")

@@ -114,6 +114,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "item_cartons": _typed(
         bigint="row_id units_per_carton", string="item vendor_code", double="net_kg gross_kg volume_cbm"
     ),
+    "party_addresses": _typed(bigint="row_id", string="role party_key address"),
 }
 
 

@@ -88,6 +88,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Tables.in_folder(spark, folder)[name]
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A source table without rows."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()))
+
+
 def conformed(name: str, table: DataFrame) -> DataFrame:
     """The declared columns of a source table, with their declared types."""
     require_columns(name, table, SCHEMAS[name])

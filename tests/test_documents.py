@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadline.definitions import expand
 from leadline.documents.packing import printed_name
-from leadline.documents.queries import commercial_invoice_lines, shipping_document_files
+from leadline.documents.queries import commercial_invoice_lines, shipping_document_files, shipping_document_parties
 from leadline.documents.register import Register
 from leadline.documents.rendering import write_documents
 from leadline.operators.concurrency import run_together
@@ -93,40 +93,103 @@ def test_an_unreadable_last_serial_starts_the_count_again(spark, tmp_path):
 
 
 def test_one_file_holds_both_documents_of_a_batch(spark, tmp_path):
-    prices = [(1, 1.5, "USD"), (2, 2.0, "CNY"), (3, 3.0, "USD")]
+    terms = {"batch_id": "B1", "item_rate_eur": 1.0, "subsidiary_no_hierarchy": "Shop Ltd"}
+    sales = [(1, 1.5, "USD", "7 Mill", "UK"), (2, 2.0, "CNY", "8 Forge", "US"), (3, 3.0, "USD", "7 Mill", "UK")]
     lines = [
-        snapshot(line=n, batch_id="B1", item_rate=rate, item_rate_eur=1.0, currency=code) for n, rate, code in prices
+        snapshot(line=n, item_rate=rate, currency=code, po_vendor=vendor, marketplace_header=market, **terms)
+        for n, rate, code, vendor, market in sales
     ]
+    carton = {"units_per_carton": 4, "net_kg": 0.1, "gross_kg": 2.5, "volume_cbm": 0.0204}
     index = write_documents(
         spark.sql("SELECT explode(array('B1', 'B1', '../empty')) AS batch_id"),
         open_lines(table(spark, "po_snapshots", *lines, snapshot(line=4, batch_id="unlisted"))),
-        table(spark, "product_master", {"item": "ITEM ", "product_name": 'Lamp, "large"'}),
+        table(spark, "product_master", {"item": "ITEM ", "product_name": 'Lamp, "large"', "hs_code_uk": "9405"}),
         RUN_DATE,
         str(tmp_path),
         lines_per_part=2,
+        item_cartons=table(spark, "item_cartons", {"item": "ITEM", "vendor_code": "7", **carton}),
+        party_addresses=table(
+            spark, "party_addresses", party("seller", "7", '"Old" Mill\r\nPort'), party("buyer", "Shop Ltd", "1 Lane")
+        ),
     )
     assert rows_of(index, "batch_id", "line_count", "total_eur") == [("../empty", 0, 0), ("B1", 3, Decimal(30))]
+    assert rows_of(index, "cartons", "unmeasured_lines", "unaddressed_parties") == [(None, 0, 0), (6, 1, 1)]
     files = Path(Versions(spark, str(tmp_path)).current()) / "files"
     assert len(list(files.glob("*/part-*"))) == 2
     (file,) = files.glob("document=B1/part-*")
-    product = ["ITEM", 'Lamp, "large"', "10"]
+    parties = [["Seller", "7 Mill", '"Old" Mill, Port'], ["Seller", "8 Forge"], ["Buyer", "Shop Ltd", "1 Lane"]]
+    goods, product = ["No.", "Order", "Line", "Item", "Description", "Quantity"], ["ITEM", 'Lamp, "large"', "10"]
+    measures = ["Cartons", "Net kg", "Gross kg", "Volume cbm"]
+    of_one, of_two = ["3", "0.300", "7.500", "0.061"], ["6", "0.600", "15.000", "0.122"]
     assert [[cell for cell in row if cell] for row in csv.reader(file.read_text().splitlines())] == [
         ["PACKING LIST", "20250615-PL-B1-V7", "Batch", "B1", "Date", "2025-06-15"],
-        ["No.", "Order", "Line", "Item", "Description", "Quantity"],
-        ["1", "PO000001", "1", *product],
+        *parties,
+        [*goods, *measures],
+        ["1", "PO000001", "1", *product, *of_one],
         ["2", "PO000001", "2", *product],
-        ["3", "PO000001", "3", *product],
-        ["Total", "30"],
+        ["3", "PO000001", "3", *product, *of_one],
+        ["Total", "30", *of_two],
         ["COMMERCIAL INVOICE", "20250615-CI-B1-V7", "Batch", "B1", "Date", "2025-06-15"],
-        ["No.", "Order", "Line", "Item", "Description", "Quantity", "Unit price", "Amount", "Currency", "Vendor"],
-        ["1", "PO000001", "1", *product, "1.5", "15.00", "USD"],
-        ["2", "PO000001", "2", *product, "2.0", "20.00", "CNY"],
-        ["3", "PO000001", "3", *product, "3.0", "30.00", "USD"],
-        ["Total", "20", "45.00", "USD"],
+        *parties,
+        [*goods, "Unit price", "Amount", "Currency", "Vendor", "Customs code", *measures],
+        ["1", "PO000001", "1", *product, "1.5", "15.00", "USD", "7 Mill", "9405", *of_one],
+        ["2", "PO000001", "2", *product, "2.0", "20.00", "CNY", "8 Forge"],
+        ["3", "PO000001", "3", *product, "3.0", "30.00", "USD", "7 Mill", "9405", *of_one],
+        ["Total", "20", "45.00", "USD", *of_two],
         ["Total", "10", "20.00", "CNY"],
+        ["Customs code", "Quantity", "Amount", "Currency", *measures],
+        ["HS 9405", "20", "45.00", "USD", *of_two],
+        ["No code", "10", "20.00", "CNY"],
+        ["Incomplete", "Lines without a customs code", "1"],
+        ["Incomplete", "Lines without a weight or volume", "1"],
+        ["Incomplete", "Parties without an address", "1"],
     ]
 
 
+def party(role, key, address):
+    """A row of the address book. All names and addresses are made up for the tests."""
+    return {"role": role, "party_key": key, "address": address}
+
+
+def test_each_party_is_named_once_with_its_first_printable_address(spark, tmp_path):
+    vendors = ["7 Mill", "7 Mill & Sons", "No Number", "Nameless", "8 Forge"]
+    data_dir = write_tables(
+        tmp_path,
+        po_snapshots=[
+            snapshot(line=n, batch_id="B1", po_vendor=vendor, subsidiary_no_hierarchy=" 7" if n < 5 else None)
+            for n, vendor in enumerate(vendors, 1)
+        ],
+        party_addresses=[
+            *(party("seller", "7", nothing) for nothing in (None, "", "None", " \r\n nan")),
+            party("seller", " 7 ", "Unit 2, \r\n\r\n 港区 \rNone\nPort"),
+            party("seller", "7", "A later one"),
+            party("seller", None, "Nobody's"),
+            party("buyer", "7", "1 Lane"),
+        ],
+    )
+    parties = shipping_document_parties(spark, data_dir)
+    assert rows_of(parties, "role", "first_line_no", "line_count", "party_name", "address") == [
+        ("buyer", 1, 4, " 7", "1 Lane"),
+        ("buyer", 5, 1, None, None),
+        ("seller", 1, 2, "7 Mill", "Unit 2, 港区, Port"),
+        ("seller", 3, 1, "No Number", None),
+        ("seller", 4, 1, "Nameless", None),
+        ("seller", 5, 1, "8 Forge", None),
+    ]
+
+
+def test_a_folder_without_cartons_and_addresses_gets_documents_that_say_so(spark, tmp_path):
+    sources = {
+        "po_snapshots": [snapshot(batch_id="B1", item_rate=1.0)],
+        "tracker_rows": [sheet_row("doc_worklist", "B1")],
+        "product_master": [],
+    }
+    for name, rows in sources.items():
+        table(spark, name, *rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    index = shipping_document_files(spark, str(tmp_path))
+    assert rows_of(index, "line_count", "unpriced_lines", "unmeasured_lines", "unaddressed_parties") == [(1, 0, 1, 2)]
+
+
 def one_batch(spark, folder, count, item_rate):
     lines = open_lines(table(spark, "po_snapshots", snapshot(batch_id="B1", item_rate=item_rate, currency="USD")))
     many = lines.withColumn("line_id", F.explode(F.sequence(F.lit(1), F.lit(count))))
