@@ -17,8 +17,7 @@ _NO_REASON_FOR_SPD = f"l2_spd IN ('{NOTES['l2_spd'].when_unlisted}', '{BLOCKER_S
 
 def _lettered(code: str, **conditions: str) -> str:
     """The status code with the first letter whose condition holds; null if none does."""
-    letter = first_match(((condition, literal(letter)) for letter, condition in conditions.items()), "NULL")
-    return f"concat({literal(code)}, {letter})"
+    return first_match(((condition, literal(code + letter)) for letter, condition in conditions.items()), "NULL")
 
 
 def _by_pay_run(code: str, verdict: str) -> str:
