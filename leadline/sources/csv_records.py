@@ -16,19 +16,22 @@ from pyspark.sql import functions as F
 
 from leadline.functions.sql import array_of, first_match, literal
 from leadline.operators.lookups import Lookup, attach
+from leadline.sources.csv_dialects import STANDARD, Dialect
 from leadline.sources.scratch import materialize, release
 
 # No spreadsheet has a longer row. Beyond this, a quote was left open and is not allowed to swallow the file.
 MAX_RECORD_BYTES = 64 << 20
 
-_QUOTED_CELL = r'(?<=\A|,)"(?:[^"]++|"")*+"(?=,|\z)'
+_QUOTED_CELL = r'(?<=\A|[{separator}])"(?:[^"]++|"")*+"(?=[{separator}]|\z)'
 # The CSV parser drops U+0000 and takes U+FFFF for a line end, so both pass it behind U+FFFE.
 _DISGUISES = {rf"'\u{code}'": rf"'\ufffe{n}'" for n, code in enumerate(["fffe", "ffff", "0000"])}
 _LINES_BEFORE = "OVER (PARTITION BY file, split ORDER BY number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _SPLITS_BEFORE = "OVER (PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def read_records(spark: SparkSession, files: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_records(
+    spark: SparkSession, files: Sequence[str], dialect: Dialect = STANDARD, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """A working table of ``file``, ``record_no`` (from 1), ``text`` and ``width``, the number of cells.
 
     Lines end with LF or CRLF, in any mix. A byte-order mark is dropped, and an empty line is no record. The width
@@ -41,21 +44,23 @@ def read_records(spark: SparkSession, files: Sequence[str], max_record_bytes: in
         "monotonically_increasing_id() AS number",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
         r"value NOT IN ('', '\r') AS is_filled",
-        "value AS text",
+        f"{dialect.decoded('value')} AS text",
     )
     lines = materialize(lines, "csv-lines")
     # The line end is cut as a byte, since counting characters would hide a broken one before it.
     records = _joined(_numbered(lines), max_record_bytes).withColumn(
         "text", F.expr(r"string(substr(binary(text), 1, octet_length(text) - int(endswith(text, '\r'))))")
     )
-    unquoted = records.selectExpr("*", f"regexp_replace(text, {literal(_QUOTED_CELL)}, '') AS bare")
-    width = r"""IF(bare RLIKE '["\r\n]', NULL, length(bare) - length(replace(bare, ',')) + 1) AS width"""
+    quoted_cell = literal(_QUOTED_CELL.format(separator=dialect.separator))
+    unquoted = records.selectExpr("*", f"regexp_replace(text, {quoted_cell}, '') AS bare")
+    separators = f"length(bare) - length(replace(bare, {literal(dialect.separator)}))"
+    width = rf"""IF(bare RLIKE '["\r\n]', NULL, {separators} + 1) AS width"""
     stored = materialize(unquoted.selectExpr(*records.columns, width), "csv-records")
     release(lines)
     return stored
 
 
-def cells_of(widths: Iterable[int]) -> str:
+def cells_of(widths: Iterable[int], separator: str = STANDARD.separator) -> str:
     """SQL for the cells of a record of one of the widths, as an array in which empty ones are null."""
     hidden, restored = "text", "cell"
     for character, disguise in _DISGUISES.items():
@@ -65,7 +70,8 @@ def cells_of(widths: Iterable[int]) -> str:
 
     def parsed(width: int) -> str:
         names = [f"c{n}" for n in range(width)]
-        row = f"""from_csv({hidden}, '{", ".join(f"{name} string" for name in names)}', map('escape', '"'))"""
+        options = f"""map('escape', '"', 'sep', {literal(separator)})"""
+        row = f"""from_csv({hidden}, '{", ".join(f"{name} string" for name in names)}', {options})"""
         return f"transform(array({row}), parsed -> {array_of(f'parsed.{name}' for name in names)})[0]"
 
     cells = first_match(((f"width = {width}", parsed(width)) for width in sorted(set(widths))), array_of(()))

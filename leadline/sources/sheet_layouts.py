@@ -1,4 +1,4 @@
-"""Which hand-kept sheets there must be, and what each one calls its columns."""
+"""Which hand-kept sheets there must be, what each one calls its columns, and how its files are written."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
+from leadline.sources.csv_dialects import STANDARD, Dialect
 from leadline.sources.tables import SourceError
 from leadline.trackers.sheets import DAILY_SHEETS, UNDATED_SHEETS
 
@@ -25,6 +26,8 @@ MAPPING_SHEETS = {
 }
 # In a layout file, this stands for every sheet that has no entry of its own.
 ANY_SHEET = "*"
+# These may stand in the entry of a sheet, or at the top of the file for all sheets.
+_DIALECT_KEYS = ("separator", "encoding")
 
 # A layout file, or None for sheets whose headers are the column names themselves.
 LayoutFile = Path | str | None
@@ -37,6 +40,7 @@ class SheetLayout:
     headers: Mapping[str, str]
     is_required: bool = False
     is_daily: bool = False
+    dialect: Dialect = STANDARD
 
 
 @dataclass(frozen=True)
@@ -62,21 +66,27 @@ def mapping_layouts(layout_file: LayoutFile = None) -> Layouts:
 
 
 def _layouts(path: LayoutFile, part: str, common: tuple[str, ...], standard: Mapping[str, tuple[str, ...]]) -> Layouts:
-    entries = _read(path).get(part, {})
+    document = _read(path)
+    entries = document.get(part, {})
     columns = common + tuple(name for more in standard.values() for name in more)
 
     def layout(sheet: str) -> SheetLayout:
         entry = entries.get(sheet, entries.get(ANY_SHEET, {}))
-        kinds = {**dict.fromkeys(columns, str), "required": bool, "daily": bool}
+        kinds = {**dict.fromkeys(columns + _DIALECT_KEYS, str), "required": bool, "daily": bool}
         if not isinstance(entry, dict) or any(type(value) is not kinds.get(key) for key, value in entry.items()):
-            allowed = f"headers for {', '.join(columns)}, and the flags 'required' and 'daily'"
+            allowed = f"headers for {', '.join(columns)}, and 'separator', 'encoding', 'required' and 'daily'"
             raise SourceError(f"{path}: {part}.{sheet} may have {allowed}")
         named = {column: header for column, header in entry.items() if column in columns}
         headers = named or {column: column for column in common + standard.get(sheet, ())}
         if "key_cell" not in headers:
             raise SourceError(f"{path}: {part}.{sheet} names no header for key_cell")
         is_required = sheet != ANY_SHEET and entry.get("required", True)
-        return SheetLayout(headers, is_required, part == "trackers" and entry.get("daily", sheet in DAILY_SHEETS))
+        is_daily = part == "trackers" and entry.get("daily", sheet in DAILY_SHEETS)
+        try:
+            dialect = Dialect(**{key: value for key, value in (document | entry).items() if key in _DIALECT_KEYS})
+        except ValueError as error:
+            raise SourceError(f"{path}: for {part}.{sheet} {error}") from error
+        return SheetLayout(headers, is_required, is_daily, dialect)
 
     return Layouts(columns, {sheet: layout(sheet) for sheet in (*standard, *entries, ANY_SHEET)})
 
@@ -86,6 +96,6 @@ def _read(path: LayoutFile) -> dict:
         document = tomllib.loads(Path(path).read_text(encoding="utf-8-sig")) if path else {}
     except (OSError, ValueError) as error:
         raise SourceError(f"{path} cannot be read: {error}") from error
-    if unknown := document.keys() - {"trackers", "mappings"}:
-        raise SourceError(f"{path} has {sorted(unknown)} beside 'trackers' and 'mappings'")
+    if unknown := document.keys() - {"trackers", "mappings", *_DIALECT_KEYS}:
+        raise SourceError(f"{path} has {sorted(unknown)} beside 'trackers', 'mappings', 'separator' and 'encoding'")
     return document

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
 from enum import StrEnum
@@ -12,7 +13,8 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.functions.sql import first_match
+from leadline.functions.sql import array_of, first_match, translated
+from leadline.operators.stacking import stacked
 from leadline.sources.csv_records import cells_of, read_records
 from leadline.sources.schemas import ddl
 from leadline.sources.scratch import materialize, release
@@ -26,7 +28,7 @@ _MAX_HEADER_CHARACTERS = 100_000
 _ORIGIN = {"sheet": "string", "sheet_date": "date", "file": "string", "place": "bigint"}
 _HEADERS = (
     "file string, sheet string, sheet_date date, header_no bigint, header_width int, places map<string, int>, "
-    "rows_before bigint"
+    "rows_before bigint, separator string"
 )
 
 
@@ -63,12 +65,15 @@ def read_sheet_files(
     types = {name: types[name] for name in layouts.columns}
     if not files:
         return settings_table(spark, [], ddl(_ORIGIN | types)), []
-    records = read_records(spark, [file.path for file in files])
+    by_dialect = defaultdict(list)
+    for file in files:
+        by_dialect[layouts[file.sheet].dialect].append(file.path)
+    stored = [read_records(spark, paths, dialect) for dialect, paths in by_dialect.items()]
+    records = stacked(stored)
     headers, faults = _headers(records, files, layouts)
-    cells = cells_of(header.header_width for header in headers)
     below = records.join(F.broadcast(settings_table(spark, headers, _HEADERS)), "file").where("record_no > header_no")
-    rows = materialize(_typed(below.selectExpr("*", f"{cells} AS cells"), types), "sheet-rows")
-    release(records)
+    rows = materialize(_typed(below.selectExpr("*", f"{_cells(headers)} AS cells"), types), "sheet-rows")
+    release(*stored)
 
     broken = rows.where("fault IS NOT NULL").groupBy("sheet", "file").agg(F.min_by("fault", "place"))
     faults += [Fault(sheet, Verdict.MALFORMED, f"{unquote(file)}: {fault}") for sheet, file, fault in broken.collect()]
@@ -78,15 +83,16 @@ def read_sheet_files(
 def _headers(records: DataFrame, files: Sequence[SheetFile], layouts: Layouts) -> tuple[list[Row], list[Fault]]:
     """A file's header is its first record that names all the columns of its sheet."""
     may_be_header = f"record_no <= {MAX_TITLE_LINES + 1} AND width > 0 AND length(text) <= {_MAX_HEADER_CHARACTERS}"
-    top = F.expr(f"sort_array(collect_list(IF({may_be_header}, struct(record_no, text), NULL)))")
+    candidate = "struct(record_no, make_valid_utf8(text) AS text)"
+    top = F.expr(f"sort_array(collect_list(IF({may_be_header}, {candidate}, NULL)))")
     per_file = records.groupBy("file").agg(F.count("*"), top)
     summaries = {_plain_path(unquote(row.file)): row for row in per_file.collect()}
 
     headers, faults, rows_before = [], [], 0
     for file in files:
         uri, count, top_records = summaries.get(_plain_path(file.path), (None, 0, []))
-        wanted = layouts[file.sheet].headers
-        candidates = [(number, [cell.strip(" ") for cell in next(csv.reader([text]))]) for number, text in top_records]
+        wanted, separator = layouts[file.sheet].headers, layouts[file.sheet].dialect.separator
+        candidates = [(number, _names(text, separator)) for number, text in top_records]
         number, names = max(candidates, key=lambda found: len(set(wanted.values()) & set(found[1])), default=(0, []))
         if missing := [header for header in wanted.values() if header not in names]:
             detail = f"{file.path} has no header that names {', '.join(map(repr, missing))}"
@@ -94,11 +100,22 @@ def _headers(records: DataFrame, files: Sequence[SheetFile], layouts: Layouts) -
             continue
         places = {column: names.index(header) for column, header in wanted.items()}
         header = {"header_no": number, "header_width": len(names), "places": places, "rows_before": rows_before}
-        headers.append(Row(file=uri, sheet=file.sheet, sheet_date=file.day, **header))
+        headers.append(Row(file=uri, sheet=file.sheet, sheet_date=file.day, **header, separator=separator))
         rows_before += count - number
     return headers, faults
 
 
+def _names(header: str, separator: str) -> list[str]:
+    return [cell.strip(" ") for cell in next(csv.reader([header], delimiter=separator))]
+
+
+def _cells(headers: Sequence[Row]) -> str:
+    widths = defaultdict(list)
+    for header in headers:
+        widths[header.separator].append(header.header_width)
+    return translated("separator", {mark: cells_of(own, mark) for mark, own in widths.items()}, array_of(()))
+
+
 def _plain_path(path: str) -> str:
     """The path without scheme and host, which Spark and the file system spell differently."""
     start = urlparse(path)
@@ -106,7 +123,7 @@ def _plain_path(path: str) -> str:
 
 
 def _typed(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """A record of commas alone, as spreadsheets leave below their data, is sound at any width."""
+    """A record of separators alone, as spreadsheets leave below their data, is sound at any width."""
     cell = "get(cells, places['{}'])".format
     values = {name: f"try_cast({cell(name)} AS {kind})" for name, kind in types.items()}
     unreadable = (

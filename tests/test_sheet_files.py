@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leadline.plans.daily_run import daily_run_from_exports
 from leadline.plans.ingestion import own_header_sheet_load, sheet_folder_check
 from leadline.sources import csv_records
+from leadline.sources.csv_dialects import SEPARATORS
 from leadline.sources.csv_records import cells_of, read_records
 from leadline.sources.rule_files import read_rule_file
 from leadline.sources.schemas import SCHEMAS
@@ -131,12 +132,38 @@ def test_own_headers_load_in_file_order_and_other_days_stay_unopened(spark, tmp_
     assert "will miss the sheet qc" in caplog.text
 
 
+def test_sheets_of_different_dialects_load_side_by_side_in_many_splits(spark, tmp_path):
+    rng, pieces, expected = random.Random(2), [*SEPARATORS, *'"\n €ßŸ’', "\r\n", "1,5"], []
+    dialects = {"qc": (";", "windows-1252"), "fob": ("\t", "utf-8"), "g2": ("|", "windows-1252"), "g4": (",", "utf-8")}
+    for sheet, (separator, encoding) in dialects.items():
+        rows = [[n, *("".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(4))] for n in range(200)]
+        path = tmp_path / f"sheet={sheet}/sheet_date=undated/export.csv"
+        path.parent.mkdir(parents=True)
+        with path.open("w", newline="", encoding=encoding) as file:
+            csv.writer(file, delimiter=separator).writerows([["Prüfung"], HEADER.split(","), *rows])
+        expected += [(sheet, n, *(cell or None for cell in cells)) for n, *cells in rows]
+    (tmp_path / "layout.toml").write_text("""
+        separator = ";"
+        encoding = "windows-1252"
+        trackers.fob = { separator = "\\t", encoding = "utf-8" }
+        trackers.g2 = { separator = "|" }
+        trackers.g4 = { separator = ",", encoding = "utf-8" }
+    """)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
+        loaded = load_tracker_files(spark, str(tmp_path), layout_file=tmp_path / "layout.toml")
+    assert rows_of(loaded, "sheet", *HEADER.split(",")) == sorted(expected)
+    with pytest.raises(SourceError, match="sheet fob: .*no header.*sheet g2: .*no header.*sheet qc: .*no header"):
+        load_tracker_files(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("text", "fault"),
     [
         ('[trackers.qc]\nkey = "Line"', "trackers.qc may have headers for"),
         ('[trackers.qc]\nnote = "Comment"', "no header for key_cell"),
         ("[tracker.qc]", "beside 'trackers'"),
+        ('[trackers.qc]\nseparator = ";;"', "for trackers.qc the separator must be"),
+        ('encoding = "utf-16"', "the encoding one of"),
         ("[", "cannot be read"),
     ],
 )
