@@ -37,10 +37,16 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A piece's id is its place in ``pieces``. If ``adds_space``, one is put before every text that is not empty."""
+    """A piece's id is its place in ``pieces``. If ``adds_space``, one is put before every text that is not empty.
+
+    A model that ``drops_spaces`` keeps one of each run, and none at the ends. With ``falls_back_to_bytes``, a
+    character that has no piece is spelt in bytes; otherwise each run of such characters is one unknown piece.
+    """
 
     pieces: tuple[Piece, ...]
     adds_space: bool
+    drops_spaces: bool
+    falls_back_to_bytes: bool
     unknown_surface: str
     begin_piece: str
     end_piece: str
@@ -55,17 +61,20 @@ class PieceModel:
         )
         obstacles = {
             "is not of the merge type (BPE)": trainer.get(_MODEL_TYPE) != _MERGE_TYPE,
-            "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "rewrites characters": normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP),
-            "drops spaces": normaliser.get(_DROPS_SPACES, True),
             "does not mark spaces before words": trainer.get(_SPACE_AS_SUFFIX) or normaliser.get(_MARKS_SPACES) == 0,
-            "has user-defined or unused pieces": any(p.kind in (Kind.USER_DEFINED, Kind.UNUSED) for p in pieces),
+            "has unused pieces": any(kind == Kind.UNUSED for _, _, kind in pieces),
+            "has a plain space in a user-defined piece": any(
+                kind == Kind.USER_DEFINED and " " in text for text, _, kind in pieces
+            ),
         }
         if any(obstacles.values()):
             raise ValueError(f"the model {path} {' and '.join(name for name, found in obstacles.items() if found)}")
         return cls(
             pieces,
             bool(normaliser.get(_ADDS_SPACE, True)),
+            bool(normaliser.get(_DROPS_SPACES, True)),
+            bool(trainer.get(_BYTE_FALLBACK)),
             trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode()).decode(),
             trainer.get(_BEGIN_PIECE, b"<s>").decode(),
             trainer.get(_END_PIECE, b"</s>").decode(),

@@ -28,6 +28,9 @@ _MEMORY_BYTES, _ENTRY_BYTES = 96 << 20, 130
 
 _WORD = re.compile(r" *+[^ ]+| +")
 _SPANS_WORDS = re.compile(r"[^ ] ")
+_SPACES = re.compile(" {2,}")
+# The pieces that stand for their own text.
+_SPELT = (Kind.NORMAL, Kind.USER_DEFINED)
 # While decoding, surrogates stand for the bytes beyond ASCII and for control pieces, which end a run of bytes.
 _CONTROL = "\udc00"
 _HIGH_BYTES = re.compile("[\udc80-\udcff]+")
@@ -38,7 +41,8 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, begin: bool =
     """Add ``ids``, exactly those that the sentencepiece library gives for each whole ``text`` without sampling.
 
     ``begin`` and ``end`` add the model's begin and end ids. The model defaults to ``DEFAULT_MODEL`` in the folder
-    ``TOKENIZER_DIR``; only the driver needs the file. Strings like '<s>' in a text are ordinary text.
+    ``TOKENIZER_DIR``; only the driver needs the file. Strings like '<s>' in a text are ordinary text, while the
+    model's user-defined pieces always get their own ids.
 
     A null text is empty and has only those two ids. Time and memory are linear in a text's length, also without
     spaces. Repeated rows stay, no rows give no rows, and a column ``ids`` is replaced.
@@ -92,8 +96,8 @@ class Codec:
     model: PieceModel
 
     def encode(self, text: str) -> bytes:
-        spaced = (" " + text if text and self.model.adds_space else text).replace(SPACE_MARK, " ")
-        return b"".join(map(self._word_ids.__getitem__, self._word_ids.words_of(spaced)))
+        ids = b"".join(map(self._word_ids.__getitem__, self._word_ids.words_of(self._normalised(text))))
+        return ids if self.model.falls_back_to_bytes else _one_per_run(ids, self._word_ids.unknown_id)
 
     def decode(self, packed: bytes | None) -> str | None:
         if packed is None or len(packed) % ID_BYTES:
@@ -102,8 +106,23 @@ class Codec:
         if ids.max(initial=0) >= len(pieces):
             return None
         text = _HIGH_BYTES.sub(_as_characters, "".join(self._surfaces[ids].tolist())).replace(_CONTROL, "")
-        first = next((pieces[n].kind for n in ids if pieces[n].kind != Kind.CONTROL), None)
-        return text.removeprefix(" ") if self.model.adds_space and first == Kind.NORMAL else text
+        return text[self._added_spaces(ids) :] if self.model.adds_space or self.model.drops_spaces else text
+
+    def _normalised(self, text: str) -> str:
+        """A mark in the text counts as a space, but is dropped only at the end."""
+        if self.model.drops_spaces:
+            text = _SPACES.sub(" ", text.lstrip(" "))
+        spaced = (" " + text if text and self.model.adds_space else text).replace(SPACE_MARK, " ")
+        return spaced.rstrip(" ") if self.model.drops_spaces else spaced
+
+    def _added_spaces(self, ids: np.ndarray) -> int:
+        """The first piece loses a leading space. If the model drops spaces and nothing is left, so does the next."""
+        spaces = 0
+        for text, _, kind in map(self.model.pieces.__getitem__, ids):
+            spaces += kind in _SPELT and text.startswith(SPACE_MARK)
+            if kind != Kind.CONTROL and not (self.model.drops_spaces and text == SPACE_MARK):
+                break
+        return spaces
 
     @cached_property
     def _word_ids(self) -> _WordIds:
@@ -115,7 +134,7 @@ class Codec:
         special |= dict.fromkeys(self.model.ids_of(Kind.CONTROL), _CONTROL)
         special |= dict.fromkeys(self.model.ids_of(Kind.UNKNOWN), self.model.unknown_surface)
         pieces = self.model.pieces
-        return np.array([_spaced(text) if kind == Kind.NORMAL else special[text] for text, _, kind in pieces], object)
+        return np.array([_spaced(text) if kind in _SPELT else special[text] for text, _, kind in pieces], object)
 
 
 class _WordIds(dict):
@@ -125,18 +144,29 @@ class _WordIds(dict):
         super().__init__()
         # A text's spaces are marked before merging, so a piece with a plain space never matches.
         ids = {_spaced(text): number for text, number in model.ids_of(Kind.NORMAL).items() if " " not in text}
+        fixed = {_spaced(text): number for text, number in model.ids_of(Kind.USER_DEFINED).items()}
         byte_ids = model.ids_of(Kind.BYTE)
+        (self.unknown_id,) = model.ids_of(Kind.UNKNOWN).values()
         self._backtracker = Backtracker({piece: model.pieces[number].score for piece, number in ids.items()})
         self._piece_ids = {piece: _packed(number) for piece, number in ids.items()}
-        self._byte_ids = [_packed(byte_ids[byte_piece(value)]) for value in range(256)]
+        self._fixed_ids = {piece: _packed(number) for piece, number in fixed.items()}
+        self._fixed = re.compile(f"({'|'.join(map(re.escape, sorted(fixed, key=len, reverse=True)))})")
+        self._byte_ids = [_packed(byte_ids.get(byte_piece(value), self.unknown_id)) for value in range(256)]
         self._pieces_span_words = any(map(_SPANS_WORDS.search, ids))
         self._held = 0
 
     def words_of(self, text: str) -> list[str]:
-        """The text, cut only where no piece can cross: before the spaces that follow another character."""
-        return [text] if self._pieces_span_words else _WORD.findall(text)
+        """The text, cut only where no piece can cross: around user-defined pieces, and before a run of spaces."""
+        if not self._fixed_ids:
+            return self._cut_at_spaces(text)
+        return [word for part in self._fixed.split(text) for word in self._cut_at_spaces(part)]
+
+    def _cut_at_spaces(self, text: str) -> list[str]:
+        return [text] if self._pieces_span_words or text in self._fixed_ids else _WORD.findall(text)
 
     def __missing__(self, word: str) -> bytes:
+        if word in self._fixed_ids:
+            return self._fixed_ids[word]
         if self._held > _MEMORY_BYTES:
             self.clear()
             self._held = 0
@@ -160,6 +190,11 @@ def _marker(model: PieceModel, piece: str, is_wanted: bool) -> bytes:
     return _packed(controls[piece]) if is_wanted else b""
 
 
+def _one_per_run(packed: bytes, number: int) -> bytes:
+    ids = np.frombuffer(packed, "<u4")
+    return np.delete(ids, np.flatnonzero((ids[:-1] == number) & (ids[1:] == number))).tobytes()
+
+
 def _packed(number: int) -> bytes:
     return number.to_bytes(ID_BYTES, "little")
 

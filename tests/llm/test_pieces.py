@@ -42,7 +42,7 @@ def merged_naively(text, scores):
     return parts
 
 
-def write_model(path, scores, model_type=2, adds_space=1):
+def write_model(path, scores, model_type=2, adds_space=1, drops_spaces=0, has_bytes=1, user_defined=()):
     """A made-up model file with the given pieces."""
 
     def whole(n):
@@ -55,12 +55,13 @@ def write_model(path, scores, model_type=2, adds_space=1):
             return whole(number * 8) + whole(value)
         return whole(number * 8 + 2) + whole(len(value)) + value
 
-    pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((byte_piece(n), 0, 6) for n in range(256))]
+    pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((text, 0, 4) for text in user_defined)]
+    pieces += [(byte_piece(n), 0, 6) for n in range(256) if has_bytes]
     pieces += [(text, score, 1) for text, score in scores.items()]
     listed = (
         field(1, field(1, text.encode()) + field(2, float(score)) + field(3, kind)) for text, score, kind in pieces
     )
-    trainer, normaliser = field(3, model_type) + field(35, 1), field(3, adds_space) + field(4, 0)
+    trainer, normaliser = field(3, model_type) + field(35, has_bytes), field(3, adds_space) + field(4, drops_spaces)
     path.write_bytes(b"".join(listed) + field(2, trainer) + field(3, normaliser))
     return str(path)
 
@@ -95,6 +96,27 @@ def test_pieces_that_span_words_or_hold_unknown_characters(tmp_path, adds_space)
         assert codec.decode(codec.encode(text)) == library.decode(library.encode(text))
 
 
+@pytest.mark.parametrize("user_defined", [(), ("<t>", "<t>a", "▁▁", "b▁b", "+")])
+@pytest.mark.parametrize("has_bytes", [0, 1])
+@pytest.mark.parametrize("drops_spaces", [0, 1])
+@pytest.mark.parametrize("adds_space", [0, 1])
+def test_every_setting_of_a_model_is_followed(tmp_path, adds_space, drops_spaces, has_bytes, user_defined):
+    scores = {"a": -9, "b": -9, "▁": -9, "▁a": -1, "ab": -2, "▁ab": -3, "bb": -4, "a<": -5}
+    path = write_model(tmp_path / "small.model", scores, 2, adds_space, drops_spaces, has_bytes, user_defined)
+    codec, library = Codec(PieceModel.read(path)), sentencepiece.SentencePieceProcessor(model_file=path)
+    rng, fragments = random.Random(3), [*"aabb   ▁+é制\t\n", "<t>", "<t", "<s>", "<unk>"]
+    some_ids = [n for n in range(len(library)) if not library.is_byte(n) or library.id_to_piece(n) == "<0x20>"]
+    for _ in range(1000):
+        text, ids = "".join(rng.choices(fragments, k=rng.randint(0, 9))), rng.choices(some_ids, k=rng.randint(1, 4))
+        assert codec.encode(text) == packed(library.encode(text))
+        assert codec.decode(packed(ids)) == library.decode(ids)
+
+
+def test_a_user_defined_piece_with_a_plain_space_is_refused(tmp_path):
+    with pytest.raises(ValueError, match="plain space"):
+        PieceModel.read(write_model(tmp_path / "spaced.model", {"a": -1}, user_defined=["a  a"]))
+
+
 def test_a_model_of_another_type_is_refused(tmp_path):
     with pytest.raises(ValueError, match="not of the merge type"):
         PieceModel.read(write_model(tmp_path / "unigram.model", {"a": -1}, model_type=1))
