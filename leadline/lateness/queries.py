@@ -13,7 +13,7 @@ from leadline.lateness.days import with_delay_days
 from leadline.lateness.editing import Editor
 from leadline.lateness.management import ageing_summary, worklists
 from leadline.lateness.overrides import EXAMPLE_EDITS, file_rules, in_turn, sheet_rules
-from leadline.lateness.view import with_days_late
+from leadline.lateness.view import rule_effects, with_days_late
 from leadline.report.layout import delivery_report
 from leadline.report.sub_status import SUB_STATUS
 from leadline.report.topics import ReportInputs, describe_lines
@@ -64,6 +64,20 @@ def report_rule_edits(
     return _view(spark, data_dir, run_date, stage_file, edits).select(*map(quoted, shown))
 
 
+def override_rule_audit(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    stage_file: StageFile = None,
+    rules_file: Path | str | None = None,
+) -> DataFrame:
+    """For each rule of the overrides sheet or a rules file, the overdue lines that it touches or why it never fires."""
+    inputs = ReportInputs.in_folder(spark, data_dir, run_date)
+    rules = sheet_rules(inputs.mappings) if rules_file is None else file_rules(spark, rules_file)
+    timeline = timeline_of(inputs.store_shared().extracts, run_date, stage_file=stage_file)
+    return rule_effects(delivery_report(inputs), timeline, inputs.mappings, rules)
+
+
 def _view(
     spark: SparkSession, data_dir: str, run_date: date, stage_file: StageFile, edits: DataFrame | None = None
 ) -> DataFrame:

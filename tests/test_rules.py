@@ -10,6 +10,8 @@ import pytest
 
 from leadline.lateness.editing import Editor
 from leadline.lateness.overrides import Condition, Rule, file_rules, in_turn, rule_table, sheet_rules
+from leadline.lateness.queries import override_rule_audit
+from leadline.lateness.rule_audit import audit_rules
 from leadline.plans.daily_run import daily_run_with_rules
 from leadline.sources.tables import SourceError
 from leadline.sources.versions import Versions
@@ -103,6 +105,44 @@ def test_a_misspelt_key_in_toml_fails_by_the_files_name(spark, tmp_path):
         file_rules(spark, tmp_path / "edits.toml")
 
 
+def test_the_audit_counts_what_each_rule_touches_and_says_why_others_never_fire(spark):
+    def chase(*condition):
+        return Rule("01", "Call", (Condition(*condition),), "chaser")
+
+    effects = [
+        (chase("override_text", "==", "Known"), "idle", 0, 0, None),
+        (Rule("01", "Known", (Condition("vendor", ">", "1"),)), "applies", 3, 2, 12),
+        (chase("override_text", "==", "Known"), "applies", 3, 2, 12),
+        (chase("vendor", "==", "nan"), "applies", 1, 0, None),
+        (Rule("02", "No line is here"), "idle", 0, 0, None),
+        (Rule("1", "Lost its zero"), "unknown_status", 0, 0, None),
+        (Rule("01", None), "skipped", 0, 0, None),
+        (chase("vendr", "==", "2"), "unknown_column", 0, 0, None),
+        (chase(None, "==", "2"), "unknown_column", 0, 0, None),
+        (chase("vendor", "=", "2"), "unreadable_condition", 0, 0, None),
+        (chase("vendor", "==", "two"), "unreadable_condition", 0, 0, None),
+    ]
+    rows = [("01", 1, 30), ("01", 2, 12), ("01", 2, 12), ("01", 3, 0), ("01", None, None)]
+    lines = spark.createDataFrame(rows, "status_code string, vendor bigint, overdue_days int")
+    rules = rule_table(spark, (rule for rule, *_ in effects))
+    audit = audit_rules(rules, Editor.of(rules, {"vendor": lines.schema["vendor"].dataType}), lines)
+    assert rows_of(audit.drop("status_code", "target", "text")) == [(n, *row[1:]) for n, row in enumerate(effects)]
+
+
+def test_a_rules_file_is_audited_in_place_of_the_sheet(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        po_snapshots=[snapshot(line=n, po_vendor=f"{n // 2} Maker") for n in (1, 2, 3)],
+        stage_config=[stage("01")],
+        mapping_rows=[sheet_row("overrides", "B", "From the sheet")],
+    )
+    tests = ([{"col": "vendor_id", "op": "==", "val": vendor}] for vendor in range(20))
+    rules = [{"status": "B", "conditions": own, "target_column": "chaser", "text": "Call"} for own in tests]
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    audit = override_rule_audit(spark, data_dir, rules_file=tmp_path / "rules.json")
+    assert [matched for _, matched in rows_of(audit, "place", "matched_lines")] == [1, 2, *[0] * 18]
+
+
 def test_the_daily_run_exports_what_one_rules_file_edits(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in",
