@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadline.domain import DEFAULT_RUN_DATE
 from leadline.operators.concurrency import run_together
+from leadline.session import setting
 from leadline.sources.csv_files import csv_writer
 from leadline.sources.scratch import materialize, output_folder
 from leadline.sources.versions import Versions, replace_table
@@ -48,9 +49,10 @@ def stage_timeline_run(
     The stages come from ``stage_file`` or else from ``stage_config`` and are checked before
     anything is written. Stored are ``results`` (one JSON document per line), ``input`` (CSV),
     ``matrices`` (one table per measure) and ``errors`` (the lines that could not be dated).
+    Beyond ``spark.leadline.maxPlainJsonStages`` stages of all lines, the JSON files are gzipped.
     """
     timeline = load_timeline(spark, data_dir, run_date, stage_file=stage_file)
-    lines = _store_and_profile(timeline.lines)
+    lines, line_count = _store_and_profile(timeline.lines)
     results = materialize(exports.line_results(replace(timeline, lines=lines)), "timeline")
     documents = exports.result_documents(results, timeline.graph).withColumn("run_date", F.lit(run_date))
 
@@ -58,7 +60,7 @@ def stage_timeline_run(
         run_together(
             spark,
             [
-                partial(documents.write.json, f"{path}/results"),
+                partial(_store_documents, documents, line_count * len(timeline.graph.stages), f"{path}/results"),
                 partial(csv_writer(lines).save, f"{path}/input"),
                 partial(_store_errors, results, f"{path}/errors"),
                 *matrix_writes(results, timeline.graph, f"{path}/matrices"),
@@ -107,6 +109,15 @@ def matrix_writes(nested: DataFrame, graph: StageGraph, folder: str) -> list[Cal
     ]
 
 
+def _store_documents(documents: DataFrame, stage_count: int, path: str) -> None:
+    """Every document repeats the same names and descriptions, so the fastest level of gzip removes most of it."""
+    writer = documents.write
+    if stage_count > setting(documents.sparkSession, "spark.leadline.maxPlainJsonStages"):
+        logger.info("the results of %d stages are stored as .json.gz", stage_count)
+        writer = writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+    writer.json(path)
+
+
 def _store_errors(results: DataFrame, path: str) -> None:
     errors, written = results.where("error IS NOT NULL").select(*exports.IDENTITY, "error"), Observation()
     errors.observe(written, F.expr("count(*) AS lines")).write.parquet(path)
@@ -114,12 +125,12 @@ def _store_errors(results: DataFrame, path: str) -> None:
         logger.warning("%d lines could not be dated; they are listed in %s", count, path)
 
 
-def _store_and_profile(lines: DataFrame) -> DataFrame:
-    """Store the lines, and log how many lack each milestone. The tasks that write them count them on the way."""
+def _store_and_profile(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the lines, and log how many lack each milestone. The writing tasks count on the way."""
     profile = Observation()
     stored = materialize(lines.observe(profile, *map(F.expr, MILESTONE_COUNTS)), "stage-input")
     counts = dict(profile.get)
     total = counts.pop("total_lines")
     for name, missing in counts.items():
         logger.info("%s is missing on %d of %d lines (%.1f%%)", name, missing, total, 100 * missing / (total or 1))
-    return stored
+    return stored, total

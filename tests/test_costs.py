@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from leadline.catalog import JOBS
 from leadline.domain import LINE
 from leadline.sources.scratch import materialize
 from leadline.timeline.loading import load_timeline
 from leadline.timeline.propagation import Timeline
-from tests.builders import RUN_DATE, at, milestone_row, sheet_row, snapshot, stage, write_tables
+from tests.builders import RUN_DATE, at, milestone_row, settings, sheet_row, snapshot, stage, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +59,12 @@ def test_a_timeline_beside_its_join_key_compiles_to_small_methods(spark, tmp_pat
     dates = stored_timeline(spark, folder).facts(beside=LINE).select(*LINE, "stages.target")
     assert largest_method(dates) < 8000
     assert dates.first().target[-1] == at("2025-05-31")
+
+
+def test_many_timeline_documents_are_gzipped_and_stay_the_same(spark, data_dir, tmp_path):
+    JOBS["stage_timeline_run"](spark, data_dir, f"{tmp_path}/few")
+    with settings(spark, {"spark.leadline.maxPlainJsonStages": "0"}):
+        JOBS["stage_timeline_run"](spark, data_dir, f"{tmp_path}/many")
+    plain = b"".join(path.read_bytes() for path in tmp_path.glob("few/**/results/*.json"))
+    unzipped = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("many/**/results/part-*"))
+    assert plain.count(b"\n") == 1 and unzipped == plain
