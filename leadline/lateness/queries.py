@@ -84,4 +84,4 @@ def _view(
     inputs = ReportInputs.in_folder(spark, data_dir, run_date).store_shared()
     timeline = timeline_of(inputs.extracts, run_date, stage_file=stage_file)
     rules = None if edits is None else in_turn(sheet_rules(inputs.mappings), edits)
-    return with_days_late(delivery_report(inputs), timeline, inputs.mappings, rules)
+    return with_days_late(delivery_report(inputs), timeline, inputs.mappings, rules, read_whole=False)

@@ -10,10 +10,23 @@ from pyspark.sql import DataFrameWriter
 
 from leadline.catalog import JOBS
 from leadline.domain import LINE
+from leadline.lateness.view import with_days_late
 from leadline.sources.scratch import materialize
+from leadline.sources.tables import Tables
 from leadline.timeline.loading import load_timeline
 from leadline.timeline.propagation import Timeline
-from tests.builders import RUN_DATE, at, milestone_row, settings, sheet_row, snapshot, stage, write_tables
+from tests.builders import (
+    RUN_DATE,
+    at,
+    milestone_row,
+    physical_plan,
+    rows_of,
+    settings,
+    sheet_row,
+    snapshot,
+    stage,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +81,16 @@ def test_many_timeline_documents_are_gzipped_and_stay_the_same(spark, data_dir,
     plain = b"".join(path.read_bytes() for path in tmp_path.glob("few/**/results/*.json"))
     unzipped = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("many/**/results/part-*"))
     assert plain.count(b"\n") == 1 and unzipped == plain
+
+
+def test_a_wide_report_passes_the_days_late_joins_as_one_column(spark, data_dir):
+    notes = {f"note_{n}": f"text {n}" for n in range(75)}
+    line = ["'PO000001' AS document_number", "1L AS line_id", "'B' AS status_code", "'B' AS sub_code"]
+    report = spark.range(1).selectExpr(*line, *(f"'{text}' AS {name}" for name, text in notes.items()))
+    report, timeline = materialize(report, "report"), stored_timeline(spark, data_dir)
+    view = with_days_late(report, timeline, Tables.in_folder(spark, data_dir)["mapping_rows"])
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        copies = [step for step in physical_plan(view).splitlines() if "Project [" in step and "note_74#" in step]
+    assert len(copies) == 2
+    assert view.columns[: len(report.columns)] == report.columns
+    assert rows_of(view, "days", *notes) == [("12", *notes.values())]
