@@ -10,6 +10,8 @@ from pyspark.sql import DataFrameWriter
 
 from leadline.catalog import JOBS
 from leadline.domain import LINE
+from leadline.lateness.editing import Editor
+from leadline.lateness.overrides import Condition, Rule, rule_table
 from leadline.lateness.view import with_days_late
 from leadline.sources.scratch import materialize
 from leadline.sources.tables import Tables
@@ -94,3 +96,13 @@ def test_a_wide_report_passes_the_days_late_joins_as_one_column(spark, data_dir)
     assert len(copies) == 2
     assert view.columns[: len(report.columns)] == report.columns
     assert rows_of(view, "days", *notes) == [("12", *notes.values())]
+
+
+def test_a_line_without_rules_is_not_prepared_for_them(spark):
+    lines = spark.range(2).selectExpr("id", "string(id) AS status_code", "'Desk' AS contact", "7 AS units")
+    rules = rule_table(spark, [Rule("0", "Buyer", (Condition("units", ">", "5"),), "contact")])
+    editor = Editor.of(rules, {field.name: field.dataType for field in lines.schema})
+    folded = editor._fold(lines, "IF(id = 0, 7, raise_error('prepared'))", "state + 1")
+    assert rows_of(folded, "id", "_state") == [(0, 8), (1, None)]
+    edited = editor.apply(lines)
+    assert rows_of(edited, "id", "contact", "override_text") == [(0, "Desk | Buyer", ""), (1, "Desk", "")]
