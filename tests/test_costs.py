@@ -13,10 +13,12 @@ from leadline.domain import LINE
 from leadline.lateness.editing import Editor
 from leadline.lateness.overrides import Condition, Rule, rule_table
 from leadline.lateness.view import with_days_late
+from leadline.operators.sieve import mark_candidates
 from leadline.sources.scratch import materialize
 from leadline.sources.tables import Tables
 from leadline.timeline.loading import load_timeline
 from leadline.timeline.propagation import Timeline
+from leadline.warehouse import orders
 from tests.builders import (
     RUN_DATE,
     at,
@@ -27,6 +29,7 @@ from tests.builders import (
     sheet_row,
     snapshot,
     stage,
+    table,
     write_tables,
 )
 
@@ -106,3 +109,24 @@ def test_a_line_without_rules_is_not_prepared_for_them(spark):
     assert rows_of(folded, "id", "_state") == [(0, 8), (1, None)]
     edited = editor.apply(lines)
     assert rows_of(edited, "id", "contact", "override_text") == [(0, "Desk | Buyer", ""), (1, "Desk", "")]
+
+
+def test_the_extracts_sieve_the_history_before_they_sort_it(spark, data_dir, written):
+    JOBS["warehouse_extract"](spark, data_dir)
+    (book,) = [rows for path, rows in written.items() if "leadline-open_order_lines" in path]
+    assert "xxhash64" in physical_plan(book).partition("Partial")[2]
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_a_full_sieve_revives_no_line_and_a_roomy_one_loses_none(spark, monkeypatch, words):
+    history = [snapshot(f"PO{n // 2}", n, f"2025-06-0{day}", quantity=day) for n in range(300) for day in (1, 2, 3)]
+    history += [snapshot(f"PO{n // 2}", n, f"2025-06-0{3 + n % 2}", final_status="Closed") for n in range(0, 300, 3)]
+    history += [snapshot("OPEN", None), snapshot("SHUT", None), snapshot("SHUT", None, "2025-06-02", quantity=0)]
+    once = table(spark, "po_snapshots", *history, snapshot(None), snapshot(" "))
+    snapshots = once.union(once)
+    ends = materialize(orders.line_ends(snapshots), "ends")
+    monkeypatch.setattr(orders, "mark_candidates", lambda *given: mark_candidates(*given, words=words))
+    sieved = orders.open_lines(snapshots, ends).collect()
+    assert len(sieved) == 251 and set(sieved) == set(orders.open_lines(snapshots).collect())
+    expected = orders.open_on_last_day(snapshots, ["document_number"])
+    assert set(orders.open_orders(ends).collect()) == set(expected.collect())
