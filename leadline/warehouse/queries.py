@@ -11,7 +11,7 @@ from leadline.warehouse.extracts import Extracts
 
 def open_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open order book: each line's newest snapshot, with the units and value still to come."""
-    return _extracts(spark, data_dir).open_order_lines
+    return _extracts(spark, data_dir).store_line_ends().open_order_lines
 
 
 def payment_terms_split(spark: SparkSession, data_dir: str) -> DataFrame:

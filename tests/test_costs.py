@@ -130,3 +130,9 @@ def test_a_full_sieve_revives_no_line_and_a_roomy_one_loses_none(spark, monkeypa
     assert len(sieved) == 251 and set(sieved) == set(orders.open_lines(snapshots).collect())
     expected = orders.open_on_last_day(snapshots, ["document_number"])
     assert set(orders.open_orders(ends).collect()) == set(expected.collect())
+
+
+def test_the_order_book_sieves_the_history_before_it_sorts_it(spark, data_dir):
+    book = JOBS["open_order_lines"](spark, data_dir)
+    assert "xxhash64" in physical_plan(book).partition("Partial")[2]
+    assert rows_of(book, "line_id", "pending_units") == [(1, 10)]
