@@ -136,3 +136,11 @@ def test_the_order_book_sieves_the_history_before_it_sorts_it(spark, data_dir):
     book = JOBS["open_order_lines"](spark, data_dir)
     assert "xxhash64" in physical_plan(book).partition("Partial")[2]
     assert rows_of(book, "line_id", "pending_units") == [(1, 10)]
+
+
+def test_the_workings_pass_the_owner_lookups_as_one_column(spark, data_dir):
+    workings = JOBS["report_workings"](spark, data_dir)
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        steps = [step for step in physical_plan(workings).splitlines() if "Project [" in step]
+    assert sum("accountable#" in step and "prd_change_reason#" in step for step in steps) == 1
+    assert rows_of(workings, "line_id", "batch_id", "f_b", "contact") == [(1, "B1", True, "Unassigned")]
