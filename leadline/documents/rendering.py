@@ -22,6 +22,7 @@ from leadline.operators.stacking import stacked
 from leadline.session import shuffle_tasks
 from leadline.sources.scratch import materialize, working_tables, write_and_read
 from leadline.sources.tables import empty_table
+from leadline.sources.text_files import write_text_files
 from leadline.sources.versions import Versions
 
 LINES_PER_PART = 2000
@@ -150,4 +151,4 @@ def _write_files(rows: DataFrame, lines_per_part: int, path: str) -> None:
     # Creating the files costs more than filling them, so the tasks are not left to be merged by size.
     by_document = parts.repartition(shuffle_tasks(rows.sparkSession), "document")
     ordered = by_document.sortWithinPartitions("document", "section", "part").select("document", "text")
-    ordered.write.partitionBy("document").text(path)
+    write_text_files(ordered, path)

@@ -16,6 +16,7 @@ from leadline.lateness.view import with_days_late
 from leadline.operators.sieve import mark_candidates
 from leadline.sources.scratch import materialize
 from leadline.sources.tables import Tables
+from leadline.sources.text_files import write_text_files
 from leadline.timeline.loading import load_timeline
 from leadline.timeline.propagation import Timeline
 from leadline.warehouse import orders
@@ -144,3 +145,22 @@ def test_the_workings_pass_the_owner_lookups_as_one_column(spark, data_dir):
         steps = [step for step in physical_plan(workings).splitlines() if "Project [" in step]
     assert sum("accountable#" in step and "prd_change_reason#" in step for step in steps) == 1
     assert rows_of(workings, "line_id", "batch_id", "f_b", "contact") == [(1, "B1", True, "Unassigned")]
+
+
+def test_a_batch_gets_one_file_and_nothing_beside_it(spark, data_dir, tmp_path):
+    JOBS["shipping_document_files"](spark, data_dir, str(tmp_path))
+    (file,) = tmp_path.rglob("document=B1/*")
+    assert file.read_text().startswith('"PACKING LIST"')
+
+
+def test_text_files_hold_the_same_bytes_as_those_of_sparks_writer(spark, tmp_path):
+    def contents(folder):
+        return {path.parent.name: path.read_bytes() for path in (tmp_path / folder).glob("*/part-*")}
+
+    lines = spark.range(0, 12, numPartitions=2).selectExpr("string(id DIV 3) AS name", r"id || ' 制\r\n' AS text")
+    lines.write.partitionBy("name").text(f"{tmp_path}/spark")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        write_text_files(lines, f"{tmp_path}/our 100%")
+    assert len(contents("spark")) == 4 and contents("our 100%") == contents("spark")
+    with pytest.raises(FileExistsError):
+        write_text_files(lines, f"{tmp_path}/spark")
