@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.sources.files import Folder
+from leadline.operators.concurrency import run_together
 
 
 class Delivery(NamedTuple):
@@ -18,16 +19,22 @@ class Delivery(NamedTuple):
 
 
 def cut_into_deliveries(rows: DataFrame, id_column: str, count: int, inbox: str) -> list[Delivery]:
-    """Write all rows into ``count`` subfolders of the new folder ``inbox``, by equal spans of their load order."""
+    """Write all rows into ``count`` subfolders of the new folder ``inbox``, by equal spans of their load order.
+
+    Each span is a filtered write of its own, which streams its rows. One partitioned write would have every task
+    sort all that it reads. A span without rows gets no folder.
+    """
     lowest, highest, total = rows.agg(F.min(id_column), F.max(id_column), F.count("*")).first()
     lowest, highest = lowest or 0, highest or 0
     span = (highest - lowest) // count + 1
     numbered = rows.withColumn("delivery", F.expr(f"(CAST({id_column} AS DECIMAL(20)) - ({lowest})) DIV {span}"))
-    numbered.write.partitionBy("delivery").parquet(inbox)
-
-    written = Folder(rows.sparkSession, inbox).names()
-    return [
-        Delivery(f"{lowest + n * span}_to_{lowest + (n + 1) * span - 1}_of_{total}", f"{inbox}/delivery={n}")
-        for n in range(count)
-        if f"delivery={n}" in written
-    ]
+    # Rows without an id are in no span. Their write makes the folder even if there are none, and fails if it is taken.
+    numbered.where(F.col(id_column).isNull()).write.partitionBy("delivery").parquet(inbox)
+
+    def deliver(n: int) -> Delivery:
+        first, last, path = lowest + n * span, lowest + (n + 1) * span - 1, f"{inbox}/delivery={n}"
+        rows.where(F.col(id_column).between(first, min(last, highest))).write.parquet(path)
+        return Delivery(f"{first}_to_{last}_of_{total}", path)
+
+    filled = sorted(numbered.agg(F.collect_set("delivery")).first()[0])
+    return run_together(rows.sparkSession, (partial(deliver, n) for n in filled))

@@ -14,6 +14,7 @@ from leadline.lateness.editing import Editor
 from leadline.lateness.overrides import Condition, Rule, rule_table
 from leadline.lateness.view import with_days_late
 from leadline.operators.sieve import mark_candidates
+from leadline.sources.deliveries import cut_into_deliveries
 from leadline.sources.scratch import materialize
 from leadline.sources.tables import Tables
 from leadline.sources.text_files import write_text_files
@@ -164,3 +165,11 @@ def test_text_files_hold_the_same_bytes_as_those_of_sparks_writer(spark, tmp_pat
     assert len(contents("spark")) == 4 and contents("our 100%") == contents("spark")
     with pytest.raises(FileExistsError):
         write_text_files(lines, f"{tmp_path}/spark")
+
+
+def test_deliveries_are_cut_without_sorting_their_rows(spark, tmp_path, written):
+    rows = spark.createDataFrame([(0,), (1,), (39,), (None,)], "id bigint")
+    deliveries = cut_into_deliveries(rows, "id", 4, f"{tmp_path}/inbox")
+    assert [delivery.name for delivery in deliveries] == ["0_to_9_of_4", "30_to_39_of_4"]
+    assert [rows_of(written[delivery.path]) for delivery in deliveries] == [[(0,), (1,)], [(39,)]]
+    assert spark.read.parquet(f"{tmp_path}/inbox").count() == 4
