@@ -14,6 +14,7 @@ from leadline.lateness.editing import Editor
 from leadline.lateness.overrides import Condition, Rule, rule_table
 from leadline.lateness.view import with_days_late
 from leadline.operators.sieve import mark_candidates
+from leadline.report.layout import blank_null_words
 from leadline.sources.deliveries import cut_into_deliveries
 from leadline.sources.scratch import materialize
 from leadline.sources.tables import Tables
@@ -173,3 +174,10 @@ def test_deliveries_are_cut_without_sorting_their_rows(spark, tmp_path, written)
     assert [delivery.name for delivery in deliveries] == ["0_to_9_of_4", "30_to_39_of_4"]
     assert [rows_of(written[delivery.path]) for delivery in deliveries] == [[(0,), (1,)], [(39,)]]
     assert spark.read.parquet(f"{tmp_path}/inbox").count() == 4
+
+
+def test_blanking_null_words_reads_only_the_wanted_columns(spark):
+    rows = materialize(spark.sql("SELECT 'a' AS memo, 'b' AS vendor, 'nan' AS blocker"), "texts")
+    blockers = blank_null_words(rows).select("blocker")
+    assert "ReadSchema: struct<blocker:string>" in physical_plan(blockers)
+    assert rows_of(blockers) == [("",)]
