@@ -77,7 +77,7 @@ def test_a_timeline_beside_its_join_key_compiles_to_small_methods(spark, tmp_pat
     chain = [stage(f"s{n}", f"s{n - 1}" if n else "po_created_date", lead_days=1) for n in range(30)]
     ordered = milestone_row(po_created_date=at("2025-05-01"))
     folder = write_tables(tmp_path, po_snapshots=[snapshot()], stage_dates=[ordered], stage_config=chain)
-    dates = stored_timeline(spark, folder).facts(beside=LINE).select(*LINE, "stages.target")
+    dates = stored_timeline(spark, folder).facts(join_key=LINE).select(*LINE, "stages.target")
     assert largest_method(dates) < 8000
     assert dates.first().target[-1] == at("2025-05-31")
 
