@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import re
+import threading
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -91,6 +92,18 @@ def test_many_timeline_documents_are_gzipped_and_stay_the_same(spark, data_dir,
     assert plain.count(b"\n") == 1 and unzipped == plain
 
 
+def test_required_tables_are_loaded_side_by_side(spark):
+    both_began = threading.Barrier(2, timeout=20)
+
+    def load(name):
+        both_began.wait()
+        return spark.range(len(name))
+
+    tables = Tables(spark, load)
+    tables.require("trackers", "rules", "rules")
+    assert (tables["trackers"].count(), tables["rules"].count()) == (8, 5)
+
+
 def test_a_wide_report_passes_the_days_late_joins_as_one_column(spark, data_dir):
     notes = {f"note_{n}": f"text {n}" for n in range(75)}
     line = ["'PO000001' AS document_number", "1L AS line_id", "'B' AS status_code", "'B' AS sub_code"]
