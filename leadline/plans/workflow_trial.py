@@ -19,7 +19,7 @@ from leadline.sources.line_tables import materialize_step
 from leadline.sources.scratch import materialize, output_folder, write_and_read
 from leadline.sources.versions import Versions
 from leadline.timeline.delays import bottlenecks
-from leadline.timeline.exports import input_with_final_dates
+from leadline.timeline.exports import MEASURES, input_with_final_dates
 from leadline.timeline.loading import StageFile, rules_for, workflow_of
 from leadline.timeline.propagation import Timeline
 from leadline.timeline.stage_file import FORMULA_TABLE
@@ -41,29 +41,34 @@ def custom_workflow_run(
     files = (stage_file or f"{data_dir}/{FORMULA_TABLE}", None)
     graphs = [workflow_of(inputs.tables, file) for file in files]
     extracts = inputs.store_shared().extracts
-    report, lines = run_together(
-        spark,
-        [
-            lambda: materialize_step(delivery_report(inputs), "report"),
-            lambda: materialize_step(extracts.stage_input_extract, "stage-input"),
-        ],
+
+    def date_stages() -> tuple[Timeline, Timeline, DataFrame]:
+        lines = materialize_step(extracts.stage_input_extract, "stage-input")
+        own, usual = (Timeline(lines, graph, rules_for(file)(run_date)) for graph, file in zip(graphs, files))
+        return own, usual, materialize(own.nested(lines.columns, only=list(MEASURES)), "timeline")
+
+    report, (custom, standard, nested) = run_together(
+        spark, [lambda: materialize_step(delivery_report(inputs), "report"), date_stages]
     )
-    custom, standard = (Timeline(lines, graph, rules_for(file)(run_date)) for graph, file in zip(graphs, files))
-    nested = materialize(custom.nested(lines.columns), "timeline")
+
+    def store_view_and_export(path: str) -> DataFrame:
+        stored = write_and_read(with_days_late(report, custom, inputs.mappings), f"{path}/days_late")
+        publish(stored.select(*report.columns, "days_bucket"), f"{path}/export")
+        return stored
 
     with Versions(spark, f"{output_folder(spark, output_dir, 'custom_workflow')}/{run_date}").writing() as path:
-        view = write_and_read(with_days_late(report, custom, inputs.mappings), f"{path}/days_late")
-        dated_input = input_with_final_dates(nested, custom.graph, lines.columns)
-        run_together(
+        dated_input = input_with_final_dates(nested, custom.graph, custom.lines.columns)
+        view, baseline, *_ = run_together(
             spark,
             [
-                partial(bottlenecks(custom).write.parquet, f"{path}/team_delays"),
+                partial(store_view_and_export, path),
+                partial(with_days_late, report, standard, inputs.mappings),
+                lambda: bottlenecks(custom).write.parquet(f"{path}/team_delays"),
                 partial(dated_input.write.parquet, f"{path}/input_with_dates"),
-                partial(publish, view.select(*report.columns, "days_bucket"), f"{path}/export"),
                 *matrix_writes(nested, custom.graph, f"{path}/matrices"),
             ],
         )
-    return _compared(view, with_days_late(report, standard, inputs.mappings))
+    return _compared(view, baseline)
 
 
 def _compared(custom: DataFrame, standard: DataFrame) -> DataFrame:

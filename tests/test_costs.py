@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import re
 import threading
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -104,6 +105,14 @@ def test_required_tables_are_loaded_side_by_side(spark):
     assert (tables["trackers"].count(), tables["rules"].count()) == (8, 5)
 
 
+def test_a_workflow_trial_stores_only_the_outcomes_that_it_exports(spark, data_dir, tmp_path, written):
+    trial = JOBS["custom_workflow_run"](spark, data_dir, str(tmp_path))
+    (nested,) = [rows for rows in written.values() if "stages" in rows.columns]
+    matrices = {Path(path).name for path in written if "/matrices/" in path}
+    assert len(matrices) == 7 and set(nested.schema["stages"].dataType.elementType.names) == matrices
+    assert rows_of(trial, "line_id", "overdue_days", "overdue_shift") == [(1, 12, 0)]
+
+
 def test_a_wide_report_passes_the_days_late_joins_as_one_column(spark, data_dir):
     notes = {f"note_{n}": f"text {n}" for n in range(75)}
     line = ["'PO000001' AS document_number", "1L AS line_id", "'B' AS status_code", "'B' AS sub_code"]
